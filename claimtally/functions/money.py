@@ -11,6 +11,8 @@ MONEY_TOTAL = DecimalType(28, 2)
 RATE = DecimalType(5, 4)
 MULTIPLIER = DecimalType(5, 2)
 
+CENT = Decimal("0.01")
+
 
 def or_zero(amount: Column | str) -> Column:
     """A total, with zero in place of null."""

@@ -1,10 +1,10 @@
 -- Every commission row priced under every stored set of settings.
-WITH factors AS (
-    SELECT b.*, s.rule_set_id, s.max_commission, s.stacking,
-           if(b.is_first_payment, s.activation_multiplier, 1.00) AS a,
-           if(b.is_debit_order, s.debit_order_multiplier, 1.00) AS d
-    FROM (SELECT *, unnest((SELECT list(rule_set_id) FROM commission_rules)) AS id FROM ${commission_backfill}) b
-    JOIN commission_rules s ON s.rule_set_id = b.id
+WITH standard AS MATERIALIZED ${commission_backfill},
+factors AS (
+    SELECT *, s.rule_set_id, s.max_commission, s.stacking,
+           if(is_first_payment, s.activation_multiplier, 1.00) AS a,
+           if(is_debit_order, s.debit_order_multiplier, 1.00) AS d
+    FROM (SELECT *, unnest((SELECT list(commission_rules) FROM commission_rules)) AS s FROM standard)
 )
 SELECT * EXCLUDE (final_rate, commission), commission AS standard_commission,
        base_rate * if(stacking = 'add', a + d - 1.00, a * d) AS exact_rate,

@@ -10,8 +10,9 @@ from claimtally.jobs.runs import job_run
 from claimtally.operators.ordering import highest_id
 from claimtally.operators.ownership import audit_rows, ownership_changes, payment_stamps
 from claimtally.operators.screening import screen_promises
-from claimtally.operators.timeline import Timeline
-from claimtally.plans.inputs import read_matcher, read_timeline, stamped_payments
+from claimtally.operators.skew import broadcast_if_small, narrowed
+from claimtally.operators.timeline import PAYMENT_COLUMNS, Timeline
+from claimtally.plans.inputs import payments_for, promises_for, read_matcher, read_timeline, stamped_payments
 from claimtally.policy import DEFAULT_RUN_TS, STANDARD_OWNERSHIP, OwnershipPolicy
 from claimtally.sources.schemas import (
     ERROR_LOG,
@@ -26,7 +27,8 @@ from claimtally.sources.schemas import (
     TRACED_HISTORY,
 )
 from claimtally.sources.scratch import materialize
-from claimtally.sources.state import StateFolder, Update
+from claimtally.sources.state import StateFolder, Update, upserted
+from claimtally.tuning import BROADCAST_KEYS
 
 # A full copy of the payments with their stamps, for systems that read the files directly.
 STAMPED_PAYMENTS = PAYMENTS.extended(name="stamped_payments")
@@ -116,9 +118,10 @@ def retry_failed_promises(
         retried = update.mark(_RETRIED_UP_TO)
         pending = errors if retried is None else errors.where(F.col("error_log_id") > int(retried))
         known = update.read(PROMISES).unionByName(update.read(FAILED_PROMISES))
-        batch = materialize(known.distinct().join(pending.select("ptp_id").distinct(), "ptp_id"))
+        logged = broadcast_if_small(pending.select("ptp_id").distinct(), pending, BROADCAST_KEYS)
+        batch = materialize(known.distinct().join(logged, "ptp_id", "left_semi"))
 
-        timeline = Timeline(batch, update.read(PAYMENTS), policy)
+        timeline = Timeline(batch, payments_for(update, batch), policy)
         changes = store_winners(update, timeline, read_matcher(update, run_ts, timeline).winners(), run_ts)
         update.set_mark(_RETRIED_UP_TO, str(highest_id(errors, "error_log_id")))
     return changes.select(_CHANGE_COLUMNS)
@@ -141,11 +144,10 @@ def catch_up_late_payments(
     with job_run(state, "catch_up_late_payments", run_ts) as update:
         saved = update.mark(_CAUGHT_UP_TO)
         caught_up_to = start_after if saved is None else datetime.fromisoformat(saved)
-        payments = update.read(PAYMENTS)
-        timeline = Timeline(update.read(PROMISES), payments, policy)
-        arrived = payments.where(F.col("loaded_ts") > moment(caught_up_to))
-        new_payments = arrived.select(timeline.payments.columns)
+        arrived = update.read(PAYMENTS).where(F.col("loaded_ts") > moment(caught_up_to))
+        new_payments = arrived.select(PAYMENT_COLUMNS)
 
+        timeline = Timeline(promises_for(update, arrived), payments_for(update, arrived), policy)
         winners = read_matcher(update, run_ts, timeline).winners(new_payments)
         changes = store_winners(update, timeline, winners, run_ts, new_payments)
         newest_load = arrived.agg(F.max("loaded_ts")).first()[0]
@@ -183,22 +185,26 @@ def store_winners(
     without_agent = timeline.promises.where(F.isnull("user_id"))
     update.append_unseen(QUARANTINED_PROMISES, screen_promises(without_agent))
 
+    payments = timeline.payments if payments is None else payments
     ownership = update.read(OWNERSHIP)
+    last_ownership_id = highest_id(ownership, "ownership_id")
+    if not rewrite:
+        ownership = narrowed(ownership, payments, "payment_id", spread_by="ownership_id", set_aside=True)
     several_batches = "batch_ts" in winners.columns
     changes = ownership_changes(
         ownership,
         winners if several_batches else winners.withColumn("batch_ts", moment(run_ts)),
-        last_ownership_id=highest_id(ownership, "ownership_id"),
+        last_ownership_id,
         last_history_id=highest_id(update.read(OWNERSHIP_HISTORY), "history_id"),
         several_batches=several_batches,
     )
-    update.upsert(OWNERSHIP, changes.where("is_latest"), rewrite)
+    changed_rows = changes.where("is_latest")
+    update.upsert(OWNERSHIP, changed_rows, rewrite)
     update.append(TRACED_HISTORY, audit_rows(changes, run_ts))
 
     # Any promise, claiming or not, has all owned payments of its matter stamped afresh.
+    merged = update.read(OWNERSHIP) if rewrite else upserted(ownership, changed_rows, OWNERSHIP)
     touched = update.read(MATTERS).join(timeline.promises.select("matter_id").distinct(), "matter_id")
-    payments = timeline.payments if payments is None else payments
     to_stamp = timeline.payment_sizes.join(payments, touched, spread_by="payment_id")
-    stamps = payment_stamps(to_stamp, update.read(OWNERSHIP), timeline.policy)
-    update.upsert(PAYMENT_STAMPS, stamps, rewrite)
+    update.upsert(PAYMENT_STAMPS, payment_stamps(to_stamp, merged, timeline.policy), rewrite)
     return changes

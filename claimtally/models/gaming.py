@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.money import or_zero
@@ -35,6 +35,9 @@ _LAST_MINUTE_DAYS = 3
 # Every agent starts with this many average cases, so that a few odd ones don't make a suspect.
 _PRIOR_CASES = 30
 
+# Differences in a share of less than this are ordinary, however alike the agents are.
+_MIN_SPREAD = 0.05
+
 
 def agent_gaming_scores(
     spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, threshold: float = 2.0
@@ -43,8 +46,8 @@ def agent_gaming_scores(
 
     The signals are the shares of promises that name a token amount, that use the best-scoring kind of
     method, and that come just before a regular payer's next payment; and the share of the agent's
-    transfers in which the agent gained the credit. `gaming_score` is their weighted mean, in standard
-    deviations from the average agent, and `needs_review` marks scores from `threshold` up.
+    transfers in which the agent gained the credit. `gaming_score` is their weighted mean, counted in
+    interquartile ranges from the median agent, and `needs_review` marks scores from `threshold` up.
     """
     tables = open_tables(spark, data_dir)
     matcher = read_matcher(tables, run_ts)
@@ -67,15 +70,10 @@ def agent_gaming_scores(
             for name, (hits, cases, _) in _SIGNALS.items()
         }
     )
-    # Rounding keeps the float noise among equal shares from passing for a spread.
-    spread = shares.agg(*(F.round(F.stddev_pop(name), 9).alias(name) for name in _SIGNALS)).first()
+    quartiles = shares.approxQuantile(list(_SIGNALS), [0.25, 0.5, 0.75], relativeError=1e-4)
     score = sum(
-        (
-            weight * (F.col(name) - usual[name]) / spread[name]
-            for name, (_, _, weight) in _SIGNALS.items()
-            if spread[name]
-        ),
-        start=F.lit(0.0),
+        weight * _standardised(F.col(name), *(of_signal or [0.0] * 3))
+        for (name, (_, _, weight)), of_signal in zip(_SIGNALS.items(), quartiles)
     )
     return shares.select(
         "user_id",
@@ -88,11 +86,16 @@ def agent_gaming_scores(
     )
 
 
+def _standardised(share: Column, lower: float, median: float, upper: float) -> Column:
+    """Quartiles set the scale, as the suspects themselves would inflate a standard deviation."""
+    return (share - median) / max(upper - lower, _MIN_SPREAD)
+
+
 def _promise_habits(matcher: Matcher) -> DataFrame:
     timeline, rulebook = matcher.timeline, matcher.rulebook
     promises = timeline.terms("user_id", "payment_method").where(F.col("user_id").isNotNull())
     described = with_track_record(timeline, rulebook.methods.with_preferred_category(promises))
-    kept = timeline.keeping_payments(timeline.terms()).select("ptp_id", "kept_ts", "kept_amount")
+    kept = timeline.keeping_payments(timeline.terms(copies_matter=False))
     top_category = rulebook.rules.where("is_active").agg(
         F.max_by("category_id", F.struct("rule_score", -F.col("rule_id")))
     )
@@ -101,7 +104,7 @@ def _promise_habits(matcher: Matcher) -> DataFrame:
     pays_regularly = F.col("last_paid_ts") >= F.col("ptp_ts") - days(_REGULAR_PAYER_DAYS)
     is_kept_at_once = F.col("kept_ts") <= F.col("ptp_ts") + days(_LAST_MINUTE_DAYS)
     return (
-        described.join(kept, "ptp_id", "left")
+        described.join(kept.select("ptp_id", "kept_ts", "kept_amount"), "ptp_id", "left")
         .withColumn("has_top_method", F.col("category_id") == top_category.scalar())
         .groupBy("user_id")
         .agg(

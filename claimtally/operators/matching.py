@@ -1,6 +1,5 @@
 """Which promises can claim a payment, and which claim wins it."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -34,6 +33,9 @@ WINNING_CLAIMS = Table(
     is_ledger=True,
 )
 
+# Promises that agree on these are scored alike for any one payment.
+_KIND = ("category_id", "is_settlement")
+
 
 def claim_criteria() -> dict[str, Column]:
     """What ranks the claims on a payment, weightiest first. Lower values are better."""
@@ -90,61 +92,56 @@ class Matcher:
 
     def claims(self, *promise_columns: Column) -> DataFrame:
         """Every claim: a promise, a payment that keeps it, and a rule that scores the pair."""
-        claimants = self._claimants(self.timeline.baselines(), *promise_columns)
-        return self._scored(self.timeline.pairs(claimants).where("amount_ok"))
-
-    def leading_claims(
-        self,
-        alike: Sequence[str] = (),
-        payments: DataFrame | None = None,
-        baselines: DataFrame | None = None,
-    ) -> DataFrame:
+        claimants = self._claimants(*promise_columns, copies_matter=True)
+        matters = self._matters(self.timeline.baselines())
+        return self._scored(self.timeline.pairs(claimants, matters=matters).where("amount_ok"))
+
+    def leading_claims(self, *alike: str) -> DataFrame:
         """The claims that can win; each stands for `n_pairs` claims that differ only in being later.
 
-        Claims whose promises differ in the `alike` columns are kept apart. `payments` narrows the
-        payments that are claimed, and `baselines` replaces those of the timeline.
+        Claims whose promises differ in the `alike` columns are kept apart.
         """
-        claimants = self._claimants(self.timeline.baselines() if baselines is None else baselines)
-        return self._leading(claimants, alike, payments)
+        claimants = self._claimants(copies_matter=True)
+        matters = self._matters(self.timeline.baselines())
+        return self._scored(self.timeline.pairs_per_payment(claimants, [*_KIND, *alike], matters=matters))
 
     def winners(
         self, payments: DataFrame | None = None, baselines: DataFrame | None = None
     ) -> DataFrame:
-        """The winning claim on each payment when all promises compete at once."""
-        return _as_credits(best_claims(self.leading_claims((), payments, baselines)))
+        """The winning claim on each payment when all promises compete at once.
+
+        `payments` narrows the payments that are claimed, and `baselines` replaces the timeline's own.
+        """
+        claimants = self._claimants(copies_matter=False)
+        matters = self._matters(self.timeline.baselines() if baselines is None else baselines)
+        pairs = self.timeline.pairs_per_payment(claimants, _KIND, payments, matters)
+        return _as_credits(best_claims(self._scored(pairs)))
 
     def winners_per_batch(self) -> DataFrame:
         """The winning claim on each payment within each batch of promises, with its `batch_ts`."""
-        batch = F.col("loaded_ts").alias("batch_ts")
-        claimants = self._on_matters(self.eligible_matters(), batch)
+        claimants = self._claimants(F.col("loaded_ts").alias("batch_ts"), copies_matter=False)
         baselines = self.timeline.baselines_per_batch().select(
             "matter_id", F.col("batch_ts").alias("baseline_batch_ts"), "previous_amount"
         )
+        same_batch = F.col("batch_ts") == F.col("baseline_batch_ts")
         claimants = self.timeline.promise_sizes.join(
-            claimants,
-            baselines,
-            "left",
-            spread_by="ptp_id",
-            condition=F.col("batch_ts") == F.col("baseline_batch_ts"),
+            claimants, baselines, "left", spread_by="ptp_id", condition=same_batch
         )
-        claims = self._leading(claimants.drop("baseline_batch_ts"), ["batch_ts"])
-        return _as_credits(best_claims(claims, "batch_ts"), "batch_ts")
+        pairs = self.timeline.pairs_per_payment(
+            claimants.drop("baseline_batch_ts"), [*_KIND, "batch_ts"], matters=self.eligible_matters()
+        )
+        return _as_credits(best_claims(self._scored(pairs), "batch_ts"), "batch_ts")
 
-    def _claimants(self, baselines: DataFrame, *columns: Column) -> DataFrame:
-        return self._on_matters(self.eligible_matters().join(baselines, "matter_id", "left"), *columns)
+    def _matters(self, baselines: DataFrame) -> DataFrame:
+        return self.eligible_matters().join(baselines, "matter_id", "left")
 
-    def _on_matters(self, matters: DataFrame, *columns: Column) -> DataFrame:
-        """The promises that an agent took on these matters by a known method."""
-        terms = self.timeline.terms("user_id", "payment_method", "is_settlement", *columns)
+    def _claimants(self, *columns: Column, copies_matter: bool) -> DataFrame:
+        """The promises of an amount that an agent took by a known method."""
+        terms = self.timeline.terms(
+            "user_id", "payment_method", "is_settlement", *columns, copies_matter=copies_matter
+        )
         complete = terms.where(F.col("user_id").isNotNull() & F.col("amount_needed").isNotNull())
-        eligible = self.timeline.promise_sizes.join(complete, matters, spread_by="ptp_id")
-        return self.rulebook.methods.with_category(eligible).drop("category_name", "is_debit_order")
-
-    def _leading(
-        self, claimants: DataFrame, alike: Sequence[str], payments: DataFrame | None = None
-    ) -> DataFrame:
-        kind = ["category_id", "is_settlement", *alike]
-        return self._scored(self.timeline.pairs_per_payment(claimants, kind, payments))
+        return self.rulebook.methods.with_category(complete).drop("category_name", "is_debit_order")
 
     def _scored(self, pairs: DataFrame) -> DataFrame:
         increase = is_increase(F.col("amount"), F.col("previous_amount"), self.timeline.policy)

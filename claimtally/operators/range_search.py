@@ -9,9 +9,7 @@ from claimtally.operators.ordering import OrderedGroups, running_count, running_
 from claimtally.sources.scratch import materialize
 
 
-def search_ranges(
-    searches: DataFrame, events: DataFrame, keys: Sequence[str], max_events: int
-) -> DataFrame:
+def search_ranges(searches: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each search, count the events of its group with since <= time <= until and level <= bound.
 
     Sorted by level, the events under a bound are a prefix, and a prefix is the union of at most
@@ -22,7 +20,6 @@ def search_ranges(
         searches: the `keys`, `since`, `until`, `bound`, and a unique struct `search`.
         events: the `keys`, `time`, `level`, and a unique struct `event` that sorts by time first.
         keys: the columns that name a group; null equals null. No other column may be null.
-        max_events: an upper bound on the events of any one group.
 
     Returns:
         `search`, `n_events` and the earliest `event`, for each search that finds any.
@@ -32,12 +29,13 @@ def search_ranges(
     by_level = OrderedGroups.of(materialize(mixed), keys, ["level", "search", "since", "event"])
     ranked = by_level.with_running(n_below=running_count(~is_search)).rows
     ranked = materialize(ranked.withColumn("row_id", F.monotonically_increasing_id()))
+    n_bits = (ranked.agg(F.max("n_below")).first()[0] or 1).bit_length()
 
     # An event is in a prefix if, at the highest bit where they differ, its position has a 0.
     position = F.when(is_search, F.col("n_below")).otherwise(F.col("n_below") - 1)
     ends = F.when(is_search, F.lit([-1, 1])).otherwise(F.lit([0]))
     in_blocks = (
-        ranked.withColumn("bit", F.explode(F.lit(list(range(max_events.bit_length())))))
+        ranked.withColumn("bit", F.explode(F.lit(list(range(n_bits)))))
         .where(F.getbit(position, "bit") == is_search.cast("tinyint"))
         .withColumn("sign", F.explode(ends))
         .select(

@@ -62,28 +62,23 @@ class Rulebook:
     def with_rules(self, rows: DataFrame, amount: str = "amount") -> DataFrame:
         """One row for each rule of the row's category and settlement flag that covers its amount."""
         rules = broadcast_if_small(self._active_rules)
-        return rows.join(rules, ["category_id", "is_settlement"]).where(_band_holds(F.col(amount)))
-
-    def has_rule(self, other_than: str | None = None) -> Column:
-        """Whether a rule covers a row's `method_key`, `is_settlement` and `amount`.
-
-        `other_than` names a column with a rule id that does not count.
-        """
-        bands = self.methods.by_name.join(self._active_rules, "category_id").select(
-            F.col("method_key").alias("band_method"),
-            F.col("is_settlement").alias("band_settlement"),
-            F.col("rule_id").alias("band_rule_id"),
-            "min_amount",
-            "max_amount",
+        covers = _band_holds(F.col(amount), F.col("min_amount"), F.col("max_amount"))
+        return rows.join(rules, ["category_id", "is_settlement"]).where(covers)
+
+    def with_rule_count(self, rows: DataFrame) -> DataFrame:
+        """Add `n_rules`: how many rules cover the row's `method_key`, `is_settlement` and `amount`."""
+        bands = self.methods.by_name.join(self._active_rules, "category_id")
+        per_method = bands.groupBy("method_key", "is_settlement").agg(
+            F.collect_list(F.struct("min_amount", "max_amount")).alias("_bands")
         )
-        covering = broadcast_if_small(bands).alias("bands").where(
-            (F.col("band_method") == F.col("method_key").outer())
-            & (F.col("band_settlement") == F.col("is_settlement").outer())
-            & _band_holds(F.col("amount").outer())
+        covering = F.filter(
+            "_bands", lambda band: _band_holds(F.col("amount"), band["min_amount"], band["max_amount"])
+        )
+        return (
+            rows.join(broadcast_if_small(per_method, bands), ["method_key", "is_settlement"], "left")
+            .withColumn("n_rules", F.zeroifnull(F.array_size(covering)))
+            .drop("_bands")
         )
-        if other_than:
-            covering = covering.where(F.col("band_rule_id") != F.col(other_than).outer())
-        return covering.exists()
 
     def with_amount_band(self, payments: DataFrame) -> DataFrame:
         """Add `amount_band`, a number that two amounts share only if no rule tells them apart."""
@@ -99,7 +94,6 @@ class Rulebook:
         )
 
 
-def _band_holds(amount: Column) -> Column:
+def _band_holds(amount: Column, low: Column, high: Column) -> Column:
     """Both bounds are inclusive, and a null bound is open."""
-    low, high = F.col("min_amount"), F.col("max_amount")
     return (low.isNull() | (amount >= low)) & (high.isNull() | (amount <= high))

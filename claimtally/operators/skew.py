@@ -5,44 +5,53 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.labels import holds
-from claimtally.tuning import BROADCAST_ROWS, CROWDED_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from claimtally.sources.scratch import materialize
+from claimtally.tuning import BROADCAST_KEYS, BROADCAST_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS, Setting
 
 # Shards are hashed to partitions, so a few per partition are needed for an even load.
 _SHARDS_PER_PARTITION = 4
 _MIN_GROUPS_LISTED = 1_000
 
+# How many rows of the smallest group of interest its size is estimated from.
+_SIGHTINGS = 50
 
-def fits_broadcast(rows: DataFrame) -> bool:
+# A table dwarfs a batch if it has this many times its rows.
+_NARROWING_RATIO = 20
+
+
+def fits_broadcast(rows: DataFrame, limit: Setting = BROADCAST_ROWS) -> bool:
     """Whether the rows are few enough to copy to every executor. It stops reading at the limit."""
-    return rows.offset(BROADCAST_ROWS.of(rows.sparkSession)).isEmpty()
+    return rows.offset(limit.of(rows.sparkSession)).isEmpty()
 
 
-def broadcast_if_small(lookup: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
+def broadcast_if_small(
+    lookup: DataFrame, bounded_by: DataFrame | None = None, limit: Setting = BROADCAST_ROWS
+) -> DataFrame:
     """Mark a lookup for broadcast if a count proves it small; otherwise it will be shuffled.
 
     `bounded_by` is a table whose size limits that of the lookup and that is cheaper to count.
     """
-    is_small = fits_broadcast(lookup if bounded_by is None else bounded_by)
+    is_small = fits_broadcast(lookup if bounded_by is None else bounded_by, limit)
     return F.broadcast(lookup) if is_small else lookup
 
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """The row counts of a table's largest groups. They hold, as upper bounds, for any subset of it."""
+    """The approximate row counts of a table's largest groups. They also serve for any subset of it."""
 
-    keys: tuple[str, ...]
-    largest: Mapping[Any, int]
+    keys: Sequence[str]
+    largest: Mapping[int | None, int]
     hot_rows: int
     max_shards: int
 
     @property
-    def shards(self) -> dict[Any, int]:
+    def shards(self) -> dict[int | None, int]:
         """For each hot group, the number of tasks that its rows are spread over."""
         return {
             group: min(math.ceil(count / self.hot_rows), self.max_shards)
@@ -50,13 +59,13 @@ class GroupSizes:
             if count > self.hot_rows
         }
 
-    def is_in(self, groups: Collection[Any]) -> Column:
+    def is_in(self, groups: Collection[int | None]) -> Column:
         """Whether a row belongs to one of these groups. A null key is a group like any other."""
         group = _group_of(self.keys)
         listed = holds(group.isin([value for value in groups if value is not None]))
         return listed | group.isNull() if None in groups else listed
 
-    def shard_count(self, shards: Mapping[Any, int]) -> Column:
+    def shard_count(self, shards: Mapping[int | None, int]) -> Column:
         """Each row's entry in `shards`, else 1; as a power of two, which keeps the test short."""
         by_count = defaultdict(list)
         for group, count in shards.items():
@@ -102,38 +111,64 @@ def join_lookup(
 
 
 def group_sizes(rows: DataFrame, *keys: str) -> GroupSizes:
-    """Count a table's largest groups, reading only its key columns."""
-    return group_sizes_of_each([rows], *keys)[0]
+    """Find a table's hot groups, reading only its key columns."""
+    return group_sizes_of_each([rows], keys, HOT_KEY_ROWS.of(rows.sparkSession))[0]
 
 
-def group_sizes_of_each(tables: Sequence[DataFrame], *keys: str) -> list[GroupSizes]:
-    """Count the largest groups of several tables that share a key, in one Spark job.
+def group_sizes_of_each(
+    tables: Sequence[DataFrame], keys: Sequence[str], min_rows: int
+) -> list[GroupSizes]:
+    """Size up the groups that have over `min_rows` rows in these tables together, in one Spark job.
 
-    The list has room for more groups than there are shuffle partitions, so a group that is left out
-    has fewer rows than an average partition.
+    The sizes only steer how work is divided, so an estimate that shuffles next to nothing will do.
+    The list has room for more groups than there are shuffle partitions: a group that is left out has
+    fewer rows than an average partition.
     """
     spark = tables[0].sparkSession
-    hot_rows = HOT_KEY_ROWS.of(spark)
     max_shards = _SHARDS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark)
+    one_in = max(min_rows // _SIGHTINGS, 1)
     tagged = [
         rows.select(_group_of(keys).alias("group"), F.lit(number).alias("table"))
         for number, rows in enumerate(tables)
     ]
-    per_table = [F.count_if(F.col("table") == number) for number in range(len(tables))]
+    per_table = [F.count_if(F.col("table") == number) * one_in for number in range(len(tables))]
     largest = (
         reduce(DataFrame.union, tagged)
+        .sample(1 / one_in, seed=0)
         .groupBy("group")
-        .agg(F.count("*").alias("size"), F.array(*per_table).alias("per_table"))
-        .where(F.col("size") > min(hot_rows, CROWDED_ROWS.of(spark)))
+        .agg((F.count("*") * one_in).alias("size"), F.array(*per_table).alias("per_table"))
+        .where(F.col("size") > min_rows)
         .orderBy(F.desc("size"), "group")
         .take(max(max_shards, _MIN_GROUPS_LISTED))
     )
+    hot_rows = HOT_KEY_ROWS.of(spark)
     return [
         GroupSizes(keys, {row.group: row.per_table[number] for row in largest}, hot_rows, max_shards)
         for number in range(len(tables))
     ]
 
 
+def narrowed(
+    rows: DataFrame, batch: DataFrame, key: str, *, spread_by: str, set_aside: bool = False
+) -> DataFrame:
+    """At least those rows of a table that share a key with a batch.
+
+    If the table dwarfs the batch its other rows are left out, so that no later step shuffles them,
+    and `set_aside` checkpoints the result for repeated use. Otherwise neither would pay, and the table
+    is returned as it is.
+    """
+    spark = rows.sparkSession
+    small_batch = rows.count() // _NARROWING_RATIO
+    if small_batch <= HOT_KEY_ROWS.of(spark) or (batch_rows := batch.count()) > small_batch:
+        return rows
+    keys = batch.select(key).distinct()
+    if batch_rows <= BROADCAST_KEYS.of(spark):
+        needed = rows.join(F.broadcast(keys), key, "left_semi")
+    else:
+        needed = group_sizes(rows, key).join(rows, keys, "left_semi", spread_by=spread_by)
+    return materialize(needed) if set_aside else needed
+
+
 def spread(rows: DataFrame, shard: str, count: Column, by: str) -> DataFrame:
     """Put each row into one of `count` shards. A retried task makes the same choice."""
     return rows.withColumn(shard, F.pmod(F.xxhash64(by), count).cast("int"))
@@ -156,5 +191,6 @@ def _join_using(
 
 
 def _group_of(keys: Sequence[str]) -> Column:
-    """One value for a key. Composite keys that collide are merely sharded alike."""
-    return F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+    """A number for a key of any type, null for a null key. Keys that collide are merely treated alike."""
+    is_known = reduce(or_, (F.col(name).isNotNull() for name in keys))
+    return F.when(is_known, F.xxhash64(*keys))

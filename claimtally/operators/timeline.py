@@ -9,22 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.labels import holds
-from claimtally.functions.money import share_rounded_up
+from claimtally.functions.money import CENT, share_rounded_up
 from claimtally.functions.times import days, period_number
 from claimtally.operators.ordering import OrderedGroups, first_in_group, running_count, running_max
 from claimtally.operators.range_search import search_ranges
 from claimtally.operators.skew import GroupSizes, copy, group_sizes_of_each, spread
 from claimtally.policy import STANDARD_OWNERSHIP, OwnershipPolicy
-from claimtally.tuning import CROWDED_ROWS
+from claimtally.sources.scratch import materialize
+from claimtally.tuning import CROWDED_ROWS, HOT_KEY_ROWS
 
 PAYMENT_COLUMNS = ["payment_id", "matter_id", "payment_ts", "amount"]
 
-# Rows meet within periods this many windows long. Shorter periods compare fewer rows in vain, but
-# repeat more promises in the shuffle.
-_WINDOWS_PER_PERIOD = 3
-
 _BEYOND_ANY_AMOUNT = Decimal(10**17)
-_CENT = Decimal("0.01")
 
 
 def amount_needed(share: Decimal) -> Column:
@@ -52,7 +48,9 @@ class Timeline:
 
     @cached_property
     def _sizes(self) -> list[GroupSizes]:
-        return group_sizes_of_each([self.promises, self.payments], "matter_id")
+        spark = self.promises.sparkSession
+        min_rows = min(HOT_KEY_ROWS.of(spark), CROWDED_ROWS.of(spark))
+        return group_sizes_of_each([self.promises, self.payments], ["matter_id"], min_rows)
 
     @property
     def promise_sizes(self) -> GroupSizes:
@@ -62,43 +60,56 @@ class Timeline:
     def payment_sizes(self) -> GroupSizes:
         return self._sizes[1]
 
-    def terms(self, *columns: Column | str) -> DataFrame:
-        """Each promise once, with these columns, its `expires_ts` and its `amount_needed`."""
+    def terms(self, *columns: Column | str, copies_matter: bool = True) -> DataFrame:
+        """Each promise once, with these columns, its `expires_ts` and its `amount_needed`.
+
+        Where copies don't matter to the result, the shuffle that removes them is saved unless some
+        matter has so many promises that they could be a flood of copies.
+        """
         needed = amount_needed(self.policy.min_paid_share).alias("amount_needed")
-        return (
-            self.promises.select("ptp_id", "matter_id", "ptp_ts", needed, *columns)
-            .distinct()
-            .withColumn("expires_ts", F.col("ptp_ts") + days(self.policy.window_days))
-        )
+        terms = self.promises.select("ptp_id", "matter_id", "ptp_ts", needed, *columns)
+        if copies_matter or self._with_many(self.promise_sizes):
+            terms = terms.distinct()
+        return terms.withColumn("expires_ts", F.col("ptp_ts") + days(self.policy.window_days))
 
     def in_matter_order(self, rows: DataFrame, *order: Column | str) -> OrderedGroups:
         """Order, within each matter, rows that stem from these promises and payments."""
         return OrderedGroups.of(rows, ["matter_id"], order, self._sizes)
 
-    def pairs(self, promises: DataFrame, payments: DataFrame | None = None) -> DataFrame:
-        """Each promise with every payment on its matter until it expires, and `amount_ok`."""
-        length = _WINDOWS_PER_PERIOD * max(self.policy.window_days, 1)
-        periods = F.sequence(period_number("ptp_ts", length), period_number("expires_ts", length))
-        promises = promises.withColumn("_period", F.explode(periods))
-        payments = self._or_all(payments).withColumn("_period", period_number("payment_ts", length))
+    def pairs(
+        self, promises: DataFrame, payments: DataFrame | None = None, matters: DataFrame | None = None
+    ) -> DataFrame:
+        """Each promise with every payment on its matter until it expires, and `amount_ok`.
 
-        cell = ["_period"]
+        `matters`, with one row each, restricts the pairs and adds its columns at no further shuffle.
+        """
+        payments = self._or_all(payments)
         promise_shards, payment_shards = self._grid()
+        axes = {}
         if payment_shards:
-            count = self.payment_sizes.shard_count(payment_shards)
-            payments = spread(payments, "_column", count, "payment_id")
-            promises = copy(promises, "_column", count)
-            cell.append("_column")
+            axes["_column"] = self.payment_sizes.shard_count(payment_shards)
+            payments = spread(payments, "_column", axes["_column"], "payment_id")
+            promises = copy(promises, "_column", axes["_column"])
         if promise_shards:
-            count = self.promise_sizes.shard_count(promise_shards)
-            promises = spread(promises, "_row", count, "ptp_id")
-            payments = copy(payments, "_row", count)
-            cell.append("_row")
+            axes["_row"] = self.promise_sizes.shard_count(promise_shards)
+            promises = spread(promises, "_row", axes["_row"], "ptp_id")
+            payments = copy(payments, "_row", axes["_row"])
+        cell = ["matter_id", *axes]
+        if matters is not None:
+            for axis, count in axes.items():
+                matters = copy(matters, axis, count)
+            promises = promises.join(matters, cell)
+
+        if self._crowded:
+            periods = F.sequence(self._period("ptp_ts"), self._period("expires_ts"))
+            promises = promises.withColumn("_period", F.explode(periods))
+            payments = payments.withColumn("_period", self._period("payment_ts"))
+            cell.append("_period")
         return (
-            payments.join(promises, ["matter_id", *cell])
+            payments.join(promises, cell)
             .where(F.col("payment_ts").between(F.col("ptp_ts"), F.col("expires_ts")))
             .withColumn("amount_ok", holds(F.col("amount") >= F.col("amount_needed")))
-            .drop(*cell)
+            .drop(*axes, "_period")
         )
 
     def pairs_per_payment(
@@ -106,6 +117,7 @@ class Timeline:
         promises: DataFrame,
         alike: Sequence[str],
         payments: DataFrame | None = None,
+        matters: DataFrame | None = None,
         with_short: bool = False,
     ) -> DataFrame:
         """The rows of `pairs` with `amount_ok`, or all if `with_short`; one may stand for `n_pairs`.
@@ -114,12 +126,14 @@ class Timeline:
         on `alike`, and either all or none were taken on the payment's day. The earliest one stays.
         """
         payments = self._or_all(payments)
-        ordinary = self._ordinary_pairs(promises, payments, with_short)
+        ordinary = self._ordinary_pairs(promises, payments, matters, with_short)
         if not self._crowded:
             return ordinary
 
         keys = ["matter_id", *alike]
         promises, payments = self._of_crowded(promises, payments)
+        if matters is not None:
+            promises = materialize(self.promise_sizes.join(promises, matters, spread_by="ptp_id"))
         kinds = promises.groupBy(*keys).agg(
             F.min("ptp_id").alias("ptp_id"),
             F.min("ptp_ts").alias("ptp_ts"),
@@ -159,7 +173,7 @@ class Timeline:
         agree on `alike`. The earliest one stays.
         """
         payments = self._or_all(payments)
-        ordinary = self._ordinary_pairs(promises, payments, with_short)
+        ordinary = self._ordinary_pairs(promises, payments, None, with_short)
         if not self._crowded:
             return ordinary
 
@@ -234,26 +248,31 @@ class Timeline:
             "previous_ts",
         )
 
-    @cached_property
-    def _crowded(self) -> dict[int, tuple[int, int]]:
-        """The numbers of promises and payments of each crowded matter."""
+    def _with_many(self, sizes: GroupSizes) -> set[int]:
         limit = CROWDED_ROWS.of(self.promises.sparkSession)
-        both = {
-            matter: (n_promises, self.payment_sizes.largest[matter])
-            for matter, n_promises in self.promise_sizes.largest.items()
-            if matter is not None
-        }
-        return {matter: counts for matter, counts in both.items() if min(counts) > limit}
+        return {matter for matter, count in sizes.largest.items() if count > limit} - {None}
+
+    @cached_property
+    def _crowded(self) -> set[int]:
+        return self._with_many(self.promise_sizes) & self._with_many(self.payment_sizes)
 
     def _grid(self) -> tuple[dict[int, int], dict[int, int]]:
         """Shards for promises and for payments. A crowded matter gets square cells: they copy least."""
         promise_shards, payment_shards = self.promise_sizes.shards, self.payment_sizes.shards
         n_cells = self.payment_sizes.max_shards
-        for matter, (n_promises, n_payments) in self._crowded.items():
-            n_rows = min(math.ceil(math.sqrt(n_cells * n_promises / n_payments)), n_cells)
+        for matter in self._crowded:
+            ratio = self.promise_sizes.largest[matter] / self.payment_sizes.largest[matter]
+            n_rows = min(math.ceil(math.sqrt(n_cells * ratio)), n_cells)
             promise_shards[matter], payment_shards[matter] = n_rows, math.ceil(n_cells / n_rows)
+        promise_shards.pop(None, None)
+        payment_shards.pop(None, None)
         return promise_shards, payment_shards
 
+    def _period(self, time: str) -> Column:
+        """A crowded matter's rows meet only within periods as long as the window."""
+        period = period_number(time, max(self.policy.window_days, 1))
+        return F.when(self.payment_sizes.is_in(self._crowded), period).otherwise(0)
+
     def _or_all(self, payments: DataFrame | None) -> DataFrame:
         return self.payments if payments is None else payments
 
@@ -264,11 +283,13 @@ class Timeline:
             payments.where(is_crowded & F.col("payment_ts").isNotNull()),
         )
 
-    def _ordinary_pairs(self, promises: DataFrame, payments: DataFrame, with_short: bool) -> DataFrame:
+    def _ordinary_pairs(
+        self, promises: DataFrame, payments: DataFrame, matters: DataFrame | None, with_short: bool
+    ) -> DataFrame:
         if self._crowded:
             is_crowded = self.payment_sizes.is_in(self._crowded)
             promises, payments = promises.where(~is_crowded), payments.where(~is_crowded)
-        pairs = self.pairs(promises, payments).withColumn("n_pairs", F.lit(1).cast("long"))
+        pairs = self.pairs(promises, payments, matters).withColumn("n_pairs", F.lit(1).cast("long"))
         return pairs if with_short else pairs.where("amount_ok")
 
     def _searched_pairs(
@@ -277,12 +298,11 @@ class Timeline:
         cases = {True: (searches, events)}
         if with_short:
             cases[False] = (
-                searches.withColumn("bound", -F.col("bound") - F.lit(_CENT)),
+                searches.withColumn("bound", -F.col("bound") - CENT),
                 events.withColumn("level", -F.col("level")),
             )
-        max_events = max(max(counts) for counts in self._crowded.values())
         found = [
-            search_ranges(*case, keys, max_events).select(
+            search_ranges(*case, keys).select(
                 "search.*",
                 "event.*",
                 F.lit(amount_ok).alias("amount_ok"),

@@ -34,7 +34,8 @@ FROM (
     FROM ownership ANTI JOIN scoring_rules USING (rule_id)
     UNION ALL
     SELECT 'ownership_history', 'ownership_id', 'ownership',
-           (SELECT count(ownership_id) FROM ownership_history), count(ownership_id), count(DISTINCT ownership_id)
+           (SELECT count(ownership_id) FROM ownership_history),
+           count(ownership_id), count(DISTINCT ownership_id)
     FROM ownership_history ANTI JOIN ownership USING (ownership_id)
     UNION ALL
     SELECT 'method_mappings', 'category_id', 'method_categories',

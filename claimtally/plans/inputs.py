@@ -16,8 +16,8 @@ from claimtally.operators.commission import (
 from claimtally.operators.matching import Matcher
 from claimtally.operators.ownership import with_stamps
 from claimtally.operators.rulebook import Methods, Rulebook
-from claimtally.operators.skew import group_sizes
-from claimtally.operators.timeline import Timeline
+from claimtally.operators.skew import group_sizes, narrowed
+from claimtally.operators.timeline import PAYMENT_COLUMNS, Timeline
 from claimtally.policy import STANDARD_OWNERSHIP, CommissionPolicy, OwnershipPolicy
 from claimtally.sources.schemas import (
     ARRANGEMENTS,
@@ -52,6 +52,17 @@ def read_matcher(tables: Snapshot, run_ts: datetime, timeline: Timeline | None =
     return Matcher(timeline, tables.read(ARRANGEMENTS), read_rulebook(tables), run_ts)
 
 
+def payments_for(tables: Snapshot, batch: DataFrame) -> DataFrame:
+    """At least the payments on a batch's matters."""
+    payments = tables.read(PAYMENTS).select(PAYMENT_COLUMNS)
+    return narrowed(payments, batch, "matter_id", spread_by="payment_id", set_aside=True)
+
+
+def promises_for(tables: Snapshot, batch: DataFrame) -> DataFrame:
+    """At least the promises on a batch's matters."""
+    return narrowed(tables.read(PROMISES), batch, "matter_id", spread_by="ptp_id", set_aside=True)
+
+
 def stamped_payments(tables: Snapshot) -> DataFrame:
     """The payments with the owner and commissionable amount that ownership runs last gave them."""
     payments = tables.read(PAYMENTS)
@@ -64,13 +75,15 @@ def payments_to_price(
     tables: Snapshot, first_date: date | None = None, last_date: date | None = None
 ) -> DataFrame:
     """The payments that earn commission in a range of cycle dates, with all that pricing needs."""
-    all_payments = tables.read(PAYMENTS)
-    due = with_first_payment_flag(
-        cycle_payments(stamped_payments(tables), first_date, last_date),
-        first_payment_times(all_payments),
-        group_sizes(cycle_payments(all_payments, first_date, last_date), "matter_id"),
-    )
-    return commission_inputs(due, tables.read(OWNERSHIP), read_methods(tables), tables.read(RATES))
+    history, ownership, stamps = map(tables.read, (PAYMENTS, OWNERSHIP, PAYMENT_STAMPS))
+    due = cycle_payments(history, first_date, last_date)
+    if first_date or last_date:
+        history = narrowed(history, due, "matter_id", spread_by="payment_id")
+        ownership = narrowed(ownership, due, "payment_id", spread_by="ownership_id")
+        stamps = narrowed(stamps, due, "payment_id", spread_by="payment_id")
+    stamped = with_stamps(due, stamps) if tables.stores(PAYMENT_STAMPS) else due
+    flagged = with_first_payment_flag(stamped, first_payment_times(history), group_sizes(due, "matter_id"))
+    return commission_inputs(flagged, ownership, read_methods(tables), tables.read(RATES))
 
 
 def priced_payments(tables: Snapshot) -> DataFrame:

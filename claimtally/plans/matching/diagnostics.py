@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtally.functions.labels import first_label, holds
@@ -48,21 +48,25 @@ def match_failures(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAUL
     return outcomes.withColumn("share", F.col("n_promises") / all_promises)
 
 
+def _is_scored() -> Column:
+    return F.col("amount_ok") & (F.col("n_rules") > 0)
+
+
 def _traced_promises(matcher: Matcher) -> DataFrame:
     timeline, rulebook = matcher.timeline, matcher.rulebook
     promises = timeline.terms("user_id", "payment_method", "is_settlement")
     promises = rulebook.methods.with_mapped_flag(promises)
 
     payments = rulebook.with_amount_band(timeline.payments)
+    pairs = timeline.pairs_per_promise(promises, ["amount_band"], payments, with_short=True)
     n_pairs = F.col("n_pairs")
     passed = (
-        timeline.pairs_per_promise(promises, ["amount_band"], payments, with_short=True)
-        .withColumn("has_rule", rulebook.has_rule())
+        rulebook.with_rule_count(pairs)
         .groupBy("ptp_id")
         .agg(
             F.sum(n_pairs).alias("n_in_window"),
             F.sum(F.when(F.col("amount_ok"), n_pairs)).alias("n_amount_ok"),
-            F.sum(F.when(F.col("amount_ok") & F.col("has_rule"), n_pairs)).alias("n_rule_matched"),
+            F.sum(F.when(_is_scored(), n_pairs)).alias("n_rule_matched"),
         )
     )
     wins = matcher.winners().groupBy("ptp_id").agg(F.count("*").alias("n_won"))
@@ -94,21 +98,21 @@ def unclaimed_payments(
     matcher = read_matcher(open_tables(spark, data_dir), run_ts)
     timeline, rulebook = matcher.timeline, matcher.rulebook
     has_agent = F.col("user_id").isNotNull().alias("has_agent")
-    promises = timeline.terms("payment_method", "is_settlement", has_agent)
+    promises = timeline.terms("payment_method", "is_settlement", has_agent, copies_matter=False)
     promises = rulebook.methods.with_mapped_flag(promises)
     # All unknown methods fail alike.
     promises = promises.withColumn("method_key", F.when(F.col("method_mapped"), F.col("method_key")))
 
-    is_scored = F.col("amount_ok") & F.col("has_rule")
+    alike = ["method_key", "is_settlement", "has_agent"]
+    pairs = timeline.pairs_per_payment(promises, alike, with_short=True)
     reached = (
-        timeline.pairs_per_payment(promises, ["method_key", "is_settlement", "has_agent"], with_short=True)
-        .withColumn("has_rule", rulebook.has_rule())
+        rulebook.with_rule_count(pairs)
         .groupBy("payment_id")
         .agg(
             F.bool_or("amount_ok").alias("any_kept"),
             F.bool_or(F.col("amount_ok") & F.col("method_mapped")).alias("any_mapped"),
-            F.bool_or(is_scored).alias("any_scored"),
-            F.bool_or(is_scored & F.col("has_agent")).alias("any_claim"),
+            F.bool_or(_is_scored()).alias("any_scored"),
+            F.bool_or(_is_scored() & F.col("has_agent")).alias("any_claim"),
         )
     )
     eligible = matcher.eligible_matters().withColumn("arrangement_ok", F.lit(True))
@@ -172,13 +176,13 @@ def contested_payments(
 def rule_usage(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """How often each scoring rule matches and wins, which exposes dead and overlapping rules."""
     matcher = read_matcher(open_tables(spark, data_dir), run_ts)
-    claims = matcher.leading_claims(alike=["method_key"])
+    claims = matcher.leading_claims("method_key")
     per_payment = (
-        claims.withColumn("overlaps", matcher.rulebook.has_rule(other_than="rule_id"))
+        matcher.rulebook.with_rule_count(claims)
         .groupBy("payment_id", "amount", "rule_id")
         .agg(
             F.sum("n_pairs").alias("n_claims"),
-            F.sum(F.when(F.col("overlaps"), F.col("n_pairs"))).alias("n_overlapping"),
+            F.sum(F.when(F.col("n_rules") > 1, F.col("n_pairs"))).alias("n_overlapping"),
             F.min(claim_standing()).alias("standing"),
         )
     )

@@ -13,7 +13,9 @@ WITH counted AS (
         FROM ${window_pairs}
         GROUP BY ptp_id
     ) w USING (ptp_id)
-    LEFT JOIN (SELECT ptp_id, count(DISTINCT payment_id) AS n FROM ${scored_pairs} GROUP BY 1) s USING (ptp_id)
+    LEFT JOIN (
+        SELECT ptp_id, count(DISTINCT payment_id) AS n FROM ${scored_pairs} GROUP BY ptp_id
+    ) s USING (ptp_id)
     LEFT JOIN (SELECT ptp_id, count(*) AS n FROM ${winning_claims} GROUP BY 1) won USING (ptp_id)
 )
 SELECT *,

@@ -31,7 +31,7 @@ def dated_rule_impact(
     winner, strict = F.col("winner"), F.col("strict")
     effects = {"unowned": strict.isNull(), "other_agent": winner["user_id"] != strict["user_id"]}
     return (
-        matcher.leading_claims(alike=["mapping_active"])
+        matcher.leading_claims("mapping_active")
         .groupBy("payment_id", F.col("amount").alias("payment_amount"))
         .agg(
             F.min(standing).alias("winner"),

@@ -1,9 +1,9 @@
 """Whether matters keep paying, how large payments are, and which matters pool them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimtally.functions.money import total
+from claimtally.functions.money import CENT, MONEY, total
 from claimtally.functions.times import month_of
 from claimtally.sources.schemas import PAYMENTS
 from claimtally.sources.state import open_tables
@@ -43,13 +43,18 @@ def activation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_payment_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
+def approx_payment_quantiles(spark: SparkSession, data_dir: str, sketch_size: int = 4_000) -> DataFrame:
     """The spread of positive payments per client, for setting amount bands and the commission cap.
 
-    Each percentile is an amount that occurs, off in rank by at most 1 / `accuracy`.
+    Each percentile is an amount that occurs, and at the default size off in rank by under 0.1%. It
+    comes from a KLL sketch of whole cents, since `percentile_approx` would round them to doubles.
     """
-    percents = (25, 50, 75, 90, 99)
-    amounts = F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy)
+    cents = (F.col("amount") * 100).cast("long")
+
+    def percentile(percent: int) -> Column:
+        estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return (estimate * CENT).cast(MONEY).alias(f"p{percent}")
+
     return (
         open_tables(spark, data_dir)
         .read(PAYMENTS)
@@ -58,9 +63,10 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
         .agg(
             F.count("*").alias("n_payments"),
             F.min("amount").alias("min_amount"),
-            *(amounts[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
             F.max("amount").alias("max_amount"),
+            F.kll_sketch_agg_bigint(cents, sketch_size).alias("sketch"),
         )
+        .select("client_id", "n_payments", "min_amount", *map(percentile, (25, 50, 75, 90, 99)), "max_amount")
     )
 
 

@@ -19,12 +19,15 @@ from claimtally.sources import files
 from claimtally.sources.parquet import empty_table, read_table, table_path
 from claimtally.sources.schemas import STRING, Table
 from claimtally.sources.scratch import fresh_folder
+from claimtally.tuning import unless_configured
 
 # After this many upserts a table is written anew, which keeps the cost of reading it level.
 MAX_PATCHES = 30
 
 _MANIFESTS = "manifests"
 _WRITE = "write"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 class ConcurrentRun(RuntimeError):
@@ -69,7 +72,7 @@ class Snapshot:
         if len(contents.patches) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_WRITE))
             patches = patches.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return _upserted(rows, patches.select(table.columns), table)
+        return upserted(rows, patches, table)
 
     def stores(self, table: Table) -> bool:
         """Whether a job has written the table."""
@@ -96,7 +99,9 @@ class Snapshot:
             return empty_table(self.spark, table)
         root = f"{self._state_dir}/{table.name}"
         reader = self.spark.read.schema(table.schema.add(_WRITE, STRING)).option("basePath", root)
-        return reader.parquet(*(f"{root}/{name}" for name in folders)).select(*table.columns, _WRITE)
+        with unless_configured(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            rows = reader.parquet(*(f"{root}/{name}" for name in folders))
+        return rows.select(*table.columns, _WRITE)
 
 
 class Update(Snapshot):
@@ -138,7 +143,7 @@ class Update(Snapshot):
         if not self.stores(table) and not self._has_input(table):
             self.replace(table, rows)
         elif rewrite or len(self._contents(table).patches) >= MAX_PATCHES:
-            self.replace(table, _upserted(self.read(table), rows.select(table.columns), table))
+            self.replace(table, upserted(self.read(table), rows, table))
         else:
             self._contents(table).patches.extend(self._write(table, rows))
 
@@ -158,7 +163,9 @@ class Update(Snapshot):
             rows.write.parquet(path)
             return [name]
         # Rebalancing gathers a date into few files, yet splits a date that is too large for a task.
-        rows.hint("rebalance", table.partition_by).write.parquet(path, partitionBy=table.partition_by)
+        # Creating files is the cost of a small write, so even that is shared among the tasks.
+        with unless_configured(self.spark, _MIN_TASK_SIZE, "1KB"):
+            rows.hint("rebalance", table.partition_by).write.parquet(path, partitionBy=table.partition_by)
         return [f"{name}/{partition}" for partition in files.names_in(self.spark, path)]
 
 
@@ -216,6 +223,8 @@ def open_tables(spark: SparkSession, folder: str) -> Snapshot:
     return Snapshot(spark, None, _Manifest(input_dir=folder))
 
 
-def _upserted(rows: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
+def upserted(rows: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
+    """The table's rows, with the changed ones in place of those that have their keys."""
+    changed = changed.select(table.columns)
     same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in table.key]
     return rows.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(changed)

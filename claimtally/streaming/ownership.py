@@ -11,7 +11,7 @@ from claimtally.operators.history import current_owners
 from claimtally.operators.matching import WINNING_CLAIMS, is_increase
 from claimtally.operators.skew import join_lookup
 from claimtally.operators.timeline import PAYMENT_COLUMNS, Timeline
-from claimtally.plans.inputs import read_matcher
+from claimtally.plans.inputs import payments_for, promises_for, read_matcher
 from claimtally.policy import STANDARD_OWNERSHIP, OwnershipPolicy
 from claimtally.sources.schemas import (
     BIGINT,
@@ -72,7 +72,7 @@ def stream_ownership(
             promises = join_lookup(promises, merged, "loaded_ts", "left_anti", spread_by="ptp_id")
             if promises.isEmpty():
                 return
-        timeline = Timeline(promises, update.read(PAYMENTS), policy)
+        timeline = Timeline(promises, payments_for(update, promises), policy)
         store_winners(update, timeline, read_matcher(update, run_ts, timeline).winners_per_batch(), run_ts)
         update.append(MERGED_BATCHES, promises.select("loaded_ts").distinct())
 
@@ -95,7 +95,8 @@ def stream_payment_claims(
     """
 
     def credit(update: Update, payments: DataFrame, run_ts: datetime) -> None:
-        timeline = Timeline(update.read(PROMISES), payments, policy)
+        promises = promises_for(update, payments)
+        timeline = Timeline(promises, payments, policy)
         stored = update.read(PAYMENT_BASELINES).withColumnRenamed("previous_amount", "old_amount")
         raised = materialize(
             timeline.baselines()
@@ -105,7 +106,7 @@ def stream_payment_claims(
         update.upsert(PAYMENT_BASELINES, raised)
         if update.stores(WINNING_CLAIMS):
             revised = _revised_payments(update.read(WINNING_CLAIMS), raised, policy)
-            timeline = Timeline(timeline.promises, timeline.payments.unionByName(revised), policy)
+            timeline = Timeline(promises, payments.unionByName(revised), policy)
         matcher = read_matcher(update, run_ts, timeline)
         update.upsert(WINNING_CLAIMS, matcher.winners(baselines=update.read(PAYMENT_BASELINES)))
 

@@ -13,7 +13,7 @@ from claimtally.operators.commission import (
     first_payment_times,
     with_first_payment_flag,
 )
-from claimtally.operators.skew import group_sizes, join_lookup
+from claimtally.operators.skew import group_sizes, join_lookup, narrowed
 from claimtally.plans.inputs import read_methods
 from claimtally.policy import STANDARD_COMMISSION, CommissionPolicy
 from claimtally.sources.schemas import BIGINT, DATE, OWNERSHIP, PAYMENTS, RATES, TIMESTAMP, Field, Table
@@ -167,7 +167,8 @@ def stream_commission_totals(
 def _priced(update: Update, payments: DataFrame, policy: CommissionPolicy) -> DataFrame:
     """The new payments that earn, with their `commission` and the `bonus` that is part of it."""
     flagged = with_first_payment_flag(payments, update.read(ACTIVATIONS), group_sizes(payments, "matter_id"))
-    inputs = commission_inputs(flagged, update.read(OWNERSHIP), read_methods(update), update.read(RATES))
+    ownership = narrowed(update.read(OWNERSHIP), payments, "payment_id", spread_by="ownership_id")
+    inputs = commission_inputs(flagged, ownership, read_methods(update), update.read(RATES))
     as_if_later = inputs.withColumns(
         {
             "commission": commission(policy),

@@ -145,8 +145,8 @@ def stream_promise_outcomes(
 
 def _kept(promises: DataFrame, payments: DataFrame, policy: OwnershipPolicy) -> DataFrame:
     timeline = Timeline(promises, payments, policy)
-    kept = timeline.keeping_payments(timeline.terms("user_id", "first_payment", "monthly_amount"))
-    return kept.select(*_PROMISE_TERMS, "payment_id", "kept_ts")
+    terms = timeline.terms("user_id", "first_payment", "monthly_amount", copies_matter=False)
+    return timeline.keeping_payments(terms).select(*_PROMISE_TERMS, "payment_id", "kept_ts")
 
 
 def _without_worse(findings: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Running a stream so that each micro-batch changes the state folder exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,6 +12,7 @@ from claimtally.sources.parquet import stream_table, table_path
 from claimtally.sources.schemas import Table
 from claimtally.sources.scratch import scratch_table
 from claimtally.sources.state import StateFolder, Update
+from claimtally.tuning import unless_configured
 
 _QUERY_ID = "sql.streaming.queryId"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -92,7 +92,8 @@ class Stream:
             .option("checkpointLocation", progress_dir)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _state_on_disk(self.state.spark):
+        # Without a watermark an aggregation's state only grows, so it belongs on disk.
+        with unless_configured(self.state.spark, _STATE_STORE, _ROCKSDB):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -109,16 +110,3 @@ class Stream:
         update.set_mark(f"{self.name}.query_id", query_id)
         update.set_mark(f"{self.name}.batch_id", str(batch_id))
         return True
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a query on RocksDB unless the session names a store: without a watermark, state only grows."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

@@ -1,5 +1,7 @@
 """Size limits that choose between execution strategies. None of them changes a result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,9 +23,25 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # A lookup table with more rows than this is shuffled instead of broadcast.
 BROADCAST_ROWS = Setting("spark.claimtally.broadcastRows", 100_000)
 
+# The same limit for a list of bare ids.
+BROADCAST_KEYS = Setting("spark.claimtally.broadcastKeys", 2_000_000)
+
 # A key with more rows than this is hot: its rows are spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.claimtally.hotKeyRows", 50_000)
 
 # A matter with more promises and more payments than this is crowded: it is searched by sorting,
 # because comparing each of its promises with each of its payments would take too long.
 CROWDED_ROWS = Setting("spark.claimtally.crowdedRows", 1_000)
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Use a value for the length of the block, if the session has not chosen one of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
