@@ -54,12 +54,14 @@ REPORTS = (
     claims.promise_payment_window,
     claims.payment_baseline,
     claims.match_candidates,
+    claims.rank_candidates,
     claims.winning_claims,
     diagnostics.match_trace,
     diagnostics.match_failures,
     diagnostics.unclaimed_payments,
     diagnostics.contested_payments,
     diagnostics.rule_usage,
+    diagnostics.rule_band_gaps,
     diagnostics.unmapped_method_suggestions,
     scenarios.dated_rule_impact,
     scenarios.batch_order_drift,
@@ -75,6 +77,7 @@ REPORTS = (
     earnings.agent_rolling_collections,
     review.commission_exceptions,
     review.missed_cycle_payments,
+    review.reversal_clawbacks,
     review.commission_audit_sample,
     integrity.check_constraints,
     integrity.check_references,

@@ -61,13 +61,12 @@ def commission_adjustments(
 ) -> DataFrame:
     """Assign ownership and return the top-up or clawback that this gives each agent for each month."""
     state = StateFolder(spark, state_dir, data_dir)
-    before = state.snapshot()
-    _assign_ownership(state, run_ts)
+    version = _assign_ownership(state, run_ts)
 
     is_after, commission = F.col("is_after"), F.col("commission")
     per_payment = (
-        _earnings(before, is_after=False)
-        .unionByName(_earnings(state.snapshot(), is_after=True))
+        _earnings(state.snapshot(version - 1), is_after=False)
+        .unionByName(_earnings(state.snapshot(version), is_after=True))
         .groupBy("user_id", "month_start", "payment_id")
         .agg(
             F.max(F.when(~is_after, commission)).alias("before"),
@@ -85,9 +84,9 @@ def commission_adjustments(
     )
 
 
-def _assign_ownership(state: StateFolder, run_ts: datetime) -> None:
+def _assign_ownership(state: StateFolder, run_ts: datetime) -> int:
     with job_run(state, "assign_ownership", run_ts) as update:
-        merge_all_promises(update, run_ts, STANDARD_OWNERSHIP)
+        return merge_all_promises(update, run_ts, STANDARD_OWNERSHIP)
 
 
 def _earnings(tables: Snapshot, is_after: bool) -> DataFrame:

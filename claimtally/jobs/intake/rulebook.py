@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimtally.functions.labels import holds
 from claimtally.functions.text import fold_method
 from claimtally.jobs.runs import job_run
-from claimtally.operators.constraints import enforce, with_defaults
+from claimtally.operators.constraints import enforce, identity_checks, length_checks, with_defaults
 from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources.parquet import empty_table, read_verified, table_path
 from claimtally.sources.schemas import (
@@ -43,7 +43,7 @@ def install_rulebook(
     with job_run(state, "install_rulebook", run_ts) as update:
         rulebook = starter_rulebook(spark) if starter else _supplied_rulebook(spark, data_dir)
         for table, rows in rulebook.items():
-            update.replace(table, enforce(table, with_defaults(table, rows, run_ts)))
+            update.replace(table, enforce(table, with_defaults(table, rows, run_ts), identity_checks(table)))
         for table in (OWNERSHIP, TRACED_HISTORY, TRACED_ERROR_LOG):
             if not update.stores(table):
                 update.append(table, empty_table(spark, table))
@@ -102,8 +102,9 @@ def register_unmapped_methods(
             .withColumn("category_id", least_preferred.scalar())
             .where(F.col("category_id").isNotNull())
         )
-        merged = materialize(stored.unionByName(with_defaults(METHOD_MAPPINGS, additions, run_ts)))
-        update.replace(METHOD_MAPPINGS, enforce(METHOD_MAPPINGS, merged))
+        additions = materialize(with_defaults(METHOD_MAPPINGS, additions, run_ts))
+        merged = stored.unionByName(enforce(METHOD_MAPPINGS, additions, length_checks(METHOD_MAPPINGS)))
+        update.replace(METHOD_MAPPINGS, enforce(METHOD_MAPPINGS, merged, identity_checks(METHOD_MAPPINGS)))
 
     known_before = stored.select("payment_method", F.lit(False).alias("is_new"))
     mappings = update.read(METHOD_MAPPINGS).join(known_before, "payment_method", "left")

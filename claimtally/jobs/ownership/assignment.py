@@ -12,7 +12,14 @@ from claimtally.operators.ownership import audit_rows, ownership_changes, paymen
 from claimtally.operators.screening import screen_promises
 from claimtally.operators.skew import broadcast_if_small, narrowed
 from claimtally.operators.timeline import PAYMENT_COLUMNS, Timeline
-from claimtally.plans.inputs import payments_for, promises_for, read_matcher, read_timeline, stamped_payments
+from claimtally.plans.inputs import (
+    batch_matcher,
+    payments_for,
+    promises_for,
+    read_for,
+    read_matcher,
+    stamped_payments,
+)
 from claimtally.policy import DEFAULT_RUN_TS, STANDARD_OWNERSHIP, OwnershipPolicy
 from claimtally.sources.schemas import (
     ERROR_LOG,
@@ -37,6 +44,7 @@ STAMPED_PAYMENTS = PAYMENTS.extended(name="stamped_payments")
 DEFAULT_CAUGHT_UP_TS = datetime(2024, 12, 1, 7, 30)
 
 _LAST_FULL_RUN = "assign_ownership.run_ts"
+_LAST_FULL_VERSION = "assign_ownership.version"
 _CAUGHT_UP_TO = "catch_up_late_payments.loaded_ts"
 _RETRIED_UP_TO = "retry_failed_promises.error_log_id"
 
@@ -121,8 +129,8 @@ def retry_failed_promises(
         logged = broadcast_if_small(pending.select("ptp_id").distinct(), pending, BROADCAST_KEYS)
         batch = materialize(known.distinct().join(logged, "ptp_id", "left_semi"))
 
-        timeline = Timeline(batch, payments_for(update, batch), policy)
-        changes = store_winners(update, timeline, read_matcher(update, run_ts, timeline).winners(), run_ts)
+        matcher = batch_matcher(update, run_ts, batch, payments_for(update, batch), policy)
+        changes = store_winners(update, matcher.timeline, matcher.winners(), run_ts)
         update.set_mark(_RETRIED_UP_TO, str(highest_id(errors, "error_log_id")))
     return changes.select(_CHANGE_COLUMNS)
 
@@ -147,21 +155,25 @@ def catch_up_late_payments(
         arrived = update.read(PAYMENTS).where(F.col("loaded_ts") > moment(caught_up_to))
         new_payments = arrived.select(PAYMENT_COLUMNS)
 
-        timeline = Timeline(promises_for(update, arrived), payments_for(update, arrived), policy)
-        winners = read_matcher(update, run_ts, timeline).winners(new_payments)
-        changes = store_winners(update, timeline, winners, run_ts, new_payments)
+        promises, history = promises_for(update, arrived), payments_for(update, arrived)
+        matcher = batch_matcher(update, run_ts, promises, history, policy)
+        changes = store_winners(update, matcher.timeline, matcher.winners(new_payments), run_ts, new_payments)
         newest_load = arrived.agg(F.max("loaded_ts")).first()[0]
         update.set_mark(_CAUGHT_UP_TO, (newest_load or caught_up_to).isoformat())
     return changes.select(_CHANGE_COLUMNS)
 
 
-def merge_all_promises(update: Update, run_ts: datetime, policy: OwnershipPolicy) -> None:
-    """The steps of `assign_ownership`, unless the run of this time has finished before."""
-    if update.mark(_LAST_FULL_RUN) == run_ts.isoformat():
-        return
-    matcher = read_matcher(update, run_ts, read_timeline(update, policy))
-    store_winners(update, matcher.timeline, matcher.winners(), run_ts, rewrite=True)
-    update.set_mark(_LAST_FULL_RUN, run_ts.isoformat())
+def merge_all_promises(update: Update, run_ts: datetime, policy: OwnershipPolicy) -> int:
+    """The steps of `assign_ownership`, unless the run of this time has finished before.
+
+    Returns the version of the state folder that the run produces or produced.
+    """
+    if update.mark(_LAST_FULL_RUN) != run_ts.isoformat():
+        matcher = read_matcher(update, run_ts, policy)
+        store_winners(update, matcher.timeline, matcher.winners(), run_ts, rewrite=True)
+        update.set_mark(_LAST_FULL_RUN, run_ts.isoformat())
+        update.set_mark(_LAST_FULL_VERSION, str(update.version))
+    return int(update.mark(_LAST_FULL_VERSION))
 
 
 def store_winners(
@@ -204,7 +216,8 @@ def store_winners(
 
     # Any promise, claiming or not, has all owned payments of its matter stamped afresh.
     merged = update.read(OWNERSHIP) if rewrite else upserted(ownership, changed_rows, OWNERSHIP)
-    touched = update.read(MATTERS).join(timeline.promises.select("matter_id").distinct(), "matter_id")
+    matters = update.read(MATTERS) if rewrite else read_for(update, MATTERS, timeline.promises)
+    touched = matters.join(timeline.promises.select("matter_id").distinct(), "matter_id")
     to_stamp = timeline.payment_sizes.join(payments, touched, spread_by="payment_id")
     update.upsert(PAYMENT_STAMPS, payment_stamps(to_stamp, merged, timeline.policy), rewrite)
     return changes

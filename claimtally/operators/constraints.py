@@ -39,11 +39,13 @@ def max_length(column: str, limit: int) -> Check:
     return Check("max_length", column, F.count_if(F.length(column) > limit))
 
 
-def declared_checks(table: Table) -> list[Check]:
-    checks = [duplicate_key(*table.key)] if table.key else []
-    checks += [not_null(field.name) for field in table.fields if field.required]
-    checks += [max_length(field.name, field.max_length) for field in table.fields if field.max_length]
-    return checks
+def identity_checks(table: Table) -> list[Check]:
+    """The table's key is unique and its required columns are filled."""
+    return [duplicate_key(*table.key), *(not_null(field.name) for field in table.fields if field.required)]
+
+
+def length_checks(table: Table) -> list[Check]:
+    return [max_length(field.name, field.max_length) for field in table.fields if field.max_length]
 
 
 def count_violations(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
@@ -60,9 +62,9 @@ def count_violations(rows: DataFrame, table_name: str, checks: Sequence[Check])
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def enforce(table: Table, rows: DataFrame) -> DataFrame:
-    """Return the rows if they meet all of the table's declared constraints, else raise."""
-    broken = count_violations(rows, table.name, declared_checks(table)).where("n_rows > 0").collect()
+def enforce(table: Table, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Return rows that are meant for a table if they pass all the checks, else raise."""
+    broken = count_violations(rows, table.name, checks).where("n_rows > 0").collect()
     if broken:
         details = "; ".join(f"{row.check_name} on {row.column_name} ({row.n_rows})" for row in broken)
         raise ConstraintViolation(f"rows for {table.name} break {details}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.labels import holds
 from claimtally.functions.times import days, moment
-from claimtally.operators.ordering import first_in_group
+from claimtally.operators.ordering import OrderedGroups, first_in_group, running_count, running_min
 from claimtally.operators.rulebook import Rulebook
 from claimtally.operators.timeline import Timeline
 from claimtally.policy import OwnershipPolicy
@@ -54,6 +54,19 @@ def claim_standing(*payload: str) -> Column:
     return F.struct(*(value.alias(name) for name, value in claim_criteria().items()), *payload)
 
 
+def standing_columns(standing: Column) -> dict[str, Column]:
+    """The claim's own columns again, from a `claim_standing` that carries its `user_id`."""
+    return {
+        "ptp_id": standing["promise_id"],
+        "user_id": standing["user_id"],
+        "rule_id": standing["rule_id"],
+        "rule_score": (-standing["rule_score"]).cast("int"),
+        "has_priority_credit": ~standing["priority_credit"],
+        "priority": standing["category_priority"],
+        "ptp_ts": standing["promise_time"],
+    }
+
+
 def best_claims(claims: DataFrame, *within: str) -> DataFrame:
     """The best claim on each payment, separately for each value of the `within` columns."""
     return first_in_group(claims, ["payment_id", *within], list(claim_criteria().values()))
@@ -96,6 +109,13 @@ class Matcher:
         matters = self._matters(self.timeline.baselines())
         return self._scored(self.timeline.pairs(claimants, matters=matters).where("amount_ok"))
 
+    def ranked_claims(self) -> DataFrame:
+        """Every claim with its `standing`, its `claim_rank` on its payment and that payment's `best`."""
+        claims = self.claims().select("matter_id", "payment_id", claim_standing("user_id").alias("standing"))
+        # Only a matter with many promises can give one payment many claims.
+        ordered = OrderedGroups.of(claims, ["payment_id"], ["standing"], [self.timeline.promise_sizes])
+        return ordered.with_running(claim_rank=running_count(F.lit(True)), best=running_min("standing")).rows
+
     def leading_claims(self, *alike: str) -> DataFrame:
         """The claims that can win; each stands for `n_pairs` claims that differ only in being later.
 
@@ -132,6 +152,12 @@ class Matcher:
         )
         return _as_credits(best_claims(self._scored(pairs), "batch_ts"), "batch_ts")
 
+    def unscored_pairs(self) -> DataFrame:
+        """Pairs that would be claims if a rule covered them: at least one per payment and kind."""
+        claimants = self._claimants(copies_matter=False).where(F.col("is_settlement").isNotNull())
+        pairs = self.timeline.pairs_per_payment(claimants, _KIND, matters=self.eligible_matters())
+        return self.rulebook.in_band_gaps(pairs)
+
     def _matters(self, baselines: DataFrame) -> DataFrame:
         return self.eligible_matters().join(baselines, "matter_id", "left")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimtally.operators.skew import GroupSizes, group_sizes
 from claimtally.sources.scratch import materialize
+from claimtally.tuning import SHUFFLE_PARTITIONS
 
 _SLICE = "_slice"
 
@@ -148,7 +149,8 @@ class OrderedGroups:
         }
         # Only a slice's first group can have begun earlier: one summary per shuffle partition at most.
         sliced = (
-            self.sliced.withColumn("_place", F.struct(*self.keys, _SLICE))
+            self.sliced.repartitionById(SHUFFLE_PARTITIONS.of(self.sliced.sparkSession), _SLICE)
+            .withColumn("_place", F.struct(*self.keys, _SLICE))
             .join(F.broadcast(self._earlier_slices(columns)), "_place", "left")
             .withColumns(combined)
             .drop("_place", "_carried")

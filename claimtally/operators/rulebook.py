@@ -67,18 +67,18 @@ class Rulebook:
 
     def with_rule_count(self, rows: DataFrame) -> DataFrame:
         """Add `n_rules`: how many rules cover the row's `method_key`, `is_settlement` and `amount`."""
-        bands = self.methods.by_name.join(self._active_rules, "category_id")
-        per_method = bands.groupBy("method_key", "is_settlement").agg(
-            F.collect_list(F.struct("min_amount", "max_amount")).alias("_bands")
-        )
-        covering = F.filter(
-            "_bands", lambda band: _band_holds(F.col("amount"), band["min_amount"], band["max_amount"])
-        )
-        return (
-            rows.join(broadcast_if_small(per_method, bands), ["method_key", "is_settlement"], "left")
-            .withColumn("n_rules", F.zeroifnull(F.array_size(covering)))
-            .drop("_bands")
-        )
+        rules = self.methods.by_name.join(self._active_rules, "category_id")
+        return _with_bands(rows, rules, "method_key").drop("_bands")
+
+    def in_band_gaps(self, rows: DataFrame) -> DataFrame:
+        """The rows that no rule of their category covers, with the nearest bounds on either side."""
+        amount = F.col("amount")
+        bounds = {
+            "above_amount": F.array_max(F.filter("_bands.max_amount", lambda high: high < amount)),
+            "below_amount": F.array_min(F.filter("_bands.min_amount", lambda low: low > amount)),
+        }
+        uncovered = _with_bands(rows, self._active_rules, "category_id").where("n_rules = 0")
+        return uncovered.withColumns(bounds).drop("_bands", "n_rules")
 
     def with_amount_band(self, payments: DataFrame) -> DataFrame:
         """Add `amount_band`, a number that two amounts share only if no rule tells them apart."""
@@ -94,6 +94,15 @@ class Rulebook:
         )
 
 
+def _with_bands(rows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+    """Add the `_bands` of the rules for the row's key and settlement flag; `n_rules` hold its amount."""
+    keys = [key, "is_settlement"]
+    bands = rules.groupBy(keys).agg(F.collect_list(F.struct("min_amount", "max_amount")).alias("_bands"))
+    covering = F.filter("_bands", lambda band: _band_holds(F.col("amount"), band.min_amount, band.max_amount))
+    banded = rows.join(broadcast_if_small(bands, bounded_by=rules), keys, "left")
+    return banded.withColumn("n_rules", F.zeroifnull(F.array_size(covering)))
+
+
 def _band_holds(amount: Column, low: Column, high: Column) -> Column:
     """Both bounds are inclusive, and a null bound is open."""
     return (low.isNull() | (amount >= low)) & (high.isNull() | (amount <= high))

@@ -132,19 +132,28 @@ def group_sizes_of_each(
         for number, rows in enumerate(tables)
     ]
     per_table = [F.count_if(F.col("table") == number) * one_in for number in range(len(tables))]
-    largest = (
+    sized = (
         reduce(DataFrame.union, tagged)
         .sample(1 / one_in, seed=0)
-        .groupBy("group")
-        .agg((F.count("*") * one_in).alias("size"), F.array(*per_table).alias("per_table"))
+        .rollup("group")
+        .agg(
+            F.grouping("group").alias("is_total"),
+            (F.count("*") * one_in).alias("size"),
+            F.array(*per_table).alias("per_table"),
+        )
         .where(F.col("size") > min_rows)
         .orderBy(F.desc("size"), "group")
         .take(max(max_shards, _MIN_GROUPS_LISTED))
     )
-    hot_rows = HOT_KEY_ROWS.of(spark)
+    totals = next((row.per_table for row in sized if row.is_total), [0] * len(tables))
     return [
-        GroupSizes(keys, {row.group: row.per_table[number] for row in largest}, hot_rows, max_shards)
-        for number in range(len(tables))
+        GroupSizes(
+            keys,
+            largest={row.group: row.per_table[number] for row in sized if not row.is_total},
+            hot_rows=max(HOT_KEY_ROWS.of(spark), total // max_shards),
+            max_shards=max_shards,
+        )
+        for number, total in enumerate(totals)
     ]
 
 

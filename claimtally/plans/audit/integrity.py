@@ -11,6 +11,7 @@ from claimtally.operators.constraints import (
     count_orphans,
     count_violations,
     duplicate_key,
+    length_checks,
     max_length,
     not_null,
 )
@@ -23,7 +24,6 @@ from claimtally.sources.schemas import (
     MATTERS,
     MAX_MESSAGE_LENGTH,
     MAX_METHOD_LENGTH,
-    MAX_REASON_LENGTH,
     METHOD_CATEGORIES,
     METHOD_MAPPINGS,
     OWNERSHIP,
@@ -68,9 +68,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         OWNERSHIP: [
             duplicate_key("ownership_id"),
             duplicate_key("payment_id"),
-            max_length("payment_method", MAX_METHOD_LENGTH),
+            *length_checks(OWNERSHIP),
         ],
-        OWNERSHIP_HISTORY: [duplicate_key("history_id"), max_length("reason", MAX_REASON_LENGTH)],
+        OWNERSHIP_HISTORY: [duplicate_key("history_id"), *length_checks(OWNERSHIP_HISTORY)],
         ERROR_LOG: [
             duplicate_key("error_log_id"),
             max_length("payment_method", _LOGGED_METHOD_LENGTH),

@@ -1,4 +1,4 @@
-"""Commission that needs a second look: missing, calculated too early, or drawn for audit."""
+"""Commission that needs a second look: missing, calculated too early, reversed, or drawn for audit."""
 
 from decimal import Decimal
 
@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.labels import first_label
-from claimtally.functions.money import total
+from claimtally.functions.money import MONEY_TOTAL, total
 from claimtally.operators.ordering import OrderedGroups, running_count
 from claimtally.operators.ownership import latest_ownership
 from claimtally.operators.rates import with_rate
+from claimtally.operators.reversals import reversed_payments
 from claimtally.operators.skew import group_sizes
 from claimtally.plans.inputs import priced_payments, read_methods, stamped_payments
 from claimtally.policy import CYCLE_RUN_DELAY
-from claimtally.sources.schemas import OWNERSHIP, RATES
+from claimtally.sources.schemas import OWNERSHIP, PAYMENTS, RATES
 from claimtally.sources.scratch import materialize
 from claimtally.sources.state import open_tables
 
@@ -67,6 +68,26 @@ def missed_cycle_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reversal_clawbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that earned commission and were later reversed, with what the agent still owes back.
+
+    A reversal seldom has an owner, so the commission usually stays paid. Where the reversal was priced
+    for the same agent, its negative commission is already taken off the `clawback`.
+    """
+    tables = open_tables(spark, data_dir)
+    priced = priced_payments(tables).select("payment_id", "user_id", "cycle_date", "commission")
+    priced = materialize(priced.dropna(subset=["commission"]))
+    offsets = priced.select(
+        F.col("payment_id").alias("reversal_id"), "user_id", F.col("commission").alias("offset")
+    )
+    clawback = (F.col("commission") + F.zeroifnull("offset")).cast(MONEY_TOTAL).alias("clawback")
+    return (
+        priced.join(reversed_payments(tables.read(PAYMENTS)), "payment_id")
+        .join(offsets, ["reversal_id", "user_id"], "left")
+        .select("payment_id", "user_id", "cycle_date", "reversal_id", "reversed_ts", "commission", clawback)
+    )
+
+
 def commission_audit_sample(
     spark: SparkSession, data_dir: str, share: Decimal = Decimal("0.02"), seed: int = 0
 ) -> DataFrame:

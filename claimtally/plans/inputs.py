@@ -30,6 +30,7 @@ from claimtally.sources.schemas import (
     PROMISES,
     RATES,
     SCORING_RULES,
+    Table,
 )
 from claimtally.sources.state import Snapshot
 
@@ -46,10 +47,24 @@ def read_timeline(tables: Snapshot, policy: OwnershipPolicy = STANDARD_OWNERSHIP
     return Timeline(tables.read(PROMISES), tables.read(PAYMENTS), policy)
 
 
-def read_matcher(tables: Snapshot, run_ts: datetime, timeline: Timeline | None = None) -> Matcher:
-    """A matcher under the current rulebook, by default for all promises and payments."""
-    timeline = timeline or read_timeline(tables)
-    return Matcher(timeline, tables.read(ARRANGEMENTS), read_rulebook(tables), run_ts)
+def read_matcher(
+    tables: Snapshot, run_ts: datetime, policy: OwnershipPolicy = STANDARD_OWNERSHIP
+) -> Matcher:
+    """A matcher for all promises and payments, under the current rulebook."""
+    return Matcher(read_timeline(tables, policy), tables.read(ARRANGEMENTS), read_rulebook(tables), run_ts)
+
+
+def batch_matcher(
+    tables: Snapshot, run_ts: datetime, promises: DataFrame, payments: DataFrame, policy: OwnershipPolicy
+) -> Matcher:
+    """A matcher for some promises and payments, under the current rulebook."""
+    arrangements = narrowed(tables.read(ARRANGEMENTS), promises, "matter_id", spread_by="end_ts")
+    return Matcher(Timeline(promises, payments, policy), arrangements, read_rulebook(tables), run_ts)
+
+
+def read_for(tables: Snapshot, table: Table, batch: DataFrame, key: str = "matter_id") -> DataFrame:
+    """At least those rows of a keyed table that share this column with a batch."""
+    return narrowed(tables.read(table), batch, key, spread_by=table.key[0])
 
 
 def payments_for(tables: Snapshot, batch: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.labels import holds
 from claimtally.functions.times import calendar_days, days
-from claimtally.operators.matching import arrangement_qualifies
+from claimtally.operators.matching import arrangement_qualifies, standing_columns
 from claimtally.plans.inputs import read_matcher, read_methods, read_timeline
 from claimtally.policy import DEFAULT_RUN_TS, STANDARD_OWNERSHIP
 from claimtally.sources.schemas import ARRANGEMENTS, PROMISES
@@ -91,6 +91,13 @@ def match_candidates(
     )
 
 
+def rank_candidates(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Every claim with its rank on its payment and the values that ranked it. Rank 1 wins."""
+    ranked = read_matcher(open_tables(spark, data_dir), run_ts).ranked_claims()
+    values = (value.alias(name) for name, value in standing_columns(F.col("standing")).items())
+    return ranked.select("payment_id", "claim_rank", *values)
+
+
 def winning_claims(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The agent who earns each payment: the best of all claims on it, whatever is stored.
 

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtally.functions.labels import first_label, holds
-from claimtally.functions.money import or_zero
+from claimtally.functions.money import or_zero, total
 from claimtally.functions.text import fold_method
 from claimtally.operators.matching import Matcher, claim_criteria, claim_standing
-from claimtally.operators.ordering import OrderedGroups, running_count, running_min
 from claimtally.operators.skew import join_lookup
 from claimtally.plans.inputs import read_matcher
 from claimtally.policy import DEFAULT_RUN_TS
@@ -138,23 +137,18 @@ def contested_payments(
     spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS
 ) -> DataFrame:
     """For disputes: payments that several agents claim, the winner, the best rival and what decided."""
-    matcher = read_matcher(open_tables(spark, data_dir), run_ts)
-    standing = claim_standing("user_id").alias("standing")
-    claims = matcher.claims().select("matter_id", "payment_id", "user_id", standing)
-    # Only a matter with many promises can give one payment many claims.
-    ranked = OrderedGroups.of(claims, ["payment_id"], ["standing"], [matcher.timeline.promise_sizes])
-    ranked = ranked.with_running(rank=running_count(F.lit(True)), best=running_min("standing"))
-
-    is_rival = F.col("user_id") != F.col("best.user_id")
+    ranked = read_matcher(open_tables(spark, data_dir), run_ts).ranked_claims()
+    is_rival = F.col("standing.user_id") != F.col("best.user_id")
     winner, rival = F.col("winner"), F.col("rival")
+    differences = {criterion: winner[criterion] != rival[criterion] for criterion in claim_criteria()}
     return (
-        ranked.rows.groupBy("payment_id")
+        ranked.groupBy("payment_id")
         .agg(
             F.count("*").alias("n_claims"),
-            F.count_distinct("user_id").alias("n_agents"),
+            F.count_distinct("standing.user_id").alias("n_agents"),
             F.min("standing").alias("winner"),
             F.min(F.when(is_rival, F.col("standing"))).alias("rival"),
-            F.min(F.when(is_rival, F.col("rank"))).alias("rival_rank"),
+            F.min(F.when(is_rival, F.col("claim_rank"))).alias("rival_rank"),
         )
         .where(F.col("n_agents") > 1)
         .select(
@@ -166,9 +160,7 @@ def contested_payments(
             rival["user_id"].alias("rival_user_id"),
             rival["promise_id"].alias("rival_ptp_id"),
             "rival_rank",
-            first_label({name: winner[name] != rival[name] for name in claim_criteria()}).alias(
-                "decided_by"
-            ),
+            first_label(differences).alias("decided_by"),
         )
     )
 
@@ -206,6 +198,22 @@ def rule_usage(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RU
     )
 
 
+def rule_band_gaps(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The rules that the rulebook lacks: ranges of amounts in which a kept promise finds none.
+
+    A gap lies strictly between `above_amount` and `below_amount`, and is open where one is null.
+    """
+    gap = ["category_id", "is_settlement", "above_amount", "below_amount"]
+    return (
+        read_matcher(open_tables(spark, data_dir), run_ts)
+        .unscored_pairs()
+        .select(*gap, "payment_id", "amount")
+        .distinct()
+        .groupBy(gap)
+        .agg(F.count("*").alias("n_payments"), total("amount").alias("total_amount"))
+    )
+
+
 def unmapped_method_suggestions(spark: SparkSession, data_dir: str, max_distance: int = 3) -> DataFrame:
     """Typed methods that lose credit for lack of a mapping, each with the nearest known name.
 

@@ -13,9 +13,9 @@ from claimtally.functions.labels import first_label
 from claimtally.functions.money import total
 from claimtally.functions.times import days
 from claimtally.operators.assignment import MAX_TURN, exclusive_claims
-from claimtally.operators.matching import claim_standing
+from claimtally.operators.matching import claim_standing, standing_columns
 from claimtally.operators.timeline import amount_needed
-from claimtally.plans.inputs import read_matcher, read_timeline
+from claimtally.plans.inputs import read_matcher
 from claimtally.policy import DEFAULT_RUN_TS, STANDARD_OWNERSHIP
 from claimtally.sources.state import open_tables
 
@@ -91,7 +91,7 @@ def matching_sensitivity(
         STANDARD_OWNERSHIP, window_days=max(window_days), min_paid_share=min(shares.values())
     )
     needed = [amount_needed(share).alias(f"needed_{percent}") for percent, share in shares.items()]
-    claims = read_matcher(tables, run_ts, read_timeline(tables, lenient)).claims(*needed)
+    claims = read_matcher(tables, run_ts, lenient).claims(*needed)
 
     def is_claim(window: int, percent: int) -> Column:
         in_window = F.col("payment_ts") <= F.col("ptp_ts") + days(window)
@@ -129,13 +129,6 @@ def one_to_one_matching(
     promise that wins it today.
     """
     claims = read_matcher(open_tables(spark, data_dir), run_ts).claims()
-    standing = F.col("standing")
-    return exclusive_claims(claims, turn_size).select(
-        "payment_id",
-        "matter_id",
-        standing["promise_id"].alias("ptp_id"),
-        standing["user_id"].alias("user_id"),
-        standing["rule_id"].alias("rule_id"),
-        (-standing["rule_score"]).cast("int").alias("rule_score"),
-        (standing["promise_id"] == F.col("favourite_ptp_id")).alias("same_promise"),
-    )
+    taken = exclusive_claims(claims, turn_size).withColumns(standing_columns(F.col("standing")))
+    same_promise = (F.col("ptp_id") == F.col("favourite_ptp_id")).alias("same_promise")
+    return taken.select("payment_id", "matter_id", "ptp_id", "user_id", "rule_id", "rule_score", same_promise)

@@ -1,6 +1,9 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,9 +38,24 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def remove(spark: SparkSession, folder: str) -> None:
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The location that sorts last among a folder's files whose names match a glob pattern."""
+    literal_folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
+    matches = file_system.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder within `parent`, and remove that folder when the block ends."""
+    folder = f"{parent}/claimtally-scratch-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
-    file_system.delete(path, True)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -42,9 +42,6 @@ def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
     Unlike a checkpoint, a table has a known size and lets each reader skip columns and rows.
     """
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    try:
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        rows.write.mode("append").parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
-    finally:
-        files.remove(spark, folder)

@@ -21,8 +21,9 @@ from claimtally.sources.schemas import STRING, Table
 from claimtally.sources.scratch import fresh_folder
 from claimtally.tuning import unless_configured
 
-# After this many upserts a table is written anew, which keeps the cost of reading it level.
+# After this many upserts, or appends, a table is written anew so that reading it stays cheap.
 MAX_PATCHES = 30
+MAX_APPENDS = 500
 
 _MANIFESTS = "manifests"
 _WRITE = "write"
@@ -59,6 +60,11 @@ class Snapshot:
         self._state_dir = state_dir
         self._manifest = manifest
 
+    @property
+    def version(self) -> int:
+        """The number of runs that led to these tables."""
+        return self._manifest.version
+
     def read(self, table: Table) -> DataFrame:
         contents = self._manifest.tables.get(table.name)
         if contents is None:
@@ -108,9 +114,12 @@ class Update(Snapshot):
     """A run's writes. The run itself reads them at once; others do when it has ended well."""
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, leaving the earlier files alone. Returns the added rows as written."""
+        """Add rows, leaving the earlier ones as they are. Returns the added rows as written."""
         written = self._write(table, rows)
-        self._contents(table).folders.extend(written)
+        folders = self._contents(table).folders
+        folders.extend(written)
+        if table.partition_by is None and len(folders) > MAX_APPENDS:
+            self.replace(table, self.read(table))
         return self._scan(table, written).drop(_WRITE)
 
     def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -182,8 +191,9 @@ class StateFolder:
         self.path = (path or fresh_folder(spark, "state")).rstrip("/")
         self._input_dir = input_dir and files.qualified(spark, input_dir)
 
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.path, self._newest_manifest())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as they are now, or as they were at an earlier version."""
+        return Snapshot(self.spark, self.path, self._load_manifest(version))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -191,23 +201,27 @@ class StateFolder:
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect writes that become visible together when the block ends without an error."""
-        manifest = self._newest_manifest()
+        manifest = self._load_manifest()
         manifest.version += 1
         untouched = asdict(manifest)
         yield Update(self.spark, self.path, manifest)
         if asdict(manifest) == untouched:
             return
-        name, text = f"{manifest.version:010d}.json", json.dumps(asdict(manifest), indent=1)
+        name, text = _manifest_name(manifest.version), json.dumps(asdict(manifest), indent=1)
         try:
             files.publish_text(self.spark, f"{self.path}/{_MANIFESTS}", name, text)
         except FileExistsError as error:
             raise ConcurrentRun(f"another run changed {self.path} first; run again") from error
 
-    def _newest_manifest(self) -> _Manifest:
-        names = files.names_in(self.spark, f"{self.path}/{_MANIFESTS}")
-        if not names:
+    def _load_manifest(self, version: int | None = None) -> _Manifest:
+        folder = f"{self.path}/{_MANIFESTS}"
+        if version is None:
+            location = files.last_match(self.spark, folder, "*.json")
+        else:
+            location = f"{folder}/{_manifest_name(version)}" if version else None
+        if location is None:
             return _Manifest(self._input_dir)
-        saved = json.loads(files.read_text(self.spark, f"{self.path}/{_MANIFESTS}/{names[-1]}"))
+        saved = json.loads(files.read_text(self.spark, location))
         return _Manifest(
             input_dir=self._input_dir or saved["input_dir"],
             version=saved["version"],
@@ -228,3 +242,7 @@ def upserted(rows: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
     changed = changed.select(table.columns)
     same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in table.key]
     return rows.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -11,7 +11,7 @@ from claimtally.operators.history import current_owners
 from claimtally.operators.matching import WINNING_CLAIMS, is_increase
 from claimtally.operators.skew import join_lookup
 from claimtally.operators.timeline import PAYMENT_COLUMNS, Timeline
-from claimtally.plans.inputs import payments_for, promises_for, read_matcher
+from claimtally.plans.inputs import batch_matcher, payments_for, promises_for, read_for
 from claimtally.policy import STANDARD_OWNERSHIP, OwnershipPolicy
 from claimtally.sources.schemas import (
     BIGINT,
@@ -72,8 +72,8 @@ def stream_ownership(
             promises = join_lookup(promises, merged, "loaded_ts", "left_anti", spread_by="ptp_id")
             if promises.isEmpty():
                 return
-        timeline = Timeline(promises, payments_for(update, promises), policy)
-        store_winners(update, timeline, read_matcher(update, run_ts, timeline).winners_per_batch(), run_ts)
+        matcher = batch_matcher(update, run_ts, promises, payments_for(update, promises), policy)
+        store_winners(update, matcher.timeline, matcher.winners_per_batch(), run_ts)
         update.append(MERGED_BATCHES, promises.select("loaded_ts").distinct())
 
     stream = Stream(spark, "stream_ownership", data_dir, state_dir, options)
@@ -96,19 +96,21 @@ def stream_payment_claims(
 
     def credit(update: Update, payments: DataFrame, run_ts: datetime) -> None:
         promises = promises_for(update, payments)
-        timeline = Timeline(promises, payments, policy)
-        stored = update.read(PAYMENT_BASELINES).withColumnRenamed("previous_amount", "old_amount")
+        stored = read_for(update, PAYMENT_BASELINES, payments)
         raised = materialize(
-            timeline.baselines()
-            .join(stored, "matter_id", "left")
+            Timeline(promises, payments, policy)
+            .baselines()
+            .join(stored.withColumnRenamed("previous_amount", "old_amount"), "matter_id", "left")
             .where(F.isnull("old_amount") | (F.col("previous_amount") > F.col("old_amount")))
         )
         update.upsert(PAYMENT_BASELINES, raised)
+        baselines = read_for(update, PAYMENT_BASELINES, payments)
+
         if update.stores(WINNING_CLAIMS):
-            revised = _revised_payments(update.read(WINNING_CLAIMS), raised, policy)
-            timeline = Timeline(promises, payments.unionByName(revised), policy)
-        matcher = read_matcher(update, run_ts, timeline)
-        update.upsert(WINNING_CLAIMS, matcher.winners(baselines=update.read(PAYMENT_BASELINES)))
+            claimed = read_for(update, WINNING_CLAIMS, raised)
+            payments = payments.unionByName(_revised_payments(claimed, raised, policy))
+        matcher = batch_matcher(update, run_ts, promises, payments, policy)
+        update.upsert(WINNING_CLAIMS, matcher.winners(baselines=baselines))
 
     stream = Stream(spark, "stream_payment_claims", data_dir, state_dir, options)
     stream.run(stream.feed(PAYMENTS).select(PAYMENT_COLUMNS), credit)

@@ -13,8 +13,8 @@ from claimtally.operators.commission import (
     first_payment_times,
     with_first_payment_flag,
 )
-from claimtally.operators.skew import group_sizes, join_lookup, narrowed
-from claimtally.plans.inputs import read_methods
+from claimtally.operators.skew import group_sizes, join_lookup
+from claimtally.plans.inputs import read_for, read_methods
 from claimtally.policy import STANDARD_COMMISSION, CommissionPolicy
 from claimtally.sources.schemas import BIGINT, DATE, OWNERSHIP, PAYMENTS, RATES, TIMESTAMP, Field, Table
 from claimtally.sources.scratch import materialize
@@ -79,7 +79,8 @@ def stream_first_payments(
     """Keep each matter's first, latest and largest payment up to date, however late payments arrive."""
 
     def record(update: Update, singles: DataFrame, _: datetime) -> None:
-        stored = update.read(PAYMENT_RECORDS).join(singles.select("matter_id").distinct(), "matter_id")
+        touched = singles.select("matter_id").distinct()
+        stored = read_for(update, PAYMENT_RECORDS, singles).join(touched, "matter_id")
         update.upsert(PAYMENT_RECORDS, _combined(singles.unionByName(stored)))
 
     stream = Stream(spark, "stream_first_payments", data_dir, state_dir, options)
@@ -138,10 +139,10 @@ def stream_commission_totals(
     """
 
     def add(update: Update, payments: DataFrame, _: datetime) -> None:
-        stored = update.read(ACTIVATIONS).withColumnRenamed("first_payment_ts", "superseded_ts")
+        stored = read_for(update, ACTIVATIONS, payments)
         earlier = materialize(
             first_payment_times(payments)
-            .join(stored, "matter_id", "left")
+            .join(stored.withColumnRenamed("first_payment_ts", "superseded_ts"), "matter_id", "left")
             .where(F.isnull("superseded_ts") | (F.col("first_payment_ts") < F.col("superseded_ts")))
         )
         update.upsert(ACTIVATIONS, earlier)
@@ -167,7 +168,7 @@ def stream_commission_totals(
 def _priced(update: Update, payments: DataFrame, policy: CommissionPolicy) -> DataFrame:
     """The new payments that earn, with their `commission` and the `bonus` that is part of it."""
     flagged = with_first_payment_flag(payments, update.read(ACTIVATIONS), group_sizes(payments, "matter_id"))
-    ownership = narrowed(update.read(OWNERSHIP), payments, "payment_id", spread_by="ownership_id")
+    ownership = read_for(update, OWNERSHIP, payments, "payment_id")
     inputs = commission_inputs(flagged, ownership, read_methods(update), update.read(RATES))
     as_if_later = inputs.withColumns(
         {

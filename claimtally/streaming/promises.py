@@ -10,6 +10,7 @@ from claimtally.functions.money import MONEY, MONEY_TOTAL
 from claimtally.functions.times import days, is_late, moment
 from claimtally.operators.ordering import first_in_group
 from claimtally.operators.timeline import Timeline
+from claimtally.plans.inputs import read_for
 from claimtally.policy import STANDARD_OWNERSHIP, OwnershipPolicy
 from claimtally.sources.schemas import (
     BIGINT,
@@ -123,17 +124,17 @@ def stream_promise_outcomes(
         payments = update.append(SEEN_PAYMENTS, arrivals.where(F.col("ptp_id").isNull()))
         expired = F.col("ptp_ts") + days(policy.window_days) < moment(run_ts)
 
-        findings = _kept(promises, update.read(SEEN_PAYMENTS), policy)
+        findings = _kept(promises, read_for(update, SEEN_PAYMENTS, promises), policy)
         findings = findings.unionByName(promises, allowMissingColumns=True)
         if update.stores(PROMISE_OUTCOMES):
-            known = update.read(PROMISE_OUTCOMES)
-            overdue = known.where((F.col("status") == "open") & expired).drop("status")
-            findings = findings.unionByName(_kept(known, payments, policy)).unionByName(overdue)
+            known = read_for(update, PROMISE_OUTCOMES, arrivals)
+            findings = _improvements(findings.unionByName(_kept(known, payments, policy)), known)
+            overdue = update.read(PROMISE_OUTCOMES).where((F.col("status") == "open") & expired)
+            findings = findings.unionByName(overdue.drop("status"))
 
         status = first_label({"kept": F.col("kept_ts").isNotNull(), "broken": expired}, otherwise="open")
         earliest = first_in_group(findings, ["ptp_id"], [F.asc_nulls_last("kept_ts"), "payment_id"])
-        news = _without_worse(earliest, update.read(PROMISE_OUTCOMES))
-        update.upsert(PROMISE_OUTCOMES, news.withColumn("status", status))
+        update.upsert(PROMISE_OUTCOMES, earliest.withColumn("status", status))
 
     stream = Stream(spark, "stream_promise_outcomes", data_dir, state_dir, options)
     promise_feed = stream.feed(PROMISES).select(_PROMISE_TERMS).dropna(subset=["matter_id", "ptp_ts"])
@@ -149,10 +150,10 @@ def _kept(promises: DataFrame, payments: DataFrame, policy: OwnershipPolicy) ->
     return timeline.keeping_payments(terms).select(*_PROMISE_TERMS, "payment_id", "kept_ts")
 
 
-def _without_worse(findings: DataFrame, known: DataFrame) -> DataFrame:
+def _improvements(findings: DataFrame, known: DataFrame) -> DataFrame:
     """Drop the findings on promises that are known to have been kept at least as early."""
     best = known.where(F.col("kept_ts").isNotNull()).select(
         "ptp_id", F.struct("kept_ts", "payment_id").alias("best")
     )
     improves = F.col("kept_ts").isNotNull() & (F.struct("kept_ts", "payment_id") < F.col("best"))
-    return findings.join(best, "ptp_id", "left").where(F.isnull("best") | improves)
+    return findings.distinct().join(best, "ptp_id", "left").where(F.isnull("best") | improves).drop("best")

@@ -26,7 +26,8 @@ BROADCAST_ROWS = Setting("spark.claimtally.broadcastRows", 100_000)
 # The same limit for a list of bare ids.
 BROADCAST_KEYS = Setting("spark.claimtally.broadcastKeys", 2_000_000)
 
-# A key with more rows than this is hot: its rows are spread over several tasks.
+# A key is hot, and its rows are spread over several tasks, if they number more than this and would
+# fill a good part of a shuffle partition.
 HOT_KEY_ROWS = Setting("spark.claimtally.hotKeyRows", 50_000)
 
 # A matter with more promises and more payments than this is crowded: it is searched by sorting,

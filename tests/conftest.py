@@ -33,7 +33,7 @@ def strained_spark(spark):
     session = spark.newSession()
     for setting, value in {BROADCAST_ROWS: 0, BROADCAST_KEYS: 0, HOT_KEY_ROWS: 25, CROWDED_ROWS: 40}.items():
         session.conf.set(setting.name, value)
-    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.conf.set("spark.sql.shuffle.partitions", 6)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -11,7 +11,7 @@ import pytest
 from claimtally.jobs.intake.feeds import load_payments, load_promises, log_failed_batches
 from claimtally.jobs.intake.rulebook import install_rulebook, register_unmapped_methods
 from claimtally.jobs.ownership.assignment import assign_ownership
-from claimtally.operators.constraints import ConstraintViolation
+from claimtally.operators.constraints import ConstraintViolation, enforce, length_checks
 from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources.parquet import SchemaMismatch
 from claimtally.sources.schemas import (
@@ -89,7 +89,7 @@ def test_strict_intake_keeps_a_failed_batch_and_passes_on_the_others(spark, tmp_
     [
         ({"scoring_rules": [rule(1, 1, 10), rule(1, 3, 20)]}, "duplicate_key on rule_id"),
         ({"scoring_rules": [rule(1, 1, 10, is_active=None)]}, "not_null on is_active"),
-        ({"method_mappings": [mapping("x" * 101, 1)]}, "max_length on payment_method"),
+        ({"method_mappings": [mapping("Card", None)]}, "not_null on category_id"),
     ],
 )
 def test_faulty_rulebook_is_refused_whole(spark, tmp_path, state_dir, faulty, complaint):
@@ -98,6 +98,12 @@ def test_faulty_rulebook_is_refused_whole(spark, tmp_path, state_dir, faulty, co
     assert not open_tables(spark, state_dir).stores(METHOD_CATEGORIES)
 
 
+def test_over_long_method_name_breaks_the_length_check(spark):
+    names = spark.createDataFrame(as_arrow(METHOD_MAPPINGS, [mapping("é" * 100, 1), mapping("x" * 101, 1)]))
+    with pytest.raises(ConstraintViolation, match=r"max_length on payment_method \(1\)"):
+        enforce(METHOD_MAPPINGS, names, length_checks(METHOD_MAPPINGS))
+
+
 def test_omitted_rulebook_columns_take_their_defaults(spark, tmp_path, state_dir):
     for table in (METHOD_CATEGORIES, SCORING_RULES):
         deliver(tmp_path, table, RULEBOOK[table.name])

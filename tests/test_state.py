@@ -71,6 +71,16 @@ def test_latest_upsert_wins_and_patches_are_folded_in(state, monkeypatch):
     assert len({Path(name).parent for name in state.read(SCORES).inputFiles()}) == 1
 
 
+def test_appends_are_folded_in_and_earlier_versions_stay_readable(state, monkeypatch):
+    monkeypatch.setattr(state_module, "MAX_APPENDS", 2)
+    for number in (1, 2, 3):
+        with state.update() as update:
+            assert update.append(SCORES, scores(state, {number: 0})).count() == 1
+
+    assert [len(contents(state.snapshot(version))) for version in range(4)] == [0, 1, 2, 3]
+    assert len({Path(name).parent for name in state.read(SCORES).inputFiles()}) == 1
+
+
 def test_rows_outside_the_replaced_dates_are_refused(state):
     rows = scores(state, {1: 1}).withColumn("day", F.lit(date(2024, 3, 9)))
     with pytest.raises(ValueError, match="outside the dates"), state.update() as update:
