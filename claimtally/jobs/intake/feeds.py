@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.money import total
 from claimtally.functions.times import is_late
-from claimtally.jobs.runs import Failure, job_run, log_failed_promises
+from claimtally.jobs.runs import Failure, append_unseen, job_run, log_failed_promises
 from claimtally.operators.screening import ACCEPTED, screen_payments, screen_promises
 from claimtally.operators.skew import join_lookup
 from claimtally.policy import DEFAULT_RUN_TS
@@ -63,8 +63,8 @@ def load_payments(
     state = StateFolder(spark, state_dir, data_dir)
     with job_run(state, "load_payments", run_ts) as update:
         screened = screen_payments(read_verified(spark, PAYMENTS, table_path(data_dir, PAYMENTS)))
-        update.append_unseen(LANDED_PAYMENTS, screened.where(F.col("status") == ACCEPTED))
-        update.append_unseen(QUARANTINED_PAYMENTS, screened.where(F.col("status") != ACCEPTED))
+        append_unseen(update, LANDED_PAYMENTS, screened.where(F.col("status") == ACCEPTED))
+        append_unseen(update, QUARANTINED_PAYMENTS, screened.where(F.col("status") != ACCEPTED))
     return (
         update.read(LANDED_PAYMENTS)
         .unionByName(update.read(QUARANTINED_PAYMENTS))
@@ -92,7 +92,7 @@ def log_failed_batches(
         rejected = promises.where(F.isnull("user_id")).select("loaded_ts").distinct()
         rejected = materialize(rejected.withColumn("is_rejected", F.lit(True)))
         judged = join_lookup(promises, rejected, "loaded_ts", "left", spread_by="ptp_id")
-        failed = update.append_unseen(FAILED_PROMISES, judged.where("is_rejected").distinct())
+        failed = append_unseen(update, FAILED_PROMISES, judged.where("is_rejected").distinct())
         logged = log_failed_promises(update, _MISSING_AGENT, run_ts, failed)
         _land_promises(update, judged.where(F.isnull("is_rejected")))
     return logged.select(
@@ -109,5 +109,5 @@ def log_failed_batches(
 
 def _land_promises(update: Update, promises: DataFrame) -> None:
     screened = materialize(screen_promises(promises))
-    update.append_unseen(LANDED_PROMISES, screened.where(F.col("status") == ACCEPTED))
-    update.append_unseen(QUARANTINED_PROMISES, screened.where(F.col("status") != ACCEPTED))
+    append_unseen(update, LANDED_PROMISES, screened.where(F.col("status") == ACCEPTED))
+    append_unseen(update, QUARANTINED_PROMISES, screened.where(F.col("status") != ACCEPTED))

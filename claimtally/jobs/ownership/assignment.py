@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.times import moment
-from claimtally.jobs.runs import job_run
+from claimtally.jobs.runs import append_unseen, job_run
 from claimtally.operators.ordering import highest_id
 from claimtally.operators.ownership import audit_rows, ownership_changes, payment_stamps
 from claimtally.operators.screening import screen_promises
@@ -195,7 +195,7 @@ def store_winners(
         rewrite: whether to write all of ownership anew, which pays when most of it changes.
     """
     without_agent = timeline.promises.where(F.isnull("user_id"))
-    update.append_unseen(QUARANTINED_PROMISES, screen_promises(without_agent))
+    append_unseen(update, QUARANTINED_PROMISES, screen_promises(without_agent))
 
     payments = timeline.payments if payments is None else payments
     ownership = update.read(OWNERSHIP)

@@ -78,13 +78,13 @@ def _rescored(ownership: DataFrame, rulebook: Rulebook) -> DataFrame:
     stored = ownership.withColumnsRenamed(
         {"rule_id": "previous_rule_id", "rule_score": "previous_rule_score"}
     )
-    matches = rulebook.with_rules(rulebook.methods.with_category(stored), amount="payment_amount")
-    best = first_in_group(matches, ["ownership_id"], [F.desc("rule_score"), "rule_id"])
+    categorised = rulebook.methods.with_category(stored, "left")
+    matches = rulebook.with_rules(categorised, amount="payment_amount", how="left")
+    best = first_in_group(matches, ["ownership_id"], [F.desc_nulls_last("rule_score"), "rule_id"])
     differs = (F.col("rule_id") != F.col("previous_rule_id")) | (
         F.col("rule_score") != F.col("previous_rule_score")
     )
-    compared = stored.join(best.select("ownership_id", "rule_id", "rule_score"), "ownership_id", "left")
-    return compared.withColumns(
+    return best.select(*stored.columns, "rule_id", "rule_score").withColumns(
         {
             "status": first_label({"rescored": differs, "unchanged": ~differs}, otherwise="no_rule"),
             "process_version": F.col("process_version") + F.when(differs, 1).otherwise(0),

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from claimtally.operators.constraints import with_defaults
 from claimtally.operators.ordering import IdSequence, highest_id, with_consecutive_ids
+from claimtally.plans.inputs import read_for
 from claimtally.sources.schemas import (
     FAILED_PROMISES,
     MAX_MESSAGE_LENGTH,
     MAX_PROCEDURE_LENGTH,
     TRACED_ERROR_LOG,
+    Table,
 )
 from claimtally.sources.state import StateFolder, Update
 
@@ -43,17 +45,30 @@ class Failure:
 def job_run(
     state: StateFolder, job: str, run_ts: datetime, promises: DataFrame | None = None
 ) -> Iterator[Update]:
-    """One run of a job. If it fails, none of its writes count; the error is logged and raised.
+    """One run of a job. If it fails, none of its writes count; the error is logged and raised."""
+    with failures_logged(state, job, run_ts, promises), state.update() as update:
+        yield update
+    logger.info("%s finished in %s", job, state.path)
+
 
-    The `promises` that the run was working on are then logged one by one and kept for a retry.
-    """
+@contextmanager
+def failures_logged(
+    state: StateFolder, job: str, run_ts: datetime, promises: DataFrame | None = None
+) -> Iterator[None]:
+    """Log an error and raise it. The `promises` at stake are logged one by one and kept for a retry."""
     try:
-        with state.update() as update:
-            yield update
+        yield
     except Exception as error:
         _record(state, Failure.of(job, error), run_ts, promises)
         raise
-    logger.info("%s finished in %s", job, state.path)
+
+
+def append_unseen(update: Update, table: Table, rows: DataFrame) -> DataFrame:
+    """Add those of some distinct rows whose key no job has stored yet. Returns them as written."""
+    if update.stores(table):
+        (key,) = table.key
+        rows = rows.join(read_for(update, table, rows, key), key, "left_anti")
+    return update.append(table, rows)
 
 
 def log_failed_promises(
@@ -72,7 +87,7 @@ def _record(state: StateFolder, failure: Failure, run_ts: datetime, promises: Da
         with _best_effort(f"log the promises of {failure.job}"):
             if not promises.isEmpty():
                 with state.update() as update:
-                    update.append_unseen(FAILED_PROMISES, promises.distinct())
+                    append_unseen(update, FAILED_PROMISES, promises.distinct())
                     log_failed_promises(update, failure, run_ts, promises.distinct())
                 return
     with _best_effort(f"log the failure of {failure.job}"), state.update() as update:

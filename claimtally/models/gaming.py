@@ -95,7 +95,7 @@ def _promise_habits(matcher: Matcher) -> DataFrame:
     timeline, rulebook = matcher.timeline, matcher.rulebook
     promises = timeline.terms("user_id", "payment_method").where(F.col("user_id").isNotNull())
     described = with_track_record(timeline, rulebook.methods.with_preferred_category(promises))
-    kept = timeline.keeping_payments(timeline.terms(copies_matter=False))
+    kept = timeline.keeping_payments(timeline.terms(allow_copies=True))
     top_category = rulebook.rules.where("is_active").agg(
         F.max_by("category_id", F.struct("rule_score", -F.col("rule_id")))
     )

@@ -83,7 +83,7 @@ def _examples(tables: Snapshot) -> DataFrame:
     timeline = read_timeline(tables)
     promises = timeline.terms("payment_method", "is_settlement")
     described = with_track_record(timeline, read_methods(tables).with_preferred_category(promises))
-    kept = timeline.keeping_payments(timeline.terms(copies_matter=False)).select("ptp_id", "kept_ts")
+    kept = timeline.keeping_payments(timeline.terms(allow_copies=True)).select("ptp_id", "kept_ts")
     return described.join(kept, "ptp_id", "left").select(
         "ptp_id",
         "ptp_ts",

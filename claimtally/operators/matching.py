@@ -105,9 +105,9 @@ class Matcher:
 
     def claims(self, *promise_columns: Column) -> DataFrame:
         """Every claim: a promise, a payment that keeps it, and a rule that scores the pair."""
-        claimants = self._claimants(*promise_columns, copies_matter=True)
+        claimants = self._claimants(*promise_columns)
         matters = self._matters(self.timeline.baselines())
-        return self._scored(self.timeline.pairs(claimants, matters=matters).where("amount_ok"))
+        return self._scored(self.timeline.pairs(claimants, matters=matters))
 
     def ranked_claims(self) -> DataFrame:
         """Every claim with its `standing`, its `claim_rank` on its payment and that payment's `best`."""
@@ -116,30 +116,32 @@ class Matcher:
         ordered = OrderedGroups.of(claims, ["payment_id"], ["standing"], [self.timeline.promise_sizes])
         return ordered.with_running(claim_rank=running_count(F.lit(True)), best=running_min("standing")).rows
 
-    def leading_claims(self, *alike: str) -> DataFrame:
-        """The claims that can win; each stands for `n_pairs` claims that differ only in being later.
-
-        Claims whose promises differ in the `alike` columns are kept apart.
-        """
-        claimants = self._claimants(copies_matter=True)
-        matters = self._matters(self.timeline.baselines())
-        return self._scored(self.timeline.pairs_per_payment(claimants, [*_KIND, *alike], matters=matters))
+    def counted_claims(self) -> DataFrame:
+        """Rows that each stand for `n_pairs` claims of one promise under one rule, within one amount band."""
+        claimants = self.timeline.promise_sizes.join(
+            self._claimants(), self.eligible_matters(), spread_by="ptp_id"
+        )
+        payments = self.rulebook.with_amount_band(self.timeline.payments)
+        return self.rulebook.with_rules(self.timeline.counted_pairs(claimants, ["amount_band"], payments))
 
-    def winners(
-        self, payments: DataFrame | None = None, baselines: DataFrame | None = None
+    def leading_claims(
+        self, *alike: str, payments: DataFrame | None = None, baselines: DataFrame | None = None
     ) -> DataFrame:
-        """The winning claim on each payment when all promises compete at once.
+        """At least the claims that can win, also among promises that agree on the `alike` columns.
 
         `payments` narrows the payments that are claimed, and `baselines` replaces the timeline's own.
         """
-        claimants = self._claimants(copies_matter=False)
+        claimants = self._claimants(allow_copies=True)
         matters = self._matters(self.timeline.baselines() if baselines is None else baselines)
-        pairs = self.timeline.pairs_per_payment(claimants, _KIND, payments, matters)
-        return _as_credits(best_claims(self._scored(pairs)))
+        return self._scored(self.timeline.leading_pairs(claimants, [*_KIND, *alike], payments, matters))
+
+    def winners(self, payments: DataFrame | None = None, baselines: DataFrame | None = None) -> DataFrame:
+        """The winning claim on each payment when all promises compete at once."""
+        return _as_credits(best_claims(self.leading_claims(payments=payments, baselines=baselines)))
 
     def winners_per_batch(self) -> DataFrame:
         """The winning claim on each payment within each batch of promises, with its `batch_ts`."""
-        claimants = self._claimants(F.col("loaded_ts").alias("batch_ts"), copies_matter=False)
+        claimants = self._claimants(F.col("loaded_ts").alias("batch_ts"), allow_copies=True)
         baselines = self.timeline.baselines_per_batch().select(
             "matter_id", F.col("batch_ts").alias("baseline_batch_ts"), "previous_amount"
         )
@@ -147,31 +149,31 @@ class Matcher:
         claimants = self.timeline.promise_sizes.join(
             claimants, baselines, "left", spread_by="ptp_id", condition=same_batch
         )
-        pairs = self.timeline.pairs_per_payment(
+        pairs = self.timeline.leading_pairs(
             claimants.drop("baseline_batch_ts"), [*_KIND, "batch_ts"], matters=self.eligible_matters()
         )
         return _as_credits(best_claims(self._scored(pairs), "batch_ts"), "batch_ts")
 
     def unscored_pairs(self) -> DataFrame:
         """Pairs that would be claims if a rule covered them: at least one per payment and kind."""
-        claimants = self._claimants(copies_matter=False).where(F.col("is_settlement").isNotNull())
-        pairs = self.timeline.pairs_per_payment(claimants, _KIND, matters=self.eligible_matters())
-        return self.rulebook.in_band_gaps(pairs)
+        claimants = self._claimants(allow_copies=True).where(F.col("is_settlement").isNotNull())
+        pairs = self.timeline.leading_pairs(claimants, _KIND, matters=self.eligible_matters())
+        return self.rulebook.in_band_gaps(pairs.where("amount_ok"))
 
     def _matters(self, baselines: DataFrame) -> DataFrame:
         return self.eligible_matters().join(baselines, "matter_id", "left")
 
-    def _claimants(self, *columns: Column, copies_matter: bool) -> DataFrame:
+    def _claimants(self, *columns: Column, allow_copies: bool = False) -> DataFrame:
         """The promises of an amount that an agent took by a known method."""
         terms = self.timeline.terms(
-            "user_id", "payment_method", "is_settlement", *columns, copies_matter=copies_matter
+            "user_id", "payment_method", "is_settlement", *columns, allow_copies=allow_copies
         )
         complete = terms.where(F.col("user_id").isNotNull() & F.col("amount_needed").isNotNull())
         return self.rulebook.methods.with_category(complete).drop("category_name", "is_debit_order")
 
     def _scored(self, pairs: DataFrame) -> DataFrame:
         increase = is_increase(F.col("amount"), F.col("previous_amount"), self.timeline.policy)
-        credited = pairs.withColumn("has_priority_credit", is_immediate() | increase)
+        credited = pairs.where("amount_ok").withColumn("has_priority_credit", is_immediate() | increase)
         return self.rulebook.with_rules(credited)
 
 

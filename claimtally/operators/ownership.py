@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimtally.functions.labels import first_label
@@ -23,6 +23,9 @@ REASON_HIGHER_SCORE = "Higher priority payment method"
 REASON_REASSIGNED = "Ownership reassigned"
 REASON_RESCORED = "Rescored under the current rulebook"
 
+# These decide whether a winner changes a stored row.
+_CREDIT_COLUMNS = ("user_id", "rule_id", "rule_score")
+
 # These describe the first credit of a payment, and no update changes them.
 _FIXED_COLUMNS = ("matter_id", "ptp_id", "payment_amount", "payment_method", "is_settlement")
 
@@ -42,8 +45,6 @@ def ownership_changes(
 ) -> DataFrame:
     """The inserts and updates that come of merging winners, batch after batch, into ownership.
 
-    All batches are merged in one pass, because what a batch finds follows from the winners before it.
-
     Args:
         ownership: the stored rows. Each of a payment's rows is compared with its winner.
         winners: at most one for each `batch_ts` and payment.
@@ -56,38 +57,17 @@ def ownership_changes(
         `action_type`, `reason`, `winning_ptp_id`, `previous_user_id` and `previous_rule_score`.
         `is_latest` marks the last change of each ownership row.
     """
-    in_sequence = Window.partitionBy("payment_id", "stored_ownership_id").orderBy("batch_ts")
-    earlier = in_sequence.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    # After any batch a row has that batch's agent and rule, whether or not it was updated. Only a
-    # stored score above the rule's own survives, for as long as agent and rule stay the stored ones.
-    previous = {
-        f"previous_{name}": F.coalesce(F.lag(name).over(in_sequence), f"stored_{name}")
-        for name in ("user_id", "rule_id", "rule_score")
-    }
-    previous["previous_rule_score"] = F.greatest(
-        previous["previous_rule_score"],
-        F.when(F.bool_and(_same_credit("stored")).over(earlier), F.col("stored_rule_score")),
-    )
-    fixed = {name: F.coalesce(f"stored_{name}", F.first(name).over(so_far)) for name in _FIXED_COLUMNS}
-    compared = _beside_stored_rows(winners, ownership).withColumns(
-        {"winning_ptp_id": F.col("ptp_id"), **previous, **fixed}
-    )
-
-    is_insert = F.col("previous_user_id").isNull()
-    n_changes = F.row_number().over(in_sequence)
-    changes = compared.where(is_insert | _supersedes()).select(
+    compared = _beside_stored_rows(winners.withColumn("winning_ptp_id", F.col("ptp_id")), ownership)
+    changed = _changes_of_successive_batches(compared) if several_batches else _changes_of_one_batch(compared)
+    changes = changed.select(
         "stored_ownership_id",
         "payment_id",
-        *_FIXED_COLUMNS,
-        "user_id",
-        "rule_id",
-        "rule_score",
+        *(F.coalesce(f"stored_{name}", name).alias(name) for name in _FIXED_COLUMNS),
+        *_CREDIT_COLUMNS,
         "ownership_ts",
-        (F.coalesce("stored_process_version", F.lit(0)) + n_changes).alias("process_version"),
+        (F.zeroifnull("stored_process_version") + F.col("change_no")).alias("process_version"),
         F.coalesce("stored_is_active", F.lit(True)).alias("is_active"),
-        F.lead("batch_ts").over(in_sequence).isNull().alias("is_latest"),
+        "is_latest",
         "batch_ts",
         "winning_ptp_id",
         "has_priority_credit",
@@ -98,15 +78,15 @@ def ownership_changes(
     numbered = with_consecutive_ids(
         changes,
         ["batch_ts", "payment_id", "stored_ownership_id"],
-        IdSequence("new_id", last_ownership_id, where=is_insert),
+        IdSequence("new_id", last_ownership_id, where=_is_insert()),
         IdSequence("history_id", last_history_id),
     )
     if several_batches:
-        numbered = materialize(numbered.withColumn("new_id", F.first("new_id").over(so_far)))
+        numbered = materialize(numbered.withColumn("new_id", F.first("new_id").over(_batches_of_row())))
     described = {
         "ownership_id": F.coalesce("stored_ownership_id", "new_id"),
-        "action_type": F.when(is_insert, INSERT).otherwise(UPDATE),
-        "reason": _reason(is_insert),
+        "action_type": F.when(_is_insert(), INSERT).otherwise(UPDATE),
+        "reason": _reason(),
     }
     return numbered.withColumns(described).drop("stored_ownership_id", "new_id")
 
@@ -158,6 +138,43 @@ def _beside_stored_rows(winners: DataFrame, ownership: DataFrame) -> DataFrame:
     return joined.where((count == 1) | F.col("stored_ownership_id").isNotNull()).drop("_shard")
 
 
+def _changes_of_one_batch(compared: DataFrame) -> DataFrame:
+    previous = {f"previous_{name}": F.col(f"stored_{name}") for name in _CREDIT_COLUMNS}
+    changed = compared.withColumns(previous).where(_is_insert() | _supersedes())
+    return changed.withColumns({"change_no": F.lit(1), "is_latest": F.lit(True)})
+
+
+def _changes_of_successive_batches(compared: DataFrame) -> DataFrame:
+    """Merge any number of batches in one pass: what a batch finds follows from the winners before it.
+
+    After a batch a row has that batch's agent and rule, whether or not it was updated. Only a stored
+    score above the rule's own can outlast it, for as long as agent and rule stay the stored ones.
+    """
+    batches = _batches_of_row()
+    earlier = batches.rowsBetween(Window.unboundedPreceding, -1)
+    previous = {
+        f"previous_{name}": F.coalesce(F.lag(name).over(batches), f"stored_{name}")
+        for name in _CREDIT_COLUMNS
+    }
+    lasting_score = F.when(F.bool_and(_same_credit("stored")).over(earlier), F.col("stored_rule_score"))
+    previous["previous_rule_score"] = F.greatest(previous["previous_rule_score"], lasting_score)
+    of_first_winner = {name: F.first(name).over(batches) for name in _FIXED_COLUMNS}
+    return (
+        compared.withColumns(previous | of_first_winner)
+        .where(_is_insert() | _supersedes())
+        .withColumn("change_no", F.row_number().over(batches))
+        .withColumn("is_latest", F.lead("batch_ts").over(batches).isNull())
+    )
+
+
+def _batches_of_row() -> WindowSpec:
+    return Window.partitionBy("payment_id", "stored_ownership_id").orderBy("batch_ts")
+
+
+def _is_insert() -> Column:
+    return F.col("previous_user_id").isNull()
+
+
 def _same_credit(prefix: str) -> Column:
     same_agent = F.col("user_id") == F.col(f"{prefix}_user_id")
     return same_agent & (F.col("rule_id") == F.col(f"{prefix}_rule_id"))
@@ -170,9 +187,9 @@ def _supersedes() -> Column:
     return ~_same_credit("previous") | (score > previous_score) | renews
 
 
-def _reason(is_insert: Column) -> Column:
+def _reason() -> Column:
     reasons = {
-        REASON_INITIAL: is_insert,
+        REASON_INITIAL: _is_insert(),
         REASON_PRIORITY: F.col("has_priority_credit"),
         REASON_HIGHER_SCORE: F.col("rule_score") > F.col("previous_rule_score"),
     }

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.text import fold_method
-from claimtally.operators.skew import broadcast_if_small
+from claimtally.operators.skew import broadcast_if_small, join_using
 
 
 class Methods:
@@ -59,11 +59,11 @@ class Rulebook:
         self.rules = rules
         self._active_rules = rules.where("is_active").drop("is_active", "rule_name")
 
-    def with_rules(self, rows: DataFrame, amount: str = "amount") -> DataFrame:
+    def with_rules(self, rows: DataFrame, amount: str = "amount", how: str = "inner") -> DataFrame:
         """One row for each rule of the row's category and settlement flag that covers its amount."""
         rules = broadcast_if_small(self._active_rules)
         covers = _band_holds(F.col(amount), F.col("min_amount"), F.col("max_amount"))
-        return rows.join(rules, ["category_id", "is_settlement"]).where(covers)
+        return join_using(rows, rules, ["category_id", "is_settlement"], how, covers)
 
     def with_rule_count(self, rows: DataFrame) -> DataFrame:
         """Add `n_rules`: how many rules cover the row's `method_key`, `is_settlement` and `amount`."""

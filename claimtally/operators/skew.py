@@ -61,8 +61,8 @@ class GroupSizes:
 
     def is_in(self, groups: Collection[int | None]) -> Column:
         """Whether a row belongs to one of these groups. A null key is a group like any other."""
-        group = _group_of(self.keys)
-        listed = holds(group.isin([value for value in groups if value is not None]))
+        group, values = _group_of(self.keys), [value for value in groups if value is not None]
+        listed = holds(group.isin(values)) if values else F.lit(False)
         return listed | group.isNull() if None in groups else listed
 
     def shard_count(self, shards: Mapping[int | None, int]) -> Column:
@@ -91,7 +91,7 @@ class GroupSizes:
             count = self.shard_count(self.shards)
             rows, lookup = spread(rows, "_shard", count, spread_by), copy(lookup, "_shard", count)
             on.append("_shard")
-        return _join_using(rows, lookup, on, how, condition).drop("_shard")
+        return join_using(rows, lookup, on, how, condition).drop("_shard")
 
 
 def join_lookup(
@@ -106,7 +106,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join a lookup that is usually small: by broadcast if a count proves it, else with salting."""
     if fits_broadcast(lookup if bounded_by is None else bounded_by):
-        return _join_using(rows, F.broadcast(lookup), [key], how, condition)
+        return join_using(rows, F.broadcast(lookup), [key], how, condition)
     return group_sizes(rows, key).join(rows, lookup, how, spread_by=spread_by, condition=condition)
 
 
@@ -188,9 +188,10 @@ def copy(rows: DataFrame, shard: str, count: Column) -> DataFrame:
     return rows.withColumn(shard, F.explode(F.sequence(F.lit(0), count - 1)))
 
 
-def _join_using(
+def join_using(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, condition: Column | None
 ) -> DataFrame:
+    """A join on equally named keys, which the result has once, and on a further condition."""
     if condition is None:
         return rows.join(lookup, keys, how)
     twins = {name: f"_lookup_{name}" for name in keys}

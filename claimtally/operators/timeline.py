@@ -2,17 +2,18 @@
 
 import math
 from collections.abc import Sequence
+from datetime import timedelta
 from decimal import Decimal
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.labels import holds
-from claimtally.functions.money import CENT, share_rounded_up
+from claimtally.functions.money import share_rounded_up
 from claimtally.functions.times import days, period_number
+from claimtally.operators import crowded
 from claimtally.operators.ordering import OrderedGroups, first_in_group, running_count, running_max
-from claimtally.operators.range_search import search_ranges
 from claimtally.operators.skew import GroupSizes, copy, group_sizes_of_each, spread
 from claimtally.policy import STANDARD_OWNERSHIP, OwnershipPolicy
 from claimtally.sources.scratch import materialize
@@ -20,7 +21,8 @@ from claimtally.tuning import CROWDED_ROWS, HOT_KEY_ROWS
 
 PAYMENT_COLUMNS = ["payment_id", "matter_id", "payment_ts", "amount"]
 
-_BEYOND_ANY_AMOUNT = Decimal(10**17)
+# Comparing this many promises with a payment takes a task about as long as receiving one row.
+_COMPARISONS_PER_ROW = 20
 
 
 def amount_needed(share: Decimal) -> Column:
@@ -31,9 +33,10 @@ def amount_needed(share: Decimal) -> Column:
 class Timeline:
     """The promises and payments of all matters, with joins that suit the size of each matter.
 
-    An ordinary matter is joined within one task. A hot matter, such as a suspense account, is spread
-    over many. For a crowded matter, with many rows on both sides, the methods that need only a
-    summary of the pairs get it by sorting and never form the pairs.
+    A matter with much work, such as a suspense account, is spread over a grid of tasks. As long as it
+    has few rows on one side, each row of the other is compared with only those few. A matter with many
+    rows on both sides is crowded: `pairs` then also divides it by time, and all other methods avoid
+    forming its pairs.
 
     Methods that take `promises` expect rows of `terms`, and those that take `payments` any subset of
     this timeline's; both may have further columns.
@@ -60,15 +63,15 @@ class Timeline:
     def payment_sizes(self) -> GroupSizes:
         return self._sizes[1]
 
-    def terms(self, *columns: Column | str, copies_matter: bool = True) -> DataFrame:
+    def terms(self, *columns: Column | str, allow_copies: bool = False) -> DataFrame:
         """Each promise once, with these columns, its `expires_ts` and its `amount_needed`.
 
-        Where copies don't matter to the result, the shuffle that removes them is saved unless some
-        matter has so many promises that they could be a flood of copies.
+        `allow_copies` saves the shuffle that removes repeated deliveries, unless some matter has so
+        many promises that they could be a flood of them.
         """
         needed = amount_needed(self.policy.min_paid_share).alias("amount_needed")
         terms = self.promises.select("ptp_id", "matter_id", "ptp_ts", needed, *columns)
-        if copies_matter or self._with_many(self.promise_sizes):
+        if not allow_copies or self._with_many(self.promise_sizes):
             terms = terms.distinct()
         return terms.withColumn("expires_ts", F.col("ptp_ts") + days(self.policy.window_days))
 
@@ -105,114 +108,77 @@ class Timeline:
             promises = promises.withColumn("_period", F.explode(periods))
             payments = payments.withColumn("_period", self._period("payment_ts"))
             cell.append("_period")
-        return (
-            payments.join(promises, cell)
-            .where(F.col("payment_ts").between(F.col("ptp_ts"), F.col("expires_ts")))
-            .withColumn("amount_ok", holds(F.col("amount") >= F.col("amount_needed")))
-            .drop(*axes, "_period")
-        )
+        # A broadcast of either side would undo the grid, and leave the pairing to the few scan tasks.
+        joined = payments.join(promises.hint("merge"), cell).drop(*axes, "_period")
+        in_window = F.col("payment_ts").between(F.col("ptp_ts"), F.col("expires_ts"))
+        return _with_amount_flag(joined.where(in_window))
 
-    def pairs_per_payment(
+    def leading_pairs(
         self,
         promises: DataFrame,
         alike: Sequence[str],
         payments: DataFrame | None = None,
         matters: DataFrame | None = None,
-        with_short: bool = False,
     ) -> DataFrame:
-        """The rows of `pairs` with `amount_ok`, or all if `with_short`; one may stand for `n_pairs`.
+        """The rows of `pairs` that matter to a payment; others may be left out.
 
-        Pairs are only ever merged if they have the same payment and `amount_ok`, their promises agree
-        on `alike`, and either all or none were taken on the payment's day. The earliest one stays.
+        Among promises that agree on `alike`, these are the payment's earliest promise, the earliest
+        that it keeps, and the earliest of its own day that it keeps.
         """
         payments = self._or_all(payments)
-        ordinary = self._ordinary_pairs(promises, payments, matters, with_short)
+        ordinary = self.pairs(*self._of_ordinary(promises, payments), matters)
         if not self._crowded:
             return ordinary
 
-        keys = ["matter_id", *alike]
         promises, payments = self._of_crowded(promises, payments)
         if matters is not None:
             promises = materialize(self.promise_sizes.join(promises, matters, spread_by="ptp_id"))
-        kinds = promises.groupBy(*keys).agg(
-            F.min("ptp_id").alias("ptp_id"),
-            F.min("ptp_ts").alias("ptp_ts"),
-            F.max("expires_ts").alias("expires_ts"),
-            F.min("amount_needed").alias("amount_needed"),
-        )
-        opening = F.col("payment_ts") - days(self.policy.window_days)
-        midnight = F.greatest(F.to_date("payment_ts").cast("timestamp_ntz"), opening)
-        spans = F.array(
-            _span(opening, midnight - F.expr("INTERVAL 1 MICROSECOND")),
-            _span(midnight, F.col("payment_ts")),
-        )
-        searches = self.pairs(kinds, payments).select(
-            *keys,
-            F.inline(spans),
-            _paid().alias("bound"),
-            F.struct(*payments.columns).alias("search"),
-        )
-        events = promises.select(
-            *keys,
-            F.col("ptp_ts").alias("time"),
-            _needed().alias("level"),
-            _sortable(promises, "ptp_ts", "ptp_id").alias("event"),
-        )
-        return ordinary.unionByName(self._searched_pairs(searches, events, keys, with_short))
+        leading = crowded.leading_pairs(promises, payments, alike, timedelta(days=self.policy.window_days))
+        return ordinary.unionByName(_with_amount_flag(leading))
 
-    def pairs_per_promise(
+    def counted_pairs(
         self,
         promises: DataFrame,
         alike: Sequence[str] = (),
         payments: DataFrame | None = None,
         with_short: bool = False,
     ) -> DataFrame:
-        """The rows of `pairs` with `amount_ok`, or all if `with_short`; one may stand for `n_pairs`.
+        """The rows of `pairs` with `amount_ok`, or all if `with_short`; each stands for `n_pairs`.
 
-        Pairs are only ever merged if they have the same promise and `amount_ok`, and their payments
-        agree on `alike`. The earliest one stays.
+        A promise's earliest keeping payment may stand for the later ones that agree on `alike`, and
+        its earliest short payment for all that fall short.
         """
         payments = self._or_all(payments)
-        ordinary = self._ordinary_pairs(promises, payments, None, with_short)
+        ordinary = self.pairs(*self._of_ordinary(promises, payments)).withColumn("n_pairs", F.lit(1))
+        if not with_short:
+            ordinary = ordinary.where("amount_ok")
         if not self._crowded:
             return ordinary
 
-        keys = ["matter_id", *alike]
         promises, payments = self._of_crowded(promises, payments)
-        kinds = payments.select(*keys).distinct()
-        searches = self.promise_sizes.join(promises, kinds, spread_by="ptp_id").select(
-            *keys,
-            F.col("ptp_ts").alias("since"),
-            F.col("expires_ts").alias("until"),
-            (-_needed()).alias("bound"),
-            F.struct(*promises.columns).alias("search"),
-        )
-        events = payments.select(
-            *keys,
-            F.col("payment_ts").alias("time"),
-            (-_paid()).alias("level"),
-            _sortable(payments, "payment_ts", "payment_id").alias("event"),
-        )
-        return ordinary.unionByName(self._searched_pairs(searches, events, keys, with_short))
+        counted = crowded.counted_pairs(promises, payments, alike, amount_ok=True)
+        if with_short:
+            counted = counted.unionByName(crowded.counted_pairs(promises, payments, (), amount_ok=False))
+        return ordinary.unionByName(_with_amount_flag(counted))
 
     def keeping_payments(self, promises: DataFrame, payments: DataFrame | None = None) -> DataFrame:
         """Each kept promise with `payment_id`, `kept_ts` and `kept_amount` of the first to keep it."""
-        pairs = self.pairs_per_promise(promises, payments=payments)
+        pairs = self.counted_pairs(promises, payments=payments)
         first = first_in_group(pairs, ["ptp_id"], ["payment_ts", "payment_id"])
         first = first.withColumnsRenamed({"payment_ts": "kept_ts", "amount": "kept_amount"})
         return first.select(*promises.columns, "payment_id", "kept_ts", "kept_amount")
 
     def with_kept_ts(self, promises: DataFrame, payments: DataFrame | None = None) -> DataFrame:
         """Add the time at which each promise was kept, null if it was not."""
-        pairs = self.pairs_per_promise(promises, payments=payments)
+        pairs = self.counted_pairs(promises, payments=payments)
         kept = pairs.groupBy("ptp_id").agg(F.min("payment_ts").alias("kept_ts"))
         return promises.join(kept, "ptp_id", "left")
 
-    def baselines(self, payments: DataFrame | None = None) -> DataFrame:
+    def baselines(self) -> DataFrame:
         """Per matter, the largest payment strictly before its latest promise: `previous_amount`."""
         latest = self.promises.groupBy("matter_id").agg(F.max("ptp_ts").alias("latest_ptp_ts"))
         return (
-            self.payment_sizes.join(self._or_all(payments), latest, spread_by="payment_id")
+            self.payment_sizes.join(self.payments, latest, spread_by="payment_id")
             .where(F.col("payment_ts") < F.col("latest_ptp_ts"))
             .groupBy("matter_id")
             .agg(F.max("amount").alias("previous_amount"))
@@ -257,15 +223,18 @@ class Timeline:
         return self._with_many(self.promise_sizes) & self._with_many(self.payment_sizes)
 
     def _grid(self) -> tuple[dict[int, int], dict[int, int]]:
-        """Shards for promises and for payments. A crowded matter gets square cells: they copy least."""
-        promise_shards, payment_shards = self.promise_sizes.shards, self.payment_sizes.shards
-        n_cells = self.payment_sizes.max_shards
-        for matter in self._crowded:
-            ratio = self.promise_sizes.largest[matter] / self.payment_sizes.largest[matter]
-            n_rows = min(math.ceil(math.sqrt(n_cells * ratio)), n_cells)
-            promise_shards[matter], payment_shards[matter] = n_rows, math.ceil(n_cells / n_rows)
-        promise_shards.pop(None, None)
-        payment_shards.pop(None, None)
+        """Each large matter's shards for promises and for payments. Square cells copy the fewest rows."""
+        sizes = self.payment_sizes
+        promise_shards, payment_shards = {}, {}
+        for matter in sizes.largest.keys() - {None}:
+            n_promises, n_payments = self.promise_sizes.largest[matter] + 1, sizes.largest[matter] + 1
+            work = n_promises + n_payments + n_promises * n_payments / _COMPARISONS_PER_ROW
+            n_cells = min(math.ceil(work / sizes.hot_rows), sizes.max_shards)
+            n_rows = min(math.ceil(math.sqrt(n_cells * n_promises / n_payments)), n_cells)
+            if n_rows > 1:
+                promise_shards[matter] = n_rows
+            if n_cells > n_rows:
+                payment_shards[matter] = math.ceil(n_cells / n_rows)
         return promise_shards, payment_shards
 
     def _period(self, time: str) -> Column:
@@ -283,50 +252,10 @@ class Timeline:
             payments.where(is_crowded & F.col("payment_ts").isNotNull()),
         )
 
-    def _ordinary_pairs(
-        self, promises: DataFrame, payments: DataFrame, matters: DataFrame | None, with_short: bool
-    ) -> DataFrame:
-        if self._crowded:
-            is_crowded = self.payment_sizes.is_in(self._crowded)
-            promises, payments = promises.where(~is_crowded), payments.where(~is_crowded)
-        pairs = self.pairs(promises, payments, matters).withColumn("n_pairs", F.lit(1).cast("long"))
-        return pairs if with_short else pairs.where("amount_ok")
-
-    def _searched_pairs(
-        self, searches: DataFrame, events: DataFrame, keys: list[str], with_short: bool
-    ) -> DataFrame:
-        cases = {True: (searches, events)}
-        if with_short:
-            cases[False] = (
-                searches.withColumn("bound", -F.col("bound") - CENT),
-                events.withColumn("level", -F.col("level")),
-            )
-        found = [
-            search_ranges(*case, keys).select(
-                "search.*",
-                "event.*",
-                F.lit(amount_ok).alias("amount_ok"),
-                F.col("n_events").alias("n_pairs"),
-            )
-            for amount_ok, case in cases.items()
-        ]
-        return reduce(DataFrame.unionByName, found)
-
-
-def _paid() -> Column:
-    """The amount paid; an unknown one keeps no promise."""
-    return F.coalesce("amount", F.lit(-_BEYOND_ANY_AMOUNT))
-
-
-def _needed() -> Column:
-    """The amount needed; no payment reaches an unknown one."""
-    return F.coalesce("amount_needed", F.lit(_BEYOND_ANY_AMOUNT))
-
-
-def _span(since: Column, until: Column) -> Column:
-    return F.struct(since.alias("since"), until.alias("until"))
+    def _of_ordinary(self, promises: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_crowded = self.payment_sizes.is_in(self._crowded)
+        return promises.where(~is_crowded), payments.where(~is_crowded)
 
 
-def _sortable(rows: DataFrame, *order: str) -> Column:
-    """A row, less its matter, as a struct that sorts by these columns."""
-    return F.struct(*order, *(name for name in rows.columns if name not in (*order, "matter_id")))
+def _with_amount_flag(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("amount_ok", holds(F.col("amount") >= F.col("amount_needed")))

@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtally.functions.labels import first_label, holds
 from claimtally.functions.money import or_zero, total
 from claimtally.functions.text import fold_method
-from claimtally.operators.matching import Matcher, claim_criteria, claim_standing
+from claimtally.operators.matching import Matcher, claim_criteria
 from claimtally.operators.skew import join_lookup
 from claimtally.plans.inputs import read_matcher
 from claimtally.policy import DEFAULT_RUN_TS
@@ -47,17 +47,13 @@ def match_failures(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAUL
     return outcomes.withColumn("share", F.col("n_promises") / all_promises)
 
 
-def _is_scored() -> Column:
-    return F.col("amount_ok") & (F.col("n_rules") > 0)
-
-
 def _traced_promises(matcher: Matcher) -> DataFrame:
     timeline, rulebook = matcher.timeline, matcher.rulebook
     promises = timeline.terms("user_id", "payment_method", "is_settlement")
     promises = rulebook.methods.with_mapped_flag(promises)
 
     payments = rulebook.with_amount_band(timeline.payments)
-    pairs = timeline.pairs_per_promise(promises, ["amount_band"], payments, with_short=True)
+    pairs = timeline.counted_pairs(promises, ["amount_band"], payments, with_short=True)
     n_pairs = F.col("n_pairs")
     passed = (
         rulebook.with_rule_count(pairs)
@@ -65,7 +61,7 @@ def _traced_promises(matcher: Matcher) -> DataFrame:
         .agg(
             F.sum(n_pairs).alias("n_in_window"),
             F.sum(F.when(F.col("amount_ok"), n_pairs)).alias("n_amount_ok"),
-            F.sum(F.when(_is_scored(), n_pairs)).alias("n_rule_matched"),
+            F.sum(F.when(F.col("amount_ok") & (F.col("n_rules") > 0), n_pairs)).alias("n_rule_matched"),
         )
     )
     wins = matcher.winners().groupBy("ptp_id").agg(F.count("*").alias("n_won"))
@@ -97,21 +93,19 @@ def unclaimed_payments(
     matcher = read_matcher(open_tables(spark, data_dir), run_ts)
     timeline, rulebook = matcher.timeline, matcher.rulebook
     has_agent = F.col("user_id").isNotNull().alias("has_agent")
-    promises = timeline.terms("payment_method", "is_settlement", has_agent, copies_matter=False)
-    promises = rulebook.methods.with_mapped_flag(promises)
-    # All unknown methods fail alike.
-    promises = promises.withColumn("method_key", F.when(F.col("method_mapped"), F.col("method_key")))
+    promises = timeline.terms("payment_method", "is_settlement", has_agent, allow_copies=True)
+    promises = rulebook.methods.with_category(promises, "left").select(*promises.columns, "category_id")
 
-    alike = ["method_key", "is_settlement", "has_agent"]
-    pairs = timeline.pairs_per_payment(promises, alike, with_short=True)
+    pairs = timeline.leading_pairs(promises, ["category_id", "is_settlement", "has_agent"])
+    is_scored = F.col("amount_ok") & F.col("rule_id").isNotNull()
     reached = (
-        rulebook.with_rule_count(pairs)
+        rulebook.with_rules(pairs, how="left")
         .groupBy("payment_id")
         .agg(
             F.bool_or("amount_ok").alias("any_kept"),
-            F.bool_or(F.col("amount_ok") & F.col("method_mapped")).alias("any_mapped"),
-            F.bool_or(_is_scored()).alias("any_scored"),
-            F.bool_or(_is_scored() & F.col("has_agent")).alias("any_claim"),
+            F.bool_or(F.col("amount_ok") & F.col("category_id").isNotNull()).alias("any_mapped"),
+            F.bool_or(is_scored).alias("any_scored"),
+            F.bool_or(is_scored & F.col("has_agent")).alias("any_claim"),
         )
     )
     eligible = matcher.eligible_matters().withColumn("arrangement_ok", F.lit(True))
@@ -168,31 +162,23 @@ def contested_payments(
 def rule_usage(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """How often each scoring rule matches and wins, which exposes dead and overlapping rules."""
     matcher = read_matcher(open_tables(spark, data_dir), run_ts)
-    claims = matcher.leading_claims("method_key")
-    per_payment = (
-        matcher.rulebook.with_rule_count(claims)
-        .groupBy("payment_id", "amount", "rule_id")
+    matches = (
+        matcher.rulebook.with_rule_count(matcher.counted_claims())
+        .groupBy("rule_id")
         .agg(
             F.sum("n_pairs").alias("n_claims"),
             F.sum(F.when(F.col("n_rules") > 1, F.col("n_pairs"))).alias("n_overlapping"),
-            F.min(claim_standing()).alias("standing"),
         )
     )
-    # This window sees one row per rule.
-    wins = F.row_number().over(Window.partitionBy("payment_id").orderBy("standing")) == 1
-    usage = (
-        per_payment.withColumn("wins", wins)
+    wins = (
+        matcher.winners()
         .groupBy("rule_id")
-        .agg(
-            F.sum("n_claims").alias("n_claims"),
-            F.sum("n_overlapping").alias("n_overlapping"),
-            F.count_if("wins").alias("n_wins"),
-            F.sum(F.when(F.col("wins"), F.col("amount"))).alias("won_amount"),
-        )
+        .agg(F.count("*").alias("n_wins"), F.sum("payment_amount").alias("won_amount"))
     )
     return (
         matcher.rulebook.rules.select("rule_id", "rule_name", "is_active")
-        .join(usage, "rule_id", "left")
+        .join(matches, "rule_id", "left")
+        .join(wins, "rule_id", "left")
         .fillna(0, ["n_claims", "n_overlapping", "n_wins"])
         .withColumn("won_amount", or_zero("won_amount"))
     )

@@ -8,6 +8,8 @@ from claimtally.functions.times import month_of
 from claimtally.sources.schemas import PAYMENTS
 from claimtally.sources.state import open_tables
 
+_SKETCH_MERGERS = 256
+
 
 def activation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether matters keep paying after the first payment, for which agents get a bonus.
@@ -43,10 +45,10 @@ def activation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_payment_quantiles(spark: SparkSession, data_dir: str, sketch_size: int = 4_000) -> DataFrame:
+def approx_payment_quantiles(spark: SparkSession, data_dir: str, sketch_size: int = 2_000) -> DataFrame:
     """The spread of positive payments per client, for setting amount bands and the commission cap.
 
-    Each percentile is an amount that occurs, and at the default size off in rank by under 0.1%. It
+    Each percentile is an amount that occurs, and at the default size off in rank by under 0.2%. It
     comes from a KLL sketch of whole cents, since `percentile_approx` would round them to doubles.
     """
     cents = (F.col("amount") * 100).cast("long")
@@ -59,13 +61,22 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str, sketch_size: in
         open_tables(spark, data_dir)
         .read(PAYMENTS)
         .where(F.col("amount") > 0)
-        .groupBy("client_id")
+        # Every task has a sketch of every client, so these are merged in two steps.
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("client_id", "merger")
         .agg(
             F.count("*").alias("n_payments"),
             F.min("amount").alias("min_amount"),
             F.max("amount").alias("max_amount"),
             F.kll_sketch_agg_bigint(cents, sketch_size).alias("sketch"),
         )
+        .groupBy("client_id")
+        .agg(
+            F.sum("n_payments").alias("n_payments"),
+            F.min("min_amount").alias("min_amount"),
+            F.max("max_amount").alias("max_amount"),
+            F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch"),
+        )
         .select("client_id", "n_payments", "min_amount", *map(percentile, (25, 50, 75, 90, 99)), "max_amount")
     )
 

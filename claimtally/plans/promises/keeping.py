@@ -151,7 +151,7 @@ def approx_time_to_pay(spark: SparkSession, data_dir: str, accuracy: int = 1_000
     """
     tables = open_tables(spark, data_dir)
     timeline = read_timeline(tables)
-    kept = timeline.keeping_payments(timeline.terms("payment_method", copies_matter=False))
+    kept = timeline.keeping_payments(timeline.terms("payment_method", allow_copies=True))
     wait_seconds = (F.col("kept_ts") - F.col("ptp_ts")).cast("long")
     percents = (50, 90, 99)
     waits = F.percentile_approx(wait_seconds, [percent / 100 for percent in percents], accuracy)

@@ -4,8 +4,8 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-# Nothing in the library reads the clock, so that a run can be repeated. Schedulers and the command
-# line pass the real time; calls that pass none are judged at this moment.
+# The time of a run is a parameter, so that the run can be repeated. Schedulers and the command line
+# pass the real time; calls that pass none are judged at this moment.
 DEFAULT_RUN_TS = datetime(2025, 1, 1, 7, 30)
 
 # How long after the start of a cycle date its commission is calculated: at 07:30 the next day.

@@ -122,12 +122,6 @@ class Update(Snapshot):
             self.replace(table, self.read(table))
         return self._scan(table, written).drop(_WRITE)
 
-    def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add those rows whose key no job has stored yet. Returns them as written."""
-        if self.stores(table):
-            rows = rows.join(self.read(table), list(table.key), "left_anti")
-        return self.append(table, rows)
-
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._manifest.tables[table.name] = _Contents(folders=self._write(table, rows))

@@ -28,7 +28,7 @@ from claimtally.sources.scratch import materialize
 from claimtally.sources.state import Update
 from claimtally.streaming.runner import RUN_ONCE, Stream, StreamOptions
 
-MERGED_BATCHES = Table("merged_batches", (Field("loaded_ts", TIMESTAMP),), ("loaded_ts",), is_ledger=True)
+MERGED_PROMISES = Table("merged_promises", (Field("ptp_id", BIGINT),), key=("ptp_id",), is_ledger=True)
 
 PAYMENT_BASELINES = Table(
     "payment_baselines",
@@ -61,20 +61,20 @@ def stream_ownership(
 ) -> DataFrame:
     """Run the ownership job on each batch of promises as it is inserted. Returns the ownership table.
 
-    A batch is the promises that share a `loaded_ts`, and must arrive whole. Batches that arrive
-    together are merged in their order, and one that is delivered again is skipped. The rulebook and
-    all other tables are read afresh for every micro-batch.
+    A batch is the promises that share a `loaded_ts`. Batches that arrive together are merged in their
+    order, and promises that are delivered again are skipped. Should a batch arrive in parts, each part
+    is merged as a batch of its own. The rulebook and all other tables are read afresh every time.
     """
 
     def merge(update: Update, promises: DataFrame, run_ts: datetime) -> None:
-        if update.stores(MERGED_BATCHES):
-            merged = update.read(MERGED_BATCHES)
-            promises = join_lookup(promises, merged, "loaded_ts", "left_anti", spread_by="ptp_id")
+        if update.stores(MERGED_PROMISES):
+            merged = read_for(update, MERGED_PROMISES, promises, "ptp_id")
+            promises = materialize(promises.distinct().join(merged, "ptp_id", "left_anti"))
             if promises.isEmpty():
                 return
         matcher = batch_matcher(update, run_ts, promises, payments_for(update, promises), policy)
         store_winners(update, matcher.timeline, matcher.winners_per_batch(), run_ts)
-        update.append(MERGED_BATCHES, promises.select("loaded_ts").distinct())
+        update.append(MERGED_PROMISES, promises.select("ptp_id").distinct())
 
     stream = Stream(spark, "stream_ownership", data_dir, state_dir, options)
     stream.run(stream.feed(PROMISES), merge, keep_failed_promises=True)

@@ -146,7 +146,7 @@ def stream_promise_outcomes(
 
 def _kept(promises: DataFrame, payments: DataFrame, policy: OwnershipPolicy) -> DataFrame:
     timeline = Timeline(promises, payments, policy)
-    terms = timeline.terms("user_id", "first_payment", "monthly_amount", copies_matter=False)
+    terms = timeline.terms("user_id", "first_payment", "monthly_amount", allow_copies=True)
     return timeline.keeping_payments(terms).select(*_PROMISE_TERMS, "payment_id", "kept_ts")
 
 

@@ -1,12 +1,13 @@
 """Running a stream so that each micro-batch changes the state folder exactly once."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.jobs.runs import job_run
+from claimtally.jobs.runs import failures_logged, job_run
 from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources.parquet import stream_table, table_path
 from claimtally.sources.schemas import Table
@@ -78,7 +79,9 @@ class Stream:
 
         def on_batch(micro_batch: DataFrame, batch_id: int) -> None:
             run_ts = self._options.now()
-            with scratch_table(self.state.spark, micro_batch) as batch:
+            with ExitStack() as scratch:
+                with failures_logged(self.state, self.name, run_ts):
+                    batch = scratch.enter_context(scratch_table(self.state.spark, micro_batch))
                 promises = batch if keep_failed_promises else None
                 with job_run(self.state, self.name, run_ts, promises) as update:
                     if not batch.isEmpty() and self._advance(update, batch_id):

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from claimtally.jobs.commission import end_to_end
 from claimtally.jobs.commission.cycles import commission_backfill, daily_commission
+from claimtally.plans.commission.review import reversal_clawbacks
 from claimtally.policy import DEFAULT_RUN_TS, CommissionPolicy
 from claimtally.sources.schemas import COMMISSION_RESULTS, ERROR_LOG, OWNERSHIP
 from claimtally.sources.state import open_tables
@@ -81,6 +82,27 @@ def test_bonuses_can_be_added_instead(spark, data_dir):
     assert by_key(added, "payment_id")[4].commission == 200
 
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_reversal_undoes_the_latest_payment_that_still_stands(request, session, tmp_path):
+    signs = "-++-+---" + "+" * 40 + "-"
+    payments = [
+        (owned if sign == "+" or number == 5 else payment)(
+            number, 1, amount=int(f"{sign}1000"), payment_ts=datetime(2024, 3, 5, 12, number)
+        )
+        for number, sign in enumerate(signs)
+    ]
+    ownership = [credit(number, number) for number in range(len(signs))]
+    data_dir = write_tables(tmp_path, payments=payments, ownership=ownership, rates=[rate(1)])
+
+    clawbacks = reversal_clawbacks(request.getfixturevalue(session), data_dir).collect()
+    assert sorted((row.payment_id, row.reversal_id, row.clawback) for row in clawbacks) == [
+        (1, 6, 100),
+        (2, 3, 100),
+        (4, 5, 0),
+        (47, 48, 100),
+    ]
+
+
 def test_rerun_replaces_its_dates_and_clears_those_left_empty(spark, tmp_path, state_dir):
     def inputs(name, amounts):
         payments = [owned(day, 1, amount, payment_ts=f"2024-03-0{day}") for day, amount in amounts.items()]

@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimtally.operators.components import connected_components
+from claimtally.operators.intervals import join_spans
 from claimtally.operators.ordering import (
     IdSequence,
     OrderedGroups,
@@ -23,7 +26,8 @@ from tests.compare import by_key
 
 
 def frame(spark, rows):
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    table = pa.Table.from_pylist(rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def skewed_rows(count):
@@ -129,6 +133,25 @@ def test_range_search_equals_comparing_every_pair(strained_spark):
     assert {row.search.id: (row.n_events, tuple(row.event)) for row in found.collect()} == expected
 
 
+def test_span_join_equals_comparing_every_pair(strained_spark):
+    rng = random.Random(8)
+    lengths = [timedelta(microseconds=10**power - 2) for power in range(13)]
+    times = [datetime(2024, 3, 10, 2) + rng.choice(lengths) * rng.randrange(-3, 4) for _ in range(60)]
+    points = [{"id": n, "key": rng.choice([1, 1, 2]), "time": rng.choice(times)} for n in range(200)]
+    spans = [
+        {"span_id": n, "key": rng.choice([1, 2]), "since": since, "until": since + rng.choice(lengths)}
+        for n, since in enumerate(times * 2)
+    ]
+    sides = frame(strained_spark, points), frame(strained_spark, spans)
+    joined = join_spans(*sides, "key", "time", longest=max(lengths), spread_by="id")
+    assert sorted((row.id, row.span_id) for row in joined.collect()) == [
+        (point["id"], span["span_id"])
+        for point in points
+        for span in spans
+        if point["key"] == span["key"] and span["since"] <= point["time"] <= span["until"]
+    ]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(strained_spark):
     chain = random.Random(6).sample(range(100, 220), 120)
     pairs = [*zip(chain, chain[1:]), *((40, spoke) for spoke in range(1, 80) if spoke != 40), (-2, -1)]

@@ -68,6 +68,8 @@ def test_crowded_matter_is_summarised_without_forming_its_pairs(spark, tmp_path)
         payments=[payment(number, 1) for number in range(count)],
     )
     timeline = read_timeline(open_tables(spark, data_dir))
-    pairs = timeline.pairs_per_promise(timeline.terms()).collect()
+    pairs = timeline.counted_pairs(timeline.terms()).collect()
     assert len(pairs) == count
     assert {(row.payment_id, row.n_pairs) for row in pairs} == {(0, count)}
+    leading = timeline.leading_pairs(timeline.terms(), alike=[]).collect()
+    assert sorted((row.payment_id, row.ptp_id) for row in leading) == [(number, 0) for number in range(count)]

@@ -122,6 +122,22 @@ def test_later_batch_takes_the_payment_under_the_rulebook_of_its_time(spark, one
     assert stamped_payments(open_tables(spark, state_dir)).first().owner_user_id == 2
 
 
+def test_rest_of_a_partly_delivered_batch_is_not_lost(spark, one_matter, state_dir):
+    first, second = promise(1, 1), promise(2, 1, payment_method="Mandate", user_id=2)
+    for delivery in ([first], [first, second]):
+        deliver(one_matter, PROMISES, delivery)
+        (owner,) = stream_ownership(spark, one_matter, state_dir).collect()
+    assert (owner.user_id, owner.process_version) == (2, 2)
+
+
+def test_unreadable_delivery_is_logged_and_stops_the_stream(spark, one_matter, state_dir):
+    # A made-up corrupt file.
+    (Path(one_matter) / "payments.parquet" / "torn.parquet").write_bytes(b"not a Parquet file")
+    with pytest.raises(StreamingQueryException):
+        stream_first_payments(spark, one_matter, state_dir)
+    assert open_tables(spark, state_dir).read(ERROR_LOG).first().error_procedure == "stream_first_payments"
+
+
 def test_empty_batch_changes_nothing(spark, one_matter, state_dir):
     assert stream_ownership(spark, one_matter, state_dir).isEmpty()
     assert [path.name for path in Path(state_dir).iterdir()] == ["progress"]
