@@ -43,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(query)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="the folder of input tables; for a report, or a state folder")
+        command.add_argument("data_dir", help="the input tables; a report also takes a state folder")
         command.add_argument("--output", help="a new folder for the result; by default its start is printed")
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
         _add_options(command, query)

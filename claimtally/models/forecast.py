@@ -28,60 +28,83 @@ def collections_forecast(
     the month, and a client gets its share of the book. Outliers are spread over all days and clients.
     The actual figures stand beside the forecast, and are 0 for days that have none.
     """
-    is_past = F.col("day") < first_date
     last_date = first_date + timedelta(days=n_days - 1)
-    payments = (
-        open_tables(spark, data_dir)
-        .read(PAYMENTS)
-        .select("client_id", F.to_date("payment_ts").alias("day"), F.zeroifnull("amount").alias("amount"))
-        .where(F.col("client_id").isNotNull() & (F.col("day") <= last_date))
+    daily = materialize(_daily_totals(open_tables(spark, data_dir).read(PAYMENTS), first_date, last_date))
+    past = daily.where(F.col("day") < first_date)
+
+    dates = F.explode(F.sequence(F.lit(first_date), F.lit(last_date)))
+    wanted = _client_shares(past, first_date).withColumn("day", dates).select("*", _place_in_month())
+    # A month has 31 places.
+    forecast = wanted.join(F.broadcast(_book_levels(past, first_date)), "place", "left")
+    return forecast.join(daily.where(F.col("day") >= first_date), ["client_id", "day"], "left").select(
+        "client_id",
+        F.col("day").alias("forecast_date"),
+        F.greatest(F.col("count_share") * F.col("count_level"), F.lit(0.0)).alias("expected_payments"),
+        F.greatest(F.col("amount_share") * F.col("amount_level"), F.lit(0.0)).alias("expected_amount"),
+        F.zeroifnull("count").alias("actual_payments"),
+        or_zero("amount").alias("actual_amount"),
     )
-    limit = F.lit(payments.where(is_past).agg(F.avg(F.abs("amount")) * _OUTLIER_MULTIPLE).first()[0])
-    daily = materialize(
-        payments.groupBy("client_id", "day").agg(
-            F.count("*").alias("count"),
-            F.sum("amount").alias("amount"),
-            F.sum(F.greatest(F.least("amount", limit), -limit)).alias("usual_amount"),
-        )
+
+
+def _daily_totals(payments: DataFrame, first_date: date, last_date: date) -> DataFrame:
+    """Per client and day, the `count`, the `amount`, and the `usual_amount` with outliers cut down."""
+    dated = payments.select(
+        "client_id", F.to_date("payment_ts").alias("day"), F.zeroifnull("amount").alias("amount")
+    ).where(F.col("client_id").isNotNull() & (F.col("day") <= last_date))
+    mean_size = dated.where(F.col("day") < first_date).agg(F.avg(F.abs("amount"))).first()[0]
+    limit = F.lit((mean_size or 0) * _OUTLIER_MULTIPLE)
+    return dated.groupBy("client_id", "day").agg(
+        F.count("*").alias("count"),
+        F.sum("amount").alias("amount"),
+        F.sum(F.greatest(F.least("amount", limit), -limit)).alias("usual_amount"),
     )
 
-    weight = F.pow(0.5, F.datediff(F.lit(first_date), "day") / _HALF_LIFE_DAYS)
-    weighted = [F.sum(weight * F.col(name)).alias(name) for name in ("count", "amount", "usual_amount")]
-    past = daily.where(is_past)
-    book = past.agg(F.min("day").alias("start"), *weighted).first()
+
+def _client_shares(past: DataFrame, first_date: date) -> DataFrame:
+    """Each client's part of the book. The share of amounts is raised by what the outliers add overall."""
+    book = past.agg(*_weighted_sums(first_date)).first()
+
+    def share(measure: str) -> Column:
+        return F.try_divide(measure, F.lit(book[measure]))
+
     with_outliers = F.try_divide(F.lit(book["amount"]), F.lit(book["usual_amount"]))
-    shares = past.groupBy("client_id").agg(*weighted).select(
-        "client_id",
-        F.try_divide("count", F.lit(book["count"])).alias("count_share"),
-        (F.try_divide("usual_amount", F.lit(book["usual_amount"])) * with_outliers).alias("amount_share"),
-        F.explode(F.sequence(F.lit(first_date), F.lit(last_date))).alias("day"),
+    return (
+        past.groupBy("client_id")
+        .agg(*_weighted_sums(first_date))
+        .select(
+            "client_id",
+            share("count").alias("count_share"),
+            (share("usual_amount") * with_outliers).alias("amount_share"),
+        )
     )
 
-    # Days without any payment count towards the level too.
-    n_past_days = (first_date - (book["start"] or first_date)).days
-    calendar = spark.range(n_past_days).select(
-        F.date_sub(F.lit(first_date), F.col("id").cast("int") + 1).alias("day")
+
+def _book_levels(past: DataFrame, first_date: date) -> DataFrame:
+    """The book's mean count and usual amount at each place in the month, days without payments included."""
+    start = past.agg(F.min("day")).first()[0] or first_date
+    calendar = past.sparkSession.range((first_date - start).days).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("day")
     )
-    levels = (
+    exposure = calendar.groupBy(_place_in_month()).agg(F.sum(_weight(first_date)).alias("n_days"))
+    return (
         past.groupBy(_place_in_month())
-        .agg(*weighted)
-        .join(calendar.groupBy(_place_in_month()).agg(F.sum(weight).alias("n_days")), "place")
+        .agg(*_weighted_sums(first_date))
+        .join(exposure, "place")
         .select(
             "place",
             F.try_divide("count", "n_days").alias("count_level"),
             F.try_divide("usual_amount", "n_days").alias("amount_level"),
         )
     )
-    # A month has 31 places.
-    forecast = shares.select("*", _place_in_month()).join(F.broadcast(levels), "place", "left")
-    return forecast.join(daily.where(~is_past), ["client_id", "day"], "left").select(
-        "client_id",
-        F.col("day").alias("forecast_date"),
-        F.greatest(F.col("count_share") * F.col("count_level"), F.lit(0.0)).alias("expected_payments"),
-        F.greatest(F.col("amount_share") * F.col("amount_level"), F.lit(0.0)).alias("expected_amount"),
-        F.zeroifnull("count").alias("actual_payments"),
-        or_zero("amount").alias("actual_amount"),
-    )
+
+
+def _weight(first_date: date) -> Column:
+    return F.pow(0.5, F.datediff(F.lit(first_date), "day") / _HALF_LIFE_DAYS)
+
+
+def _weighted_sums(first_date: date) -> list[Column]:
+    weight = _weight(first_date)
+    return [F.sum(weight * F.col(name)).alias(name) for name in ("count", "amount", "usual_amount")]
 
 
 def _place_in_month() -> Column:

@@ -44,7 +44,8 @@ def matter_segments(
     assembler = VectorAssembler(inputCols=["log_count", "log_amount", "days_since_last"], outputCol="raw")
     raw = assembler.transform(logs)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
-    model = KMeans(k=n_segments, seed=seed, maxIter=20, tol=0.01).fit(scaled)
+    # The block solver fails if there are fewer distinct matters than segments.
+    model = KMeans(k=n_segments, seed=seed, maxIter=20, tol=0.01, solver="row").fit(scaled)
 
     frequencies = [centre[0] for centre in model.clusterCenters()]
     by_frequency = sorted(range(len(frequencies)), key=frequencies.__getitem__, reverse=True)

@@ -38,8 +38,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to the lowest node of its neighbourhood."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    lowest = lowest.withColumnRenamed("node", "low")
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
     rewired = group_sizes(edges, "low").join(edges, lowest, "left", spread_by="high")
     return rewired.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 

@@ -74,7 +74,12 @@ def best_claims(claims: DataFrame, *within: str) -> DataFrame:
 
 def arrangement_qualifies(run_ts: datetime, policy: OwnershipPolicy) -> Column:
     """Whether an arrangement is active, has yet to end, or ended within the grace period."""
-    return holds(F.col("is_active") | (F.col("end_ts") >= moment(run_ts) - days(policy.grace_days)))
+    return F.col("is_active") | (F.col("end_ts") >= moment(run_ts) - days(policy.grace_days))
+
+
+def eligible_matter_ids(arrangements: DataFrame, run_ts: datetime, policy: OwnershipPolicy) -> DataFrame:
+    """Each matter whose payments can be owned, once however many arrangements it has."""
+    return arrangements.where(arrangement_qualifies(run_ts, policy)).select("matter_id").distinct()
 
 
 def is_increase(amount: Column, previous: Column, policy: OwnershipPolicy) -> Column:
@@ -99,9 +104,7 @@ class Matcher:
     run_ts: datetime
 
     def eligible_matters(self) -> DataFrame:
-        """The ids of the matters whose payments can be owned."""
-        qualifies = arrangement_qualifies(self.run_ts, self.timeline.policy)
-        return self.arrangements.where(qualifies).select("matter_id").distinct()
+        return eligible_matter_ids(self.arrangements, self.run_ts, self.timeline.policy)
 
     def claims(self, *promise_columns: Column) -> DataFrame:
         """Every claim: a promise, a payment that keeps it, and a rule that scores the pair."""

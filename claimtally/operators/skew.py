@@ -66,7 +66,7 @@ class GroupSizes:
         return listed | group.isNull() if None in groups else listed
 
     def shard_count(self, shards: Mapping[int | None, int]) -> Column:
-        """Each row's entry in `shards`, else 1; as a power of two, which keeps the test short."""
+        """Each row's entry in `shards`, else 1, rounded up to a power of two so that few cases remain."""
         by_count = defaultdict(list)
         for group, count in shards.items():
             by_count[1 << (count - 1).bit_length()].append(group)
@@ -179,8 +179,8 @@ def narrowed(
 
 
 def spread(rows: DataFrame, shard: str, count: Column, by: str) -> DataFrame:
-    """Put each row into one of `count` shards. A retried task makes the same choice."""
-    return rows.withColumn(shard, F.pmod(F.xxhash64(by), count).cast("int"))
+    """Put each row into one of `count` shards, a power of two. A retried task makes the same choice."""
+    return rows.withColumn(shard, F.xxhash64(by).bitwiseAND(count - 1).cast("int"))
 
 
 def copy(rows: DataFrame, shard: str, count: Column) -> DataFrame:

@@ -73,21 +73,7 @@ def rate_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("amount").alias("amount"),
         )
     )
-
-    # Rates and the client's paying period open and close on a calendar with one row per day at most.
-    def opening_and_closing(periods: DataFrame, counter: str) -> DataFrame:
-        steps = F.stack(F.lit(2), "from_date", F.lit(1), F.date_add("to_date", 1), F.lit(-1))
-        return periods.select("client_id", steps.alias("day", counter))
-
-    paying = daily.groupBy("client_id").agg(F.min("day").alias("from_date"), F.max("day").alias("to_date"))
-    measures = ["n_payments", "n_stamped", "amount", "rates", "paying"]
-    calendar = (
-        daily.unionByName(opening_and_closing(paying, "paying"), allowMissingColumns=True)
-        .unionByName(opening_and_closing(usable_rates(tables.read(RATES)), "rates"), allowMissingColumns=True)
-        .groupBy("client_id", "day")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
-    )
-
+    calendar = _client_calendars(daily, tables.read(RATES))
     in_order = Window.partitionBy("client_id").orderBy("day")
     in_gap = (F.sum("paying").over(in_order) > 0) & (F.sum("rates").over(in_order) == 0)
     return (
@@ -105,3 +91,20 @@ def rate_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .drop("gap")
     )
+
+
+def _client_calendars(daily: DataFrame, rates: DataFrame) -> DataFrame:
+    """One row per client and day on which it pays, or on which its `rates` or `paying` step up or down."""
+
+    def steps(periods: DataFrame, counter: str) -> DataFrame:
+        ends = F.stack(F.lit(2), "from_date", F.lit(1), F.date_add("to_date", 1), F.lit(-1))
+        return periods.select("client_id", ends.alias("day", counter))
+
+    paying = daily.groupBy("client_id").agg(F.min("day").alias("from_date"), F.max("day").alias("to_date"))
+    measures = ["n_payments", "n_stamped", "amount", "rates", "paying"]
+    return (
+        daily.unionByName(steps(paying, "paying"), allowMissingColumns=True)
+        .unionByName(steps(usable_rates(rates), "rates"), allowMissingColumns=True)
+        .groupBy("client_id", "day")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.money import total
 from claimtally.functions.times import days, moment, month_of
-from claimtally.operators.matching import arrangement_qualifies
+from claimtally.operators.matching import eligible_matter_ids
 from claimtally.operators.ordering import running_count, running_max, running_sum
 from claimtally.operators.skew import join_lookup
 from claimtally.operators.timeline import Timeline
@@ -57,29 +57,28 @@ def open_promises(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT
     running = timeline.terms("user_id").where(
         F.col("ptp_ts").between(now - window, now) & F.col("amount_needed").isNotNull()
     )
-    eligible = (
-        tables.read(ARRANGEMENTS)
-        .where(arrangement_qualifies(run_ts, timeline.policy))
-        .select("matter_id")
-        .distinct()
-        .join(tables.read(MATTERS), "matter_id", "left")
-    )
+    eligible = eligible_matter_ids(tables.read(ARRANGEMENTS), run_ts, timeline.policy)
+    eligible = eligible.join(tables.read(MATTERS), "matter_id", "left")
     unkept = timeline.with_kept_ts(running, payments).where(F.isnull("kept_ts"))
-    unkept = timeline.promise_sizes.join(unkept, eligible, spread_by="ptp_id")
+    to_chase = timeline.promise_sizes.join(unkept, eligible, spread_by="ptp_id")
+    return _with_paid_so_far(timeline, to_chase, payments).select(
+        "ptp_id", "matter_id", "user_id", "expires_ts", "amount_needed", "paid_so_far", "current_balance"
+    )
+
 
-    # What was paid meanwhile is the matter's running total at expiry less that at the promise.
+def _with_paid_so_far(timeline: Timeline, promises: DataFrame, payments: DataFrame) -> DataFrame:
+    """What was paid in a promise's window is the matter's running total at its end less that at its start."""
     ends = F.stack(F.lit(2), "ptp_ts", F.lit(-1), "expires_ts", F.lit(1))
-    events = unkept.select("*", ends.alias("time", "sign")).unionByName(
+    events = promises.select("*", ends.alias("time", "sign")).unionByName(
         payments.withColumns({"time": F.col("payment_ts"), "sign": F.lit(0)}), allowMissingColumns=True
     )
-    promise = ["ptp_id", "matter_id", "user_id", "expires_ts", "amount_needed"]
+    signed_total = F.when(F.col("sign") > 0, F.col("paid")).otherwise(-F.col("paid"))
     return (
         timeline.in_matter_order(events, "time", "sign", "ptp_id", "payment_id")
         .with_running(paid=running_sum("amount"))
         .rows.where(F.col("sign") != 0)
-        .groupBy(*promise, "current_balance")
-        .agg(total(F.when(F.col("sign") > 0, F.col("paid")).otherwise(-F.col("paid"))).alias("paid_so_far"))
-        .select(*promise, "paid_so_far", "current_balance")
+        .groupBy(promises.columns)
+        .agg(total(signed_total).alias("paid_so_far"))
     )
 
 

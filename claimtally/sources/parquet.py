@@ -19,6 +19,15 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
+def tables_in(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The full location of each table in an input folder."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"no input folder {folder}")
+    folder = files.qualified(spark, folder)
+    names = [name for name in files.names_in(spark, folder) if name.endswith(".parquet")]
+    return {name.removesuffix(".parquet"): f"{folder}/{name}" for name in names}
+
+
 def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 

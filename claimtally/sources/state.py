@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtally.sources import files
-from claimtally.sources.parquet import empty_table, read_table, table_path
+from claimtally.sources.parquet import empty_table, read_table, tables_in
 from claimtally.sources.schemas import STRING, Table
 from claimtally.sources.scratch import fresh_folder
 from claimtally.tuning import unless_configured
@@ -46,7 +46,7 @@ class _Contents:
 
 @dataclass
 class _Manifest:
-    input_dir: str | None = None
+    inputs: dict[str, str]
     version: int = 0
     tables: dict[str, _Contents] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
@@ -88,17 +88,12 @@ class Snapshot:
         """A note on progress that a job saved together with its writes."""
         return self._manifest.marks.get(name)
 
-    def _has_input(self, table: Table) -> bool:
-        input_dir = self._manifest.input_dir
-        return input_dir is not None and files.exists(self.spark, table_path(input_dir, table))
-
     def _input(self, table: Table) -> DataFrame:
-        input_dir = self._manifest.input_dir
-        if self._has_input(table):
-            return read_table(self.spark, table, table_path(input_dir, table))
+        if table.name in self._manifest.inputs:
+            return read_table(self.spark, table, self._manifest.inputs[table.name])
         if table.is_ledger:
             return empty_table(self.spark, table)
-        raise FileNotFoundError(f"no table {table.name} in {input_dir or self._state_dir}")
+        raise FileNotFoundError(f"no table {table.name} among the inputs {sorted(self._manifest.inputs)}")
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -143,7 +138,7 @@ class Update(Snapshot):
 
     def upsert(self, table: Table, rows: DataFrame, rewrite: bool = False) -> None:
         """Insert or replace rows by key. Only they are written, unless `rewrite` asks for all."""
-        if not self.stores(table) and not self._has_input(table):
+        if not self.stores(table) and table.name not in self._manifest.inputs:
             self.replace(table, rows)
         elif rewrite or len(self._contents(table).patches) >= MAX_PATCHES:
             self.replace(table, upserted(self.read(table), rows, table))
@@ -177,13 +172,13 @@ class StateFolder:
 
     Args:
         path: the folder; by default a fresh one in the cluster's shared checkpoint folder.
-        input_dir: the folder of input tables; by default the one that the last run used.
+        input_dir: a folder of input tables. Any that it lacks are read from where they last were.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, input_dir: str | None = None):
         self.spark = spark
         self.path = (path or fresh_folder(spark, "state")).rstrip("/")
-        self._input_dir = input_dir and files.qualified(spark, input_dir)
+        self._inputs = tables_in(spark, input_dir) if input_dir else {}
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as they are now, or as they were at an earlier version."""
@@ -214,10 +209,10 @@ class StateFolder:
         else:
             location = f"{folder}/{_manifest_name(version)}" if version else None
         if location is None:
-            return _Manifest(self._input_dir)
+            return _Manifest(self._inputs)
         saved = json.loads(files.read_text(self.spark, location))
         return _Manifest(
-            input_dir=self._input_dir or saved["input_dir"],
+            inputs=saved["inputs"] | self._inputs,
             version=saved["version"],
             tables={name: _Contents(**contents) for name, contents in saved["tables"].items()},
             marks=saved["marks"],
@@ -228,7 +223,7 @@ def open_tables(spark: SparkSession, folder: str) -> Snapshot:
     """The tables of an input folder or, given a state folder, the tables as its jobs left them."""
     if files.exists(spark, f"{folder}/{_MANIFESTS}"):
         return StateFolder(spark, folder).snapshot()
-    return Snapshot(spark, None, _Manifest(input_dir=folder))
+    return Snapshot(spark, None, _Manifest(tables_in(spark, folder)))
 
 
 def upserted(rows: DataFrame, changed: DataFrame, table: Table) -> DataFrame:

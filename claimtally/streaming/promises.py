@@ -119,7 +119,7 @@ def stream_promise_outcomes(
     Either may arrive first and however late, so even a broken promise can still turn out kept.
     """
 
-    def judge(update: Update, arrivals: DataFrame, run_ts: datetime) -> None:
+    def follow(update: Update, arrivals: DataFrame, run_ts: datetime) -> None:
         promises = arrivals.where(F.col("ptp_id").isNotNull()).select(_PROMISE_TERMS)
         payments = update.append(SEEN_PAYMENTS, arrivals.where(F.col("ptp_id").isNull()))
         expired = F.col("ptp_ts") + days(policy.window_days) < moment(run_ts)
@@ -139,7 +139,7 @@ def stream_promise_outcomes(
     stream = Stream(spark, "stream_promise_outcomes", data_dir, state_dir, options)
     promise_feed = stream.feed(PROMISES).select(_PROMISE_TERMS).dropna(subset=["matter_id", "ptp_ts"])
     payment_feed = stream.feed(PAYMENTS).select(SEEN_PAYMENTS.columns).dropna()
-    stream.run(promise_feed.unionByName(payment_feed, allowMissingColumns=True), judge)
+    stream.run(promise_feed.unionByName(payment_feed, allowMissingColumns=True), follow)
     outcomes = stream.state.read(PROMISE_OUTCOMES)
     return outcomes.select("ptp_id", "matter_id", "user_id", "status", "payment_id", "kept_ts")
 

@@ -12,6 +12,7 @@ from claimtally.jobs.intake.feeds import load_payments, load_promises, log_faile
 from claimtally.jobs.intake.rulebook import install_rulebook, register_unmapped_methods
 from claimtally.jobs.ownership.assignment import assign_ownership
 from claimtally.operators.constraints import ConstraintViolation, enforce, length_checks
+from claimtally.plans.commission.factors import first_payment_flag
 from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources.parquet import SchemaMismatch
 from claimtally.sources.schemas import (
@@ -62,6 +63,7 @@ def test_late_payments_join_their_date_and_nothing_is_landed_twice(spark, tmp_pa
     assert totals["accepted"][:5] == (date(2024, 3, 5), "accepted", 2, Decimal(200), 1)
     assert totals["no_matter"].n_payments == 1
     assert len(list(Path(state_dir).glob("payments/*/payment_date=2024-03-05"))) == 2
+    assert set(by_key(first_payment_flag(spark, state_dir), "payment_id")) == {1, 3}
 
 
 def test_loading_promises_again_adds_nothing(spark, tmp_path, state_dir):

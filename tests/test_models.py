@@ -98,6 +98,11 @@ def test_segments_explain_most_of_the_variance(spark, sample_dir):
     assert features.n_payments.groupby(matters.segment).mean().is_monotonic_decreasing
 
 
+def test_matters_that_are_all_alike_share_one_segment(spark, tmp_path):
+    data_dir = write_tables(tmp_path, payments=[payment(number, number) for number in range(3)])
+    assert [row.segment for row in matter_segments(spark, data_dir).collect()] == [0, 0, 0]
+
+
 def test_gaming_score_singles_out_token_promises_just_before_payday(spark, tmp_path):
     rng = random.Random(2)
     gamer, newcomer = 100, 101

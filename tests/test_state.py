@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from claimtally.sources import state as state_module
 from claimtally.sources.schemas import BIGINT, DATE, Field, Table
 from claimtally.sources.scratch import CHECKPOINT_DIR, scratch_table, shared_folder
-from claimtally.sources.state import ConcurrentRun, StateFolder
+from claimtally.sources.state import ConcurrentRun, StateFolder, open_tables
+from tests.tables import deliver
 
 SCORES = Table("scores", (Field("id", BIGINT), Field("score", BIGINT)), key=("id",), is_ledger=True)
 DAILY = SCORES.extended(Field("day", DATE), name="daily", partition_by="day", is_ledger=False)
@@ -92,14 +93,34 @@ def test_missing_input_is_named(state):
         state.read(DAILY)
 
 
+def test_run_on_another_input_folder_keeps_the_tables_that_it_lacks(spark, tmp_path, state_dir):
+    deliver(tmp_path / "opening", SCORES, [{"id": 1, "score": 10}])
+    (tmp_path / "feed").mkdir()
+    for number, folder in enumerate(["opening", "feed"], start=2):
+        state = StateFolder(spark, state_dir, str(tmp_path / folder))
+        with state.update() as update:
+            update.append(SCORES, scores(state, {number: 0}))
+    assert contents(open_tables(spark, state_dir)) == [(1, 10), (2, 0), (3, 0)]
+
+    with pytest.raises(FileNotFoundError, match="no input folder"):
+        StateFolder(spark, state_dir, str(tmp_path / "mistyped"))
+
+
 def test_scratch_table_lives_in_the_shared_folder_for_the_block_only(spark):
     with scratch_table(spark, spark.range(3)) as rows:
         folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent
-        assert folder.parent == Path(spark.conf.get(CHECKPOINT_DIR))
+        assert folder.parent == Path(shared_folder(spark).removeprefix("file:"))
         assert rows.count() == 3
     assert not folder.exists()
 
 
+def test_shared_folder_is_the_one_that_the_session_names(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(CHECKPOINT_DIR, "hdfs://cluster/shared/")
+    assert shared_folder(session) == "hdfs://cluster/shared"
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
