@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtally.functions.times import calendar_days, days, moment
+from claimtally.functions.times import calendar_days, moment
 from claimtally.jobs.runs import job_run
 from claimtally.models.track_record import with_track_record
 from claimtally.plans.inputs import read_methods, read_timeline
@@ -45,7 +45,7 @@ def promise_kept_model(
             update.set_mark(MODEL_MARK, folder)
 
     model = PipelineModel.load(f"{state.path}/{update.mark(MODEL_MARK)}")
-    score_from = moment(learn_before) + days(STANDARD_OWNERSHIP.window_days)
+    score_from = moment(learn_before + STANDARD_OWNERSHIP.window)
     return model.transform(examples.where(F.col("ptp_ts") >= score_from)).select(
         "ptp_id",
         vector_to_array("probability")[1].alias("kept_probability"),

@@ -9,11 +9,11 @@ from claimtally.operators.matching import claim_standing
 from claimtally.operators.skew import group_sizes
 from claimtally.sources.scratch import materialize
 
-# Up to this limit Spark cuts a group to its first rows before the shuffle.
-MAX_TURN = 1_000
+# Keep this under 1,000: beyond that, Spark no longer cuts a group to its first rows before the shuffle.
+TURN_SIZE = 500
 
 
-def exclusive_claims(claims: DataFrame, turn_size: int = MAX_TURN) -> DataFrame:
+def exclusive_claims(claims: DataFrame, turn_size: int = TURN_SIZE) -> DataFrame:
     """The claim that each payment takes when a promise can be taken once.
 
     The choices within a matter depend on one another, so a matter is settled in turns: its next

@@ -29,24 +29,6 @@ def leading_pairs(
     once that has expired, or on its own day if that is of an earlier day. Unless amounts fall steadily,
     about log n of a kind's n running promises are left to compare with a payment.
     """
-    keys = ["matter_id", *alike]
-    numbered = with_consecutive_ids(promises, [*keys, "ptp_ts", "ptp_id"], IdSequence("position"))
-    backwards = -F.col("position")
-    searches = numbered.select(
-        *keys,
-        (backwards + 1).alias("since"),
-        F.lit(0).alias("until"),
-        _needed().alias("bound"),
-        F.struct("position").alias("search"),
-    )
-    events = numbered.select(
-        *keys,
-        backwards.alias("time"),
-        _needed().alias("level"),
-        F.struct(backwards, "ptp_ts", "expires_ts").alias("event"),
-    )
-    shadows = search_ranges(searches, events, keys).select("search.position", F.col("event").alias("shadow"))
-
     own_day = F.to_date("ptp_ts")
     end_of_day = F.date_add(own_day, 1).cast("timestamp_ntz") - _INSTANT
     shadow_ends = F.col("shadow.expires_ts")
@@ -57,10 +39,34 @@ def leading_pairs(
         F.when(F.to_date("shadow.ptp_ts") < own_day, F.col("ptp_ts")),
         F.least(end_of_day, shadow_ends),
     )
-    leading = numbered.join(shadows, "position", "left").select(
-        *promises.columns, spans.alias("since", "until")
-    )
-    return join_spans(payments, leading, "matter_id", "payment_ts", longest=window, spread_by="payment_id")
+    shadowed = _with_shadow(promises, alike, ["ptp_ts", "ptp_id"], _needed(), ["ptp_ts", "expires_ts"])
+    leading = shadowed.select(*promises.columns, spans.alias("since", "until"))
+    return join_spans(payments, leading, "matter_id", "payment_ts", window, spread_by="payment_id")
+
+
+def closest_pairs(
+    promises: DataFrame,
+    payments: DataFrame,
+    promises_alike: Sequence[str],
+    payments_alike: Sequence[str],
+    window: timedelta,
+) -> DataFrame:
+    """The pairs with no rival in between, seen from the payment or from the promise.
+
+    A rival is a later promise of the same kind with no more `promised`, or an earlier payment of the
+    same kind that is no smaller. Whatever window and tolerance admit a pair admit its rival too.
+    """
+    newest_first = [F.desc("ptp_ts"), "ptp_id"]
+    shadowed = _with_shadow(promises, promises_alike, newest_first, F.col("promised"), ["ptp_ts"])
+    until = F.least("expires_ts", F.col("shadow.ptp_ts") - _INSTANT)
+    spans = shadowed.select(*promises.columns, F.col("ptp_ts").alias("since"), until.alias("until"))
+    of_payments = join_spans(payments, spans, "matter_id", "payment_ts", window, spread_by="payment_id")
+
+    shadowed = _with_shadow(payments, payments_alike, ["payment_ts", "payment_id"], -_paid(), ["payment_ts"])
+    since = F.greatest(F.col("payment_ts") - window, F.col("shadow.payment_ts") + _INSTANT)
+    spans = shadowed.select(*payments.columns, since.alias("since"), F.col("payment_ts").alias("until"))
+    of_promises = join_spans(promises, spans, "matter_id", "ptp_ts", window, spread_by="ptp_id")
+    return of_payments.unionByName(of_promises)
 
 
 def counted_pairs(
@@ -88,6 +94,27 @@ def counted_pairs(
     return found.select("search.*", "event.*", F.col("n_events").alias("n_pairs"))
 
 
+def _with_shadow(
+    rows: DataFrame, alike: Sequence[str], order: Sequence[Column | str], level: Column, columns: list[str]
+) -> DataFrame:
+    """Add, as `shadow`, these columns of the nearest preceding row of the kind whose level is no higher."""
+    keys = ["matter_id", *alike]
+    numbered = with_consecutive_ids(rows, [*keys, *order], IdSequence("position"))
+    backwards = -F.col("position")
+    searches = numbered.select(
+        *keys,
+        (backwards + 1).alias("since"),
+        F.lit(0).alias("until"),
+        level.alias("bound"),
+        F.struct("position").alias("search"),
+    )
+    events = numbered.select(
+        *keys, backwards.alias("time"), level.alias("level"), F.struct(backwards, *columns).alias("event")
+    )
+    shadows = search_ranges(searches, events, keys).select("search.position", F.col("event").alias("shadow"))
+    return numbered.join(shadows, "position", "left")
+
+
 def _paid() -> Column:
     """The amount paid; an unknown one keeps no promise."""
     return F.coalesce("amount", F.lit(-_BEYOND_ANY_AMOUNT))

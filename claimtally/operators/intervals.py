@@ -15,7 +15,7 @@ _BITS_PER_GRID = 4
 
 
 def join_spans(
-    points: DataFrame, spans: DataFrame, key: str, time: str, *, longest: timedelta, spread_by: str
+    points: DataFrame, spans: DataFrame, key: str, time: str, longest: timedelta, *, spread_by: str
 ) -> DataFrame:
     """Each point with every span of its key for which `since` <= time <= `until`.
 

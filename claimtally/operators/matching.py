@@ -10,7 +10,7 @@ from claimtally.functions.labels import holds
 from claimtally.functions.times import days, moment
 from claimtally.operators.ordering import OrderedGroups, first_in_group, running_count, running_min
 from claimtally.operators.rulebook import Rulebook
-from claimtally.operators.timeline import Timeline
+from claimtally.operators.timeline import Timeline, promised_amount
 from claimtally.policy import OwnershipPolicy
 from claimtally.sources.schemas import BIGINT, BOOLEAN, INT, MONEY, STRING, TIMESTAMP, Field, Table
 
@@ -106,11 +106,10 @@ class Matcher:
     def eligible_matters(self) -> DataFrame:
         return eligible_matter_ids(self.arrangements, self.run_ts, self.timeline.policy)
 
-    def claims(self, *promise_columns: Column) -> DataFrame:
+    def claims(self) -> DataFrame:
         """Every claim: a promise, a payment that keeps it, and a rule that scores the pair."""
-        claimants = self._claimants(*promise_columns)
         matters = self._matters(self.timeline.baselines())
-        return self._scored(self.timeline.pairs(claimants, matters=matters))
+        return self._scored(self.timeline.pairs(self._claimants(), matters=matters))
 
     def ranked_claims(self) -> DataFrame:
         """Every claim with its `standing`, its `claim_rank` on its payment and that payment's `best`."""
@@ -121,12 +120,17 @@ class Matcher:
 
     def counted_claims(self) -> DataFrame:
         """Rows that each stand for `n_pairs` claims of one promise under one rule, within one amount band."""
-        claimants = self.timeline.promise_sizes.join(
-            self._claimants(), self.eligible_matters(), spread_by="ptp_id"
-        )
+        claimants = self._if_eligible(self._claimants())
         payments = self.rulebook.with_amount_band(self.timeline.payments)
         return self.rulebook.with_rules(self.timeline.counted_pairs(claimants, ["amount_band"], payments))
 
+    def closest_claims(self) -> DataFrame:
+        """Enough claims, with `promised`, to tell what stays claimed or claiming under a stricter policy."""
+        claimants = self._if_eligible(self._claimants(promised_amount().alias("promised"), allow_copies=True))
+        payments = self.rulebook.with_amount_band(self.timeline.payments)
+        pairs = self.timeline.closest_pairs(claimants, payments, _KIND, ["amount_band"])
+        return self.rulebook.with_rules(pairs.where("amount_ok"))
+
     def leading_claims(
         self, *alike: str, payments: DataFrame | None = None, baselines: DataFrame | None = None
     ) -> DataFrame:
@@ -163,6 +167,9 @@ class Matcher:
         pairs = self.timeline.leading_pairs(claimants, _KIND, matters=self.eligible_matters())
         return self.rulebook.in_band_gaps(pairs.where("amount_ok"))
 
+    def _if_eligible(self, promises: DataFrame) -> DataFrame:
+        return self.timeline.promise_sizes.join(promises, self.eligible_matters(), spread_by="ptp_id")
+
     def _matters(self, baselines: DataFrame) -> DataFrame:
         return self.eligible_matters().join(baselines, "matter_id", "left")
 

@@ -29,7 +29,7 @@ def highest_id(rows: DataFrame, column: str) -> int:
     return rows.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
 
 
-def with_consecutive_ids(rows: DataFrame, order: Sequence[str], *sequences: IdSequence) -> DataFrame:
+def with_consecutive_ids(rows: DataFrame, order: Sequence[Column | str], *sequences: IdSequence) -> DataFrame:
     """Number rows without gaps in an order that has no ties.
 
     Each task numbers one range of the order, and the sizes of the ranges before it shift its

@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from datetime import timedelta
-from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.labels import holds
 from claimtally.functions.money import share_rounded_up
-from claimtally.functions.times import days, period_number
+from claimtally.functions.times import period_number
 from claimtally.operators import crowded
 from claimtally.operators.ordering import OrderedGroups, first_in_group, running_count, running_max
 from claimtally.operators.skew import GroupSizes, copy, group_sizes_of_each, spread
@@ -25,9 +23,9 @@ PAYMENT_COLUMNS = ["payment_id", "matter_id", "payment_ts", "amount"]
 _COMPARISONS_PER_ROW = 20
 
 
-def amount_needed(share: Decimal) -> Column:
-    """The least payment that reaches `share` of a promise's first or of its monthly amount."""
-    return share_rounded_up(F.least("first_payment", "monthly_amount"), share)
+def promised_amount() -> Column:
+    """Reaching a share of a promise's first or of its monthly amount is reaching that of the smaller."""
+    return F.least("first_payment", "monthly_amount")
 
 
 class Timeline:
@@ -69,11 +67,11 @@ class Timeline:
         `allow_copies` saves the shuffle that removes repeated deliveries, unless some matter has so
         many promises that they could be a flood of them.
         """
-        needed = amount_needed(self.policy.min_paid_share).alias("amount_needed")
+        needed = share_rounded_up(promised_amount(), self.policy.min_paid_share).alias("amount_needed")
         terms = self.promises.select("ptp_id", "matter_id", "ptp_ts", needed, *columns)
         if not allow_copies or self._with_many(self.promise_sizes):
             terms = terms.distinct()
-        return terms.withColumn("expires_ts", F.col("ptp_ts") + days(self.policy.window_days))
+        return terms.withColumn("expires_ts", F.col("ptp_ts") + self.policy.window)
 
     def in_matter_order(self, rows: DataFrame, *order: Column | str) -> OrderedGroups:
         """Order, within each matter, rows that stem from these promises and payments."""
@@ -133,9 +131,27 @@ class Timeline:
         promises, payments = self._of_crowded(promises, payments)
         if matters is not None:
             promises = materialize(self.promise_sizes.join(promises, matters, spread_by="ptp_id"))
-        leading = crowded.leading_pairs(promises, payments, alike, timedelta(days=self.policy.window_days))
+        leading = crowded.leading_pairs(promises, payments, alike, self.policy.window)
         return ordinary.unionByName(_with_amount_flag(leading))
 
+    def closest_pairs(
+        self,
+        promises: DataFrame,
+        payments: DataFrame,
+        promises_alike: Sequence[str],
+        payments_alike: Sequence[str],
+    ) -> DataFrame:
+        """Enough of `pairs` to tell which rows keep a partner of each kind under any stricter policy.
+
+        The promises need `promised`, the smaller of their amounts. A pair may be repeated.
+        """
+        ordinary = self.pairs(*self._of_ordinary(promises, payments))
+        if not self._crowded:
+            return ordinary
+        sides = self._of_crowded(promises, payments)
+        closest = crowded.closest_pairs(*sides, promises_alike, payments_alike, self.policy.window)
+        return ordinary.unionByName(_with_amount_flag(closest))
+
     def counted_pairs(
         self,
         promises: DataFrame,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import product
 
@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.labels import first_label
-from claimtally.functions.money import total
-from claimtally.functions.times import days
-from claimtally.operators.assignment import MAX_TURN, exclusive_claims
+from claimtally.functions.money import share_rounded_up, total
+from claimtally.operators.assignment import TURN_SIZE, exclusive_claims
 from claimtally.operators.matching import claim_standing, standing_columns
-from claimtally.operators.timeline import amount_needed
 from claimtally.plans.inputs import read_matcher
 from claimtally.policy import DEFAULT_RUN_TS, STANDARD_OWNERSHIP
 from claimtally.sources.state import open_tables
@@ -85,17 +83,15 @@ def matching_sensitivity(
 
     Claims are found once, under the most lenient setting, and each is then tested against all.
     """
-    tables = open_tables(spark, data_dir)
     shares = {percent: Decimal(percent) / 100 for percent in min_percents}
     lenient = replace(
         STANDARD_OWNERSHIP, window_days=max(window_days), min_paid_share=min(shares.values())
     )
-    needed = [amount_needed(share).alias(f"needed_{percent}") for percent, share in shares.items()]
-    claims = read_matcher(tables, run_ts, lenient).claims(*needed)
+    claims = read_matcher(open_tables(spark, data_dir), run_ts, lenient).closest_claims()
 
     def is_claim(window: int, percent: int) -> Column:
-        in_window = F.col("payment_ts") <= F.col("ptp_ts") + days(window)
-        return in_window & (F.col("amount") >= F.col(f"needed_{percent}"))
+        in_time = F.col("payment_ts") <= F.col("ptp_ts") + timedelta(days=window)
+        return in_time & (F.col("amount") >= share_rounded_up(F.col("promised"), shares[percent]))
 
     def outcome(window: int, percent: int) -> Column:
         claimed = F.col(f"claimed_{window}_{percent}")
@@ -121,7 +117,7 @@ def matching_sensitivity(
 
 
 def one_to_one_matching(
-    spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, turn_size: int = MAX_TURN
+    spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS, turn_size: int = TURN_SIZE
 ) -> DataFrame:
     """Who would own each payment if a promise could be credited with only one payment.
 

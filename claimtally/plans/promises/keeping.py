@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.money import total
-from claimtally.functions.times import days, moment, month_of
+from claimtally.functions.times import moment, month_of
 from claimtally.operators.matching import eligible_matter_ids
 from claimtally.operators.ordering import running_count, running_max, running_sum
 from claimtally.operators.skew import join_lookup
@@ -52,7 +52,7 @@ def open_promises(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT
     """The follow-up list: promises that are not yet kept and can still earn credit."""
     tables = open_tables(spark, data_dir)
     timeline = read_timeline(tables)
-    now, window = moment(run_ts), days(timeline.policy.window_days)
+    now, window = moment(run_ts), timeline.policy.window
     payments = timeline.payments.where(F.col("payment_ts").between(now - window, now + window))
     running = timeline.terms("user_id").where(
         F.col("ptp_ts").between(now - window, now) & F.col("amount_needed").isNotNull()

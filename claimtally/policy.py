@@ -32,6 +32,10 @@ class OwnershipPolicy:
     increase_margin: Decimal = Decimal("200")
     balance_cap_days: int = 30
 
+    @property
+    def window(self) -> timedelta:
+        return timedelta(days=self.window_days)
+
 
 @dataclass(frozen=True)
 class CommissionPolicy:

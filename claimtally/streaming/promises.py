@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.labels import first_label
 from claimtally.functions.money import MONEY, MONEY_TOTAL
-from claimtally.functions.times import days, is_late, moment
+from claimtally.functions.times import is_late, moment
 from claimtally.operators.ordering import first_in_group
 from claimtally.operators.timeline import Timeline
 from claimtally.plans.inputs import read_for
@@ -122,7 +122,7 @@ def stream_promise_outcomes(
     def follow(update: Update, arrivals: DataFrame, run_ts: datetime) -> None:
         promises = arrivals.where(F.col("ptp_id").isNotNull()).select(_PROMISE_TERMS)
         payments = update.append(SEEN_PAYMENTS, arrivals.where(F.col("ptp_id").isNull()))
-        expired = F.col("ptp_ts") + days(policy.window_days) < moment(run_ts)
+        expired = F.col("ptp_ts") + policy.window < moment(run_ts)
 
         findings = _kept(promises, read_for(update, SEEN_PAYMENTS, promises), policy)
         findings = findings.unionByName(promises, allowMissingColumns=True)
