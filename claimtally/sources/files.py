@@ -58,6 +58,15 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder within `parent`, which is removed when the application ends."""
+    folder = f"{parent}/claimtally-scratch-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)
