@@ -157,6 +157,17 @@ class OrderedGroups:
         )
         return replace(self, ordinary=ordinary, sliced=sliced)
 
+    def with_totals(self, **aggregates: Column) -> "OrderedGroups":
+        """Add aggregates over the whole group. Those of the few hot groups are broadcast."""
+        window = Window.partitionBy(*self.keys)
+        ordinary = self.ordinary.withColumns({name: total.over(window) for name, total in aggregates.items()})
+        if self.sliced is None:
+            return replace(self, ordinary=ordinary)
+        sliced = self.sliced.withColumn("_group", F.struct(*self.keys))
+        totals = sliced.groupBy("_group").agg(*(total.alias(name) for name, total in aggregates.items()))
+        sliced = sliced.join(F.broadcast(totals), "_group").drop("_group")
+        return replace(self, ordinary=ordinary, sliced=sliced)
+
     def with_previous(self, name: str, *columns: str) -> "OrderedGroups":
         """Add these columns of the row before as a struct. The order must be ascending."""
         return self.with_running(**{name: running_max(F.struct(*self.order, *columns)).before()})
