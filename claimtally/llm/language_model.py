@@ -27,6 +27,11 @@ from claimtally.llm.words import Words, count_within, hash_each, map_texts, offs
 # The token that ends every text, and stands for what precedes one. No word can be spelled this way.
 END = b"\n"
 
+_SCORED = """
+    doc_id long, held_out boolean, n_tokens long, n_known long,
+    log_counts double, rest double, rare array<binary>
+"""
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -71,9 +76,9 @@ def score_texts(docs: DataFrame, held_out: Column, settings: ModelSettings = Mod
         lexicon = _Lexicon.of(vocabulary, settings)
         model = _train(texts.where("NOT held_out"), lexicon)
 
-        schema = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double"
-        scored = map_texts(texts, partial(_score, lexicon, model), f"{schema}, rest double, rare array<binary>")
-        scored = _with_rare_words(store(scored.withColumn("row", F.monotonically_increasing_id())), vocabulary, settings)
+        scored = map_texts(texts, partial(_score, lexicon, model), _SCORED)
+        scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
+        scored = _with_rare_words(scored, vocabulary, settings.smoothing)
 
         tokens = int(lexicon.class_tokens.sum())
         log_total = math.log10(tokens + settings.smoothing * (lexicon.class_words.sum() + 1))
@@ -215,12 +220,13 @@ def _score(lexicon: _Lexicon, model: LogBilinear, batch: pa.RecordBatch) -> dict
     }
 
 
-def _with_rare_words(scored: DataFrame, vocabulary: DataFrame, settings: ModelSettings) -> DataFrame:
+def _with_rare_words(scored: DataFrame, vocabulary: DataFrame, smoothing: float) -> DataFrame:
+    count = F.col("count")
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
-        .join(vocabulary.where("count > 0"), "word")
+        .join(vocabulary, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + settings.smoothing)).alias("rare_logs"))
+        .agg(F.count_if(count > 0).alias("rare_known"), F.sum(F.log10(count + smoothing)).alias("rare_logs"))
     )
     return scored.join(rare, "row", "left").withColumns(
         {
