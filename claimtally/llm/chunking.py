@@ -1,6 +1,6 @@
 """Substring deduplication by content-defined chunks.
 
-A gear hash rolls over the text, and a chunk ends with each word at which the hash is lower than at the
+A gear hash rolls over the text, and a chunk ends with each word at which the hash is the lowest of the
 words around it. Cuts depend only on nearby text, so an insertion changes the chunks next to it and no
 others. Local minima are used rather than a bit mask because they leave neither tiny nor very long chunks.
 """
@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtally.llm.repeats import cut_repeats, stretch_number
-from claimtally.llm.tables import DOC_KEY, hot_groups, keyed, with_totals, workspace
+from claimtally.llm.repeats import PIECES, cut_repeats, later_copies, stretch_number
+from claimtally.llm.tables import keyed, workspace
 from claimtally.llm.words import Words, map_texts, mix, run_hashes
 
 # Each byte shifts the hash by one bit, so a 16-bit hash covers the last 16 bytes.
@@ -34,7 +34,7 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 3
     if not 0 < 4 * radius < min_words:
         raise ValueError("radius must be at least 1, and under a quarter of min_words")
     with workspace(docs.sparkSession) as store:
-        copies = repeated_chunks(store(content_chunks(docs, radius)))
+        copies = later_copies(store(content_chunks(docs, radius)))
         # A chunk or two recur by chance. The whole chunks of a passage cover far more than a quarter of it.
         stretch_words = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("doc", "stretch"))
         matches = (
@@ -48,20 +48,9 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 3
 def content_chunks(docs: DataFrame, radius: int = 3) -> DataFrame:
     """Each `doc` as chunks of the words `start` to `end`, with their `digest`; white space does not count.
 
-    Chunks have 2 * radius + 1 words on average, and more than `radius` except at the ends of a text.
+    Chunks have 2 * radius + 1 words on average, and more than `radius` unless a text ends or stammers.
     """
-    return map_texts(keyed(docs), partial(_chunk, radius), f"digest long, doc {DOC_KEY}, start int, end int")
-
-
-def repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """All chunks but the first of each digest, with the `source` and `source_start` of that first."""
-    place = F.struct("doc", "start")
-    return (
-        with_totals(chunks, hot_groups(chunks, "digest"), first=F.min(place))
-        .where(F.col("first") != place)
-        .selectExpr("doc", "start", "end", "first.doc AS source", "first.start AS source_start")
-        .distinct()
-    )
+    return map_texts(keyed(docs), partial(_chunk, radius), PIECES)
 
 
 def gear_hashes(words: Words) -> np.ndarray:
@@ -78,8 +67,8 @@ def _chunk(radius: int, batch: pa.RecordBatch) -> dict:
     gear, is_cut = gear_hashes(words), np.ones(len(words), bool)
     for step in range(1, radius + 1):
         apart = words.owner[step:] != words.owner[:-step]
-        is_cut[step:] &= apart | (gear[step:] < gear[:-step])
-        is_cut[:-step] &= apart | (gear[:-step] < gear[step:])
+        is_cut[step:] &= apart | (gear[step:] <= gear[:-step])
+        is_cut[:-step] &= apart | (gear[:-step] <= gear[step:])
     cuts = np.append(0, np.flatnonzero(is_cut | (words.remaining == 1)) + 1)
     start = words.position[cuts[:-1]]
     return {

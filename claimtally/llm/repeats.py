@@ -1,8 +1,8 @@
 """Growing short matches between texts into whole repeated passages, and cutting those out.
 
 A match says that the words `start` to `end` of `doc` also stand, earlier in the corpus, in `source` from
-`source_start` on. Growing it takes only the few words on either side of the source's copy, so texts are
-never joined in pairs, and a source that many documents quote is read once.
+`source_start` on, and in `n_places` places in all. Growing it takes only the few words on either side of the
+source's copy, so texts are never joined in pairs, and a source that many documents quote is read once.
 """
 
 from functools import partial
@@ -24,10 +24,13 @@ from claimtally.llm.tables import (
     only_with,
     stored,
     unwrapped,
+    with_totals,
     wrapped,
 )
 from claimtally.llm.words import Words, binary_rows, bytes_of, changes, map_texts, slices, starts_character
 
+PIECES = f"digest long, doc {DOC_KEY}, start int, end int"
+
 _CUT = "text string, words long, spans array<struct<start: long, length: long, source_id: long>>"
 
 
@@ -38,8 +41,9 @@ def cut_repeats(docs: DataFrame, matches: DataFrame, min_words: int, reach: int,
     columns of those names. A span runs from its first to its last word: `start` and `length` count code
     points of the original text, and `source_id` is a document in which its beginning occurs earlier.
     """
-    sides = F.array(F.col("start") - reach, "end")
-    edges = store(_joined_up(matches)).withColumn("at", F.explode(sides))
+    matches = store(_joined_up(matches))
+    matches = matches.union(store(_joined_up(_among_copies(docs, matches, min_words, reach, store))))
+    edges = matches.drop("n_places").withColumn("at", F.explode(F.array(F.col("start") - reach, "end")))
     edges = edges.withColumn("at", F.col("at") + F.col("shift"))
 
     wanted = edges.select(F.col("source").alias("doc"), "at").distinct()
@@ -71,6 +75,17 @@ def cut_repeats(docs: DataFrame, matches: DataFrame, min_words: int, reach: int,
     )
 
 
+def later_copies(pieces: DataFrame) -> DataFrame:
+    """Match each piece of text (`digest`, `doc`, `start`, `end`) with the first of its digest."""
+    place = F.struct("doc", "start")
+    return (
+        with_totals(pieces, hot_groups(pieces, "digest"), first=F.min(place), n_places=F.count("*"))
+        .where(F.col("first") != place)
+        .selectExpr("doc", "start", "end", "first.doc AS source", "first.start AS source_start", "n_places")
+        .distinct()
+    )
+
+
 def stretch_number(order: WindowSpec) -> Column:
     """Numbers the stretches of ranges (`start`, `end`) that touch or overlap, in order of their start."""
     return F.count_if(F.col("start") > F.lag("end").over(order)).over(order)
@@ -83,11 +98,43 @@ def _joined_up(matches: DataFrame) -> DataFrame:
         matches.withColumn("shift", F.col("source_start") - F.col("start"))
         .withColumn("stretch", stretch_number(Window.partitionBy(*alignment).orderBy("start")))
         .groupBy(*alignment, "stretch")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("n_places").alias("n_places"))
         .drop("stretch")
     )
 
 
+def _among_copies(docs: DataFrame, matches: DataFrame, min_words: int, reach: int, store: Store) -> DataFrame:
+    """Further matches, where two copies go on alike although their source does not.
+
+    That takes three places. Each way of extending such a match to `min_words` is hashed, which compares
+    all its copies at once.
+    """
+    ranges = F.collect_set(F.struct("start", "end")).alias("ranges")
+    copies = only_with(keyed(docs), store(matches.where("n_places > 2").groupBy("doc").agg(ranges)))
+    return later_copies(store(map_texts(copies, partial(_extensions, min_words, reach), PIECES)))
+
+
+def _extensions(width: int, reach: int, batch: pa.RecordBatch) -> dict:
+    """The windows that reach out of a matched range, and lie within none."""
+    words, ranges = Words.of(batch["text"]), batch["ranges"].flatten()
+    owner = batch["ranges"].value_parent_indices().to_numpy()
+
+    def lies_within(margin: int) -> np.ndarray:
+        start = np.maximum(ranges.field("start").to_numpy() - margin, 0)
+        end = np.minimum(ranges.field("end").to_numpy() + margin, words.counts[owner])
+        bounds = start, np.maximum(end - width + 1, start)
+        opened, closed = (np.bincount(words.offsets[owner] + at, minlength=len(words)) for at in bounds)
+        return np.cumsum(opened - closed) > 0
+
+    chosen = np.flatnonzero(lies_within(reach) & ~lies_within(0))
+    return {
+        "digest": words.gram_hashes(words.hashes(), width)[chosen].view(np.int64),
+        "doc": batch["doc"].take(words.owner[chosen]),
+        "start": words.position[chosen],
+        "end": words.position[chosen] + width,
+    }
+
+
 def _marks(words: Words) -> np.ndarray:
     """A short hash of each word. It is never zero, which stands for the outside of a text."""
     return words.hashes().astype(np.uint32) | 1
@@ -126,7 +173,7 @@ def _cut(texts: pa.Array, edges: pa.Array, min_words: int, reach: int) -> list[d
 
     passages = passages[np.argsort(first[passages], kind="stable")]
     first, covered = first[passages], np.maximum.accumulate(last[passages])
-    opens = np.append(True, first[1:] > covered[:-1] + 1)
+    opens = changes(words.owner[first]) | np.append(True, first[1:] > covered[:-1] + 1)
     first, last = first[opens], covered[np.roll(opens, -1)]
     source_ids = edges.flatten().field("source").field("doc_id").take(2 * passages[opens]).to_pylist()
 
@@ -134,7 +181,8 @@ def _cut(texts: pa.Array, edges: pa.Array, min_words: int, reach: int) -> list[d
     origin, start, end = bounds - np.searchsorted(np.flatnonzero(~starts_character(words.data)), bounds)
     for spans in np.split(np.arange(len(first)), np.flatnonzero(changes(words.owner[first]))[1:]):
         owner = words.owner[first[spans[0]]]
-        kept = zip([words.text_starts[owner], *bounds[2, spans]], [*bounds[1, spans], words.text_starts[owner + 1]])
+        text_start, text_end = words.text_starts[owner : owner + 2]
+        kept = zip([text_start, *bounds[2, spans]], [*bounds[1, spans], text_end])
         results[owner] = {
             "text": b"".join(words.data[begin:stop] for begin, stop in kept).decode(errors="replace"),
             "words": (last[spans] - first[spans] + 1).sum(),

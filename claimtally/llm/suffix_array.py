@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from claimtally.llm.repeats import cut_repeats
 from claimtally.llm.tables import DOC_KEY, hot_groups, keyed, workspace
 from claimtally.llm.words import Words, binary_rows, changes, map_texts
-from claimtally.operators.ordering import OrderedGroups, running_max, running_min
+from claimtally.operators.ordering import OrderedGroups
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut out passages of at least `min_words` words that occur earlier, by id and then by position.
 
     The result is that of `cut_repeats`: every row, with `text`, `removed_words` and `removed_spans`. The
-    first copy always stays, and nothing shorter is touched. White space between words does not count.
-    A copy can be missed only where other texts hold just a part of the passage, and stand both before and
-    between its copies in the array; from 1.6 times `min_words` on, every later copy is hit regardless.
+    first copy always stays, every later one goes, and nothing shorter is touched. White space between
+    words does not count.
 
     Null and short texts are unchanged. A null id comes first. Rows that are equal in id and text are one
     document, and get equal results.
@@ -74,22 +73,23 @@ def _lowest_ahead(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _matches(suffixes: DataFrame, head_words: int) -> DataFrame:
-    """Sort the suffixes, and match each with its neighbour and with the earliest before it of equal head.
+    """Sort the suffixes and compare neighbours: those with equal heads match, and the later is the copy.
 
-    Of two matched suffixes, the later in the corpus is the copy. The neighbour promises the longest match,
-    and the second partner sees to it that every suffix but the very earliest is the copy of some other.
+    Suffixes with one head form an interval of the array. Each is also matched with the earliest of its
+    interval, since that is the one that stays.
     """
     place = F.struct("doc", "start")
-    array = OrderedGroups.of(suffixes, ["head"], ["tail", "doc", "start"], [hot_groups(suffixes, "head")])
-    compared = array.with_running(
-        neighbour=running_max(F.struct("tail", place.alias("place"))).before(),
-        earliest=running_min(place).before(),
-    ).rows
+    array = (
+        OrderedGroups.of(suffixes, ["head"], ["tail", "doc", "start"], [hot_groups(suffixes, "head")])
+        .with_previous("neighbour")
+        .with_totals(earliest=F.min(place), n_places=F.count("*"))
+    )
+    neighbour = F.col("neighbour").dropFields("tail")
     pairs = (
-        compared.where(F.col("earliest").isNotNull())
-        .withColumn("partner", F.explode(F.array_distinct(F.array("neighbour.place", "earliest"))))
+        array.rows.where("n_places > 1")
+        .withColumn("partner", F.explode(F.array(neighbour, "earliest")))
         .where(F.col("partner") != place)
-        .select(F.greatest(place, "partner").alias("copy"), F.least(place, "partner").alias("original"))
+        .withColumns({"copy": F.greatest(place, "partner"), "original": F.least(place, "partner")})
     )
     return pairs.select(
         "copy.doc",
@@ -97,4 +97,5 @@ def _matches(suffixes: DataFrame, head_words: int) -> DataFrame:
         (F.col("copy.start") + head_words).alias("end"),
         F.col("original.doc").alias("source"),
         F.col("original.start").alias("source_start"),
-    )
+        "n_places",
+    ).distinct()
