@@ -87,7 +87,7 @@ def _bucketed(pieces: DataFrame) -> DataFrame:
     first_id = F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first_id")
     shards = pieces.groupBy("length", "shard").count().select("length", "shard", first_id)
 
-    in_shard = Window.partitionBy("length", "shard").orderBy("draw", "doc_id", "start")
+    in_shard = Window.partitionBy("length", "shard").orderBy("draw", "doc_id", "start", "token_ids")
     sequence_id = (F.col("first_id") + F.row_number().over(in_shard) - 1).alias("sequence_id")
     numbered = pieces.join(F.broadcast(shards), ["length", "shard"])
     return numbered.select(sequence_id, "length", "token_ids", "doc_id", "start", "doc_tokens")
