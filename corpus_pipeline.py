@@ -12,7 +12,7 @@ from claimtally.llm.near_duplicates import drop_near_duplicates
 from claimtally.llm.packing import pack_documents, tokenizer_file
 from claimtally.llm.quality_rules import apply_quality_rules
 from claimtally.llm.queries import SOURCE_WEIGHTS, read_table
-from claimtally.llm.tables import stored, workspace
+from claimtally.llm.tables import stored, unwrapped, workspace
 from claimtally.llm.words import WORD
 
 
@@ -28,8 +28,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out later copies of passages of 50 words or more; a document that had nothing else goes."""
-    shortened = remove_repeated_chunks(docs).where((F.col("removed_words") == 0) | F.col("text").rlike(WORD))
-    return _recounted(shortened.select(*docs.columns))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    shortened = remove_repeated_chunks(docs.select("doc_id", "text", other_columns))
+    is_emptied = (F.col("removed_words") > 0) & ~F.col("text").rlike(WORD)
+    return _recounted(unwrapped(shortened.where(~is_emptied), text=F.col("text")))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
