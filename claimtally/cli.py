@@ -65,6 +65,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
 
         if is_dataclass(kind):
             _add_options(command, kind)
+        elif option.name == "state_dir":
+            command.add_argument(flag, required=True, help="the folder in which the jobs keep their tables")
         elif option.name == "run_ts":
             now = None if is_optional else datetime.now()
             command.add_argument(flag, type=_PARSERS[kind], default=now, help="default: the current time")

@@ -12,6 +12,7 @@ RATE = DecimalType(5, 4)
 MULTIPLIER = DecimalType(5, 2)
 
 CENT = Decimal("0.01")
+BEYOND_ANY_AMOUNT = Decimal(10**17)
 
 
 def or_zero(amount: Column | str) -> Column:

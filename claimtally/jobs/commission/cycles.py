@@ -7,14 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from claimtally.functions.money import MONEY, RATE
-from claimtally.functions.times import within_dates
+from claimtally.functions.times import moment
 from claimtally.jobs.runs import job_run
 from claimtally.operators.commission import commission, commission_results, exact_rate
 from claimtally.plans.inputs import payments_to_price, stored_policies
 from claimtally.policy import DEFAULT_RUN_TS, STANDARD_COMMISSION, CommissionPolicy
 from claimtally.sources.parquet import empty_table
-from claimtally.sources.schemas import BIGINT, BOOLEAN, COMMISSION_RESULTS, DATE, Field, Table
-from claimtally.sources.state import StateFolder
+from claimtally.sources.schemas import (
+    BIGINT,
+    BOOLEAN,
+    COMMISSION_CALCULATIONS,
+    COMMISSION_RESULTS,
+    DATE,
+    Field,
+    Table,
+)
+from claimtally.sources.state import StateFolder, Update
+from claimtally.steps import step
+
+_CALCULATIONS_KEPT = "commission_calculations.count"
 
 CONFIGURED_COMMISSION = Table(
     "configured_commission",
@@ -42,15 +53,17 @@ def daily_commission(
     run_ts: datetime = DEFAULT_RUN_TS,
     cycle_date: date | None = None,
     policy: CommissionPolicy = STANDARD_COMMISSION,
+    keep_history: bool = False,
 ) -> DataFrame:
     """Price and store the owned payments of one day, by default the day before the run.
 
-    Running a date again replaces its rows, so nothing is paid twice. Returns that date's rows.
+    Running a date again replaces its rows, so nothing is paid twice. With `keep_history` the state folder
+    starts to keep every calculation as well; see `commission_changes`. Returns that date's rows.
     """
     cycle_date = cycle_date or run_ts.date() - timedelta(days=1)
     state = StateFolder(spark, state_dir, data_dir)
-    store_commission(state, "daily_commission", run_ts, cycle_date, cycle_date, policy)
-    return state.read(COMMISSION_RESULTS).where(F.col("cycle_date") == cycle_date)
+    with job_run(state, "daily_commission", run_ts) as update:
+        return store_commission(update, run_ts, cycle_date, cycle_date, policy, keep_history)
 
 
 def commission_backfill(
@@ -61,15 +74,15 @@ def commission_backfill(
     first_date: date | None = None,
     last_date: date | None = None,
     policy: CommissionPolicy = STANDARD_COMMISSION,
+    keep_history: bool = False,
 ) -> DataFrame:
     """Do in one run what `daily_commission` would do for each date of a range, by default for all.
 
     Returns the stored rows of those dates.
     """
     state = StateFolder(spark, state_dir, data_dir)
-    store_commission(state, "commission_backfill", run_ts, first_date, last_date, policy)
-    in_range = within_dates(F.col("cycle_date"), first_date, last_date)
-    return state.read(COMMISSION_RESULTS).where(in_range)
+    with job_run(state, "commission_backfill", run_ts) as update:
+        return store_commission(update, run_ts, first_date, last_date, policy, keep_history)
 
 
 def configured_commission(
@@ -98,19 +111,35 @@ def configured_commission(
                 }
             )
         update.replace_dates(CONFIGURED_COMMISSION, priced, first_date, last_date)
-    in_range = within_dates(F.col("cycle_date"), first_date, last_date)
-    return update.read(CONFIGURED_COMMISSION).where(in_range)
+    return update.read_dates(CONFIGURED_COMMISSION, first_date, last_date)
 
 
+@step("price")
 def store_commission(
-    state: StateFolder,
-    job: str,
+    update: Update,
     run_ts: datetime,
     first_date: date | None = None,
     last_date: date | None = None,
     policy: CommissionPolicy = STANDARD_COMMISSION,
-) -> None:
-    """Replace the results of a range of cycle dates, clearing any date that now has none."""
-    with job_run(state, job, run_ts) as update:
-        results = commission_results(payments_to_price(update, first_date, last_date), run_ts, policy)
-        update.replace_dates(COMMISSION_RESULTS, results, first_date, last_date)
+    keep_history: bool = False,
+) -> DataFrame:
+    """Replace the results of a range of cycle dates, clearing any date that now has none. Returns them.
+
+    A history of calculations opens with the results that are stored by then, and never has a gap after.
+    """
+    has_history = update.stores(COMMISSION_CALCULATIONS)
+    if keep_history and not has_history and update.stores(COMMISSION_RESULTS):
+        keep_calculation(update, update.read(COMMISSION_RESULTS))
+    results = commission_results(payments_to_price(update, first_date, last_date), moment(run_ts), policy)
+    update.replace_dates(COMMISSION_RESULTS, results, first_date, last_date)
+    written = update.read_dates(COMMISSION_RESULTS, first_date, last_date)
+    if keep_history or has_history:
+        keep_calculation(update, written)
+    return written
+
+
+def keep_calculation(update: Update, results: DataFrame) -> None:
+    """Add results to the history of calculations, under the next `round_no`."""
+    number = int(update.mark(_CALCULATIONS_KEPT) or 0) + 1
+    update.append(COMMISSION_CALCULATIONS, results.withColumn("round_no", F.lit(number)))
+    update.set_mark(_CALCULATIONS_KEPT, str(number))

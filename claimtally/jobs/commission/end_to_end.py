@@ -1,5 +1,7 @@
 """The ownership job and the commission job in sequence, and what the first does to the second."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,9 @@ from claimtally.jobs.runs import job_run
 from claimtally.plans.inputs import priced_payments
 from claimtally.policy import DEFAULT_RUN_TS, STANDARD_OWNERSHIP
 from claimtally.sources.schemas import COMMISSION_RESULTS
-from claimtally.sources.state import Snapshot, StateFolder
+from claimtally.sources.state import Snapshot, StateFolder, Update
+
+_AWAITS_PRICING = "assign_ownership.awaits_pricing"
 
 
 def promises_to_commission(
@@ -21,12 +25,12 @@ def promises_to_commission(
 ) -> DataFrame:
     """Run the whole system: assign ownership, then price every cycle date from what was stored.
 
-    After a stop between the two jobs, the same call skips the first. Returns the commission table.
+    After a stop between the two jobs, the next call resumes, whatever its run time: it merges only what
+    has been delivered meanwhile. Returns the commission table.
     """
     state = StateFolder(spark, state_dir, data_dir)
-    _assign_ownership(state, run_ts)
-    store_commission(state, "commission_backfill", run_ts)
-    return state.read(COMMISSION_RESULTS)
+    with after_ownership_run(state, "commission_backfill", run_ts) as update:
+        return store_commission(update, run_ts)
 
 
 def rerun_commission_cycles(
@@ -37,6 +41,7 @@ def rerun_commission_cycles(
     recalculated_ts: datetime | None = None,
     first_date: date | None = None,
     last_date: date | None = None,
+    keep_history: bool = False,
 ) -> DataFrame:
     """Assign ownership, then recalculate a month of stored commission and leave other dates alone.
 
@@ -50,10 +55,11 @@ def rerun_commission_cycles(
 
     state = StateFolder(spark, state_dir, data_dir)
     if not state.snapshot().stores(COMMISSION_RESULTS):
-        store_commission(state, "commission_backfill", run_ts)
-    _assign_ownership(state, run_ts)
-    store_commission(state, "rerun_commission_cycles", recalculated_ts, first_date, last_date)
-    return state.read(COMMISSION_RESULTS)
+        with job_run(state, "commission_backfill", run_ts) as update:
+            store_commission(update, run_ts)
+    with after_ownership_run(state, "rerun_commission_cycles", run_ts) as update:
+        store_commission(update, recalculated_ts, first_date, last_date, keep_history=keep_history)
+    return update.read(COMMISSION_RESULTS)
 
 
 def commission_adjustments(
@@ -61,12 +67,13 @@ def commission_adjustments(
 ) -> DataFrame:
     """Assign ownership and return the top-up or clawback that this gives each agent for each month."""
     state = StateFolder(spark, state_dir, data_dir)
-    version = _assign_ownership(state, run_ts)
+    with job_run(state, "assign_ownership", run_ts) as update:
+        before, after = merge_all_promises(update, run_ts, STANDARD_OWNERSHIP).versions
 
     is_after, commission = F.col("is_after"), F.col("commission")
     per_payment = (
-        _earnings(state.snapshot(version - 1), is_after=False)
-        .unionByName(_earnings(state.snapshot(version), is_after=True))
+        _earnings(state.snapshot(before), is_after=False)
+        .unionByName(_earnings(state.snapshot(after), is_after=True))
         .groupBy("user_id", "month_start", "payment_id")
         .agg(
             F.max(F.when(~is_after, commission)).alias("before"),
@@ -84,9 +91,15 @@ def commission_adjustments(
     )
 
 
-def _assign_ownership(state: StateFolder, run_ts: datetime) -> int:
+@contextmanager
+def after_ownership_run(state: StateFolder, job: str, run_ts: datetime) -> Iterator[Update]:
+    """Assign ownership, then run a pricing job. Until that has ended well, the pair counts as unfinished."""
     with job_run(state, "assign_ownership", run_ts) as update:
-        return merge_all_promises(update, run_ts, STANDARD_OWNERSHIP)
+        merge_all_promises(update, run_ts, STANDARD_OWNERSHIP, resume=update.mark(_AWAITS_PRICING) == "yes")
+        update.set_mark(_AWAITS_PRICING, "yes")
+    with job_run(state, job, run_ts) as update:
+        yield update
+        update.set_mark(_AWAITS_PRICING, "no")
 
 
 def _earnings(tables: Snapshot, is_after: bool) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Landing the raw feeds. Once a feed is landed, later jobs on that state folder read the landed rows."""
+"""Landing the raw feeds.
+
+Once a feed is landed, later jobs on that state folder read the landed rows, the quarantined ones included:
+a payment without an amount still ends its matter's claim to a first-payment bonus. A load reads only the
+files that it has not read before, and each id stands in exactly one of the two tables.
+"""
 
 from datetime import datetime
 
@@ -7,32 +12,40 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.money import total
 from claimtally.functions.times import is_late
-from claimtally.jobs.runs import Failure, append_unseen, job_run, log_failed_promises
+from claimtally.jobs.runs import Failure, append_unseen, job_run, log_failed_promises, unseen
+from claimtally.operators.commission import earlier_first_payments
 from claimtally.operators.screening import ACCEPTED, screen_payments, screen_promises
 from claimtally.operators.skew import join_lookup
+from claimtally.plans.inputs import read_for
 from claimtally.policy import DEFAULT_RUN_TS
-from claimtally.sources.parquet import read_verified, table_path
+from claimtally.sources import files
+from claimtally.sources.parquet import local_table, read_verified, table_path
 from claimtally.sources.schemas import (
-    DATE,
+    ACCEPTED_PAYMENTS,
+    ACCEPTED_PROMISES,
+    BIGINT,
     FAILED_PROMISES,
+    FIRST_PAYMENTS,
     PAYMENTS,
     PROMISES,
+    QUARANTINED_PAYMENTS,
     QUARANTINED_PROMISES,
     STRING,
     Field,
+    Table,
 )
 from claimtally.sources.scratch import materialize
 from claimtally.sources.state import StateFolder, Update
 
-LANDED_PROMISES = QUARANTINED_PROMISES.extended(name=PROMISES.name, is_ledger=False)
-
-QUARANTINED_PAYMENTS = PAYMENTS.extended(
-    Field("status", STRING, required=True), Field("payment_date", DATE), name="quarantined_payments"
+LOADED_FILES = Table(
+    "loaded_files",
+    (Field("job", STRING), Field("path", STRING), Field("size", BIGINT), Field("modified_ms", BIGINT)),
+    is_ledger=True,
 )
-LANDED_PAYMENTS = QUARANTINED_PAYMENTS.extended(name=PAYMENTS.name, partition_by="payment_date")
 
 _MISSING_AGENT = Failure(
     job="log_failed_batches",
+    stage="validate batch",
     message="Batch rejected: it has a promise without a user_id.",
     condition="NOT_NULL_CONSTRAINT_VIOLATION",
     sql_state="23502",
@@ -48,8 +61,8 @@ def load_promises(
     """
     state = StateFolder(spark, state_dir, data_dir)
     with job_run(state, "load_promises", run_ts) as update:
-        _land_promises(update, read_verified(spark, PROMISES, table_path(data_dir, PROMISES)))
-    return update.read(LANDED_PROMISES).unionByName(update.read(QUARANTINED_PROMISES))
+        land_promises(update, _new_deliveries(update, "load_promises", PROMISES, data_dir))
+    return update.read(ACCEPTED_PROMISES).unionByName(update.read(QUARANTINED_PROMISES))
 
 
 def load_payments(
@@ -57,16 +70,19 @@ def load_payments(
 ) -> DataFrame:
     """Land the payment feed by payment date and quarantine incomplete payments.
 
-    Late payments are added to their date, and those landed before are skipped. Returns control totals
-    of the written rows per date and status.
+    Late payments are added to their date, and those accepted before are skipped. A quarantined payment
+    that is delivered again complete leaves the quarantine. Returns control totals of the written rows per
+    date and status.
     """
     state = StateFolder(spark, state_dir, data_dir)
     with job_run(state, "load_payments", run_ts) as update:
-        screened = screen_payments(read_verified(spark, PAYMENTS, table_path(data_dir, PAYMENTS)))
-        append_unseen(update, LANDED_PAYMENTS, screened.where(F.col("status") == ACCEPTED))
-        append_unseen(update, QUARANTINED_PAYMENTS, screened.where(F.col("status") != ACCEPTED))
+        screened = screen_payments(_new_deliveries(update, "load_payments", PAYMENTS, data_dir))
+        landed = _land(update, screened, ACCEPTED_PAYMENTS, QUARANTINED_PAYMENTS)
+        unrecorded = landed if update.stores(FIRST_PAYMENTS) else update.read(PAYMENTS)
+        known = read_for(update, FIRST_PAYMENTS, unrecorded)
+        update.upsert(FIRST_PAYMENTS, earlier_first_payments(unrecorded, known))
     return (
-        update.read(LANDED_PAYMENTS)
+        update.read(ACCEPTED_PAYMENTS)
         .unionByName(update.read(QUARANTINED_PAYMENTS))
         .groupBy("payment_date", "status")
         .agg(
@@ -83,18 +99,18 @@ def log_failed_batches(
 ) -> DataFrame:
     """Land the promise feed strictly: a batch with a promise that lacks its agent is rejected whole.
 
-    The promises of rejected batches are logged and kept for a retry, and the other batches are landed
-    as by `load_promises`. Returns the rows that this run added to the error log.
+    The promises of rejected batches are logged, and held back until a retry or `load_promises` lands them.
+    The other batches are landed at once. Returns the rows that this run added to the error log.
     """
     state = StateFolder(spark, state_dir, data_dir)
     with job_run(state, _MISSING_AGENT.job, run_ts) as update:
-        promises = read_verified(spark, PROMISES, table_path(data_dir, PROMISES))
+        promises = _new_deliveries(update, _MISSING_AGENT.job, PROMISES, data_dir)
         rejected = promises.where(F.isnull("user_id")).select("loaded_ts").distinct()
         rejected = materialize(rejected.withColumn("is_rejected", F.lit(True)))
         judged = join_lookup(promises, rejected, "loaded_ts", "left", spread_by="ptp_id")
         failed = append_unseen(update, FAILED_PROMISES, judged.where("is_rejected").distinct())
         logged = log_failed_promises(update, _MISSING_AGENT, run_ts, failed)
-        _land_promises(update, judged.where(F.isnull("is_rejected")))
+        land_promises(update, judged.where(F.isnull("is_rejected")))
     return logged.select(
         "error_log_id",
         "error_ts",
@@ -107,7 +123,26 @@ def log_failed_batches(
     )
 
 
-def _land_promises(update: Update, promises: DataFrame) -> None:
-    screened = materialize(screen_promises(promises))
-    append_unseen(update, LANDED_PROMISES, screened.where(F.col("status") == ACCEPTED))
-    append_unseen(update, QUARANTINED_PROMISES, screened.where(F.col("status") != ACCEPTED))
+def land_promises(update: Update, promises: DataFrame) -> None:
+    _land(update, materialize(screen_promises(promises)), ACCEPTED_PROMISES, QUARANTINED_PROMISES)
+
+
+def _land(update: Update, screened: DataFrame, accepted: Table, quarantine: Table) -> DataFrame:
+    """Add each row to the table of its status, unless its id is known. Returns the added rows."""
+    (key,), is_sound = accepted.key, F.col("status") == ACCEPTED
+    sound = append_unseen(update, accepted, screened.where(is_sound))
+    held = update.read(quarantine)
+    if not held.join(sound, key, "left_semi").isEmpty():
+        update.replace(quarantine, held.join(sound, key, "left_anti"))
+    faulty = unseen(update, accepted, materialize(screened.where(~is_sound)))
+    return sound.unionByName(append_unseen(update, quarantine, faulty))
+
+
+def _new_deliveries(update: Update, job: str, table: Table, data_dir: str) -> DataFrame:
+    """The rows of the feed's files that are new to this job, or have been replaced since it read them."""
+    path = table_path(data_dir, table)
+    new = set(files.data_files(update.spark, path))
+    new.difference_update(update.read(LOADED_FILES).where(F.col("job") == job).drop("job").toLocalIterator())
+    rows = read_verified(update.spark, table, path, only=sorted(new))
+    update.append(LOADED_FILES, local_table(update.spark, LOADED_FILES, [(job, *file) for file in new]))
+    return rows

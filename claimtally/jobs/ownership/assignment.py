@@ -1,16 +1,18 @@
 """The ownership job: match, merge, audit and stamp, for all promises or for a part of the work."""
 
+import json
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.times import moment
-from claimtally.jobs.runs import append_unseen, job_run
-from claimtally.operators.ordering import highest_id
+from claimtally.jobs.intake.feeds import land_promises
+from claimtally.jobs.runs import append_unseen, job_run, unseen
 from claimtally.operators.ownership import audit_rows, ownership_changes, payment_stamps
 from claimtally.operators.screening import screen_promises
-from claimtally.operators.skew import broadcast_if_small, narrowed
+from claimtally.operators.skew import broadcast_if_small
 from claimtally.operators.timeline import PAYMENT_COLUMNS, Timeline
 from claimtally.plans.inputs import (
     batch_matcher,
@@ -22,19 +24,25 @@ from claimtally.plans.inputs import (
 )
 from claimtally.policy import DEFAULT_RUN_TS, STANDARD_OWNERSHIP, OwnershipPolicy
 from claimtally.sources.schemas import (
+    ARRANGEMENTS,
     ERROR_LOG,
     FAILED_PROMISES,
     MATTERS,
+    MERGED_PROMISES,
+    METHOD_CATEGORIES,
+    METHOD_MAPPINGS,
     OWNERSHIP,
     OWNERSHIP_HISTORY,
     PAYMENT_STAMPS,
     PAYMENTS,
     PROMISES,
     QUARANTINED_PROMISES,
+    SCORING_RULES,
     TRACED_HISTORY,
 )
 from claimtally.sources.scratch import materialize
 from claimtally.sources.state import StateFolder, Update, upserted
+from claimtally.steps import step
 from claimtally.tuning import BROADCAST_KEYS
 
 # A full copy of the payments with their stamps, for systems that read the files directly.
@@ -43,8 +51,8 @@ STAMPED_PAYMENTS = PAYMENTS.extended(name="stamped_payments")
 # Where the first catch-up of a state folder starts, unless the caller names a time.
 DEFAULT_CAUGHT_UP_TS = datetime(2024, 12, 1, 7, 30)
 
-_LAST_FULL_RUN = "assign_ownership.run_ts"
-_LAST_FULL_VERSION = "assign_ownership.version"
+_RULEBOOK = (METHOD_CATEGORIES, METHOD_MAPPINGS, SCORING_RULES)
+_LAST_FULL_RUN = "assign_ownership.last_run"
 _CAUGHT_UP_TO = "catch_up_late_payments.loaded_ts"
 _RETRIED_UP_TO = "retry_failed_promises.error_log_id"
 
@@ -61,6 +69,24 @@ _CHANGE_COLUMNS = [
 ]
 
 
+@dataclass(frozen=True)
+class FullRun:
+    """What a merge of all promises consumed, and what it left.
+
+    Attributes:
+        consumed: a fingerprint of its input tables, and its policy.
+        ownership: a fingerprint of the ownership table afterwards.
+        versions: those of the state folder before and after it.
+        history_ids: the highest one before and after it.
+    """
+
+    run_ts: str
+    consumed: str
+    ownership: str
+    versions: list[int]
+    history_ids: list[int]
+
+
 def assign_ownership(
     spark: SparkSession,
     data_dir: str,
@@ -71,7 +97,7 @@ def assign_ownership(
     """Credit payments to agents, with all promises as one batch. Returns the ownership table.
 
     The merged ownership, its history rows and the payments' stamps are stored together or not at all.
-    A run is known by its `run_ts`: repeating one that has finished changes nothing.
+    A run is known by what it consumes: repeating it changes nothing until something new is delivered.
     """
     state = StateFolder(spark, state_dir, data_dir)
     with job_run(state, "assign_ownership", run_ts) as update:
@@ -89,9 +115,8 @@ def record_ownership_changes(
     """Run `assign_ownership` and return the rows that it appended to the audit trail."""
     state = StateFolder(spark, state_dir, data_dir)
     with job_run(state, "record_ownership_changes", run_ts) as update:
-        merge_all_promises(update, run_ts, policy)
-    appended = update.read(TRACED_HISTORY).where(F.col("batch_ts") == moment(run_ts))
-    return appended.select(OWNERSHIP_HISTORY.columns)
+        before, after = merge_all_promises(update, run_ts, policy).history_ids
+    return update.read(OWNERSHIP_HISTORY).where(F.col("history_id").between(before + 1, after))
 
 
 def stamp_payments(
@@ -118,20 +143,25 @@ def retry_failed_promises(
 ) -> DataFrame:
     """Run the ownership job for the promises that the error log has named since the last retry.
 
-    The log itself is left as it is. Returns the ownership rows that were inserted or updated.
+    Promises that have been merged meanwhile, say by a restarted stream, are passed over. The log itself
+    is left as it is. Returns the ownership rows that were inserted or updated.
     """
     state = StateFolder(spark, state_dir, data_dir)
     with job_run(state, "retry_failed_promises", run_ts) as update:
-        errors = update.read(ERROR_LOG)
+        last_error_id, errors = update.highest_id(ERROR_LOG), update.read(ERROR_LOG)
         retried = update.mark(_RETRIED_UP_TO)
         pending = errors if retried is None else errors.where(F.col("error_log_id") > int(retried))
         known = update.read(PROMISES).unionByName(update.read(FAILED_PROMISES))
         logged = broadcast_if_small(pending.select("ptp_id").distinct(), pending, BROADCAST_KEYS)
-        batch = materialize(known.distinct().join(logged, "ptp_id", "left_semi"))
+        failed = materialize(known.distinct().join(logged, "ptp_id", "left_semi"))
+        if update.stores(PROMISES):
+            land_promises(update, failed)
 
+        batch = unmerged(update, failed)
         matcher = batch_matcher(update, run_ts, batch, payments_for(update, batch), policy)
         changes = store_winners(update, matcher.timeline, matcher.winners(), run_ts)
-        update.set_mark(_RETRIED_UP_TO, str(highest_id(errors, "error_log_id")))
+        update.append(MERGED_PROMISES, batch)
+        update.set_mark(_RETRIED_UP_TO, str(last_error_id))
     return changes.select(_CHANGE_COLUMNS)
 
 
@@ -163,19 +193,47 @@ def catch_up_late_payments(
     return changes.select(_CHANGE_COLUMNS)
 
 
-def merge_all_promises(update: Update, run_ts: datetime, policy: OwnershipPolicy) -> int:
-    """The steps of `assign_ownership`, unless the run of this time has finished before.
+def merge_all_promises(
+    update: Update, run_ts: datetime, policy: OwnershipPolicy, resume: bool = False
+) -> FullRun:
+    """The steps of `assign_ownership`, unless its last run consumed the same tables and still stands.
 
-    Returns the version of the state folder that the run produces or produced.
+    A later run time alone is no reason to merge again, since matters only lose their eligibility with
+    time. With `resume`, new deliveries complete the last run: the credits that it made are not renewed.
     """
-    if update.mark(_LAST_FULL_RUN) != run_ts.isoformat():
+    saved = update.mark(_LAST_FULL_RUN)
+    last = saved and FullRun(**json.loads(saved))
+    consumed = f"{update.fingerprint(PROMISES, PAYMENTS, ARRANGEMENTS, MATTERS, *_RULEBOOK)} {policy}"
+    found = consumed, update.fingerprint(OWNERSHIP)
+    if last and (last.consumed, last.ownership) == found and last.run_ts <= run_ts.isoformat():
+        return last
+
+    with step("match"):
         matcher = read_matcher(update, run_ts, policy)
-        store_winners(update, matcher.timeline, matcher.winners(), run_ts, rewrite=True)
-        update.set_mark(_LAST_FULL_RUN, run_ts.isoformat())
-        update.set_mark(_LAST_FULL_VERSION, str(update.version))
-    return int(update.mark(_LAST_FULL_VERSION))
+        winners = matcher.winners()
+    version, history_id = update.version - 1, update.highest_id(OWNERSHIP_HISTORY)
+    if resume:
+        version, history_id = last.versions[0], last.history_ids[0]
+        credit = ["payment_id", "user_id", "rule_id", "rule_score"]
+        winners = winners.join(update.read(OWNERSHIP).select(credit).distinct(), credit, "left_anti")
+    store_winners(update, matcher.timeline, winners, run_ts, rewrite=True)
+    append_unseen(update, MERGED_PROMISES, matcher.timeline.promises.select("ptp_id").distinct())
+
+    history_ids = [history_id, update.highest_id(OWNERSHIP_HISTORY)]
+    versions = [version, update.version]
+    run = FullRun(run_ts.isoformat(), consumed, update.fingerprint(OWNERSHIP), versions, history_ids)
+    update.set_mark(_LAST_FULL_RUN, json.dumps(asdict(run)))
+    return run
+
+
+def unmerged(update: Update, promises: DataFrame) -> DataFrame:
+    """The promises that no run has merged. Whoever merges them adds them to MERGED_PROMISES."""
+    if not update.stores(MERGED_PROMISES):
+        return promises
+    return materialize(unseen(update, MERGED_PROMISES, promises.distinct()))
 
 
+@step("merge")
 def store_winners(
     update: Update,
     timeline: Timeline,
@@ -198,16 +256,13 @@ def store_winners(
     append_unseen(update, QUARANTINED_PROMISES, screen_promises(without_agent))
 
     payments = timeline.payments if payments is None else payments
-    ownership = update.read(OWNERSHIP)
-    last_ownership_id = highest_id(ownership, "ownership_id")
-    if not rewrite:
-        ownership = narrowed(ownership, payments, "payment_id", spread_by="ownership_id", set_aside=True)
+    ownership = update.read(OWNERSHIP) if rewrite else read_for(update, OWNERSHIP, payments, "payment_id")
     several_batches = "batch_ts" in winners.columns
     changes = ownership_changes(
         ownership,
         winners if several_batches else winners.withColumn("batch_ts", moment(run_ts)),
-        last_ownership_id,
-        last_history_id=highest_id(update.read(OWNERSHIP_HISTORY), "history_id"),
+        last_ownership_id=update.highest_id(OWNERSHIP),
+        last_history_id=update.highest_id(OWNERSHIP_HISTORY),
         several_batches=several_batches,
     )
     changed_rows = changes.where("is_latest")

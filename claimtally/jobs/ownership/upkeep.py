@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimtally.functions.labels import first_label
 from claimtally.jobs.runs import job_run
 from claimtally.operators.history import holding_periods
-from claimtally.operators.ordering import IdSequence, first_in_group, highest_id, with_consecutive_ids
+from claimtally.operators.ordering import IdSequence, first_in_group, with_consecutive_ids
 from claimtally.operators.ownership import INSERT, REASON_INITIAL, REASON_RESCORED, UPDATE, audit_rows
 from claimtally.operators.rulebook import Rulebook
 from claimtally.plans.inputs import read_rulebook
@@ -112,7 +112,7 @@ def backfill_missing_history(
 
 
 def _append_history(update: Update, changes: DataFrame, run_ts: datetime) -> DataFrame:
-    ids = IdSequence("history_id", after=highest_id(update.read(OWNERSHIP_HISTORY), "history_id"))
+    ids = IdSequence("history_id", after=update.highest_id(OWNERSHIP_HISTORY))
     numbered = with_consecutive_ids(changes, ["ownership_id"], ids)
     return update.append(TRACED_HISTORY, audit_rows(numbered, run_ts))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.operators.constraints import with_defaults
-from claimtally.operators.ordering import IdSequence, highest_id, with_consecutive_ids
+from claimtally.operators.ordering import IdSequence, with_consecutive_ids
 from claimtally.plans.inputs import read_for
 from claimtally.sources.schemas import (
     FAILED_PROMISES,
@@ -20,7 +20,8 @@ from claimtally.sources.schemas import (
     TRACED_ERROR_LOG,
     Table,
 )
-from claimtally.sources.state import StateFolder, Update
+from claimtally.sources.state import Snapshot, StateFolder, Update
+from claimtally.steps import failed_step
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +31,7 @@ class Failure:
     """What the error log records about a failed run."""
 
     job: str
+    stage: str
     message: str
     condition: str | None = None
     sql_state: str | None = None
@@ -37,8 +39,8 @@ class Failure:
     @classmethod
     def of(cls, job: str, error: Exception) -> "Failure":
         if isinstance(error, PySparkException):
-            return cls(job, str(error), error.getCondition(), error.getSqlState())
-        return cls(job, str(error) or repr(error), type(error).__name__)
+            return cls(job, failed_step(error), str(error), error.getCondition(), error.getSqlState())
+        return cls(job, failed_step(error), str(error) or repr(error), type(error).__name__)
 
 
 @contextmanager
@@ -59,16 +61,19 @@ def failures_logged(
     try:
         yield
     except Exception as error:
-        _record(state, Failure.of(job, error), run_ts, promises)
+        record_failure(state, Failure.of(job, error), run_ts, promises)
         raise
 
 
+def unseen(tables: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+    """The rows whose key no job has stored in the table yet."""
+    (key,) = table.key
+    return rows.join(read_for(tables, table, rows, key), key, "left_anti") if tables.stores(table) else rows
+
+
 def append_unseen(update: Update, table: Table, rows: DataFrame) -> DataFrame:
-    """Add those of some distinct rows whose key no job has stored yet. Returns them as written."""
-    if update.stores(table):
-        (key,) = table.key
-        rows = rows.join(read_for(update, table, rows, key), key, "left_anti")
-    return update.append(table, rows)
+    """Add the `unseen` ones of some distinct rows. Returns them as written."""
+    return update.append(table, unseen(update, table, rows))
 
 
 def log_failed_promises(
@@ -77,26 +82,28 @@ def log_failed_promises(
     """Log each of these distinct promises, after one run-level row for its batch. Returns the rows."""
     entries = promises.select(F.col("loaded_ts").alias("batch_ts"), "ptp_id", "matter_id", "payment_method")
     entries = entries.unionByName(entries.select("batch_ts").distinct(), allowMissingColumns=True)
-    ids = IdSequence("error_log_id", after=highest_id(update.read(TRACED_ERROR_LOG), "error_log_id"))
+    ids = IdSequence("error_log_id", after=update.highest_id(TRACED_ERROR_LOG))
     return _append(update, failure, run_ts, with_consecutive_ids(entries, ["batch_ts", "ptp_id"], ids))
 
 
-def _record(state: StateFolder, failure: Failure, run_ts: datetime, promises: DataFrame | None) -> None:
+def record_failure(
+    state: StateFolder, failure: Failure, run_ts: datetime, promises: DataFrame | None = None
+) -> None:
     """Log as much as can be logged. The promises may be the very thing that cannot be read."""
     if promises is not None:
-        with _best_effort(f"log the promises of {failure.job}"):
+        with best_effort(f"log the promises of {failure.job}"):
             if not promises.isEmpty():
                 with state.update() as update:
                     append_unseen(update, FAILED_PROMISES, promises.distinct())
                     log_failed_promises(update, failure, run_ts, promises.distinct())
                 return
-    with _best_effort(f"log the failure of {failure.job}"), state.update() as update:
-        next_id = highest_id(update.read(TRACED_ERROR_LOG), "error_log_id") + 1
+    with best_effort(f"log the failure of {failure.job}"), state.update() as update:
+        next_id = update.highest_id(TRACED_ERROR_LOG) + 1
         _append(update, failure, run_ts, state.spark.range(next_id, next_id + 1, 1, 1).toDF("error_log_id"))
 
 
 @contextmanager
-def _best_effort(action: str) -> Iterator[None]:
+def best_effort(action: str) -> Iterator[None]:
     """Keep an error in handling a failure from hiding the failure itself."""
     try:
         yield
@@ -109,6 +116,7 @@ def _append(update: Update, failure: Failure, run_ts: datetime, entries: DataFra
         {
             "error_message": F.lit(failure.message[:MAX_MESSAGE_LENGTH]),
             "error_procedure": F.lit(failure.job[:MAX_PROCEDURE_LENGTH]),
+            "error_stage": F.lit(failure.stage),
             "error_condition": F.lit(failure.condition),
             "sql_state": F.lit(failure.sql_state),
         }

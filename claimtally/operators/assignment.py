@@ -5,39 +5,50 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtally.operators.matching import claim_standing
-from claimtally.operators.skew import group_sizes
+from claimtally.operators.matching import Matcher, claim_standing
+from claimtally.operators.timeline import PAYMENT_COLUMNS
 from claimtally.sources.scratch import materialize
 
 # Keep this under 1,000: beyond that, Spark no longer cuts a group to its first rows before the shuffle.
 TURN_SIZE = 500
 
+_TIME_ORDER = ["payment_ts", "payment_id"]
 
-def exclusive_claims(claims: DataFrame, turn_size: int = TURN_SIZE) -> DataFrame:
+
+def exclusive_claims(matcher: Matcher, turn_size: int = TURN_SIZE) -> DataFrame:
     """The claim that each payment takes when a promise can be taken once.
 
-    The choices within a matter depend on one another, so a matter is settled in turns: its next
-    `turn_size` payments choose in one task, then the claims that this rules out are dropped. Nearly
-    every matter needs one turn, and no task holds more than `turn_size` squared claims of a matter.
+    The choices within a matter depend on one another, so a matter is settled in turns, in which its next
+    `turn_size` payments choose in one task. Only their claims are formed; between turns, just the free
+    promises and the waiting payments are kept. Nearly every matter needs one turn, and no task holds more
+    than `turn_size` squared claims of a matter.
 
     Returns:
         `matter_id`, `payment_id`, the taken claim's `standing` with its `user_id`, and the
         `favourite_ptp_id` that the payment would have taken had all promises been free.
     """
-    standing = claim_standing("user_id").alias("standing")
-    claims = materialize(claims.select("matter_id", "payment_ts", "payment_id", "ptp_id", standing))
-    favourites = claims.groupBy("payment_id").agg(
-        F.min("standing")["promise_id"].alias("favourite_ptp_id")
-    )
-
-    taken = []
+    timeline, taken = matcher.timeline, []
+    free, waiting = materialize(matcher.eligible_claimants()), timeline.payments.dropna()
     while True:
-        turns = materialize(_take_turns(claims, turn_size))
-        taken.append(_choices(turns))
-        unfinished = turns.where(F.col("n_choosing") == turn_size)
-        if unfinished.isEmpty():
+        choosing = materialize(_leading(waiting, "matter_id", _TIME_ORDER, turn_size))
+        choices = materialize(_choices(matcher.claims_between(free, choosing.drop("position")), turn_size))
+        taken.append(choices)
+
+        unfinished = choosing.where(F.col("position") == turn_size)
+        last = unfinished.select("matter_id", F.struct(*_TIME_ORDER).alias("last"))
+        gone = choices.select(F.col("standing.promise_id").alias("ptp_id"))
+        free = materialize(
+            timeline.promise_sizes.join(free, last, spread_by="ptp_id")
+            .where(F.col("expires_ts") >= F.col("last.payment_ts"))
+            .drop("last")
+            .join(gone, "ptp_id", "left_anti")
+        )
+        if free.isEmpty():
+            favourites = matcher.winners().select("payment_id", F.col("ptp_id").alias("favourite_ptp_id"))
             return reduce(DataFrame.unionByName, taken).join(favourites, "payment_id")
-        claims = materialize(_within_reach(_still_open(claims, unfinished), turn_size))
+        waiting = timeline.payment_sizes.join(waiting, last, spread_by="payment_id")
+        waiting = waiting.where(F.struct(*_TIME_ORDER) > F.col("last")).drop("last")
+        waiting = materialize(_within_reach(matcher, free, waiting, turn_size))
 
 
 def _leading(rows: DataFrame, key: str, order: list[str], count: int) -> DataFrame:
@@ -45,10 +56,10 @@ def _leading(rows: DataFrame, key: str, order: list[str], count: int) -> DataFra
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def _take_turns(claims: DataFrame, turn_size: int) -> DataFrame:
-    """Per matter, the `choices` of its next payments and the `last` payment that had its turn."""
+def _choices(claims: DataFrame, turn_size: int) -> DataFrame:
+    """What the payments of one turn take, each in its matter's order."""
     options = claims.groupBy("matter_id", "payment_ts", "payment_id", "ptp_id").agg(
-        F.min("standing").alias("standing")
+        F.min(claim_standing("user_id")).alias("standing")
     )
     # Fewer than `turn_size` payments choose before it, so a payment needs no more options than that.
     payments = (
@@ -56,11 +67,8 @@ def _take_turns(claims: DataFrame, turn_size: int) -> DataFrame:
         .groupBy("matter_id", "payment_ts", "payment_id")
         .agg(F.sort_array(F.collect_list("standing")).alias("options"))
     )
-    queues = (
-        _leading(payments, "matter_id", ["payment_ts", "payment_id"], turn_size)
-        .groupBy("matter_id")
-        .agg(F.sort_array(F.collect_list(F.struct("payment_ts", "payment_id", "options"))).alias("queue"))
-    )
+    queue = F.sort_array(F.collect_list(F.struct(*_TIME_ORDER, "options")))
+    queues = payments.groupBy("matter_id").agg(queue.alias("queue"))
 
     def choose(chosen: Column, payment: Column) -> Column:
         free = F.array_except(payment["options"]["promise_id"], chosen)
@@ -71,44 +79,23 @@ def _take_turns(claims: DataFrame, turn_size: int) -> DataFrame:
         return F.struct(payment["payment_id"].alias("payment_id"), F.get(option, 0).alias("standing"))
 
     chosen = F.aggregate("queue", F.array().cast("array<bigint>"), choose)
-    return queues.select(
-        "matter_id",
-        F.size("queue").alias("n_choosing"),
-        F.element_at("queue", -1).dropFields("options").alias("last"),
-        F.zip_with("queue", chosen, describe).alias("choices"),
-    )
-
-
-def _choices(turns: DataFrame) -> DataFrame:
-    return turns.select("matter_id", F.inline("choices")).where(F.col("standing").isNotNull())
-
-
-def _still_open(claims: DataFrame, unfinished: DataFrame) -> DataFrame:
-    """The claims between payments that have yet to choose and promises that are still free."""
-    waiting = (
-        group_sizes(claims, "matter_id")
-        .join(claims, unfinished.select("matter_id", "last"), spread_by="payment_id")
-        .where(F.struct("payment_ts", "payment_id") > F.col("last"))
-        .drop("last")
-    )
-    gone = _choices(unfinished).select(F.col("standing.promise_id").alias("ptp_id"))
-    return group_sizes(claims, "ptp_id").join(waiting, gone, "left_anti", spread_by="payment_id")
+    choices = queues.select("matter_id", F.inline(F.zip_with("queue", chosen, describe)))
+    return choices.where(F.col("standing").isNotNull())
 
 
-def _within_reach(claims: DataFrame, turn_size: int) -> DataFrame:
-    """Drop claims that are sure to come too late, which is most of those on a pooled matter.
+def _within_reach(matcher: Matcher, free: DataFrame, waiting: DataFrame, turn_size: int) -> DataFrame:
+    """Drop payments that are sure to come too late, which is most of those on a pooled matter.
 
-    While a promise is free, each payment that claims it takes some promise. In a matter with n
+    While a promise is free, each payment that claims it takes some promise. In a matter with n free
     promises it is therefore gone after its first n claimants.
     """
-    claims = materialize(claims)
-    n_promises = claims.groupBy("matter_id").agg(F.count_distinct("ptp_id").alias("n_promises"))
-    counted = group_sizes(claims, "matter_id").join(claims, n_promises, spread_by="payment_id")
+    counts = free.groupBy("matter_id").agg(F.count_distinct("ptp_id").alias("n_promises"))
+    counted = matcher.timeline.payment_sizes.join(waiting, counts, spread_by="payment_id")
     has_few = F.col("n_promises") <= turn_size
-    claimant = F.dense_rank().over(Window.partitionBy("ptp_id").orderBy("payment_ts", "payment_id"))
+    claimant = F.dense_rank().over(Window.partitionBy("ptp_id").orderBy(*_TIME_ORDER))
     early = (
-        counted.where(has_few)
+        matcher.claims_between(free, counted.where(has_few))
         .withColumn("claimant", claimant)
         .where((F.col("claimant") <= turn_size) & (F.col("claimant") <= F.col("n_promises")))
     )
-    return early.select(claims.columns).unionByName(counted.where(~has_few).select(claims.columns))
+    return early.select(PAYMENT_COLUMNS).distinct().union(counted.where(~has_few).select(PAYMENT_COLUMNS))

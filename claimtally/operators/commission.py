@@ -3,7 +3,7 @@
 Every product is exact, and each result is rounded once, at the end.
 """
 
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.labels import holds
 from claimtally.functions.money import MONEY, MULTIPLIER, RATE, capped, round_or_fail
-from claimtally.functions.times import moment, within_dates
+from claimtally.functions.times import within_dates
+from claimtally.operators.ordering import OrderedGroups, running_min
 from claimtally.operators.ownership import latest_ownership
 from claimtally.operators.rates import with_rate
 from claimtally.operators.rulebook import Methods
-from claimtally.operators.skew import GroupSizes
-from claimtally.policy import STANDARD_COMMISSION, CommissionPolicy
+from claimtally.operators.skew import GroupSizes, group_sizes
+from claimtally.policy import CYCLE_RUN_DELAY, STANDARD_COMMISSION, CommissionPolicy
 from claimtally.sources.schemas import COMMISSION_RESULTS
 
 # As an integer, the neutral factor would widen the products until Spark rounds them.
@@ -46,6 +47,15 @@ def first_payment_times(payments: DataFrame) -> DataFrame:
     return dated.groupBy("matter_id").agg(F.min("payment_ts").alias("first_payment_ts"))
 
 
+def earlier_first_payments(payments: DataFrame, known: DataFrame) -> DataFrame:
+    """The `first_payment_times` that are new, or that precede the known one, their `superseded_ts`."""
+    return (
+        first_payment_times(payments)
+        .join(known.withColumnRenamed("first_payment_ts", "superseded_ts"), "matter_id", "left")
+        .where(F.isnull("superseded_ts") | (F.col("first_payment_ts") < F.col("superseded_ts")))
+    )
+
+
 def with_first_payment_flag(
     payments: DataFrame, first_times: DataFrame, matter_sizes: GroupSizes
 ) -> DataFrame:
@@ -63,6 +73,26 @@ def cycle_payments(
     return payments.where(within_dates(day, first_date, last_date)).withColumn("cycle_date", day)
 
 
+def seen_by_scheduled_runs(payments: DataFrame) -> DataFrame:
+    """The `cycle_payments` loaded by their date's `scheduled_ts`, with `is_first_payment` as known then."""
+    moments = ["matter_id", "payment_ts"]
+    sizes = group_sizes(payments, "matter_id")
+    loads = payments.dropna(subset=moments).groupBy(moments).agg(F.min("loaded_ts").alias("loaded_ts"))
+    earlier = (
+        OrderedGroups.of(loads, ["matter_id"], ["payment_ts"], [sizes])
+        .with_running(earlier_loaded_ts=running_min("loaded_ts").before())
+        .rows.drop("loaded_ts")
+    )
+    scheduled_ts = F.col("scheduled_ts")
+    seen = (
+        cycle_payments(payments)
+        .withColumn("scheduled_ts", F.col("cycle_date").cast("timestamp_ntz") + CYCLE_RUN_DELAY)
+        .where(F.col("loaded_ts") <= scheduled_ts)
+    )
+    flagged = group_sizes(payments, *moments).join(seen, earlier, "left", spread_by="payment_id")
+    return flagged.withColumn("is_first_payment", ~holds(F.col("earlier_loaded_ts") <= scheduled_ts))
+
+
 def commission_inputs(
     payments: DataFrame, ownership: DataFrame, methods: Methods, rates: DataFrame
 ) -> DataFrame:
@@ -81,7 +111,7 @@ def commission_inputs(
 
 
 def commission_results(
-    inputs: DataFrame, run_ts: datetime, policy: CommissionPolicy = STANDARD_COMMISSION
+    inputs: DataFrame, calculated_ts: Column, policy: CommissionPolicy = STANDARD_COMMISSION
 ) -> DataFrame:
     """The rows that are stored. They show both multipliers, applied or not, if a rate was found."""
     has_rate = F.col("n_valid_rates").isNotNull()
@@ -91,7 +121,7 @@ def commission_results(
             "debit_order_multiplier": F.when(has_rate, policy.debit_order_multiplier).cast(MULTIPLIER),
             "final_rate": round_or_fail(exact_rate(policy), RATE, "the final rate"),
             "commission": commission(policy),
-            "calculated_ts": moment(run_ts),
+            "calculated_ts": calculated_ts,
         }
     )
     return priced.select(COMMISSION_RESULTS.columns)

@@ -5,18 +5,16 @@ Promises have the columns of `Timeline.terms`, and no promise or payment here la
 
 from collections.abc import Sequence
 from datetime import timedelta
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.functions.money import CENT
+from claimtally.functions.money import BEYOND_ANY_AMOUNT, CENT
 from claimtally.operators.intervals import join_spans
 from claimtally.operators.ordering import IdSequence, with_consecutive_ids
 from claimtally.operators.range_search import search_ranges
 from claimtally.operators.skew import join_lookup
 
-_BEYOND_ANY_AMOUNT = Decimal(10**17)
 _INSTANT = timedelta(microseconds=1)
 
 
@@ -94,6 +92,49 @@ def counted_pairs(
     return found.select("search.*", "event.*", F.col("n_events").alias("n_pairs"))
 
 
+def tallied_pairs(
+    promises: DataFrame, payments: DataFrame, alike: Sequence[str], window: timedelta
+) -> DataFrame:
+    """Per payment, kind of promise and part of its window, the earliest promise kept, with `n_pairs`.
+
+    The window is cut where the payment's own day begins, and just before its `split`: a time and an id.
+    """
+
+    def place(time: Column, ptp_id: Column | None = None, is_promise: bool = False) -> Column:
+        """A point in the order of promises; without an id, before all of its time."""
+        fields = {"time": time, "id": F.lit(ptp_id).cast("long"), "is_promise": F.lit(is_promise)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    keys, paid_ts = ["matter_id", *alike], F.col("payment_ts")
+    cuts = F.array(
+        place(paid_ts - window),
+        place(F.greatest(paid_ts - window, F.to_date(paid_ts).cast("timestamp_ntz"))),
+        place(F.col("split.promise_time"), F.col("split.promise_id")),
+        place(paid_ts + _INSTANT),
+    )
+    searches = (
+        join_lookup(payments, promises.select(keys).distinct(), "matter_id", spread_by="payment_id")
+        .withColumn("cuts", F.sort_array(cuts))
+        .withColumn("part", F.explode(F.lit([0, 1, 2])))
+        .select(
+            *keys,
+            F.col("cuts")[F.col("part")].alias("since"),
+            F.col("cuts")[F.col("part") + 1].alias("until"),
+            _paid().alias("bound"),
+            F.struct(*payments.columns, "part").alias("search"),
+        )
+    )
+    others = [name for name in promises.columns if name not in ("ptp_ts", "ptp_id", "matter_id")]
+    events = promises.select(
+        *keys,
+        place(F.col("ptp_ts"), F.col("ptp_id"), is_promise=True).alias("time"),
+        _needed().alias("level"),
+        F.struct("ptp_ts", "ptp_id", *others).alias("event"),
+    )
+    found = search_ranges(searches, events, keys)
+    return found.select("search.*", "event.*", F.col("n_events").alias("n_pairs")).drop("part")
+
+
 def _with_shadow(
     rows: DataFrame, alike: Sequence[str], order: Sequence[Column | str], level: Column, columns: list[str]
 ) -> DataFrame:
@@ -117,9 +158,9 @@ def _with_shadow(
 
 def _paid() -> Column:
     """The amount paid; an unknown one keeps no promise."""
-    return F.coalesce("amount", F.lit(-_BEYOND_ANY_AMOUNT))
+    return F.coalesce("amount", F.lit(-BEYOND_ANY_AMOUNT))
 
 
 def _needed() -> Column:
     """The amount needed; no payment reaches an unknown one."""
-    return F.coalesce("amount_needed", F.lit(_BEYOND_ANY_AMOUNT))
+    return F.coalesce("amount_needed", F.lit(BEYOND_ANY_AMOUNT))

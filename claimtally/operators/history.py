@@ -17,11 +17,12 @@ def latest_change() -> Column:
     return F.max(F.struct(*_TRAIL_ORDER, "new_user_id", "new_rule_score"))
 
 
-def current_owners(history: DataFrame) -> DataFrame:
-    """Where each trail ends. The order in which rows arrive plays no role, so they may be a stream."""
+def current_owners(history: DataFrame, n_changes: Column | None = None) -> DataFrame:
+    """Where each trail ends. `n_changes` is an aggregate, for rows that stand for several changes."""
+    n_changes = F.count("*") if n_changes is None else n_changes
     return (
         history.groupBy("ownership_id")
-        .agg(latest_change().alias("last"), F.count("*").alias("n_changes"))
+        .agg(latest_change().alias("last"), n_changes.alias("n_changes"))
         .select(
             "ownership_id",
             F.col("last.new_user_id").alias("user_id"),

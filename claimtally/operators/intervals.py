@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.times import moment
-from claimtally.operators.skew import group_sizes
+from claimtally.operators.skew import Grid, group_sizes_of_each
+from claimtally.sources.scratch import materialize
+from claimtally.tuning import CROWDED_ROWS
 
 _TICK = timedelta(milliseconds=1)
 
@@ -20,23 +22,26 @@ def join_spans(
     """Each point with every span of its key for which `since` <= time <= `until`.
 
     One grid of time would either cut long spans into many cells or crowd a cell with short ones. So a
-    span goes to the grid whose cells are about its own length, and a point looks into every grid.
+    span goes to the grid whose cells are about its own length, and a point looks into every grid. A cell
+    that still has much work, going by its points and its spans, is shared among several tasks.
     """
     coarsest = (longest // _TICK).bit_length() // _BITS_PER_GRID
     length = _ticks("until") - _ticks("since") + 1
     grid = F.least(F.round(F.log2(length) / _BITS_PER_GRID).cast("int"), F.lit(coarsest))
     spans = (
-        spans.where(F.col("since") <= F.col("until"))
+        materialize(spans.where("since <= until").withColumn("_span", F.monotonically_increasing_id()))
         .withColumn("_grid", grid)
         .withColumn("_cell", F.explode(F.sequence(_cell("since"), _cell("until"))))
     )
     points = points.withColumn("_grid", F.explode(F.sequence(F.lit(0), F.lit(coarsest))))
     points = points.withColumn("_cell", _cell(time))
+    cell = [key, "_grid", "_cell"]
+    tasks = Grid.of(*group_sizes_of_each([spans, points], cell, CROWDED_ROWS.of(points.sparkSession)))
     return (
-        group_sizes(points, key, "_grid", "_cell")
-        .join(points, spans.hint("merge"), spread_by=spread_by)
+        tasks.right(points, spread_by)
+        .join(tasks.left(spans, "_span").hint("merge"), [*cell, *tasks.axes])
         .where(F.col(time).between(F.col("since"), F.col("until")))
-        .drop("_grid", "_cell", "since", "until")
+        .drop("_grid", "_cell", "_span", "since", "until", *tasks.axes)
     )
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.labels import holds
 from claimtally.functions.times import days, moment
+from claimtally.operators import crowded
 from claimtally.operators.ordering import OrderedGroups, first_in_group, running_count, running_min
 from claimtally.operators.rulebook import Rulebook
 from claimtally.operators.timeline import Timeline, promised_amount
 from claimtally.policy import OwnershipPolicy
 from claimtally.sources.schemas import BIGINT, BOOLEAN, INT, MONEY, STRING, TIMESTAMP, Field, Table
+from claimtally.sources.scratch import materialize
 
 WINNING_CLAIMS = Table(
     "winning_claims",
@@ -31,6 +33,7 @@ WINNING_CLAIMS = Table(
     ),
     key=("payment_id",),
     is_ledger=True,
+    lookup="matter_id",
 )
 
 # Promises that agree on these are scored alike for any one payment.
@@ -111,6 +114,24 @@ class Matcher:
         matters = self._matters(self.timeline.baselines())
         return self._scored(self.timeline.pairs(self._claimants(), matters=matters))
 
+    def eligible_claimants(self) -> DataFrame:
+        """Each promise that could claim, with all that scoring needs to know of it and its matter."""
+        matters = self._matters(self.timeline.baselines())
+        return self.timeline.promise_sizes.join(self._claimants(), matters, spread_by="ptp_id")
+
+    def claims_between(self, claimants: DataFrame, payments: DataFrame) -> DataFrame:
+        """The `claims` of some of the `eligible_claimants` on some payments."""
+        return self._scored(self.timeline.pairs(claimants, payments))
+
+    def tallied_claims(self, payments: DataFrame) -> DataFrame:
+        """Rows that each stand for `n_pairs` claims on one payment, which differ only in their promise.
+
+        The promises of one row are all before the payment's `split`, or none is.
+        """
+        claimants = materialize(self.eligible_claimants().dropna(subset="ptp_ts"))
+        pairs = crowded.tallied_pairs(claimants, payments, _KIND, self.timeline.policy.window)
+        return self._scored(pairs.withColumn("amount_ok", F.lit(True)))
+
     def ranked_claims(self) -> DataFrame:
         """Every claim with its `standing`, its `claim_rank` on its payment and that payment's `best`."""
         claims = self.claims().select("matter_id", "payment_id", claim_standing("user_id").alias("standing"))

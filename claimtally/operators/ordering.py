@@ -24,11 +24,6 @@ class IdSequence:
     where: Column | None = None
 
 
-def highest_id(rows: DataFrame, column: str) -> int:
-    """The id after which new ones continue; 0 for an empty table."""
-    return rows.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
-
-
 def with_consecutive_ids(rows: DataFrame, order: Sequence[Column | str], *sequences: IdSequence) -> DataFrame:
     """Number rows without gaps in an order that has no ties.
 

@@ -1,10 +1,12 @@
 """Looking up the category of a payment method, and the rules that score a claim."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.text import fold_method
-from claimtally.operators.skew import broadcast_if_small, join_using
+from claimtally.operators.skew import fits_broadcast, join_using
 
 
 class Methods:
@@ -22,6 +24,10 @@ class Methods:
             .join(categories, "category_id")
         )
 
+    @cached_property
+    def are_few(self) -> bool:
+        return fits_broadcast(self._mappings)
+
     def with_category(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the category columns of `payment_method`: one row for each of its categories."""
         return self._look_up(rows, self.by_name, how)
@@ -48,7 +54,7 @@ class Methods:
 
     def _look_up(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         keyed = rows.withColumn("method_key", fold_method("payment_method"))
-        return keyed.join(broadcast_if_small(lookup, bounded_by=self._mappings), "method_key", how)
+        return keyed.join(_hinted(lookup, self.are_few), "method_key", how)
 
 
 class Rulebook:
@@ -59,9 +65,13 @@ class Rulebook:
         self.rules = rules
         self._active_rules = rules.where("is_active").drop("is_active", "rule_name")
 
+    @cached_property
+    def _has_few_rules(self) -> bool:
+        return fits_broadcast(self._active_rules)
+
     def with_rules(self, rows: DataFrame, amount: str = "amount", how: str = "inner") -> DataFrame:
         """One row for each rule of the row's category and settlement flag that covers its amount."""
-        rules = broadcast_if_small(self._active_rules)
+        rules = _hinted(self._active_rules, self._has_few_rules)
         covers = _band_holds(F.col(amount), F.col("min_amount"), F.col("max_amount"))
         return join_using(rows, rules, ["category_id", "is_settlement"], how, covers)
 
@@ -99,10 +109,14 @@ def _with_bands(rows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
     keys = [key, "is_settlement"]
     bands = rules.groupBy(keys).agg(F.collect_list(F.struct("min_amount", "max_amount")).alias("_bands"))
     covering = F.filter("_bands", lambda band: _band_holds(F.col("amount"), band.min_amount, band.max_amount))
-    banded = rows.join(broadcast_if_small(bands, bounded_by=rules), keys, "left")
+    banded = rows.join(_hinted(bands, fits_broadcast(rules)), keys, "left")
     return banded.withColumn("n_rules", F.zeroifnull(F.array_size(covering)))
 
 
+def _hinted(lookup: DataFrame, is_small: bool) -> DataFrame:
+    return F.broadcast(lookup) if is_small else lookup
+
+
 def _band_holds(amount: Column, low: Column, high: Column) -> Column:
     """Both bounds are inclusive, and a null bound is open."""
     return (low.isNull() | (amount >= low)) & (high.isNull() | (amount <= high))

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.functions.labels import holds
-from claimtally.sources.scratch import materialize
-from claimtally.tuning import BROADCAST_KEYS, BROADCAST_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS, Setting
+from claimtally.tuning import BROADCAST_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS, Setting
 
 # Shards are hashed to partitions, so a few per partition are needed for an even load.
 _SHARDS_PER_PARTITION = 4
@@ -21,8 +20,8 @@ _MIN_GROUPS_LISTED = 1_000
 # How many rows of the smallest group of interest its size is estimated from.
 _SIGHTINGS = 50
 
-# A table dwarfs a batch if it has this many times its rows.
-_NARROWING_RATIO = 20
+# Comparing this many pairs of rows takes a task about as long as receiving one row.
+_COMPARISONS_PER_ROW = 20
 
 
 def fits_broadcast(rows: DataFrame, limit: Setting = BROADCAST_ROWS) -> bool:
@@ -43,12 +42,16 @@ def broadcast_if_small(
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """The approximate row counts of a table's largest groups. They also serve for any subset of it."""
+    """The approximate row counts of a table's largest groups. They also serve for any subset of it.
+
+    `is_complete` tells whether all groups of the size that was asked for are listed.
+    """
 
     keys: Sequence[str]
     largest: Mapping[int | None, int]
     hot_rows: int
     max_shards: int
+    is_complete: bool = True
 
     @property
     def shards(self) -> dict[int | None, int]:
@@ -122,7 +125,7 @@ def group_sizes_of_each(
 
     The sizes only steer how work is divided, so an estimate that shuffles next to nothing will do.
     The list has room for more groups than there are shuffle partitions: a group that is left out has
-    fewer rows than an average partition.
+    fewer rows than an average partition, and fewer pairs across the tables.
     """
     spark = tables[0].sparkSession
     max_shards = _SHARDS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark)
@@ -132,7 +135,7 @@ def group_sizes_of_each(
         for number, rows in enumerate(tables)
     ]
     per_table = [F.count_if(F.col("table") == number) * one_in for number in range(len(tables))]
-    sized = (
+    large = (
         reduce(DataFrame.union, tagged)
         .sample(1 / one_in, seed=0)
         .rollup("group")
@@ -142,9 +145,13 @@ def group_sizes_of_each(
             F.array(*per_table).alias("per_table"),
         )
         .where(F.col("size") > min_rows)
-        .orderBy(F.desc("size"), "group")
-        .take(max(max_shards, _MIN_GROUPS_LISTED))
     )
+    room = max(max_shards, _MIN_GROUPS_LISTED)
+    sized = large.orderBy(F.desc("size"), "group").take(room)
+    is_complete = len(sized) < room
+    if not is_complete and len(tables) > 1:
+        n_pairs = F.aggregate("per_table", F.lit(1.0), lambda product, count: product * count)
+        sized += large.orderBy(n_pairs.desc(), "group").take(room)
     totals = next((row.per_table for row in sized if row.is_total), [0] * len(tables))
     return [
         GroupSizes(
@@ -152,30 +159,49 @@ def group_sizes_of_each(
             largest={row.group: row.per_table[number] for row in sized if not row.is_total},
             hot_rows=max(HOT_KEY_ROWS.of(spark), total // max_shards),
             max_shards=max_shards,
+            is_complete=is_complete,
         )
         for number, total in enumerate(totals)
     ]
 
 
-def narrowed(
-    rows: DataFrame, batch: DataFrame, key: str, *, spread_by: str, set_aside: bool = False
-) -> DataFrame:
-    """At least those rows of a table that share a key with a batch.
+@dataclass(frozen=True)
+class Grid:
+    """Spreads the pairs of a many-to-many join evenly: a group with much work gets a grid of tasks.
 
-    If the table dwarfs the batch its other rows are left out, so that no later step shuffles them,
-    and `set_aside` checkpoints the result for repeated use. Otherwise neither would pay, and the table
-    is returned as it is.
+    Each side is dealt along one axis and copied along the other. Join on the `axes` as well as the keys.
     """
-    spark = rows.sparkSession
-    small_batch = rows.count() // _NARROWING_RATIO
-    if small_batch <= HOT_KEY_ROWS.of(spark) or (batch_rows := batch.count()) > small_batch:
+
+    axes: Mapping[str, Column]
+
+    @classmethod
+    def of(cls, left: GroupSizes, right: GroupSizes) -> "Grid":
+        """Sized by both sides, which one call has measured. Square cells copy the fewest rows."""
+        shards = {"_left": {}, "_right": {}}
+        for group in right.largest.keys() - {None}:
+            n_left, n_right = left.largest[group] + 1, right.largest[group] + 1
+            work = n_left + n_right + n_left * n_right / _COMPARISONS_PER_ROW
+            n_cells = min(math.ceil(work / right.hot_rows), right.max_shards)
+            n_rows = min(math.ceil(math.sqrt(n_cells * n_left / n_right)), n_cells)
+            if n_rows > 1:
+                shards["_left"][group] = n_rows
+            if n_cells > n_rows:
+                shards["_right"][group] = math.ceil(n_cells / n_rows)
+        return cls({axis: right.shard_count(counts) for axis, counts in shards.items() if counts})
+
+    def left(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        return self._placed(rows, {"_left": spread_by})
+
+    def right(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        return self._placed(rows, {"_right": spread_by})
+
+    def everywhere(self, rows: DataFrame) -> DataFrame:
+        return self._placed(rows, {})
+
+    def _placed(self, rows: DataFrame, dealt: Mapping[str, str]) -> DataFrame:
+        for axis, count in self.axes.items():
+            rows = spread(rows, axis, count, dealt[axis]) if axis in dealt else copy(rows, axis, count)
         return rows
-    keys = batch.select(key).distinct()
-    if batch_rows <= BROADCAST_KEYS.of(spark):
-        needed = rows.join(F.broadcast(keys), key, "left_semi")
-    else:
-        needed = group_sizes(rows, key).join(rows, keys, "left_semi", spread_by=spread_by)
-    return materialize(needed) if set_aside else needed
 
 
 def spread(rows: DataFrame, shard: str, count: Column, by: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Relating each matter's promises to its payments in time."""
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -12,15 +11,14 @@ from claimtally.functions.money import share_rounded_up
 from claimtally.functions.times import period_number
 from claimtally.operators import crowded
 from claimtally.operators.ordering import OrderedGroups, first_in_group, running_count, running_max
-from claimtally.operators.skew import GroupSizes, copy, group_sizes_of_each, spread
+from claimtally.operators.skew import Grid, GroupSizes, broadcast_if_small, group_sizes_of_each
 from claimtally.policy import STANDARD_OWNERSHIP, OwnershipPolicy
 from claimtally.sources.scratch import materialize
-from claimtally.tuning import CROWDED_ROWS, HOT_KEY_ROWS
+from claimtally.tuning import BROADCAST_KEYS, CROWDED_ROWS, HOT_KEY_ROWS
 
 PAYMENT_COLUMNS = ["payment_id", "matter_id", "payment_ts", "amount"]
 
-# Comparing this many promises with a payment takes a task about as long as receiving one row.
-_COMPARISONS_PER_ROW = 20
+_IS_CROWDED = "_is_crowded"
 
 
 def promised_amount() -> Column:
@@ -61,6 +59,21 @@ class Timeline:
     def payment_sizes(self) -> GroupSizes:
         return self._sizes[1]
 
+    @cached_property
+    def has_crowded(self) -> bool:
+        if self.payment_sizes.is_complete:
+            return bool(self._listed_crowded)
+        return not self._all_crowded.isEmpty()
+
+    def ordinary_part(self) -> "Timeline":
+        """The matters that are not crowded."""
+        if not self.has_crowded:
+            return self
+        return Timeline(*self._of_ordinary(self.promises, self.payments), self.policy)
+
+    def crowded_part(self) -> "Timeline":
+        return Timeline(*self._of_crowded(self.promises, self.payments), self.policy)
+
     def terms(self, *columns: Column | str, allow_copies: bool = False) -> DataFrame:
         """Each promise once, with these columns, its `expires_ts` and its `amount_needed`.
 
@@ -85,29 +98,20 @@ class Timeline:
         `matters`, with one row each, restricts the pairs and adds its columns at no further shuffle.
         """
         payments = self._or_all(payments)
-        promise_shards, payment_shards = self._grid()
-        axes = {}
-        if payment_shards:
-            axes["_column"] = self.payment_sizes.shard_count(payment_shards)
-            payments = spread(payments, "_column", axes["_column"], "payment_id")
-            promises = copy(promises, "_column", axes["_column"])
-        if promise_shards:
-            axes["_row"] = self.promise_sizes.shard_count(promise_shards)
-            promises = spread(promises, "_row", axes["_row"], "ptp_id")
-            payments = copy(payments, "_row", axes["_row"])
-        cell = ["matter_id", *axes]
-        if matters is not None:
-            for axis, count in axes.items():
-                matters = copy(matters, axis, count)
-            promises = promises.join(matters, cell)
-
-        if self._crowded:
+        cell = ["matter_id"]
+        if self.has_crowded:
+            promises, payments = self._flagged(promises, payments)
             periods = F.sequence(self._period("ptp_ts"), self._period("expires_ts"))
-            promises = promises.withColumn("_period", F.explode(periods))
-            payments = payments.withColumn("_period", self._period("payment_ts"))
+            promises = promises.withColumn("_period", F.explode(periods)).drop(_IS_CROWDED)
+            payments = payments.withColumn("_period", self._period("payment_ts")).drop(_IS_CROWDED)
             cell.append("_period")
+
+        grid = Grid.of(*self._sizes)
+        promises, payments = grid.left(promises, "ptp_id"), grid.right(payments, "payment_id")
+        if matters is not None:
+            promises = promises.join(grid.everywhere(matters), ["matter_id", *grid.axes])
         # A broadcast of either side would undo the grid, and leave the pairing to the few scan tasks.
-        joined = payments.join(promises.hint("merge"), cell).drop(*axes, "_period")
+        joined = payments.join(promises.hint("merge"), [*cell, *grid.axes]).drop(*grid.axes, "_period")
         in_window = F.col("payment_ts").between(F.col("ptp_ts"), F.col("expires_ts"))
         return _with_amount_flag(joined.where(in_window))
 
@@ -125,7 +129,7 @@ class Timeline:
         """
         payments = self._or_all(payments)
         ordinary = self.pairs(*self._of_ordinary(promises, payments), matters)
-        if not self._crowded:
+        if not self.has_crowded:
             return ordinary
 
         promises, payments = self._of_crowded(promises, payments)
@@ -146,7 +150,7 @@ class Timeline:
         The promises need `promised`, the smaller of their amounts. A pair may be repeated.
         """
         ordinary = self.pairs(*self._of_ordinary(promises, payments))
-        if not self._crowded:
+        if not self.has_crowded:
             return ordinary
         sides = self._of_crowded(promises, payments)
         closest = crowded.closest_pairs(*sides, promises_alike, payments_alike, self.policy.window)
@@ -168,7 +172,7 @@ class Timeline:
         ordinary = self.pairs(*self._of_ordinary(promises, payments)).withColumn("n_pairs", F.lit(1))
         if not with_short:
             ordinary = ordinary.where("amount_ok")
-        if not self._crowded:
+        if not self.has_crowded:
             return ordinary
 
         promises, payments = self._of_crowded(promises, payments)
@@ -235,42 +239,44 @@ class Timeline:
         return {matter for matter, count in sizes.largest.items() if count > limit} - {None}
 
     @cached_property
-    def _crowded(self) -> set[int]:
+    def _listed_crowded(self) -> set[int]:
         return self._with_many(self.promise_sizes) & self._with_many(self.payment_sizes)
 
-    def _grid(self) -> tuple[dict[int, int], dict[int, int]]:
-        """Each large matter's shards for promises and for payments. Square cells copy the fewest rows."""
-        sizes = self.payment_sizes
-        promise_shards, payment_shards = {}, {}
-        for matter in sizes.largest.keys() - {None}:
-            n_promises, n_payments = self.promise_sizes.largest[matter] + 1, sizes.largest[matter] + 1
-            work = n_promises + n_payments + n_promises * n_payments / _COMPARISONS_PER_ROW
-            n_cells = min(math.ceil(work / sizes.hot_rows), sizes.max_shards)
-            n_rows = min(math.ceil(math.sqrt(n_cells * n_promises / n_payments)), n_cells)
-            if n_rows > 1:
-                promise_shards[matter] = n_rows
-            if n_cells > n_rows:
-                payment_shards[matter] = math.ceil(n_cells / n_rows)
-        return promise_shards, payment_shards
+    @cached_property
+    def _all_crowded(self) -> DataFrame:
+        """The crowded matters as a table, for when there are too many large ones to list."""
+        limit = CROWDED_ROWS.of(self.promises.sparkSession)
+        promised, paid = (
+            rows.groupBy("matter_id").count().where(F.col("count") > limit).select("matter_id")
+            for rows in (self.promises, self.payments)
+        )
+        crowded_matters = materialize(promised.join(paid, "matter_id").withColumn(_IS_CROWDED, F.lit(True)))
+        return broadcast_if_small(crowded_matters, limit=BROADCAST_KEYS)
+
+    def _flagged(self, promises: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if self.payment_sizes.is_complete:
+            is_crowded = self.payment_sizes.is_in(self._listed_crowded)
+        else:
+            promises = self.promise_sizes.join(promises, self._all_crowded, "left", spread_by="ptp_id")
+            payments = self.payment_sizes.join(payments, self._all_crowded, "left", spread_by="payment_id")
+            is_crowded = holds(_IS_CROWDED)
+        return promises.withColumn(_IS_CROWDED, is_crowded), payments.withColumn(_IS_CROWDED, is_crowded)
 
     def _period(self, time: str) -> Column:
         """A crowded matter's rows meet only within periods as long as the window."""
-        period = period_number(time, max(self.policy.window_days, 1))
-        return F.when(self.payment_sizes.is_in(self._crowded), period).otherwise(0)
+        return F.when(F.col(_IS_CROWDED), period_number(time, max(self.policy.window_days, 1))).otherwise(0)
 
     def _or_all(self, payments: DataFrame | None) -> DataFrame:
         return self.payments if payments is None else payments
 
     def _of_crowded(self, promises: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
-        is_crowded = self.payment_sizes.is_in(self._crowded)
-        return (
-            promises.where(is_crowded & F.col("ptp_ts").isNotNull()),
-            payments.where(is_crowded & F.col("payment_ts").isNotNull()),
-        )
+        flagged = self._flagged(promises, payments)
+        promises, payments = (rows.where(_IS_CROWDED).drop(_IS_CROWDED) for rows in flagged)
+        return promises.dropna(subset="ptp_ts"), payments.dropna(subset="payment_ts")
 
-    def _of_ordinary(self, promises: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
-        is_crowded = self.payment_sizes.is_in(self._crowded)
-        return promises.where(~is_crowded), payments.where(~is_crowded)
+    def _of_ordinary(self, promises: DataFrame, payments: DataFrame) -> tuple[DataFrame, ...]:
+        flagged = self._flagged(promises, payments)
+        return tuple(rows.where(~F.col(_IS_CROWDED)).drop(_IS_CROWDED) for rows in flagged)
 
 
 def _with_amount_flag(pairs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +15,29 @@ from claimtally.operators.commission import (
     with_first_payment_flag,
 )
 from claimtally.operators.matching import Matcher
+from claimtally.operators.narrowing import BatchKeys
 from claimtally.operators.ownership import with_stamps
 from claimtally.operators.rulebook import Methods, Rulebook
-from claimtally.operators.skew import group_sizes, narrowed
+from claimtally.operators.skew import group_sizes
 from claimtally.operators.timeline import PAYMENT_COLUMNS, Timeline
 from claimtally.policy import STANDARD_OWNERSHIP, CommissionPolicy, OwnershipPolicy
 from claimtally.sources.schemas import (
+    ACCEPTED_PAYMENTS,
     ARRANGEMENTS,
     COMMISSION_RULES,
+    FIRST_PAYMENTS,
     METHOD_CATEGORIES,
     METHOD_MAPPINGS,
     OWNERSHIP,
     PAYMENT_STAMPS,
     PAYMENTS,
     PROMISES,
+    QUARANTINED_PAYMENTS,
     RATES,
     SCORING_RULES,
     Table,
 )
+from claimtally.sources.scratch import materialize
 from claimtally.sources.state import Snapshot
 
 
@@ -58,24 +64,23 @@ def batch_matcher(
     tables: Snapshot, run_ts: datetime, promises: DataFrame, payments: DataFrame, policy: OwnershipPolicy
 ) -> Matcher:
     """A matcher for some promises and payments, under the current rulebook."""
-    arrangements = narrowed(tables.read(ARRANGEMENTS), promises, "matter_id", spread_by="end_ts")
+    arrangements = _on_matters_of(tables.read(ARRANGEMENTS), promises, spread_by="end_ts")
     return Matcher(Timeline(promises, payments, policy), arrangements, read_rulebook(tables), run_ts)
 
 
 def read_for(tables: Snapshot, table: Table, batch: DataFrame, key: str = "matter_id") -> DataFrame:
     """At least those rows of a keyed table that share this column with a batch."""
-    return narrowed(tables.read(table), batch, key, spread_by=table.key[0])
+    return _read_keys(tables, table, BatchKeys(batch, key))
 
 
 def payments_for(tables: Snapshot, batch: DataFrame) -> DataFrame:
     """At least the payments on a batch's matters."""
-    payments = tables.read(PAYMENTS).select(PAYMENT_COLUMNS)
-    return narrowed(payments, batch, "matter_id", spread_by="payment_id", set_aside=True)
+    return _on_matters_of(tables.read(PAYMENTS).select(PAYMENT_COLUMNS), batch, spread_by="payment_id")
 
 
 def promises_for(tables: Snapshot, batch: DataFrame) -> DataFrame:
     """At least the promises on a batch's matters."""
-    return narrowed(tables.read(PROMISES), batch, "matter_id", spread_by="ptp_id", set_aside=True)
+    return _on_matters_of(tables.read(PROMISES), batch, spread_by="ptp_id")
 
 
 def stamped_payments(tables: Snapshot) -> DataFrame:
@@ -90,14 +95,19 @@ def payments_to_price(
     tables: Snapshot, first_date: date | None = None, last_date: date | None = None
 ) -> DataFrame:
     """The payments that earn commission in a range of cycle dates, with all that pricing needs."""
-    history, ownership, stamps = map(tables.read, (PAYMENTS, OWNERSHIP, PAYMENT_STAMPS))
-    due = cycle_payments(history, first_date, last_date)
+    due = _payments_of_dates(tables, first_date, last_date)
+    matters = ids = None
     if first_date or last_date:
-        history = narrowed(history, due, "matter_id", spread_by="payment_id")
-        ownership = narrowed(ownership, due, "payment_id", spread_by="ownership_id")
-        stamps = narrowed(stamps, due, "payment_id", spread_by="payment_id")
-    stamped = with_stamps(due, stamps) if tables.stores(PAYMENT_STAMPS) else due
-    flagged = with_first_payment_flag(stamped, first_payment_times(history), group_sizes(due, "matter_id"))
+        matters, ids = BatchKeys(due, "matter_id"), BatchKeys(due, "payment_id")
+    if tables.stores(FIRST_PAYMENTS):
+        first_times = _read_keys(tables, FIRST_PAYMENTS, matters)
+    else:
+        first_times = first_payment_times(_read_keys(tables, PAYMENTS, matters))
+    stamped = due
+    if tables.stores(PAYMENT_STAMPS):
+        stamped = with_stamps(due, _read_keys(tables, PAYMENT_STAMPS, ids))
+    flagged = with_first_payment_flag(stamped, first_times, group_sizes(due, "matter_id"))
+    ownership = _read_keys(tables, OWNERSHIP, ids)
     return commission_inputs(flagged, ownership, read_methods(tables), tables.read(RATES))
 
 
@@ -111,3 +121,21 @@ def stored_policies(tables: Snapshot) -> Iterator[tuple[int, CommissionPolicy]]:
     for row in tables.read(COMMISSION_RULES).orderBy(F.desc("rule_set_id")).toLocalIterator():
         settings = row.asDict()
         yield settings.pop("rule_set_id"), CommissionPolicy(**settings)
+
+
+def _read_keys(tables: Snapshot, table: Table, keys: BatchKeys | None) -> DataFrame:
+    return tables.read(table, partial(keys.narrowed, spread_by=table.key[0])) if keys else tables.read(table)
+
+
+def _on_matters_of(rows: DataFrame, batch: DataFrame, spread_by: str) -> DataFrame:
+    """A narrowed table is set aside, because matching reads it several times."""
+    matters = BatchKeys(batch, "matter_id")
+    return materialize(*matters.narrowed([rows], spread_by)) if matters.is_dwarfed_by(rows) else rows
+
+
+def _payments_of_dates(tables: Snapshot, first_date: date | None, last_date: date | None) -> DataFrame:
+    if not tables.stores(PAYMENTS):
+        return cycle_payments(tables.read(PAYMENTS), first_date, last_date)
+    accepted = tables.read_dates(ACCEPTED_PAYMENTS, first_date, last_date)
+    loaded = accepted.unionByName(tables.read(QUARANTINED_PAYMENTS)).select(PAYMENTS.columns)
+    return cycle_payments(loaded, first_date, last_date)

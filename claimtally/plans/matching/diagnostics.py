@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimtally.functions.labels import first_label, holds
 from claimtally.functions.money import or_zero, total
 from claimtally.functions.text import fold_method
+from claimtally.operators.contests import contests
 from claimtally.operators.matching import Matcher, claim_criteria
 from claimtally.operators.skew import join_lookup
 from claimtally.plans.inputs import read_matcher
@@ -131,31 +132,18 @@ def contested_payments(
     spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS
 ) -> DataFrame:
     """For disputes: payments that several agents claim, the winner, the best rival and what decided."""
-    ranked = read_matcher(open_tables(spark, data_dir), run_ts).ranked_claims()
-    is_rival = F.col("standing.user_id") != F.col("best.user_id")
     winner, rival = F.col("winner"), F.col("rival")
     differences = {criterion: winner[criterion] != rival[criterion] for criterion in claim_criteria()}
-    return (
-        ranked.groupBy("payment_id")
-        .agg(
-            F.count("*").alias("n_claims"),
-            F.count_distinct("standing.user_id").alias("n_agents"),
-            F.min("standing").alias("winner"),
-            F.min(F.when(is_rival, F.col("standing"))).alias("rival"),
-            F.min(F.when(is_rival, F.col("claim_rank"))).alias("rival_rank"),
-        )
-        .where(F.col("n_agents") > 1)
-        .select(
-            "payment_id",
-            "n_claims",
-            "n_agents",
-            winner["user_id"].alias("winner_user_id"),
-            winner["promise_id"].alias("winner_ptp_id"),
-            rival["user_id"].alias("rival_user_id"),
-            rival["promise_id"].alias("rival_ptp_id"),
-            "rival_rank",
-            first_label(differences).alias("decided_by"),
-        )
+    return contests(read_matcher(open_tables(spark, data_dir), run_ts)).select(
+        "payment_id",
+        "n_claims",
+        "n_agents",
+        winner["user_id"].alias("winner_user_id"),
+        winner["promise_id"].alias("winner_ptp_id"),
+        rival["user_id"].alias("rival_user_id"),
+        rival["promise_id"].alias("rival_ptp_id"),
+        "rival_rank",
+        first_label(differences).alias("decided_by"),
     )
 
 

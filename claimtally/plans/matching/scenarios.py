@@ -124,7 +124,7 @@ def one_to_one_matching(
     A matter's payments choose in time order. `same_promise` tells whether a payment still gets the
     promise that wins it today.
     """
-    claims = read_matcher(open_tables(spark, data_dir), run_ts).claims()
-    taken = exclusive_claims(claims, turn_size).withColumns(standing_columns(F.col("standing")))
+    matcher = read_matcher(open_tables(spark, data_dir), run_ts)
+    taken = exclusive_claims(matcher, turn_size).withColumns(standing_columns(F.col("standing")))
     same_promise = (F.col("ptp_id") == F.col("favourite_ptp_id")).alias("same_promise")
     return taken.select("payment_id", "matter_id", "ptp_id", "user_id", "rule_id", "rule_score", same_promise)

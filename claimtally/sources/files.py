@@ -4,10 +4,19 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """One version of a file: replacing the file changes its size or its time."""
+
+    path: str
+    size: int
+    modified_ms: int
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -38,10 +47,35 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def data_files(spark: SparkSession, location: str) -> list[DataFile]:
+    """The file itself, or all files below a folder that are not hidden, in order."""
+    file_system, root = _resolve(spark, location)
+    found, folders = [], [root]
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            path = status.getPath()
+            if path.getName().startswith((".", "_")):
+                continue
+            if status.isDirectory():
+                folders.append(path)
+            else:
+                found.append(DataFile(path.toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def as_pattern(location: str) -> str:
+    """A glob pattern that matches just this location."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The location that sorts last among a folder's files whose names match a glob pattern."""
-    literal_folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
-    file_system, path = _resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, path = _resolve(spark, f"{as_pattern(folder)}/{pattern}")
     matches = file_system.globStatus(path)
     return matches[-1].getPath().toString() if matches else None
 

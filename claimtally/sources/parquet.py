@@ -1,13 +1,19 @@
 """Reading input tables with their declared schemas."""
 
+import json
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from claimtally.sources import files
 from claimtally.sources.schemas import Table
+from claimtally.steps import step
+
+_FOOTERS_AT_ONCE = 16
 
 
 class SchemaMismatch(ValueError):
@@ -33,25 +39,45 @@ def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
 
 
 def read_verified(
-    spark: SparkSession, table: Table, path: str, may_lack: Iterable[str] = ()
+    spark: SparkSession,
+    table: Table,
+    path: str,
+    may_lack: Collection[str] = (),
+    only: Sequence[files.DataFile] | None = None,
 ) -> DataFrame:
-    """Read a feed after comparing its files' schema with the declared one.
+    """Read a feed, or `only` some of its files, after comparing each file's schema with the declared one.
 
     A declared schema alone would read a missing column as nulls. Columns named in `may_lack` are
-    left out of the result if the files don't have them.
+    left out of the result if no file has them.
     """
-    stored = spark.read.option("mergeSchema", True).parquet(path).schema
-    found = {field.name: field.dataType for field in stored}
-    omitted = set(may_lack) - found.keys()
-    faults = [
-        f"{field.name} should be {field.type.simpleString()} but is "
-        + (found[field.name].simpleString() if field.name in found else "missing")
-        for field in table.fields
-        if field.name not in omitted and found.get(field.name) != field.type
-    ]
-    if faults:
-        raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
-    return read_table(spark, table, path).drop(*omitted)
+    delivered = files.data_files(spark, path) if only is None else only
+    patterns = [files.as_pattern(file.path) for file in delivered]
+    if not patterns:
+        return empty_table(spark, table)
+    options = {} if files.is_file(spark, path) else {"basePath": path}
+
+    def types_in(pattern: str) -> dict[str, str]:
+        return dict(spark.read.options(**options).parquet(pattern).dtypes)
+
+    with step(f"verify {table.name}"), ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        schemas = list(pool.map(types_in, patterns))
+        omitted = set(may_lack).difference(*schemas)
+        for file, found in zip(delivered, schemas):
+            faults = [
+                f"{field.name} should be {field.type.simpleString()} but is "
+                + found.get(field.name, "missing")
+                for field in table.fields
+                if field.name not in omitted and found.get(field.name) != field.type.simpleString()
+            ]
+            if faults:
+                raise SchemaMismatch(f"{file.path}: {'; '.join(faults)}")
+    return spark.read.options(**options).schema(table.schema).parquet(*patterns).drop(*omitted)
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that rows come from. Spark knows it from listing them, so nothing is read."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).computeStats().sizeInBytes())) for n in range(leaves.size()))
 
 
 def stream_table(
@@ -73,3 +99,9 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     nulls = [F.lit(None).cast(field.type).alias(field.name) for field in table.fields]
     return spark.range(0).select(*nulls).limit(0)
+
+
+def local_table(spark: SparkSession, table: Table, rows: Sequence[Sequence]) -> DataFrame:
+    """A job's few rows of bookkeeping, as a DataFrame that needs no Python on the executors."""
+    text = json.dumps([dict(zip(table.columns, row, strict=True)) for row in rows], default=str)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(table.schema))))

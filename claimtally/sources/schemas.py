@@ -49,6 +49,9 @@ class Table:
         is_ledger: whether the jobs add to this table over time. A ledger starts from the rows in
             the input folder, or empty if there are none. Any other table is read from the input
             folder only until a job stores its own version.
+        is_numbered: whether the key is an id that the jobs count up.
+        lookup: the column by which small batches look rows up. Files are sorted by it.
+        quarantine: the table that has the rest of this one's rows, once a load has stored it.
     """
 
     name: str
@@ -56,6 +59,9 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     is_ledger: bool = False
+    is_numbered: bool = False
+    lookup: str | None = None
+    quarantine: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -66,11 +72,13 @@ class Table:
         return StructType([StructField(field.name, field.type) for field in self.fields])
 
     def extended(self, *fields: Field, **changes: Any) -> "Table":
-        """This table with further columns and, optionally, other attributes."""
-        return replace(self, fields=self.fields + fields, **changes)
+        """This table with further columns and, optionally, other attributes. It has no quarantine."""
+        return replace(self, fields=self.fields + fields, quarantine=None, **changes)
 
 
+MAX_CATEGORY_LENGTH = 50
 MAX_METHOD_LENGTH = 100
+MAX_RULE_LENGTH = 100
 MAX_REASON_LENGTH = 255
 MAX_MESSAGE_LENGTH = 4000
 MAX_PROCEDURE_LENGTH = 128
@@ -88,6 +96,8 @@ PAYMENTS = Table(
         Field("loaded_ts", TIMESTAMP, required=True),
     ),
     key=("payment_id",),
+    lookup="matter_id",
+    quarantine="quarantined_payments",
 )
 
 # The feed may deliver a promise more than once; rows with the same ptp_id are exact copies.
@@ -104,6 +114,8 @@ PROMISES = Table(
         Field("user_id", BIGINT),
         Field("loaded_ts", TIMESTAMP, required=True),
     ),
+    lookup="matter_id",
+    quarantine="quarantined_promises",
 )
 
 MATTERS = Table(
@@ -135,7 +147,7 @@ METHOD_CATEGORIES = Table(
     "method_categories",
     (
         Field("category_id", BIGINT, required=True),
-        Field("category_name", STRING, required=True),
+        Field("category_name", STRING, required=True, max_length=MAX_CATEGORY_LENGTH),
         Field("is_debit_order", BOOLEAN, required=True, default=False),
         Field("priority", INT, required=True),
         Field("immediate_credit", BOOLEAN, required=True, default=False),
@@ -158,7 +170,7 @@ SCORING_RULES = Table(
     "scoring_rules",
     (
         Field("rule_id", BIGINT, required=True),
-        Field("rule_name", STRING, required=True),
+        Field("rule_name", STRING, required=True, max_length=MAX_RULE_LENGTH),
         Field("category_id", BIGINT, required=True),
         Field("min_amount", MONEY),
         Field("max_amount", MONEY),
@@ -202,6 +214,8 @@ OWNERSHIP = Table(
     ),
     key=("ownership_id",),
     is_ledger=True,
+    is_numbered=True,
+    lookup="payment_id",
 )
 
 OWNERSHIP_HISTORY = Table(
@@ -220,6 +234,7 @@ OWNERSHIP_HISTORY = Table(
     ),
     key=("history_id",),
     is_ledger=True,
+    is_numbered=True,
 )
 
 # The history as the jobs write it: their rows also name the batch and the version it produced.
@@ -242,10 +257,11 @@ ERROR_LOG = Table(
     ),
     key=("error_log_id",),
     is_ledger=True,
+    is_numbered=True,
 )
 
-# The error log as the jobs write it: their rows also name the batch that failed.
-TRACED_ERROR_LOG = ERROR_LOG.extended(Field("batch_ts", TIMESTAMP))
+# The error log as the jobs write it: their rows also name the batch and the step that failed.
+TRACED_ERROR_LOG = ERROR_LOG.extended(Field("batch_ts", TIMESTAMP), Field("error_stage", STRING))
 
 # What ownership runs have written onto payments. It overrides the stamps in the payment feed, so
 # that a nightly run need not rewrite the largest table.
@@ -258,19 +274,42 @@ PAYMENT_STAMPS = Table(
     ),
     key=("payment_id",),
     is_ledger=True,
+    lookup="payment_id",
 )
 
-QUARANTINED_PROMISES = PROMISES.extended(
+# A load divides a feed into these two tables. Reading PAYMENTS or PROMISES gives the rows of both.
+ACCEPTED_PAYMENTS = PAYMENTS.extended(
+    Field("status", STRING, required=True),
+    Field("payment_date", DATE),
+    partition_by="payment_date",
+)
+QUARANTINED_PAYMENTS = ACCEPTED_PAYMENTS.extended(name=PAYMENTS.quarantine, partition_by=None, is_ledger=True)
+
+ACCEPTED_PROMISES = PROMISES.extended(
     Field("n_copies", BIGINT, required=True),
     Field("status", STRING, required=True),
-    name="quarantined_promises",
     key=("ptp_id",),
+)
+QUARANTINED_PROMISES = ACCEPTED_PROMISES.extended(name=PROMISES.quarantine, is_ledger=True)
+
+# The earliest payment time of each matter among the loaded payments, so that pricing a day need not
+# read the days before it.
+FIRST_PAYMENTS = Table(
+    "first_payments",
+    (Field("matter_id", BIGINT), Field("first_payment_ts", TIMESTAMP)),
+    key=("matter_id",),
     is_ledger=True,
+    lookup="matter_id",
 )
 
 # The promises of batches that failed, kept until they are tried again.
 FAILED_PROMISES = PROMISES.extended(name="failed_promises", key=("ptp_id",), is_ledger=True)
 
+# The promises that an ownership run has merged, which no stream or retry merges again.
+MERGED_PROMISES = Table(
+    "merged_promises", (Field("ptp_id", BIGINT),), key=("ptp_id",), is_ledger=True, lookup="ptp_id"
+)
+
 COMMISSION_RESULTS = Table(
     "commission_results",
     (
@@ -294,6 +333,14 @@ COMMISSION_RESULTS = Table(
     partition_by="cycle_date",
 )
 
+# Calculations that are kept for audit. Unlike the results, no row here is ever replaced.
+COMMISSION_CALCULATIONS = COMMISSION_RESULTS.extended(
+    Field("round_no", INT, required=True),
+    name="commission_calculations",
+    key=("payment_id", "round_no"),
+    is_ledger=True,
+)
+
 INPUT_TABLES = (
     PAYMENTS,
     PROMISES,

@@ -5,9 +5,10 @@ folders which now make up each table, and readers follow the newest manifest. A
 halfway therefore leaves nothing visible, and no file is ever overwritten or removed.
 """
 
+import hashlib
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -15,15 +16,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimtally.functions.times import within_dates
 from claimtally.sources import files
-from claimtally.sources.parquet import empty_table, read_table, tables_in
+from claimtally.sources.parquet import empty_table, read_table, stored_bytes, tables_in
 from claimtally.sources.schemas import STRING, Table
 from claimtally.sources.scratch import fresh_folder
+from claimtally.steps import step
 from claimtally.tuning import unless_configured
 
-# After this many upserts, or appends, a table is written anew so that reading it stays cheap.
+# After this many upserts, or appends, the small ones are written as one, so that reading stays cheap.
 MAX_PATCHES = 30
-MAX_APPENDS = 500
+MAX_APPENDS = 30
 
 _MANIFESTS = "manifests"
 _WRITE = "write"
@@ -37,11 +40,15 @@ class ConcurrentRun(RuntimeError):
 
 @dataclass
 class _Contents:
-    """The folders that make up one table; rows in `patches` replace older rows of their key."""
+    """The folders that make up one table; rows in `patches` replace older rows of their key.
+
+    `highest_id` is that of a numbered table's rows in these folders.
+    """
 
     continues_input: bool = False
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    highest_id: int | None = None
 
 
 @dataclass
@@ -59,26 +66,51 @@ class Snapshot:
         self.spark = spark
         self._state_dir = state_dir
         self._manifest = manifest
+        self._input_digests: dict[str, str] = {}
 
     @property
     def version(self) -> int:
         """The number of runs that led to these tables."""
         return self._manifest.version
 
-    def read(self, table: Table) -> DataFrame:
+    def read(
+        self, table: Table, narrow: Callable[[Sequence[DataFrame]], Sequence[DataFrame]] = list
+    ) -> DataFrame:
+        """The table's rows. `narrow` may drop keys from its parts before they are merged."""
         contents = self._manifest.tables.get(table.name)
-        if contents is None:
-            return self._input(table)
-        rows = self._scan(table, contents.folders).drop(_WRITE)
-        if contents.continues_input:
-            rows = self._input(table).unionByName(rows)
-        if not contents.patches:
-            return rows
-        patches = self._scan(table, contents.patches)
-        if len(contents.patches) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_WRITE))
-            patches = patches.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return upserted(rows, patches, table)
+        with step(f"read {table.name}"):
+            if contents is None:
+                return narrow([self._input(table)])[0]
+            rows = self._base(table, contents)
+            if table.quarantine:
+                quarantine = table.extended(name=table.quarantine, is_ledger=True)
+                rows = rows.unionByName(self.read(quarantine))
+            if not contents.patches:
+                return narrow([rows])[0]
+            rows, patches = narrow([rows, self._scan(table, contents.patches)])
+            return upserted(rows, _newest(patches, table) if len(contents.patches) > 1 else patches, table)
+
+    def read_dates(self, table: Table, first: date | None, last: date | None) -> DataFrame:
+        """Some dates of a stored table that is divided by date. The others are not even listed."""
+        folders = [name for name in self._manifest.tables[table.name].folders if _is_dated(name, first, last)]
+        in_range = within_dates(F.col(table.partition_by), first, last)
+        return self._scan(table, folders).drop(_WRITE).where(in_range)
+
+    def written_after(self, table: Table, version: int) -> DataFrame:
+        """At least the rows that the runs after a version wrote. Compaction can add older ones."""
+        return self._scan(table, self._writes_after(table, version)).drop(_WRITE)
+
+    def changed_after(self, table: Table, version: int) -> bool:
+        return bool(self._writes_after(table, version))
+
+    def fingerprint(self, *tables: Table) -> str:
+        """A text that changes with every write to these tables and every delivery of their input files."""
+        stored = self._manifest.tables
+        sources = [
+            (contents, self._input_digest(table) if contents is None or contents.continues_input else None)
+            for table, contents in ((table, stored.get(table.name)) for table in tables)
+        ]
+        return _digest(sources)
 
     def stores(self, table: Table) -> bool:
         """Whether a job has written the table."""
@@ -95,6 +127,22 @@ class Snapshot:
             return empty_table(self.spark, table)
         raise FileNotFoundError(f"no table {table.name} among the inputs {sorted(self._manifest.inputs)}")
 
+    def _input_digest(self, table: Table) -> str:
+        """Of the input's files when first asked for, so that a run never claims a later delivery."""
+        if table.name not in self._input_digests:
+            location = self._manifest.inputs.get(table.name)
+            with step(f"read {table.name}"):
+                self._input_digests[table.name] = _digest(location and files.data_files(self.spark, location))
+        return self._input_digests[table.name]
+
+    def _base(self, table: Table, contents: _Contents) -> DataFrame:
+        rows = self._scan(table, contents.folders).drop(_WRITE)
+        return self._input(table).unionByName(rows) if contents.continues_input else rows
+
+    def _writes_after(self, table: Table, version: int) -> list[str]:
+        contents = self._manifest.tables.get(table.name, _Contents())
+        return [name for name in contents.folders + contents.patches if name >= _write_prefix(version + 1)]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table)
@@ -108,42 +156,62 @@ class Snapshot:
 class Update(Snapshot):
     """A run's writes. The run itself reads them at once; others do when it has ended well."""
 
+    _n_writes = 0
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, leaving the earlier ones as they are. Returns the added rows as written."""
         written = self._write(table, rows)
-        folders = self._contents(table).folders
-        folders.extend(written)
-        if table.partition_by is None and len(folders) > MAX_APPENDS:
-            self.replace(table, self.read(table))
+        contents = self._contents(table)
+        self._note_ids(table, contents, written)
+        contents.folders.extend(written)
+        if table.partition_by is None and len(contents.folders) > MAX_APPENDS:
+            self._fold_appends(table, contents)
         return self._scan(table, written).drop(_WRITE)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._manifest.tables[table.name] = _Contents(folders=self._write(table, rows))
+        contents = _Contents(folders=self._write(table, rows))
+        self._note_ids(table, contents, [])
+        self._manifest.tables[table.name] = contents
 
     def replace_dates(
         self, table: Table, rows: DataFrame, first: date | None, last: date | None
     ) -> None:
         """Make these rows the table's partitions from `first` to `last`, clearing the rest of them."""
-
-        def is_replaced(folder: str) -> bool:
-            day = date.fromisoformat(folder.rpartition("=")[2])
-            return (first or date.min) <= day <= (last or date.max)
-
         written = self._write(table, rows)
-        if not all(map(is_replaced, written)):
+        if not all(_is_dated(name, first, last) for name in written):
             raise ValueError(f"rows for {table.name} lie outside the dates {first} to {last}")
         contents = self._contents(table)
-        contents.folders = [name for name in contents.folders if not is_replaced(name)] + written
+        contents.folders = [name for name in contents.folders if not _is_dated(name, first, last)] + written
 
     def upsert(self, table: Table, rows: DataFrame, rewrite: bool = False) -> None:
         """Insert or replace rows by key. Only they are written, unless `rewrite` asks for all."""
         if not self.stores(table) and table.name not in self._manifest.inputs:
             self.replace(table, rows)
-        elif rewrite or len(self._contents(table).patches) >= MAX_PATCHES:
+        elif rewrite:
             self.replace(table, upserted(self.read(table), rows, table))
         else:
-            self._contents(table).patches.extend(self._write(table, rows))
+            written, contents = self._write(table, rows), self._contents(table)
+            self._note_ids(table, contents, written)
+            contents.patches.extend(written)
+            if len(contents.patches) > MAX_PATCHES:
+                self._fold_patches(table, contents)
+
+    def highest_id(self, table: Table) -> int:
+        """The id after which a numbered table continues; 0 if it is empty.
+
+        The manifest keeps it, so the table's input is searched only when its files have changed.
+        """
+        contents = self._manifest.tables.get(table.name, _Contents(continues_input=True))
+        self._note_ids(table, contents, [])
+        in_input = None
+        if contents.continues_input:
+            name, digest = f"{table.name}.highest_input_id", self._input_digest(table)
+            saved_digest, in_input = json.loads(self.mark(name) or "[null, null]")
+            if saved_digest != digest:
+                in_input = _highest(table, self._input(table))
+                self.set_mark(name, json.dumps([digest, in_input]))
+        return max({contents.highest_id, in_input} - {None}, default=0)
 
     def set_mark(self, name: str, value: str) -> None:
         self._manifest.marks[name] = value
@@ -151,19 +219,42 @@ class Update(Snapshot):
     def _contents(self, table: Table) -> _Contents:
         return self._manifest.tables.setdefault(table.name, _Contents(table.is_ledger))
 
+    def _note_ids(self, table: Table, contents: _Contents, written: list[str]) -> None:
+        unread = written if contents.highest_id is not None else contents.folders + contents.patches + written
+        if table.is_numbered and unread:
+            found = _highest(table, self._scan(table, unread))
+            contents.highest_id = max({contents.highest_id, found} - {None}, default=None)
+
+    def _fold_appends(self, table: Table, contents: _Contents) -> None:
+        """An append stays as it is until the later ones outgrow it, so a row is seldom written again."""
+        sizes = [stored_bytes(self._scan(table, [name])) for name in contents.folders]
+        kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        contents.folders[kept:] = self._write(table, self._scan(table, contents.folders[kept:]))
+
+    def _fold_patches(self, table: Table, contents: _Contents) -> None:
+        """The patches become one. The whole table is written only once they come to half its size."""
+        patches = self._scan(table, contents.patches)
+        if 2 * stored_bytes(patches) >= stored_bytes(self._base(table, contents)):
+            self.replace(table, self.read(table))
+        else:
+            contents.patches = self._write(table, _newest(patches, table))
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write to a new folder, whose name sorts after all that the table has had."""
-        sequence = len(self._contents(table).patches)
-        name = f"{_WRITE}={self._manifest.version:010d}-{sequence:03d}-{uuid.uuid4().hex[:12]}"
+        self._n_writes += 1
+        name = f"{_write_prefix(self.version)}-{self._n_writes:03d}-{uuid.uuid4().hex[:12]}"
         path = f"{self._state_dir}/{table.name}/{name}"
-        rows = rows.select(*(F.col(column.name).cast(column.type) for column in table.fields))
-        if table.partition_by is None:
-            rows.write.parquet(path)
-            return [name]
-        # Rebalancing gathers a date into few files, yet splits a date that is too large for a task.
-        # Creating files is the cost of a small write, so even that is shared among the tasks.
-        with unless_configured(self.spark, _MIN_TASK_SIZE, "1KB"):
-            rows.hint("rebalance", table.partition_by).write.parquet(path, partitionBy=table.partition_by)
+        order = [column for column in (table.partition_by, table.lookup) if column]
+        with step(f"write {table.name}"):
+            rows = rows.select(*(F.col(column.name).cast(column.type) for column in table.fields))
+            if table.partition_by is None:
+                (rows.sortWithinPartitions(order) if order else rows).write.parquet(path)
+                return [name]
+            # Rebalancing gathers a date into few files, yet splits a date that is too large for a task.
+            # Creating files is the cost of a small write, so even that is shared among the tasks.
+            with unless_configured(self.spark, _MIN_TASK_SIZE, "1KB"):
+                dated = rows.hint("rebalance", table.partition_by).sortWithinPartitions(order)
+                dated.write.parquet(path, partitionBy=table.partition_by)
         return [f"{name}/{partition}" for partition in files.names_in(self.spark, path)]
 
 
@@ -187,6 +278,12 @@ class StateFolder:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def commits(self) -> DataFrame:
+        """A stream with one row, of no columns, for each run that has ended well."""
+        folder = f"{self.path}/{_MANIFESTS}"
+        files.make_folder(self.spark, folder)
+        return self.spark.readStream.text(files.as_pattern(folder), wholetext=True).select()
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect writes that become visible together when the block ends without an error."""
@@ -233,5 +330,26 @@ def upserted(rows: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
     return rows.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
 
 
+def _newest(patches: DataFrame, table: Table) -> DataFrame:
+    newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_WRITE))
+    return patches.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+
+
+def _highest(table: Table, rows: DataFrame) -> int | None:
+    return rows.agg(F.max(*table.key)).first()[0]
+
+
+def _is_dated(folder: str, first: date | None, last: date | None) -> bool:
+    return (first or date.min) <= date.fromisoformat(folder.rpartition("=")[2]) <= (last or date.max)
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()
+
+
+def _write_prefix(version: int) -> str:
+    return f"{_WRITE}={version:010d}"
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimtally.functions.times import moment
+from claimtally.functions.times import moment, month_of
 from claimtally.operators.skew import join_lookup
-from claimtally.sources.schemas import BIGINT, ERROR_LOG, STRING, TIMESTAMP, Field, Table
+from claimtally.sources.schemas import BIGINT, DATE, ERROR_LOG, STRING, TIMESTAMP, Field, Table
 from claimtally.sources.scratch import materialize
 from claimtally.sources.state import Update
 from claimtally.streaming.runner import RUN_ONCE, Stream, StreamOptions
@@ -23,8 +23,10 @@ ERROR_INCIDENTS = Table(
         Field("end_ts", TIMESTAMP),
         Field("n_errors", BIGINT),
         Field("n_promises", BIGINT),
+        Field("end_month", DATE),
     ),
     key=("error_procedure", "start_ts"),
+    partition_by="end_month",
     is_ledger=True,
 )
 
@@ -39,6 +41,7 @@ ERROR_SLOTS = Table(
         Field("n_errors", BIGINT),
     ),
     is_ledger=True,
+    lookup="slot",
 )
 
 
@@ -47,26 +50,35 @@ def stream_error_incidents(
 ) -> DataFrame:
     """Keep a table of incidents: runs of one job's errors with at most 30 minutes between them.
 
-    A late error can extend an incident or unite two. Only such incidents are counted again.
+    It follows both the feed and the errors that jobs log in the state folder. A late error can extend an
+    incident or unite two. Only such incidents are counted again, and only the months from theirs on are
+    read and written.
     """
     stream = Stream(spark, "stream_error_incidents", data_dir, state_dir, options)
-    errors = stream.feed(ERROR_LOG).select("error_procedure", "error_ts", "ptp_id")
-    stream.run(errors.withColumn("slot", _slot_of("error_ts")), _gather)
-    return stream.state.read(ERROR_INCIDENTS)
+    stream.follow_log(ERROR_LOG, _gather)
+    return stream.state.read(ERROR_INCIDENTS).drop("end_month")
 
 
-def _gather(update: Update, errors: DataFrame, _: datetime) -> None:
+def _gather(update: Update, errors: DataFrame) -> None:
+    earliest = errors.agg(F.min("error_ts")).first()[0]
+    if earliest is None:
+        return
+    errors = errors.withColumn("slot", _slot_of("error_ts"))
     counts = errors.groupBy("error_procedure", "slot", "ptp_id").agg(F.count("*").alias("n_errors"))
     update.append(ERROR_SLOTS, counts)
 
+    first_month = (earliest - QUIET_GAP).date().replace(day=1)
+    recent = update.read(ERROR_INCIDENTS).where(F.col("end_month") >= first_month)
     bursts = errors.groupBy("error_procedure", "slot").agg(
         F.min("error_ts").alias("start_ts"), F.max("error_ts").alias("end_ts")
     )
-    spans = update.read(ERROR_INCIDENTS).unionByName(bursts.drop("slot"), allowMissingColumns=True)
-    incidents = materialize(_united(spans))
-    unchanged = incidents.where(~F.col("has_news")).drop("has_news")
-    recounted = _recounted(incidents.where("has_news"), update.read(ERROR_SLOTS))
-    update.replace(ERROR_INCIDENTS, unchanged.unionByName(recounted))
+    incidents = materialize(_united(recent.unionByName(bursts.drop("slot"), allowMissingColumns=True)))
+    touched = incidents.where("has_news")
+    first_slot = touched.agg(F.min(_slot_of("start_ts"))).first()[0]
+    slots = update.read(ERROR_SLOTS).where(F.col("slot") >= first_slot)
+    incidents = incidents.where("NOT has_news").drop("has_news").unionByName(_recounted(touched, slots))
+    dated = incidents.withColumn("end_month", month_of("end_ts"))
+    update.replace_dates(ERROR_INCIDENTS, dated, first_month, None)
 
 
 def _united(spans: DataFrame) -> DataFrame:

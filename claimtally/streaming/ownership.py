@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.functions.money import MONEY
-from claimtally.jobs.ownership.assignment import store_winners
+from claimtally.jobs.ownership.assignment import store_winners, unmerged
 from claimtally.operators.history import current_owners
 from claimtally.operators.matching import WINNING_CLAIMS, is_increase
 from claimtally.operators.skew import join_lookup
@@ -16,6 +16,7 @@ from claimtally.policy import STANDARD_OWNERSHIP, OwnershipPolicy
 from claimtally.sources.schemas import (
     BIGINT,
     INT,
+    MERGED_PROMISES,
     OWNERSHIP,
     OWNERSHIP_HISTORY,
     PAYMENTS,
@@ -28,13 +29,12 @@ from claimtally.sources.scratch import materialize
 from claimtally.sources.state import Update
 from claimtally.streaming.runner import RUN_ONCE, Stream, StreamOptions
 
-MERGED_PROMISES = Table("merged_promises", (Field("ptp_id", BIGINT),), key=("ptp_id",), is_ledger=True)
-
 PAYMENT_BASELINES = Table(
     "payment_baselines",
     (Field("matter_id", BIGINT), Field("previous_amount", MONEY)),
     key=("matter_id",),
     is_ledger=True,
+    lookup="matter_id",
 )
 
 CURRENT_OWNERS = Table(
@@ -49,6 +49,7 @@ CURRENT_OWNERS = Table(
     ),
     key=("ownership_id",),
     is_ledger=True,
+    lookup="ownership_id",
 )
 
 
@@ -62,16 +63,14 @@ def stream_ownership(
     """Run the ownership job on each batch of promises as it is inserted. Returns the ownership table.
 
     A batch is the promises that share a `loaded_ts`. Batches that arrive together are merged in their
-    order, and promises that are delivered again are skipped. Should a batch arrive in parts, each part
+    order, and promises that any job has merged are skipped. Should a batch arrive in parts, each part
     is merged as a batch of its own. The rulebook and all other tables are read afresh every time.
     """
 
     def merge(update: Update, promises: DataFrame, run_ts: datetime) -> None:
-        if update.stores(MERGED_PROMISES):
-            merged = read_for(update, MERGED_PROMISES, promises, "ptp_id")
-            promises = materialize(promises.distinct().join(merged, "ptp_id", "left_anti"))
-            if promises.isEmpty():
-                return
+        promises = unmerged(update, promises)
+        if promises.isEmpty():
+            return
         matcher = batch_matcher(update, run_ts, promises, payments_for(update, promises), policy)
         store_winners(update, matcher.timeline, matcher.winners_per_batch(), run_ts)
         update.append(MERGED_PROMISES, promises.select("ptp_id").distinct())
@@ -133,11 +132,17 @@ def stream_current_owners(
 ) -> DataFrame:
     """Keep a copy of each credit's current owner by following the audit trail. Returns the copy.
 
-    A change that arrives late is counted, but never overwrites a newer one.
+    It follows both the feed and the rows that jobs append in the state folder. A change that arrives late
+    is counted, but never overwrites a newer one.
     """
+
+    def apply(update: Update, changes: DataFrame) -> None:
+        stored = read_for(update, CURRENT_OWNERS, changes, "ownership_id")
+        touched = stored.join(changes.select("ownership_id").distinct(), "ownership_id")
+        as_changes = touched.withColumnsRenamed({"user_id": "new_user_id", "rule_score": "new_rule_score"})
+        trails = changes.withColumn("n_changes", F.lit(1)).unionByName(as_changes, allowMissingColumns=True)
+        update.upsert(CURRENT_OWNERS, current_owners(trails, F.sum("n_changes")))
+
     stream = Stream(spark, "stream_current_owners", data_dir, state_dir, options)
-    stream.run(
-        current_owners(stream.feed(OWNERSHIP_HISTORY)),
-        lambda update, owners, _: update.upsert(CURRENT_OWNERS, owners),
-    )
+    stream.follow_log(OWNERSHIP_HISTORY, apply)
     return stream.state.read(CURRENT_OWNERS)

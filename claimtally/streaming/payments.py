@@ -10,13 +10,26 @@ from claimtally.operators.commission import (
     commission,
     commission_inputs,
     cycle_payments,
-    first_payment_times,
+    earlier_first_payments,
     with_first_payment_flag,
 )
+from claimtally.operators.ownership import with_stamps
 from claimtally.operators.skew import group_sizes, join_lookup
 from claimtally.plans.inputs import read_for, read_methods
 from claimtally.policy import STANDARD_COMMISSION, CommissionPolicy
-from claimtally.sources.schemas import BIGINT, DATE, OWNERSHIP, PAYMENTS, RATES, TIMESTAMP, Field, Table
+from claimtally.sources.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    FIRST_PAYMENTS,
+    OWNERSHIP,
+    PAYMENT_STAMPS,
+    PAYMENTS,
+    RATES,
+    TIMESTAMP,
+    Field,
+    Table,
+)
 from claimtally.sources.scratch import materialize
 from claimtally.sources.state import Update
 from claimtally.streaming.runner import RUN_ONCE, Stream, StreamOptions
@@ -35,6 +48,7 @@ PAYMENT_RECORDS = Table(
     ),
     key=("matter_id",),
     is_ledger=True,
+    lookup="matter_id",
 )
 
 COMMISSION_TOTALS = Table(
@@ -49,27 +63,19 @@ COMMISSION_TOTALS = Table(
     ),
     key=("user_id", "cycle_date"),
     is_ledger=True,
+    lookup="cycle_date",
 )
 
-ACTIVATIONS = Table(
-    "activations",
-    (Field("matter_id", BIGINT), Field("first_payment_ts", TIMESTAMP)),
-    key=("matter_id",),
-    is_ledger=True,
-)
+ACTIVATIONS = FIRST_PAYMENTS.extended(name="activations")
 
-# What each payment gained by counting as its matter's first, in case an earlier one turns up.
-ACTIVATION_BONUSES = Table(
-    "activation_bonuses",
-    (
-        Field("payment_id", BIGINT),
-        Field("matter_id", BIGINT),
-        Field("payment_ts", TIMESTAMP),
-        Field("user_id", BIGINT),
-        Field("bonus", MONEY_TOTAL),
-    ),
-    key=("payment_id",),
+# Each payment that has arrived, and what the totals hold for it; no `user_id` if they hold nothing.
+COUNTED_PAYMENTS = PAYMENTS.extended(
+    Field("user_id", BIGINT),
+    Field("is_first_payment", BOOLEAN),
+    Field("commission", MONEY),
+    name="counted_payments",
     is_ledger=True,
+    lookup="payment_id",
 )
 
 
@@ -134,73 +140,58 @@ def stream_commission_totals(
 ) -> DataFrame:
     """Keep each agent's commission per day up to date as stamped payments arrive.
 
-    A late payment counts on its own date. If it precedes what was taken for its matter's first
-    payment, the bonus that went to that one is withdrawn.
+    A late payment counts on its own date. If it precedes what was taken for its matter's first payment,
+    the bonus that went to that one is withdrawn. When an ownership run in the state folder credits or
+    restamps a payment that has been counted, its commission moves with it.
     """
 
-    def add(update: Update, payments: DataFrame, _: datetime) -> None:
-        stored = read_for(update, ACTIVATIONS, payments)
-        earlier = materialize(
-            first_payment_times(payments)
-            .join(stored.withColumnRenamed("first_payment_ts", "superseded_ts"), "matter_id", "left")
-            .where(F.isnull("superseded_ts") | (F.col("first_payment_ts") < F.col("superseded_ts")))
-        )
+    def add(update: Update, arrived: DataFrame, _: datetime) -> None:
+        earlier = materialize(earlier_first_payments(arrived, read_for(update, ACTIVATIONS, arrived)))
         update.upsert(ACTIVATIONS, earlier)
-        withdrawn = _withdrawn_bonuses(update.read(ACTIVATION_BONUSES), earlier)
+        outdated = update.read(COUNTED_PAYMENTS)
+        if update.stores(COUNTED_PAYMENTS):
+            credits, stamps = (stream.news(update, table).select("payment_id") for table in watched)
+            outdated = _outdated(update, credits.union(stamps), earlier.dropna(subset="superseded_ts"))
 
-        priced = _priced(update, payments, policy)
-        update.append(ACTIVATION_BONUSES, priced.where("is_first_payment"))
-        earned = priced.select(
-            "user_id",
-            "cycle_date",
-            F.lit(1).alias("n_payments"),
-            F.col("is_first_payment").cast("int").alias("n_first"),
-            F.isnull("commission").cast("int").alias("n_unpriced"),
-            F.col("commission").alias("commission_total"),
-        )
-        add_to_totals(update, COMMISSION_TOTALS, earned.unionByName(withdrawn, allowMissingColumns=True))
+        counted = _counted(update, arrived.unionByName(outdated.select(PAYMENTS.columns)), policy)
+        update.upsert(COUNTED_PAYMENTS, counted)
+        add_to_totals(update, COMMISSION_TOTALS, _shares(counted, 1).union(_shares(outdated, -1)))
 
+    watched = [OWNERSHIP, PAYMENT_STAMPS]
     stream = Stream(spark, "stream_commission_totals", data_dir, state_dir, options)
-    stream.run(cycle_payments(stream.feed(PAYMENTS)).drop("loaded_ts"), add)
-    return stream.state.read(COMMISSION_TOTALS)
-
-
-def _priced(update: Update, payments: DataFrame, policy: CommissionPolicy) -> DataFrame:
-    """The new payments that earn, with their `commission` and the `bonus` that is part of it."""
-    flagged = with_first_payment_flag(payments, update.read(ACTIVATIONS), group_sizes(payments, "matter_id"))
+    stream.run(stream.feed(PAYMENTS).dropna(subset="payment_ts"), add, watching=watched)
+    return stream.state.read(COMMISSION_TOTALS).where("n_payments > 0")
+
+
+def _outdated(update: Update, recredited: DataFrame, superseded: DataFrame) -> DataFrame:
+    """The counted payments that a job has credited anew, or that are no longer their matter's first."""
+    moved = read_for(update, COUNTED_PAYMENTS, recredited, "payment_id")
+    moved = moved.join(recredited.distinct(), "payment_id")
+    firsts = read_for(update, COUNTED_PAYMENTS, superseded).where("is_first_payment")
+    overtaken = join_lookup(firsts, superseded, "matter_id", "left_semi", spread_by="payment_id")
+    return materialize(moved.unionByName(overtaken).distinct())
+
+
+def _counted(update: Update, payments: DataFrame, policy: CommissionPolicy) -> DataFrame:
+    """The payments as delivered, each with what it earns under the present stamps and ownership."""
+    stamped = cycle_payments(payments)
+    if update.stores(PAYMENT_STAMPS):
+        stamped = with_stamps(stamped, read_for(update, PAYMENT_STAMPS, payments, "payment_id"))
+    first_times = read_for(update, ACTIVATIONS, payments)
+    flagged = with_first_payment_flag(stamped, first_times, group_sizes(payments, "matter_id"))
     ownership = read_for(update, OWNERSHIP, payments, "payment_id")
-    inputs = commission_inputs(flagged, ownership, read_methods(update), update.read(RATES))
-    as_if_later = inputs.withColumns(
-        {
-            "commission": commission(policy),
-            "was_first": F.col("is_first_payment"),
-            "is_first_payment": F.lit(False),
-        }
-    )
-    return materialize(
-        as_if_later.select(
-            "payment_id",
-            "matter_id",
-            "payment_ts",
-            "user_id",
-            "cycle_date",
-            "commission",
-            (F.col("commission") - commission(policy)).alias("bonus"),
-            F.col("was_first").alias("is_first_payment"),
-        )
+    earning = commission_inputs(flagged, ownership, read_methods(update), update.read(RATES)).select(
+        "payment_id", "user_id", "is_first_payment", commission(policy).alias("commission")
     )
+    return materialize(payments.join(earning, "payment_id", "left"))
 
 
-def _withdrawn_bonuses(bonuses: DataFrame, earlier: DataFrame) -> DataFrame:
-    """A matter's first payment time only ever falls, so each bonus is withdrawn at most once."""
-    superseded = earlier.where(F.col("superseded_ts").isNotNull())
-    return (
-        join_lookup(bonuses, superseded, "matter_id", spread_by="payment_id")
-        .where(F.col("payment_ts") == F.col("superseded_ts"))
-        .select(
-            "user_id",
-            F.to_date("payment_ts").alias("cycle_date"),
-            F.lit(-1).alias("n_first"),
-            (-F.col("bonus")).alias("commission_total"),
-        )
+def _shares(counted: DataFrame, sign: int) -> DataFrame:
+    return counted.where(F.col("user_id").isNotNull()).select(
+        "user_id",
+        F.to_date("payment_ts").alias("cycle_date"),
+        F.lit(sign).alias("n_payments"),
+        (sign * F.col("is_first_payment").cast("int")).alias("n_first"),
+        (sign * F.isnull("commission").cast("int")).alias("n_unpriced"),
+        (sign * F.col("commission")).alias("commission_total"),
     )

@@ -38,6 +38,7 @@ PROMISE_INTAKE = Table(
     ),
     key=("ptp_date", "user_id"),
     is_ledger=True,
+    lookup="ptp_date",
 )
 
 _PROMISE_TERMS = ["ptp_id", "matter_id", "user_id", "ptp_ts", "first_payment", "monthly_amount"]
@@ -52,6 +53,7 @@ PROMISE_OUTCOMES = Table(
     ),
     key=("ptp_id",),
     is_ledger=True,
+    lookup="matter_id",
 )
 
 # The payments that have arrived so far, for promises that arrive after them.
@@ -65,8 +67,11 @@ SEEN_PAYMENTS = Table(
     ),
     key=("payment_id",),
     is_ledger=True,
+    lookup="matter_id",
 )
 
+_OPEN_SINCE = "stream_promise_outcomes.open_since"
+
 
 def stream_promise_intake(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, options: StreamOptions = RUN_ONCE
@@ -122,14 +127,18 @@ def stream_promise_outcomes(
     def follow(update: Update, arrivals: DataFrame, run_ts: datetime) -> None:
         promises = arrivals.where(F.col("ptp_id").isNotNull()).select(_PROMISE_TERMS)
         payments = update.append(SEEN_PAYMENTS, arrivals.where(F.col("ptp_id").isNull()))
-        expired = F.col("ptp_ts") + policy.window < moment(run_ts)
+        expired = F.col("ptp_ts") < moment(run_ts - policy.window)
+        open_since = datetime.fromisoformat(update.mark(_OPEN_SINCE) or datetime.min.isoformat())
+        update.set_mark(_OPEN_SINCE, (run_ts - policy.window).isoformat())
 
         findings = _kept(promises, read_for(update, SEEN_PAYMENTS, promises), policy)
         findings = findings.unionByName(promises, allowMissingColumns=True)
         if update.stores(PROMISE_OUTCOMES):
             known = read_for(update, PROMISE_OUTCOMES, arrivals)
             findings = _improvements(findings.unionByName(_kept(known, payments, policy)), known)
-            overdue = update.read(PROMISE_OUTCOMES).where((F.col("status") == "open") & expired)
+            # Both bounds reach the scan, which so skips all but the promises that have just expired.
+            was_open = (F.col("status") == "open") & (F.col("ptp_ts") >= moment(open_since))
+            overdue = update.read(PROMISE_OUTCOMES).where(was_open & expired)
             findings = findings.unionByName(overdue.drop("status"))
 
         status = first_label({"kept": F.col("kept_ts").isNotNull(), "broken": expired}, otherwise="open")

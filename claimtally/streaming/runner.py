@@ -1,18 +1,21 @@
 """Running a stream so that each micro-batch changes the state folder exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimtally.jobs.runs import failures_logged, job_run
 from claimtally.policy import DEFAULT_RUN_TS
+from claimtally.sources import files
 from claimtally.sources.parquet import stream_table, table_path
 from claimtally.sources.schemas import Table
 from claimtally.sources.scratch import scratch_table
 from claimtally.sources.state import StateFolder, Update
+from claimtally.steps import step
 from claimtally.tuning import unless_configured
 
 _QUERY_ID = "sql.streaming.queryId"
@@ -65,28 +68,62 @@ class Stream:
         path = table_path(self._feed_dir, table)
         return stream_table(self.state.spark, table, path, self._options.max_files_per_trigger)
 
+    def follow_log(self, table: Table, apply: Callable[[Update, DataFrame], None]) -> None:
+        """Run on each row of a numbered log once, whether the feed delivers it or a job appends it."""
+
+        def with_appended(update: Update, delivered: DataFrame, _: datetime) -> None:
+            (key,), mark = table.key, f"{self.name}.{table.name}"
+            appended = self.news(update, table)
+            if update.mark(mark):
+                appended = appended.where(F.col(key) > int(update.mark(mark)))
+            if (highest := appended.agg(F.max(key)).first()[0]) is not None:
+                update.set_mark(mark, str(highest))
+            apply(update, delivered.unionByName(appended))
+
+        if files.exists(self.state.spark, table_path(self._feed_dir, table)):
+            delivered = self.feed(table)
+        else:
+            nothing = f"{self.state.path}/progress/no_feed"
+            files.make_folder(self.state.spark, nothing)
+            delivered = stream_table(self.state.spark, table, nothing)
+        self.run(delivered, with_appended, watching=[table])
+
+    def news(self, update: Update, table: Table) -> DataFrame:
+        """At least the rows that jobs have committed to a watched table since the last micro-batch."""
+        return update.written_after(table, self._version_seen(update))
+
     def run(
         self,
         rows: DataFrame,
         apply: Callable[[Update, DataFrame, datetime], None],
         keep_failed_promises: bool = False,
+        watching: Sequence[Table] = (),
     ) -> None:
         """Call `apply` with the new or updated rows of each micro-batch, and block until the end.
 
         A micro-batch's id is saved with its writes, so one that Spark repeats after a stop is skipped.
         One that fails is logged and stops the stream, which starts again with that micro-batch.
+        A job's commit to one of the `watching` tables also starts a micro-batch, with or without rows.
         """
 
         def on_batch(micro_batch: DataFrame, batch_id: int) -> None:
             run_ts = self._options.now()
+            if watching:
+                micro_batch = micro_batch.where("is_delivered").drop("is_delivered")
             with ExitStack() as scratch:
-                with failures_logged(self.state, self.name, run_ts):
+                with failures_logged(self.state, self.name, run_ts), step("read feed"):
                     batch = scratch.enter_context(scratch_table(self.state.spark, micro_batch))
                 promises = batch if keep_failed_promises else None
                 with job_run(self.state, self.name, run_ts, promises) as update:
-                    if not batch.isEmpty() and self._advance(update, batch_id):
+                    seen = self._version_seen(update)
+                    has_news = any(update.changed_after(table, seen) for table in watching)
+                    if (has_news or not batch.isEmpty()) and self._advance(update, batch_id):
                         apply(update, batch, run_ts)
+                        update.set_mark(f"{self.name}.version", str(update.version))
 
+        if watching:
+            delivered = rows.withColumn("is_delivered", F.lit(True))
+            rows = delivered.unionByName(self.state.commits(), allowMissingColumns=True)
         every = self._options.every
         progress_dir = self._options.progress_dir or f"{self.state.path}/progress/{self.name}"
         writer = (
@@ -103,6 +140,9 @@ class Stream:
         finally:
             query.stop()
 
+    def _version_seen(self, update: Update) -> int:
+        return int(update.mark(f"{self.name}.version") or 0)
+
     def _advance(self, update: Update, batch_id: int) -> bool:
         """Mark the micro-batch as applied, unless it has been."""
         query_id = update.spark.sparkContext.getLocalProperty(_QUERY_ID)

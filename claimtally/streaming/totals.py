@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtally.plans.inputs import read_for
 from claimtally.sources.schemas import Table
 from claimtally.sources.state import Update
 
 
 def add_to_totals(update: Update, table: Table, increments: DataFrame) -> None:
-    """Add rows, which have the table's columns, to the totals of their keys. Null is a key too."""
+    """Add rows, which have the table's columns, to the totals of their keys.
+
+    Null is a key too, except in the table's `lookup` column.
+    """
     measures = [name for name in table.columns if name not in table.key]
     added = increments.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in measures))
     same_key = [F.col(f"added.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in table.key]
-    totals = added.alias("added").join(update.read(table).alias("stored"), same_key, "left")
+    stored = read_for(update, table, increments, table.lookup)
+    totals = added.alias("added").join(stored.alias("stored"), same_key, "left")
     sums = [(F.zeroifnull(f"added.{name}") + F.zeroifnull(f"stored.{name}")).alias(name) for name in measures]
     update.upsert(table, totals.select(*(f"added.{name}" for name in table.key), *sums))

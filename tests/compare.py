@@ -30,6 +30,12 @@ def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict() for row in result.collect()]
 
 
+def values_of(result: DataFrame, columns: str = "*") -> list[tuple]:
+    """These columns or expressions of each row, sorted with nulls first."""
+    rows = map(tuple, result.selectExpr(*columns.split()).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def by_key(result: DataFrame, key: str) -> dict:
     rows = result.collect()
     keyed = {row[key]: row for row in rows}

@@ -18,7 +18,7 @@ def test_every_query_is_a_command():
 
 
 def test_run_time_defaults_to_the_present():
-    arguments = build_parser().parse_args(["daily_commission", "tables"])
+    arguments = build_parser().parse_args(["daily_commission", "tables", "--state-dir", "state"])
     assert datetime.now() - arguments.run_ts < timedelta(minutes=1)
 
 
@@ -34,6 +34,14 @@ def test_job_takes_its_dates_and_policy_from_options(tmp_path, state_dir):
     assert pq.read_table(tmp_path / "result")["commission"].to_pylist() == [120]
 
 
-def test_stream_result_is_printed_without_an_output_folder(tmp_path, capsys):
-    main(["stream_first_payments", write_tables(tmp_path, payments=[payment(4711, 1)])])
+def test_stream_result_is_printed_without_an_output_folder(tmp_path, state_dir, capsys):
+    data_dir = write_tables(tmp_path, payments=[payment(4711, 1)])
+    main(["stream_first_payments", data_dir, "--state-dir", state_dir])
     assert "4711" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("command", ["daily_commission", "stream_ownership"])
+def test_job_or_stream_needs_a_state_folder(command, capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([command, "tables"])
+    assert "required: --state-dir" in capsys.readouterr().err

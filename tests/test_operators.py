@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from claimtally.operators import narrowing
 from claimtally.operators.components import connected_components
 from claimtally.operators.intervals import join_spans
+from claimtally.operators.narrowing import BatchKeys
 from claimtally.operators.ordering import (
     IdSequence,
     OrderedGroups,
@@ -20,8 +22,8 @@ from claimtally.operators.ordering import (
     with_consecutive_ids,
 )
 from claimtally.operators.range_search import search_ranges
-from claimtally.operators.skew import fits_broadcast, group_sizes, join_lookup, narrowed
-from claimtally.tuning import BROADCAST_KEYS, BROADCAST_ROWS, HOT_KEY_ROWS
+from claimtally.operators.skew import fits_broadcast, group_sizes, join_lookup
+from claimtally.tuning import BROADCAST_KEYS, BROADCAST_ROWS
 from tests.compare import by_key
 
 
@@ -58,19 +60,15 @@ def test_broadcast_is_allowed_up_to_the_limit_only(spark):
     assert not fits_broadcast(spark.range(limit + 1))
 
 
-@pytest.mark.parametrize("key_limit", [0, 100])
-def test_table_is_narrowed_only_by_a_batch_that_it_dwarfs(spark, key_limit):
+@pytest.mark.parametrize(("listed_rows", "key_limit"), [(100, 100), (0, 100), (0, 0)])
+def test_table_is_narrowed_only_by_a_batch_that_it_dwarfs(spark, monkeypatch, listed_rows, key_limit):
+    monkeypatch.setattr(narrowing, "_LISTED_ROWS", listed_rows)
     session = spark.newSession()
-    session.conf.set(HOT_KEY_ROWS.name, 10)
     session.conf.set(BROADCAST_KEYS.name, key_limit)
     rows = session.range(1000).withColumn("key", F.col("id") % 100)
-    few, many = session.range(3).toDF("key"), session.range(60).toDF("key")
-    assert Counter(row.key for row in narrowed(rows, few, "key", spread_by="id").collect()) == {
-        0: 10,
-        1: 10,
-        2: 10,
-    }
-    assert narrowed(rows, many, "key", spread_by="id") is rows
+    few, many = (BatchKeys(session.range(count).toDF("key"), "key") for count in (3, 60))
+    assert Counter(row.key for row in few.narrowed([rows], "id")[0].collect()) == {0: 10, 1: 10, 2: 10}
+    assert many.narrowed([rows], "id")[0] is rows
 
 
 @pytest.mark.parametrize("count", [0, 1, 500])

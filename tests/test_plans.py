@@ -5,12 +5,15 @@ from datetime import date
 
 import pytest
 
+from claimtally.jobs.intake.feeds import load_payments
+from claimtally.operators import skew
 from claimtally.plans.commission.factors import first_payment_flag, rate_as_of
-from claimtally.plans.inputs import payments_to_price, read_timeline
+from claimtally.plans.inputs import payments_to_price, read_for, read_timeline
 from claimtally.plans.matching.claims import match_candidates, winning_claims
 from claimtally.plans.matching.diagnostics import match_trace, unmapped_method_suggestions
 from claimtally.plans.matching.scenarios import matching_sensitivity
-from claimtally.sources.state import open_tables
+from claimtally.sources.schemas import OWNERSHIP
+from claimtally.sources.state import StateFolder, open_tables
 from tests.tables import payment, promise, write_tables
 
 
@@ -55,6 +58,24 @@ def test_cycle_date_reaches_the_payment_files(unaided_spark, sample_dir, plan_of
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(payment_ts,2024-12-31", plan)
 
 
+def test_pricing_a_day_reads_only_that_day_of_the_loaded_payments(spark, tmp_path, state_dir, plan_of):
+    payments = [payment(day, 1, payment_ts=f"2024-03-0{day}") for day in (1, 2, 3)]
+    load_payments(spark, write_tables(tmp_path, payments=payments), state_dir)
+    day = date(2024, 3, 2)
+    priced = payments_to_price(open_tables(spark, state_dir), day, day)
+    assert re.search(r"PartitionFilters: .*payment_date#\d+ >= 2024-03-02", plan_of(priced))
+    (payment_file,) = (name for name in priced.inputFiles() if "/payments" in name)
+    assert "payment_date=2024-03-02" in payment_file
+
+
+def test_small_batch_filters_stored_rows_and_patches_in_their_scans(spark, sample_dir, state_dir, plan_of):
+    with StateFolder(spark, state_dir, sample_dir).update() as update:
+        update.upsert(OWNERSHIP, update.read(OWNERSHIP).limit(5))
+    plan = plan_of(read_for(update, OWNERSHIP, spark.range(7, 9).toDF("payment_id"), "payment_id"))
+    scans = re.findall("PushedFilters: .*", plan)
+    assert len(scans) > 1 and all("In(payment_id, [7,8])" in scan for scan in scans)
+
+
 def test_unused_columns_are_not_read(unaided_spark, sample_dir, plan_of):
     schemas = re.findall("ReadSchema: .*", plan_of(first_payment_flag(unaided_spark, sample_dir)))
     assert schemas and not any("amount" in schema for schema in schemas)
@@ -73,3 +94,13 @@ def test_crowded_matter_is_summarised_without_forming_its_pairs(spark, tmp_path)
     assert {(row.payment_id, row.n_pairs) for row in pairs} == {(0, count)}
     leading = timeline.leading_pairs(timeline.terms(), alike=[]).collect()
     assert sorted((row.payment_id, row.ptp_id) for row in leading) == [(number, 0) for number in range(count)]
+
+
+def test_no_crowded_matter_is_overlooked_for_there_being_many(strained_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "_MIN_GROUPS_LISTED", 1)
+    rows = [(number, min(number // 50, 40)) for number in range(2003)]
+    tables = {"promises": [promise(*row) for row in rows], "payments": [payment(*row) for row in rows]}
+    timeline = read_timeline(open_tables(strained_spark, write_tables(tmp_path, **tables)))
+    assert not timeline.payment_sizes.is_complete
+    pairs = timeline.counted_pairs(timeline.terms()).groupBy("n_pairs").count()
+    assert dict(pairs.collect()) == {50: 2000, 1: 9}

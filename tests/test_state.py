@@ -82,6 +82,35 @@ def test_appends_are_folded_in_and_earlier_versions_stay_readable(state, monkeyp
     assert len({Path(name).parent for name in state.read(SCORES).inputFiles()}) == 1
 
 
+def test_large_writes_are_left_alone_when_small_ones_are_folded(state, monkeypatch):
+    monkeypatch.setattr(state_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(state_module, "MAX_APPENDS", 2)
+    with state.update() as update:
+        large = update.append(SCORES, state.spark.range(20_000).withColumn("score", F.xxhash64("id")))
+        for number in (1, 2, 3):
+            update.append(SCORES, scores(state, {-number: 0}))
+            update.upsert(SCORES, scores(state, {0: number}))
+
+    rows = state.read(SCORES)
+    assert set(large.inputFiles()) < set(rows.inputFiles())
+    assert len({Path(name).parent for name in rows.inputFiles()}) == 3
+    assert sorted(map(tuple, rows.where("id <= 0").collect())) == [(-3, 0), (-2, 0), (-1, 0), (0, 3)]
+
+
+def test_highest_id_is_searched_for_only_in_new_input(spark, tmp_path, state_dir, monkeypatch):
+    numbered = SCORES.extended(is_numbered=True)
+    deliver(tmp_path, SCORES, [{"id": 5}])
+    state = StateFolder(spark, state_dir, str(tmp_path))
+    with state.update() as update:
+        update.append(numbered, scores(state, {update.highest_id(numbered) + 1: 0}))
+    with monkeypatch.context() as patch, state.update() as update:
+        patch.delattr(state_module, "_highest")
+        assert update.highest_id(numbered) == 6
+    deliver(tmp_path, SCORES, [{"id": 9}])
+    with state.update() as update:
+        assert update.highest_id(numbered) == 9
+
+
 def test_rows_outside_the_replaced_dates_are_refused(state):
     rows = scores(state, {1: 1}).withColumn("day", F.lit(date(2024, 3, 9)))
     with pytest.raises(ValueError, match="outside the dates"), state.update() as update:
