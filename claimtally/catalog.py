@@ -1,6 +1,7 @@
 """Everything that can be run by name. Each entry takes (spark, data_dir) and returns a DataFrame."""
 
-from claimtally.jobs.commission import cycles, end_to_end
+from claimtally.jobs import close
+from claimtally.jobs.commission import cycles, end_to_end, history
 from claimtally.jobs.intake import feeds, rulebook
 from claimtally.jobs.ownership import assignment, upkeep
 from claimtally.jobs.summaries import monthly
@@ -13,7 +14,9 @@ from claimtally.plans.promises import keeping
 from claimtally.streaming import incidents, ownership, payments, promises
 
 JOBS = (
+    close.close_books,
     rulebook.install_rulebook,
+    rulebook.vet_rulebook,
     rulebook.register_unmapped_methods,
     feeds.load_promises,
     feeds.load_payments,
@@ -32,6 +35,7 @@ JOBS = (
     end_to_end.promises_to_commission,
     end_to_end.rerun_commission_cycles,
     end_to_end.commission_adjustments,
+    history.commission_history,
     monthly.agent_monthly_statement,
     monthly.approx_paying_matters,
     kept_promises.promise_kept_model,
@@ -79,6 +83,7 @@ REPORTS = (
     review.missed_cycle_payments,
     review.reversal_clawbacks,
     review.commission_audit_sample,
+    history.commission_changes,
     integrity.check_constraints,
     integrity.check_references,
     integrity.reconcile_stamps,

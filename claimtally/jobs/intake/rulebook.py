@@ -1,4 +1,4 @@
-"""Installing the rulebook and extending its method mappings."""
+"""Vetting and installing the rulebook, and extending its method mappings."""
 
 from datetime import datetime
 
@@ -9,6 +9,7 @@ from claimtally.functions.labels import holds
 from claimtally.functions.text import fold_method
 from claimtally.jobs.runs import job_run
 from claimtally.operators.constraints import enforce, identity_checks, length_checks, with_defaults
+from claimtally.operators.vetting import rulebook_issues
 from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources.parquet import empty_table, read_verified, table_path
 from claimtally.sources.schemas import (
@@ -24,7 +25,8 @@ from claimtally.sources.schemas import (
 )
 from claimtally.sources.scratch import materialize
 from claimtally.sources.starter_rulebook import starter_rulebook
-from claimtally.sources.state import StateFolder
+from claimtally.sources.state import StateFolder, Update
+from claimtally.steps import step
 
 
 def install_rulebook(
@@ -36,17 +38,14 @@ def install_rulebook(
 ) -> DataFrame:
     """Validate and store the rulebook, and create the state tables that don't exist yet.
 
-    The rulebook is that of `data_dir`, or the built-in one if `starter` is set. Installing again
-    replaces the rulebook and nothing else. Returns each installed method with its category's rules.
+    The rulebook is that of `data_dir`, or the built-in one if `starter` is set. Repeated keys, missing
+    values and over-long names are refused. Installing again replaces the rulebook and nothing else.
+    Returns each installed method with its category's rules.
     """
     state = StateFolder(spark, state_dir, data_dir)
     with job_run(state, "install_rulebook", run_ts) as update:
         rulebook = starter_rulebook(spark) if starter else _supplied_rulebook(spark, data_dir)
-        for table, rows in rulebook.items():
-            update.replace(table, enforce(table, with_defaults(table, rows, run_ts), identity_checks(table)))
-        for table in (OWNERSHIP, TRACED_HISTORY, TRACED_ERROR_LOG):
-            if not update.stores(table):
-                update.append(table, empty_table(spark, table))
+        _install(update, _completed(rulebook, run_ts))
 
     can_score = F.col("category_name").isNotNull() & holds("is_active")
     return (
@@ -67,6 +66,36 @@ def install_rulebook(
     )
 
 
+def vet_rulebook(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, run_ts: datetime = DEFAULT_RUN_TS
+) -> DataFrame:
+    """List the faults of the rulebook in `data_dir`, and install it unless one of them is blocking.
+
+    Over-long names, and mappings whose names match, are blocking. Unknown categories, empty bands and
+    overlapping rules are warnings. `n_promises` counts the promises that the faulty row applies to.
+    """
+    state = StateFolder(spark, state_dir, data_dir)
+    with job_run(state, "vet_rulebook", run_ts) as update:
+        rulebook = _completed(_supplied_rulebook(spark, data_dir), run_ts)
+        issues = materialize(rulebook_issues(rulebook, update.read(PROMISES)))
+        if issues.where("is_blocking").isEmpty():
+            _install(update, rulebook)
+    return issues
+
+
+@step("install")
+def _install(update: Update, rulebook: dict[Table, DataFrame]) -> None:
+    for table, rows in rulebook.items():
+        update.replace(table, enforce(table, rows, identity_checks(table) + length_checks(table)))
+    for table in (OWNERSHIP, TRACED_HISTORY, TRACED_ERROR_LOG):
+        if not update.stores(table):
+            update.append(table, empty_table(update.spark, table))
+
+
+def _completed(rulebook: dict[Table, DataFrame], run_ts: datetime) -> dict[Table, DataFrame]:
+    return {table: with_defaults(table, rows, run_ts) for table, rows in rulebook.items()}
+
+
 def _supplied_rulebook(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
     return {
         table: read_verified(

@@ -45,7 +45,12 @@ def identity_checks(table: Table) -> list[Check]:
 
 
 def length_checks(table: Table) -> list[Check]:
-    return [max_length(field.name, field.max_length) for field in table.fields if field.max_length]
+    """The table's texts keep their limits. Trailing spaces, which mean nothing in a name, don't count."""
+    return [
+        Check("max_length", field.name, F.count_if(F.length(F.rtrim(field.name)) > field.max_length))
+        for field in table.fields
+        if field.max_length
+    ]
 
 
 def count_violations(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimtally.jobs.intake.feeds import load_payments, load_promises, log_failed_batches
-from claimtally.jobs.intake.rulebook import install_rulebook, register_unmapped_methods
-from claimtally.jobs.ownership.assignment import assign_ownership
+from claimtally.jobs.intake.rulebook import install_rulebook, register_unmapped_methods, vet_rulebook
+from claimtally.jobs.ownership.assignment import assign_ownership, retry_failed_promises
 from claimtally.operators.constraints import ConstraintViolation, enforce, length_checks
 from claimtally.plans.commission.factors import first_payment_flag
 from claimtally.policy import DEFAULT_RUN_TS
@@ -24,13 +24,15 @@ from claimtally.sources.schemas import (
     PAYMENTS,
     PROMISES,
     SCORING_RULES,
+    TRACED_ERROR_LOG,
 )
 from claimtally.sources.state import open_tables
-from tests.compare import by_key
+from tests.compare import by_key, values_of
 from tests.tables import (
     RULEBOOK,
     arrangement,
     as_arrow,
+    category,
     deliver,
     error,
     mapping,
@@ -63,7 +65,33 @@ def test_late_payments_join_their_date_and_nothing_is_landed_twice(spark, tmp_pa
     assert totals["accepted"][:5] == (date(2024, 3, 5), "accepted", 2, Decimal(200), 1)
     assert totals["no_matter"].n_payments == 1
     assert len(list(Path(state_dir).glob("payments/*/payment_date=2024-03-05"))) == 2
-    assert set(by_key(first_payment_flag(spark, state_dir), "payment_id")) == {1, 3}
+    assert set(by_key(first_payment_flag(spark, state_dir), "payment_id")) == {1, 2, 3}
+
+
+@pytest.mark.parametrize(
+    ("load", "table", "row", "column"),
+    [(load_payments, PAYMENTS, payment, "amount"), (load_promises, PROMISES, promise, "monthly_amount")],
+)
+def test_sound_file_hides_none_that_lacks_a_column(spark, tmp_path, state_dir, load, table, row, column):
+    deliver(tmp_path, table, [row(1, 1)])
+    broken = deliver(tmp_path, table, [])
+    pq.write_table(as_arrow(table, [row(2, 1)]).drop_columns(column), broken)
+    with pytest.raises(SchemaMismatch, match=f"{broken.name}: {column} should be .* but is missing"):
+        load(spark, str(tmp_path), state_dir)
+    assert open_tables(spark, state_dir).read(TRACED_ERROR_LOG).first().error_stage == f"verify {table.name}"
+
+    pq.write_table(as_arrow(table, [row(2, 1)]), broken)
+    load(spark, str(tmp_path), state_dir)
+    assert open_tables(spark, state_dir).read(table).count() == 2
+
+
+def test_repaired_payment_leaves_the_quarantine_and_never_returns(spark, tmp_path, state_dir):
+    deliver(tmp_path, PAYMENTS, [payment(1, 1, amount=None), payment(2, None)])
+    load_payments(spark, str(tmp_path), state_dir)
+    for amount in (100, None):
+        deliver(tmp_path, PAYMENTS, [payment(1, 1, amount=amount)])
+        totals = load_payments(spark, str(tmp_path), state_dir)
+        assert values_of(totals, "status n_payments") == [("accepted", 1), ("no_matter", 1)]
 
 
 def test_loading_promises_again_adds_nothing(spark, tmp_path, state_dir):
@@ -85,6 +113,9 @@ def test_strict_intake_keeps_a_failed_batch_and_passes_on_the_others(spark, tmp_
     assert set(by_key(tables.read(PROMISES), "ptp_id")) == {3}
     assert tables.read(ERROR_LOG).count() == 4
 
+    retry_failed_promises(spark, data_dir, state_dir)
+    assert set(by_key(open_tables(spark, state_dir).read(PROMISES), "ptp_id")) == {1, 2, 3}
+
 
 @pytest.mark.parametrize(
     ("faulty", "complaint"),
@@ -92,6 +123,8 @@ def test_strict_intake_keeps_a_failed_batch_and_passes_on_the_others(spark, tmp_
         ({"scoring_rules": [rule(1, 1, 10), rule(1, 3, 20)]}, "duplicate_key on rule_id"),
         ({"scoring_rules": [rule(1, 1, 10, is_active=None)]}, "not_null on is_active"),
         ({"method_mappings": [mapping("Card", None)]}, "not_null on category_id"),
+        ({"method_categories": [category(1, "x" * 51, 1)]}, "max_length on category_name"),
+        ({"scoring_rules": [rule(1, 1, 10, rule_name="x" * 101)]}, "max_length on rule_name"),
     ],
 )
 def test_faulty_rulebook_is_refused_whole(spark, tmp_path, state_dir, faulty, complaint):
@@ -100,6 +133,40 @@ def test_faulty_rulebook_is_refused_whole(spark, tmp_path, state_dir, faulty, co
     assert not open_tables(spark, state_dir).stores(METHOD_CATEGORIES)
 
 
+def test_vetting_installs_despite_warnings_and_refuses_blocking_faults(spark, tmp_path, state_dir):
+    tables = {
+        "method_categories": [category(1, "é" * 50 + "  ", 1)],
+        "method_mappings": [mapping("Transfer", 1), mapping("Points", 9)],
+        "scoring_rules": [
+            rule(1, 1, 10, max_amount=100),
+            rule(2, 1, 10, min_amount=100, max_amount=200),
+            rule(3, 1, 10, min_amount="200.01"),
+            rule(4, 1, 10, min_amount=500, max_amount=400),
+            rule(5, 1, 10, is_active=False),
+            rule(6, 9, 10),
+        ],
+        "promises": [*[promise(1, 1)] * 2, promise(2, 1, payment_method="TRANSFER ", is_settlement=True)],
+    }
+    assert values_of(vet_rulebook(spark, write_tables(tmp_path / "first", **tables), state_dir)) == [
+        ("method_mappings", "Points", "unknown_category", False, 0),
+        ("scoring_rules", "1", "overlap", False, 1),
+        ("scoring_rules", "2", "overlap", False, 1),
+        ("scoring_rules", "4", "empty_band", False, 1),
+        ("scoring_rules", "6", "unknown_category", False, 0),
+    ]
+
+    tables["method_categories"] = [category(1, "é" * 51, 1)]
+    tables["method_mappings"] = [mapping("Transfer", 1), mapping("transfer ", 1)]
+    issues = vet_rulebook(spark, write_tables(tmp_path / "second", **tables), state_dir)
+    assert values_of(issues.where("is_blocking"), "row_key issue n_promises") == [
+        ("1", "name_too_long", 2),
+        ("Transfer", "same_name", 2),
+        ("transfer ", "same_name", 2),
+    ]
+    installed = open_tables(spark, state_dir).read(METHOD_MAPPINGS)
+    assert values_of(installed, "payment_method") == [("Points",), ("Transfer",)]
+
+
 def test_over_long_method_name_breaks_the_length_check(spark):
     names = spark.createDataFrame(as_arrow(METHOD_MAPPINGS, [mapping("é" * 100, 1), mapping("x" * 101, 1)]))
     with pytest.raises(ConstraintViolation, match=r"max_length on payment_method \(1\)"):
