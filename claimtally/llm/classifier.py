@@ -76,10 +76,13 @@ class QualityClassifier:
         values = self.ratios[gram]
         lengths = np.sqrt(np.bincount(owner, values**2, len(batch)))
         products = np.bincount(owner, values * self.weights[gram], len(batch))
-        return {"doc_id": batch["doc_id"], "score": _sigmoid(products / np.maximum(lengths, 1e-12) + self.bias)}
+        scores = _sigmoid(products / np.maximum(lengths, 1e-12) + self.bias)
+        return {"doc_id": batch["doc_id"], "score": scores}
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityClassifier:
+def train_classifier(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> QualityClassifier:
     """Learn from the documents whose `label` in `labels` (doc_id, label) is 1 for good or 0 for bad.
 
     Other labels and null ids are ignored, and so is a document that has both labels. Repeated rows of
@@ -94,16 +97,19 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     with workspace(docs.sparkSession) as store:
         labels = broadcast_if_small(store(labels.select("doc_id", "label")), limit=BROADCAST_KEYS)
         labelled = keyed(docs.select("doc_id", "text").join(labels, "doc_id"), "label")
-        examples = store(map_texts(labelled, _examples, f"doc {DOC_KEY}, label int, size int, grams array<int>"))
+        schema = f"doc {DOC_KEY}, label int, size int, grams array<int>"
+        examples = store(map_texts(labelled, _examples, schema))
         rows, good, grams = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), F.sum("size")).first()
         ratios = _log_count_ratios(examples, training)
         if good in (0, rows):
-            return QualityClassifier(ratios, np.zeros_like(ratios), float(np.log((good + 1) / (rows - good + 1))))
+            odds = (good + 1) / (rows - good + 1)
+            return QualityClassifier(ratios, np.zeros_like(ratios), float(np.log(odds)))
 
         share = min(1, training.max_rows / rows, training.max_grams / max(grams, 1))
         draw = F.pmod(F.xxhash64(F.lit(training.seed), "doc"), 1 << 40)
         sample = examples.where(draw < share * (1 << 40)).repartition(1).sortWithinPartitions(draw, "doc")
-        fitted = sample.mapInArrow(partial(_fit, ratios, training), "weight float").toArrow()["weight"].to_numpy()
+        fitted = sample.mapInArrow(partial(_fit, ratios, training), "weight float")
+        fitted = fitted.toArrow()["weight"].to_numpy()
     return QualityClassifier(ratios, fitted[:-1], float(fitted[-1]))
 
 
@@ -115,11 +121,12 @@ def gram_indicators(texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     spellings, codes = words.distinct()
     is_echo = ~changes(codes) & (words.position > 0)
-    alphabets = {WORD_GRAMS: hash_each(spellings)[codes], SHAPE_GRAMS: mix(_shapes(spellings)[codes] * 2 + is_echo)}
+    shapes = mix(_shapes(spellings)[codes] * 2 + is_echo)
+    alphabets = [(WORD_GRAMS, hash_each(spellings)[codes]), (SHAPE_GRAMS, shapes)]
     owner, remaining = words.owner.astype(np.uint64) << FEATURE_BITS, words.remaining
     cells = [
         (owner | words.gram_hashes(hashes, width) >> 64 - FEATURE_BITS)[remaining >= width]
-        for widths, hashes in alphabets.items()
+        for widths, hashes in alphabets
         for width in widths
     ]
     cells = np.sort(np.concatenate(cells)).view(np.int64)
@@ -181,7 +188,9 @@ def _log_count_ratios(examples: DataFrame, training: Training) -> np.ndarray:
     return ratios
 
 
-def _fit(ratios: np.ndarray, training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit(
+    ratios: np.ndarray, training: Training, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The calibrated weights, and last the bias, which is the weight of a feature that every text has."""
     vectors, signs = [], []
     for batch in batches:

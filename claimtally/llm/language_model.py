@@ -68,7 +68,7 @@ def score_texts(docs: DataFrame, held_out: Column, settings: ModelSettings = Mod
     A null text is just its end. A null `held_out` is false, and repeated rows each count. Without
     training rows the model is the untrained one. `score` varies slightly with the input's partitioning.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), holds(held_out).alias("held_out"), "text")
     with workspace(docs.sparkSession) as store:
         counts = map_texts(texts, partial(_count, settings), "word binary, class long, seen long, count long")
         sums = (F.sum(name).alias(name) for name in ("seen", "count"))
@@ -108,7 +108,8 @@ class _Tokens:
         words = Words.of(texts, lower=True)
         spellings, codes = words.distinct()
         with_end = pa.concat_arrays([spellings, pa.array([END], spellings.type)])
-        return cls(with_end, np.insert(codes, words.offsets[1:], len(spellings)), offsets_of(words.counts + 1))
+        codes = np.insert(codes, words.offsets[1:], len(spellings))
+        return cls(with_end, codes, offsets_of(words.counts + 1))
 
 
 @dataclass(frozen=True)
@@ -138,7 +139,7 @@ class _Lexicon:
 
     @property
     def class_weights(self) -> np.ndarray:
-        """The sum of the smoothed counts in each class, with a share for the unseen where there can be any."""
+        """The sum of each class's smoothed counts, with a share for unseen words where there can be any."""
         is_open = (np.arange(self.settings.classes) > self.settings.word_classes) | (self.class_words == 0)
         return self.class_tokens + self.settings.smoothing * (self.class_words + is_open)
 

@@ -128,7 +128,8 @@ def _plan(docs: DataFrame, weights: DataFrame, share: float, max_repeats: int, s
         quotas = store(histograms.groupBy("origin").applyInArrow(quotas_of, schema))
 
         lengths = hot_groups(sized, "origin", "size")
-        drawn = lengths.join(sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc")), quotas, spread_by="doc")
+        drawn = lengths.join(sized, quotas, spread_by="doc")
+        drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), "doc"))
         ranked = OrderedGroups.of(drawn, lengths.keys, ["draw", "doc"], [lengths])
         ranked = ranked.with_running(rank=running_count(F.lit(True))).rows
         copies = F.col("passes") + (F.col("rank") <= F.col("extra")).cast("long")

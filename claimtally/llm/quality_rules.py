@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ from claimtally.llm.words import (
 )
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
-_NORMAL_BYTE = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"123456789", b"0" * 9)), "u1")
+_NORMAL_BYTE = np.frombuffer(bytes.maketrans(b"123456789", b"000000000").lower(), np.uint8)
 
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _LINES = "array<struct<line: long, number: long, words: long>>"
@@ -78,7 +77,8 @@ def apply_quality_rules(
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns and without their boilerplate lines."""
     changed = _verdicts(docs, rules, host).where("NOT kept OR removed_words > 0")
-    rows = attach(wrapped(docs, doc_key(host)), stored(changed.select("doc", "kept", "removed_lines").distinct()))
+    changes = stored(changed.select("doc", "kept", "removed_lines").distinct())
+    rows = attach(wrapped(docs, doc_key(host)), changes)
     lines, numbers = F.col("lines"), F.sequence(F.lit(0).cast("long"), F.size("lines") - 1)
     left = F.transform(F.array_except(numbers, "removed_lines"), lambda number: lines[number])
     return unwrapped(
@@ -147,7 +147,7 @@ def _measure(batch: pa.RecordBatch) -> dict:
         "n_words": words.counts,
         "word_chars": np.diff(text_letters) - count_within(~starts_character(words.letters), text_letters),
         "n_symbols": count_within(_IS_SYMBOL[words.letters], text_letters),
-        "n_dup_lines": [_repeated_lines(text or b"") for text in pc.cast(batch["text"], "binary").to_pylist()],
+        "n_dup_lines": [_repeated_lines(text or b"") for text in batch["text"].cast("binary").to_pylist()],
         "n_repeat_words": count_within(_in_repeated_triple(words, codes), words.offsets),
         "lines": _lines(words, normal_hashes),
     }

@@ -90,7 +90,8 @@ def with_totals(rows: DataFrame, groups: GroupSizes, **aggregates: Column) -> Da
     is_hot = groups.is_in(groups.shards)
     hot = rows.where(is_hot)
     totals = hot.groupBy(*groups.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return rows.where(~is_hot).withColumns(windowed).unionByName(hot.join(F.broadcast(totals), [*groups.keys]))
+    hot = hot.join(F.broadcast(totals), [*groups.keys])
+    return rows.where(~is_hot).withColumns(windowed).unionByName(hot)
 
 
 def only_with(rows: DataFrame, facts: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ class Encoder:
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """The number of bytes that each id stands for, if the tokenizer is a plain byte-level one."""
-    model, added, splitter = definition["model"], definition["added_tokens"], definition["pre_tokenizer"] or {}
+    model, added = definition["model"], definition["added_tokens"]
+    splitter = definition["pre_tokenizer"] or {}
     is_plain = (
         (model.get("type"), splitter.get("type"), definition["normalizer"]) == ("BPE", "ByteLevel", None)
         and splitter.get("use_regex", True)

@@ -63,7 +63,11 @@ def test_telling_words_are_learnt_from_a_bounded_sample_and_found_anywhere(sessi
 
 @pytest.mark.parametrize(
     ("labels", "score"),
-    [([], 1 / 2), ([(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 0), (99, 0)], 3 / 4), ([(3, 0)], 1 / 3)],
+    [
+        ([], 1 / 2),
+        ([(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 0), (99, 0)], 3 / 4),
+        ([(3, 0)], 1 / 3),
+    ],
 )
 def test_with_one_class_or_none_all_texts_get_its_smoothed_share(spark, labels, score):
     docs = documents(spark, ["a b", "a b", "c", None, "d"], ids=[1, 1, 2, 3, None])
@@ -72,7 +76,8 @@ def test_with_one_class_or_none_all_texts_get_its_smoothed_share(spark, labels,
 
 
 def test_labelled_texts_without_words_and_no_documents(spark):
-    labels, blank, none = labelled(spark, [(0, 0), (1, 1)]), documents(spark, [None, ""]), documents(spark, [])
+    labels = labelled(spark, [(0, 0), (1, 1)])
+    blank, none = documents(spark, [None, ""]), documents(spark, [])
     assert train_classifier(blank, labels).score(blank).first().score == pytest.approx(0.5, abs=0.1)
     assert train_classifier(none, labels).score(none).isEmpty()
 

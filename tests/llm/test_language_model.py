@@ -24,7 +24,8 @@ def assert_counted(scored, texts, held_out):
     for doc_id, own in tokens.items():
         row, known = scored[doc_id], sum(token in counts for token in own)
         assert row[1:5] == (held_out(doc_id), len(own), known, counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((counts[token] + 0.1) / total) for token in own))
+        base_score = sum(math.log10((counts[token] + 0.1) / total) for token in own)
+        assert row.base_score == pytest.approx(base_score)
         assert -math.inf < row.score < 0
 
 
@@ -70,10 +71,13 @@ def model():
     return untrained.with_parameters(np.random.default_rng(1).normal(size=len(untrained.parameters)))
 
 
-def test_probabilities_after_any_context_sum_to_one(model):
+@pytest.mark.parametrize("scale", [1, 12])
+def test_probabilities_after_any_context_sum_to_one(model, scale):
+    model = model.with_parameters(model.parameters * scale)
     for context in ([0, 0], [3, 1], [2, 3]):
         before = np.repeat(np.array(context)[:, None], 4, axis=1)
-        assert (10 ** model.log10_probabilities(before, np.arange(4))).sum() == pytest.approx(1, abs=1e-5)
+        probabilities = 10 ** model.log10_probabilities(before, np.arange(4))
+        assert probabilities.sum() == pytest.approx(1, abs=1e-5 * scale)
 
 
 def test_gradient_is_that_of_the_contrastive_likelihood(model):
@@ -85,5 +89,6 @@ def test_gradient_is_that_of_the_contrastive_likelihood(model):
         return -np.log1p(1 / odds[np.arange(3), symbols]).sum() - np.log1p(odds[:, decoys]).sum()
 
     steps = np.eye(len(model.parameters)) * 1e-5
-    slopes = [(likelihood(model.parameters + step) - likelihood(model.parameters - step)) / 2e-5 for step in steps]
+    flat = model.parameters
+    slopes = [(likelihood(flat + step) - likelihood(flat - step)) / 2e-5 for step in steps]
     assert model.gradient(before, symbols, decoys) == pytest.approx(slopes, abs=1e-4)

@@ -41,7 +41,7 @@ def test_excess_of_full_sources_is_shared_again_until_none_is_over(session):
     sizes = {"a": 10, "b": 80, "c": 410, None: 400, "unweighted": 100}
     sources = [source for source, size in sizes.items() for _ in range(size // 10)]
     docs = documents(session, [prose(n, 10) for n in range(100)], sources=sources, clashing=True)
-    weights = weighted(session, [("a", 5.0), ("b", 2.0), ("c", 2.0), ("c", 1.0), (None, 1.0), ("absent", 9.0)])
+    weights = weighted(session, zip(["a", "b", "c", "c", None, "absent"], [5.0, 2.0, 2.0, 1.0, 1.0, 9.0]))
 
     plan = plan_mix(docs, weights).collect()
     targets = {row.source: row.target for row in plan}
@@ -51,7 +51,8 @@ def test_excess_of_full_sources_is_shared_again_until_none_is_over(session):
 
     mixed = mix_sources(docs, weights)
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == +Counter({row.doc_id: row.copies for row in plan})
+    copies = Counter(row.doc_id for row in mixed.collect())
+    assert copies == {row.doc_id: row.copies for row in plan if row.copies}
 
 
 def test_choice_follows_the_seed_and_not_the_layout(spark, cramped_spark):
@@ -92,4 +93,5 @@ def test_query_meets_every_target_of_the_sample(spark, larger_sample_dir):
     for rows in sources.values():
         assert rows[0].source_size == sum(row.size for row in rows)
         assert sum(row.taken for row in rows) == pytest.approx(rows[0].target, rel=0.002)
-    assert sum(rows[0].target for rows in sources.values()) == pytest.approx(sum(r.size for r in plan.values()))
+    all_words = sum(row.size for row in plan.values())
+    assert sum(rows[0].target for rows in sources.values()) == pytest.approx(all_words)

@@ -47,7 +47,8 @@ def after(spark, data_dir):
 
 def test_each_stage_acts_on_what_the_one_before_kept(after):
     filtered, distinct, shortened = (
-        {row.doc_id: row.text for row in after[name]} for name in ("quality_rules", "near_dedup", "substring_dedup")
+        {row.doc_id: row.text for row in after[name]}
+        for name in ("quality_rules", "near_dedup", "substring_dedup")
     )
     assert filtered.keys() == set(range(12)) and filtered[3] == prose(3, 200)
     assert distinct == {doc_id: text for doc_id, text in filtered.items() if doc_id != 8}
@@ -61,7 +62,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(after):
 def test_sequences_hold_exactly_the_tokens_of_the_mix(after):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     mixed = Counter(token for row in after["mixing"] for token in [*tokenizer.encode(row.text).ids, 0])
-    assert Counter(token for row in after["packing"] for token in np.frombuffer(row.token_ids, TOKEN_ID)) == mixed
+    packed = Counter(token for row in after["packing"] for token in np.frombuffer(row.token_ids, TOKEN_ID))
+    assert packed == mixed
 
 
 def test_run_equals_the_stages_in_turn(spark, data_dir, after):

@@ -103,6 +103,7 @@ def test_insertion_changes_only_the_chunks_around_it(spark):
 
 
 def test_suffix_array_is_sparse_yet_has_a_suffix_in_every_window(spark):
-    starts = sorted(row.start for row in sparse_suffixes(documents(spark, [prose(1, 9000)]), 50, 20).collect())
+    suffixes = sparse_suffixes(documents(spark, [prose(1, 9000)]), depth=50, head_words=20)
+    starts = sorted(row.start for row in suffixes.collect())
     assert len(starts) == pytest.approx(9000 / 16, rel=0.15)
     assert max(later - earlier for earlier, later in zip([-1, *starts], [*starts, 9000 - 19])) <= 31

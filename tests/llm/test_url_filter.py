@@ -35,7 +35,7 @@ PAGES = {
     "named by a blocked page": ("http://plain.test/3?a=1&b=2", None),
     "naming": ("http://bad.test/3", canonical("//plain.test/3?a=1&amp;b=2")),
     "disguised": ("http://user@www.bad.test.:80/4?utm_source=x", None),
-    "quoted tags": ("http://plain.test/5", "<!-- {0} --><script>{0}</script>".format(canonical("//bad.test/"))),
+    "quoted tags": ("http://plain.test/5", "<!--{0}--><script>{0}</script>".format(canonical("//bad.test/"))),
     "both": ("http://plain.test/6", canonical("http://bad.test/6") + canonical("http://good.test/6")),
     "own rule": ("http://bad.test/6", None),
     "far": ("http://hop.test/0", None),
@@ -44,7 +44,11 @@ PAGES = {
     "no scheme": ("bad.test/page", None),
 }
 
-CHAIN = [*((f"http://hop.test/{n}", f"http://hop.test/{n + 1}") for n in range(40)), (None, "http://bad.test/")]
+REDIRECTS = [
+    *((f"http://hop.test/{hop}", f"http://hop.test/{hop + 1}") for hop in range(40)),
+    ("http://hop.test/40", "http://bad.test/end"),
+    (None, "http://bad.test/"),
+]
 
 
 def judge(spark, pages, rules=RULES, redirects=()):
@@ -58,7 +62,7 @@ def judge(spark, pages, rules=RULES, redirects=()):
 
 def test_rules_decide_and_spread_to_aliases(session):
     pages = [(name, *page) for name, page in PAGES.items()]
-    judged = by_key(judge(session, pages, redirects=[*CHAIN, (CHAIN[39][1], "http://bad.test/end")]), "page_id")
+    judged = by_key(judge(session, pages, redirects=REDIRECTS), "page_id")
     assert {name: tuple(row[4:]) for name, row in judged.items()} == {
         "blocked": ("bad.test/", "block", None),
         "longer rule": ("bad.test/open/", "allow", None),
