@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from claimtally.llm.repeats import PIECES, cut_repeats, later_copies, stretch_number
 from claimtally.llm.tables import keyed, workspace
-from claimtally.llm.words import Words, map_texts, mix, run_hashes
+from claimtally.llm.words import Words, map_texts, mix, owners_of, run_hashes
 
 # Each byte shifts the hash by one bit, so a 16-bit hash covers the last 16 bytes.
 GEAR = mix(np.arange(256)).astype(np.uint16)
 _GEAR_BYTES = 16
 
+_LONGEST_IN_RADII = 4
+
 
 def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 3) -> DataFrame:
     """Cut out chunks whose digest occurs earlier, where they make a passage of at least `min_words` words.
@@ -48,7 +50,7 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 3
 def content_chunks(docs: DataFrame, radius: int = 3) -> DataFrame:
     """Each `doc` as chunks of the words `start` to `end`, with their `digest`; white space does not count.
 
-    Chunks have 2 * radius + 1 words on average, and more than `radius` unless a text ends or stammers.
+    Chunks have 2 * radius + 1 words on average, and 4 * radius at most.
     """
     return map_texts(keyed(docs), partial(_chunk, radius), PIECES)
 
@@ -62,14 +64,24 @@ def gear_hashes(words: Words) -> np.ndarray:
     return rolled[ends[1:] - 1 + _GEAR_BYTES * words.owner]
 
 
-def _chunk(radius: int, batch: pa.RecordBatch) -> dict:
-    words = Words.of(batch["text"])
-    gear, is_cut = gear_hashes(words), np.ones(len(words), bool)
+def _cuts(words: Words, radius: int) -> np.ndarray:
+    """Where each chunk begins, and the last ends.
+
+    Text that repeats a few words over and over has no lowest hash, and is cut at the greatest length.
+    """
+    gear, is_lowest = gear_hashes(words), np.ones(len(words), bool)
     for step in range(1, radius + 1):
         apart = words.owner[step:] != words.owner[:-step]
-        is_cut[step:] &= apart | (gear[step:] <= gear[:-step])
-        is_cut[:-step] &= apart | (gear[:-step] <= gear[step:])
-    cuts = np.append(0, np.flatnonzero(is_cut | (words.remaining == 1)) + 1)
+        is_lowest[step:] &= apart | (gear[step:] < gear[:-step])
+        is_lowest[:-step] &= apart | (gear[:-step] < gear[step:])
+    cuts = np.append(0, np.flatnonzero(is_lowest | (words.remaining == 1)) + 1)
+    since_cut = np.arange(len(words)) - cuts[owners_of(cuts)]
+    return np.append(np.flatnonzero(since_cut % (_LONGEST_IN_RADII * radius) == 0), len(words))
+
+
+def _chunk(radius: int, batch: pa.RecordBatch) -> dict:
+    words = Words.of(batch["text"])
+    cuts = _cuts(words, radius)
     start = words.position[cuts[:-1]]
     return {
         "digest": run_hashes(words.hashes(), cuts).view(np.int64),

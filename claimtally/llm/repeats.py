@@ -31,6 +31,7 @@ from claimtally.llm.words import Words, binary_rows, bytes_of, changes, map_text
 
 PIECES = f"digest long, doc {DOC_KEY}, start int, end int"
 
+_MARK = np.dtype("<u4")
 _CUT = "text string, words long, spans array<struct<start: long, length: long, source_id: long>>"
 
 
@@ -42,19 +43,16 @@ def cut_repeats(docs: DataFrame, matches: DataFrame, min_words: int, reach: int,
     points of the original text, and `source_id` is a document in which its beginning occurs earlier.
     """
     matches = store(_joined_up(matches))
-    matches = matches.union(store(_joined_up(_among_copies(docs, matches, min_words, reach, store))))
-    edges = matches.drop("n_places").withColumn("at", F.explode(F.array(F.col("start") - reach, "end")))
-    edges = edges.withColumn("at", F.col("at") + F.col("shift"))
-
-    wanted = edges.select(F.col("source").alias("doc"), "at").distinct()
-    sources = only_with(keyed(docs), store(wanted.groupBy("doc").agg(F.collect_list("at").alias("wanted"))))
-    flanks = map_texts(sources, partial(_flanks, reach), f"source {DOC_KEY}, at int, flank binary")
+    sides = F.explode(F.array(F.col("start") - reach, "end"))
+    # These are exact as they stand, so they get a flank that agrees with no word.
+    settled = _among_copies(docs, matches, min_words, reach, store).withColumn("at", sides)
+    settled = settled.withColumn("flank", F.lit(np.zeros(reach, _MARK).tobytes()))
+    edges = _with_flanks(docs, matches.withColumn("at", sides), reach, store)
 
     # Sorting puts the two edges of a match next to each other, the left one first.
     edge = F.struct("start", "end", "source", "shift", "at", "flank")
     edges_by_doc = stored(
-        hot_groups(edges, "source", "at")
-        .join(edges, flanks.dropDuplicates(["source", "at"]), spread_by="doc")
+        edges.unionByName(settled, allowMissingColumns=True)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
@@ -63,12 +61,14 @@ def cut_repeats(docs: DataFrame, matches: DataFrame, min_words: int, reach: int,
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
-        parts = (_cut(texts[part], edges[part], min_words, reach) for part in slices(texts))
+        flank_bytes = edges.value_lengths().fill_null(0).to_numpy().astype(np.int64) * reach * _MARK.itemsize
+        parts = (_cut(texts[part], edges[part], min_words, reach) for part in slices(texts, flank_bytes))
         return pa.concat_arrays([pa.array(part, arrow_type) for part in parts])
 
-    rows = attach(wrapped(docs, doc_key()), edges_by_doc)
+    # Spark would run a deterministic function a second time for a caller's filter on its result.
+    shortened = cut.asNondeterministic()(F.when(F.col("edges").isNotNull(), F.col("row.text")), "edges")
     return unwrapped(
-        rows.withColumn("cut", cut(F.when(F.col("edges").isNotNull(), F.col("row.text")), "edges")),
+        attach(wrapped(docs, doc_key()), edges_by_doc).withColumn("cut", shortened),
         text=F.coalesce("cut.text", "row.text"),
         removed_words=F.col("cut.words"),
         removed_spans=F.col("cut.spans"),
@@ -98,20 +98,39 @@ def _joined_up(matches: DataFrame) -> DataFrame:
         matches.withColumn("shift", F.col("source_start") - F.col("start"))
         .withColumn("stretch", stretch_number(Window.partitionBy(*alignment).orderBy("start")))
         .groupBy(*alignment, "stretch")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("n_places").alias("n_places"))
+        .agg(*_extent(), F.max("n_places").alias("n_places"))
         .drop("stretch")
     )
 
 
+def _with_flanks(docs: DataFrame, edges: DataFrame, reach: int, store: Store) -> DataFrame:
+    """Add the `flank`: the words that the source has where the copy has those from `at` on."""
+    edges = edges.withColumn("at", F.col("at") + F.col("shift"))
+    wanted = edges.select(F.col("source").alias("doc"), "at").distinct()
+    sources = only_with(keyed(docs), store(wanted.groupBy("doc").agg(F.collect_list("at").alias("wanted"))))
+    flanks = map_texts(sources, partial(_flanks, reach), f"source {DOC_KEY}, at int, flank binary")
+    place = ["source", "at"]
+    return hot_groups(edges, *place).join(edges, flanks.dropDuplicates(place), spread_by="doc")
+
+
 def _among_copies(docs: DataFrame, matches: DataFrame, min_words: int, reach: int, store: Store) -> DataFrame:
-    """Further matches, where two copies go on alike although their source does not.
+    """The passages in which two copies go on alike although their source does not.
 
     That takes three places. Each way of extending such a match to `min_words` is hashed, which compares
     all its copies at once.
     """
     ranges = F.collect_set(F.struct("start", "end")).alias("ranges")
     copies = only_with(keyed(docs), store(matches.where("n_places > 2").groupBy("doc").agg(ranges)))
-    return later_copies(store(map_texts(copies, partial(_extensions, min_words, reach), PIECES)))
+    return (
+        later_copies(store(map_texts(copies, partial(_extensions, min_words, reach), PIECES)))
+        .withColumn("stretch", stretch_number(Window.partitionBy("doc").orderBy("start")))
+        .groupBy("doc", "stretch")
+        .agg(*_extent(), F.min_by("source", "start").alias("source"))
+    )
+
+
+def _extent() -> tuple[Column, Column]:
+    return F.min("start").alias("start"), F.max("end").alias("end")
 
 
 def _extensions(width: int, reach: int, batch: pa.RecordBatch) -> dict:
@@ -137,7 +156,7 @@ def _extensions(width: int, reach: int, batch: pa.RecordBatch) -> dict:
 
 def _marks(words: Words) -> np.ndarray:
     """A short hash of each word. It is never zero, which stands for the outside of a text."""
-    return words.hashes().astype(np.uint32) | 1
+    return words.hashes().astype(_MARK) | 1
 
 
 def _flanks(reach: int, batch: pa.RecordBatch) -> dict:
@@ -151,7 +170,7 @@ def _extend(words: Words, edges: pa.Array, reach: int) -> tuple[np.ndarray, np.n
     """The first and last word of each match, once it has grown as far as the two texts agree."""
     owner, edges = edges.value_parent_indices().to_numpy()[::2], edges.flatten()
     start, end = (edges.field(name).to_numpy()[::2] for name in ("start", "end"))
-    flanks = bytes_of(edges.field("flank"))[0].view(np.uint32).reshape(-1, 2, reach)
+    flanks = bytes_of(edges.field("flank"))[0].view(_MARK).reshape(-1, 2, reach)
     marks = _marks(words)
     own = np.stack([words.read(marks, owner, at, reach) for at in (start - reach, end)], axis=1)
     agree = (own == flanks) & (own != 0)

@@ -33,9 +33,9 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     return rows.mapInArrow(apply, schema)
 
 
-def slices(texts: pa.Array) -> list[slice]:
+def slices(texts: pa.Array, further_bytes: np.ndarray | int = 0) -> list[slice]:
     """Ranges of whole texts that keep working memory small: two megabytes, plus the last text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + further_bytes
     starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // _SLICE_BYTES))
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)])]
 
