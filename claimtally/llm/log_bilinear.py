@@ -36,16 +36,23 @@ class LogBilinear:
     def log10_probabilities(self, before: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Of each symbol after its column of `before`, normalised exactly over all symbols."""
         inputs, outputs, weights, bias = self._parts(self.parameters)
-        outputs, bias = np.ascontiguousarray(outputs.T), bias + np.log(self.noise).astype(np.float32)
-        result = np.empty(len(symbols))
-        for start in range(0, len(symbols), _SCORED_ROWS):
-            block = slice(start, start + _SCORED_ROWS)
-            scores = np.einsum("cnw,cw->nw", inputs.take(before[:, block], axis=0), weights) @ outputs
-            scores += bias
-            scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(scores)), symbols[block]]
-            result[block] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
-        return result / np.log(10)
+        # One product gives all scores, in bits: the bias is the weight of a constant last coordinate.
+        outputs = np.vstack([outputs.T, bias + np.log(self.noise)])
+        outputs = (outputs / np.log(2)).astype(np.float32, order="C")
+        predicted, ones = np.ones((len(symbols), self.width + 1), np.float32), np.ones(len(bias), np.float32)
+        own, totals = np.empty((2, len(symbols)))
+        with np.errstate(over="ignore", divide="ignore"):
+            for start in range(0, len(symbols), _SCORED_ROWS):
+                block = slice(start, start + _SCORED_ROWS)
+                seen = inputs.take(before[:, block], axis=0)
+                predicted[block, :-1] = np.einsum("cnw,cw->nw", seen, weights)
+                scores = predicted[block] @ outputs
+                own[block] = scores[np.arange(len(scores)), symbols[block]]
+                totals[block] = np.log2(np.exp2(scores, out=scores) @ ones)
+        # Training keeps each sum near one. Should it leave the range of floats, it is taken in logarithms.
+        extreme = ~(np.abs(totals) < 100)
+        totals[extreme] = np.logaddexp2.reduce(predicted[extreme] @ outputs, axis=1)
+        return (own - totals) * np.log10(2)
 
     def gradient(self, before: np.ndarray, symbols: np.ndarray, decoys: np.ndarray) -> np.ndarray:
         """Of the log-likelihood of telling each true symbol from the decoys, which are drawn from `noise`."""
@@ -61,7 +68,8 @@ class LogBilinear:
         by_input, by_output, by_weight, by_bias = self._parts(gradient)
         for position, weight in zip(before, weights):
             by_input += self._summed(position, towards) * weight
-        by_output += self._summed(symbols, pull[:, None] * predicted) - self._summed(decoys, push.T @ predicted)
+        by_output += self._summed(symbols, pull[:, None] * predicted)
+        by_output -= self._summed(decoys, push.T @ predicted)
         by_weight += np.einsum("cnw,nw->cw", seen, towards)
         by_bias += np.bincount(symbols, pull, len(bias)) - np.bincount(decoys, push.sum(axis=0), len(bias))
         return gradient
@@ -72,8 +80,11 @@ class LogBilinear:
         return *np.split(flat[:-size].reshape(-1, self.width), [size, 2 * size]), flat[-size:]
 
     def _summed(self, symbols: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        cells = (symbols[:, None] * self.width + np.arange(self.width)).ravel()
-        return np.bincount(cells, vectors.ravel(), len(self.noise) * self.width).reshape(-1, self.width)
+        """The sum of the vectors of each symbol."""
+        cells = np.arange(len(self.noise) * self.width).reshape(-1, self.width)
+        sums = np.zeros(cells.shape, np.float32)
+        np.add.at(sums.ravel(), cells.take(symbols, axis=0).ravel(), vectors.ravel())
+        return sums
 
 
 class Trainer:
@@ -88,7 +99,8 @@ class Trainer:
     def learn(self, before: np.ndarray, symbols: np.ndarray) -> None:
         parameters, order = self.model.parameters, self._random.permutation(len(symbols))
         while len(order):
-            step, order = np.split(order, [int(np.clip(self.seen * _STEP_SHARE, _SMALLEST_STEP, _LARGEST_STEP))])
+            size = min(max(int(self.seen * _STEP_SHARE), _SMALLEST_STEP), _LARGEST_STEP)
+            step, order = order[:size], order[size:]
             # Evenly spaced draws cover the frequent symbols in every step, which steadies the gradient.
             draws = (np.arange(self._decoys) + self._random.random(self._decoys)) / self._decoys
             decoys = np.searchsorted(np.cumsum(self.model.noise)[:-1], draws)
@@ -99,4 +111,9 @@ class Trainer:
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    """Computed in place."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values += 1
+    values *= 0.5
+    return values
