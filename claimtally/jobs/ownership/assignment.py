@@ -16,6 +16,7 @@ from claimtally.operators.skew import broadcast_if_small
 from claimtally.operators.timeline import PAYMENT_COLUMNS, Timeline
 from claimtally.plans.inputs import (
     batch_matcher,
+    ownership_for,
     payments_for,
     promises_for,
     read_for,
@@ -256,7 +257,7 @@ def store_winners(
     append_unseen(update, QUARANTINED_PROMISES, screen_promises(without_agent))
 
     payments = timeline.payments if payments is None else payments
-    ownership = update.read(OWNERSHIP) if rewrite else read_for(update, OWNERSHIP, payments, "payment_id")
+    ownership = update.read(OWNERSHIP) if rewrite else ownership_for(update, payments)
     several_batches = "batch_ts" in winners.columns
     changes = ownership_changes(
         ownership,

@@ -73,6 +73,13 @@ def read_for(tables: Snapshot, table: Table, batch: DataFrame, key: str = "matte
     return _read_keys(tables, table, BatchKeys(batch, key))
 
 
+def ownership_for(tables: Snapshot, payments: DataFrame) -> DataFrame:
+    """At least the ownership rows of these payments, set aside for repeated use if they are few."""
+    ids = BatchKeys(payments, "payment_id")
+    ownership = _read_keys(tables, OWNERSHIP, ids)
+    return materialize(ownership) if ids.is_dwarfed_by(ownership) else ownership
+
+
 def payments_for(tables: Snapshot, batch: DataFrame) -> DataFrame:
     """At least the payments on a batch's matters."""
     return _on_matters_of(tables.read(PAYMENTS).select(PAYMENT_COLUMNS), batch, spread_by="payment_id")
