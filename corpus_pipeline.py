@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, sf_dir). All but the last return the columns of `documents`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from claimtally.llm.quality_rules import apply_quality_rules
 from claimtally.llm.queries import SOURCE_WEIGHTS, read_table
 from claimtally.llm.tables import stored, unwrapped, workspace
 from claimtally.llm.words import WORD
+from claimtally.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, with one subfolder for each length")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output, partitionBy="length")
+
+
+if __name__ == "__main__":
+    main()
