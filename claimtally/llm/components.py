@@ -16,14 +16,17 @@ TASK_LINKS = Setting("spark.claimtally.llm.taskLinks", 250_000)
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Each `node` that is linked to another, with the lowest node that it reaches as its `component`.
+    """Each `node` that reaches a lower one, with the lowest that it reaches as its `component`.
 
     `links` is a stored table of two columns without nulls. Each task first contracts a bounded share of
-    the links into stars, which spares most of the shuffles that joining the shares takes.
+    the links into stars. Only the stars of different shares are left to be united by shuffling.
     """
     links = links.toDF("high", "low")
     tasks = max(math.ceil(links.count() / TASK_LINKS.of(links.sparkSession)), 1)
-    return connected_components(links.repartition(tasks).mapInArrow(_contract, links.schema))
+    stars = links.repartition(tasks).mapInArrow(_contract, links.schema)
+    if tasks == 1:
+        return stars.toDF("node", "component")
+    return connected_components(stars).where("node != component")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
