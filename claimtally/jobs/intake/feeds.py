@@ -19,7 +19,7 @@ from claimtally.operators.skew import join_lookup
 from claimtally.plans.inputs import read_for
 from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources import files
-from claimtally.sources.parquet import local_table, read_verified, table_path
+from claimtally.sources.parquet import empty_table, local_table, read_verified, table_path
 from claimtally.sources.schemas import (
     ACCEPTED_PAYMENTS,
     ACCEPTED_PROMISES,
@@ -31,6 +31,7 @@ from claimtally.sources.schemas import (
     QUARANTINED_PAYMENTS,
     QUARANTINED_PROMISES,
     STRING,
+    TRACED_ERROR_LOG,
     Field,
     Table,
 )
@@ -61,7 +62,8 @@ def load_promises(
     """
     state = StateFolder(spark, state_dir, data_dir)
     with job_run(state, "load_promises", run_ts) as update:
-        land_promises(update, _new_deliveries(update, "load_promises", PROMISES, data_dir))
+        if (promises := _new_deliveries(update, "load_promises", PROMISES, data_dir)) is not None:
+            land_promises(update, promises)
     return update.read(ACCEPTED_PROMISES).unionByName(update.read(QUARANTINED_PROMISES))
 
 
@@ -76,11 +78,8 @@ def load_payments(
     """
     state = StateFolder(spark, state_dir, data_dir)
     with job_run(state, "load_payments", run_ts) as update:
-        screened = screen_payments(_new_deliveries(update, "load_payments", PAYMENTS, data_dir))
-        landed = _land(update, screened, ACCEPTED_PAYMENTS, QUARANTINED_PAYMENTS)
-        unrecorded = landed if update.stores(FIRST_PAYMENTS) else update.read(PAYMENTS)
-        known = read_for(update, FIRST_PAYMENTS, unrecorded)
-        update.upsert(FIRST_PAYMENTS, earlier_first_payments(unrecorded, known))
+        if (payments := _new_deliveries(update, "load_payments", PAYMENTS, data_dir)) is not None:
+            _land_payments(update, payments)
     return (
         update.read(ACCEPTED_PAYMENTS)
         .unionByName(update.read(QUARANTINED_PAYMENTS))
@@ -105,12 +104,9 @@ def log_failed_batches(
     state = StateFolder(spark, state_dir, data_dir)
     with job_run(state, _MISSING_AGENT.job, run_ts) as update:
         promises = _new_deliveries(update, _MISSING_AGENT.job, PROMISES, data_dir)
-        rejected = promises.where(F.isnull("user_id")).select("loaded_ts").distinct()
-        rejected = materialize(rejected.withColumn("is_rejected", F.lit(True)))
-        judged = join_lookup(promises, rejected, "loaded_ts", "left", spread_by="ptp_id")
-        failed = append_unseen(update, FAILED_PROMISES, judged.where("is_rejected").distinct())
-        logged = log_failed_promises(update, _MISSING_AGENT, run_ts, failed)
-        land_promises(update, judged.where(F.isnull("is_rejected")))
+        logged = empty_table(spark, TRACED_ERROR_LOG)
+        if promises is not None:
+            logged = _land_strictly(update, promises, run_ts)
     return logged.select(
         "error_log_id",
         "error_ts",
@@ -127,6 +123,22 @@ def land_promises(update: Update, promises: DataFrame) -> None:
     _land(update, materialize(screen_promises(promises)), ACCEPTED_PROMISES, QUARANTINED_PROMISES)
 
 
+def _land_strictly(update: Update, promises: DataFrame, run_ts: datetime) -> DataFrame:
+    rejected = promises.where(F.isnull("user_id")).select("loaded_ts").distinct()
+    rejected = materialize(rejected.withColumn("is_rejected", F.lit(True)))
+    judged = join_lookup(promises, rejected, "loaded_ts", "left", spread_by="ptp_id")
+    land_promises(update, judged.where(F.isnull("is_rejected")))
+    failed = append_unseen(update, FAILED_PROMISES, judged.where("is_rejected").distinct())
+    return log_failed_promises(update, _MISSING_AGENT, run_ts, failed)
+
+
+def _land_payments(update: Update, payments: DataFrame) -> None:
+    landed = _land(update, screen_payments(payments), ACCEPTED_PAYMENTS, QUARANTINED_PAYMENTS)
+    unrecorded = landed if update.stores(FIRST_PAYMENTS) else update.read(PAYMENTS)
+    known = read_for(update, FIRST_PAYMENTS, unrecorded)
+    update.upsert(FIRST_PAYMENTS, earlier_first_payments(unrecorded, known))
+
+
 def _land(update: Update, screened: DataFrame, accepted: Table, quarantine: Table) -> DataFrame:
     """Add each row to the table of its status, unless its id is known. Returns the added rows."""
     (key,), is_sound = accepted.key, F.col("status") == ACCEPTED
@@ -138,11 +150,13 @@ def _land(update: Update, screened: DataFrame, accepted: Table, quarantine: Tabl
     return sound.unionByName(append_unseen(update, quarantine, faulty))
 
 
-def _new_deliveries(update: Update, job: str, table: Table, data_dir: str) -> DataFrame:
-    """The rows of the feed's files that are new to this job, or have been replaced since it read them."""
+def _new_deliveries(update: Update, job: str, table: Table, data_dir: str) -> DataFrame | None:
+    """The rows of the files that are new to this job or have been replaced; None if there is no work."""
     path = table_path(data_dir, table)
     new = set(files.data_files(update.spark, path))
     new.difference_update(update.read(LOADED_FILES).where(F.col("job") == job).drop("job").toLocalIterator())
+    if not new and update.stores(table):
+        return None
     rows = read_verified(update.spark, table, path, only=sorted(new))
     update.append(LOADED_FILES, local_table(update.spark, LOADED_FILES, [(job, *file) for file in new]))
     return rows

@@ -37,6 +37,7 @@ from claimtally.sources.schemas import (
     PAYMENT_STAMPS,
     PAYMENTS,
     PROMISES,
+    QUARANTINED_PAYMENTS,
     QUARANTINED_PROMISES,
     SCORING_RULES,
     TRACED_HISTORY,
@@ -53,6 +54,8 @@ STAMPED_PAYMENTS = PAYMENTS.extended(name="stamped_payments")
 DEFAULT_CAUGHT_UP_TS = datetime(2024, 12, 1, 7, 30)
 
 _RULEBOOK = (METHOD_CATEGORIES, METHOD_MAPPINGS, SCORING_RULES)
+_CONSUMED = (PROMISES, PAYMENTS, QUARANTINED_PAYMENTS, ARRANGEMENTS, MATTERS, *_RULEBOOK)
+
 _LAST_FULL_RUN = "assign_ownership.last_run"
 _CAUGHT_UP_TO = "catch_up_late_payments.loaded_ts"
 _RETRIED_UP_TO = "retry_failed_promises.error_log_id"
@@ -204,7 +207,7 @@ def merge_all_promises(
     """
     saved = update.mark(_LAST_FULL_RUN)
     last = saved and FullRun(**json.loads(saved))
-    consumed = f"{update.fingerprint(PROMISES, PAYMENTS, ARRANGEMENTS, MATTERS, *_RULEBOOK)} {policy}"
+    consumed = f"{update.fingerprint(*_CONSUMED)} {policy}"
     found = consumed, update.fingerprint(OWNERSHIP)
     if last and (last.consumed, last.ownership) == found and last.run_ts <= run_ts.isoformat():
         return last

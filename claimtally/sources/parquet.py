@@ -52,6 +52,8 @@ def read_verified(
     """
     delivered = files.data_files(spark, path) if only is None else only
     patterns = [files.as_pattern(file.path) for file in delivered]
+    if not patterns and only is None:
+        raise FileNotFoundError(f"no files in {path}")
     if not patterns:
         return empty_table(spark, table)
     options = {} if files.is_file(spark, path) else {"basePath": path}

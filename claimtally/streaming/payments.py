@@ -17,6 +17,7 @@ from claimtally.operators.ownership import with_stamps
 from claimtally.operators.skew import group_sizes, join_lookup
 from claimtally.plans.inputs import read_for, read_methods
 from claimtally.policy import STANDARD_COMMISSION, CommissionPolicy
+from claimtally.sources.parquet import empty_table
 from claimtally.sources.schemas import (
     BIGINT,
     BOOLEAN,
@@ -148,12 +149,14 @@ def stream_commission_totals(
     def add(update: Update, arrived: DataFrame, _: datetime) -> None:
         earlier = materialize(earlier_first_payments(arrived, read_for(update, ACTIVATIONS, arrived)))
         update.upsert(ACTIVATIONS, earlier)
-        outdated = update.read(COUNTED_PAYMENTS)
+        due, outdated = arrived, empty_table(spark, COUNTED_PAYMENTS)
         if update.stores(COUNTED_PAYMENTS):
             credits, stamps = (stream.news(update, table).select("payment_id") for table in watched)
-            outdated = _outdated(update, credits.union(stamps), earlier.dropna(subset="superseded_ts"))
+            changed = credits.union(stamps).union(arrived.select("payment_id"))
+            outdated = _outdated(update, changed, earlier.dropna(subset="superseded_ts"))
+            due = arrived.union(outdated.join(arrived, "payment_id", "left_anti").select(arrived.columns))
 
-        counted = _counted(update, arrived.unionByName(outdated.select(PAYMENTS.columns)), policy)
+        counted = _counted(update, due, policy)
         update.upsert(COUNTED_PAYMENTS, counted)
         add_to_totals(update, COMMISSION_TOTALS, _shares(counted, 1).union(_shares(outdated, -1)))
 
@@ -163,10 +166,10 @@ def stream_commission_totals(
     return stream.state.read(COMMISSION_TOTALS).where("n_payments > 0")
 
 
-def _outdated(update: Update, recredited: DataFrame, superseded: DataFrame) -> DataFrame:
-    """The counted payments that a job has credited anew, or that are no longer their matter's first."""
-    moved = read_for(update, COUNTED_PAYMENTS, recredited, "payment_id")
-    moved = moved.join(recredited.distinct(), "payment_id")
+def _outdated(update: Update, changed: DataFrame, superseded: DataFrame) -> DataFrame:
+    """The counted payments that were credited or delivered anew, or are no longer their matter's first."""
+    moved = read_for(update, COUNTED_PAYMENTS, changed, "payment_id")
+    moved = moved.join(changed.distinct(), "payment_id")
     firsts = read_for(update, COUNTED_PAYMENTS, superseded).where("is_first_payment")
     overtaken = join_lookup(firsts, superseded, "matter_id", "left_semi", spread_by="payment_id")
     return materialize(moved.unionByName(overtaken).distinct())

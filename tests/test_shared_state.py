@@ -38,7 +38,7 @@ from claimtally.streaming.ownership import stream_current_owners, stream_ownersh
 from claimtally.streaming.payments import stream_commission_totals
 from claimtally.streaming.runner import StreamOptions
 from tests.compare import assert_as_defined, side_by_side, values_of
-from tests.tables import arrangement, deliver, error, matter, payment, promise, rate, write_tables
+from tests.tables import arrangement, credit, deliver, error, matter, payment, promise, rate, write_tables
 
 AFTER_LOADS = ["first_payment_flag", "match_trace", "promises_to_commission", "stamp_payments"]
 
@@ -126,6 +126,27 @@ def test_run_is_repeated_for_a_new_delivery_and_not_for_a_new_time(spark, data_d
     assert versions_and_changes(spark, state_dir) == ({1: 2, 2: 1}, 3)
 
 
+def test_loads_without_news_change_nothing_and_a_quarantined_delivery_counts(spark, data_dir, state_dir):
+    def load_and_assign():
+        for job in (load_payments, load_promises, assign_ownership):
+            job(spark, data_dir, state_dir)
+        return open_tables(spark, state_dir).version
+
+    assert load_and_assign() == load_and_assign() == 3
+    deliver(data_dir, PAYMENTS, [payment(3, 1, client_id=None)])
+    load_and_assign()
+    assert versions_and_changes(spark, state_dir) == ({1: 2, 3: 1}, 3)
+
+
+def test_streamed_totals_count_a_repaired_payment_once(spark, data_dir, state_dir):
+    deliver(data_dir, OWNERSHIP, [credit(1, 3)])
+    for client_id, expected in [(None, (1, 1, 0)), (1, (1, 0, 15))]:
+        stamp = {"owner_user_id": 1, "commissionable_amount": 100}
+        deliver(data_dir, PAYMENTS, [payment(3, 3, client_id=client_id, **stamp)])
+        totals = stream_commission_totals(spark, data_dir, state_dir)
+        assert values_of(totals, "n_payments n_unpriced commission_total") == [expected]
+
+
 def test_stopped_command_resumes_later_with_what_came_meanwhile(spark, data_dir, state_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(end_to_end, "store_commission", fail)
