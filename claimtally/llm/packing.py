@@ -5,7 +5,6 @@ bucket of one length, so nothing is padded and attention never crosses from one
 """
 
 import os
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +25,10 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, max_length: int = 1024, end_id: int = 0) -> DataFrame:
-    """One row per sequence: sequence_id, length, token_ids, and its doc_id, start and doc_tokens.
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, max_length: int = 1024, end_id: int = 0
+) -> DataFrame:
+    """One row per sequence: sequence_id, length, token_ids, their CRC-32 checksum, doc_id, start, doc_tokens.
 
     A document is its ids and then `end_id`; `start` counts its ids before the sequence. `token_ids` holds
     little-endian unsigned 32-bit numbers. Sequences are numbered from 0 without gaps, bucket by bucket
@@ -40,7 +41,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_length: int = 1024,
         raise ValueError("max_length must be a power of two")
     decompose = _Decomposer(Path(tokenizer_path).read_text(encoding="utf-8"), max_length, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return _bucketed(stored(map_texts(texts, decompose, _PIECES)))
+    pieces = map_texts(texts, decompose, _PIECES).withColumn("checksum", F.crc32("token_ids"))
+    return _bucketed(stored(pieces))
 
 
 def binary_lengths(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,16 +55,17 @@ def binary_lengths(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray,
 
 
 class _Decomposer:
+    """Each task has its own copy, which builds its encoder when the first texts come."""
+
     def __init__(self, definition: str, max_length: int, end_id: int) -> None:
         self.definition, self.max_length, self.end_id = definition, max_length, end_id
-
-    @cached_property
-    def encoder(self) -> Encoder:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Encoder(self.definition)
+        self.encoder: Encoder | None = None
 
     def __call__(self, batch: pa.RecordBatch) -> dict:
+        if self.encoder is None:
+            # Spark already runs one task per core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self.encoder = Encoder(self.definition)
         ids, offsets = self.encoder.encode(batch["text"])
         doc_tokens = np.diff(offsets) + 1
         owner, lengths = binary_lengths(doc_tokens, self.max_length)
@@ -79,7 +82,7 @@ class _Decomposer:
 def _bucketed(pieces: DataFrame) -> DataFrame:
     """Number each bucket in shards, which are ranges of a hash, so that the fullest is no burden."""
     bits = (4 * SHUFFLE_PARTITIONS.of(pieces.sparkSession)).bit_length()
-    pieces = pieces.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "start", "doc_tokens"), 1))
+    pieces = pieces.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "start", "checksum"), 1))
     pieces = pieces.withColumn("shard", F.shiftright("draw", 63 - bits))
 
     # This table has one row per length and shard, however many documents there are.
@@ -87,7 +90,7 @@ def _bucketed(pieces: DataFrame) -> DataFrame:
     first_id = F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first_id")
     shards = pieces.groupBy("length", "shard").count().select("length", "shard", first_id)
 
-    in_shard = Window.partitionBy("length", "shard").orderBy("draw", "doc_id", "start", "token_ids")
+    in_shard = Window.partitionBy("length", "shard").orderBy("draw", "doc_id", "start", "doc_tokens")
     sequence_id = (F.col("first_id") + F.row_number().over(in_shard) - 1).alias("sequence_id")
     numbered = pieces.join(F.broadcast(shards), ["length", "shard"])
-    return numbered.select(sequence_id, "length", "token_ids", "doc_id", "start", "doc_tokens")
+    return numbered.select(sequence_id, "length", "token_ids", "checksum", "doc_id", "start", "doc_tokens")

@@ -66,7 +66,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         "doc_id",
         "start",
         "length",
-        F.crc32("token_ids").alias("ids_crc32"),
+        F.col("checksum").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         F.lit(0).cast("long").alias("offset"),
@@ -86,9 +86,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each text is good, learnt from four in five of the labels."""
     docs, labels = read_table(spark, data_dir), read_table(spark, data_dir, "labels")
-    model = train_classifier(docs, labels.where(~_held_out(5)).select("doc_id", F.col("quality").alias("label")))
+    training_labels = labels.where(~_held_out(5)).select("doc_id", F.col("quality").alias("label"))
+    scored = train_classifier(docs, training_labels).score(docs)
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
-    return model.score(docs).select("doc_id", _held_out(5).alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", _held_out(5).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def _held_out(one_in: int) -> Column:
