@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The increment and the multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -30,12 +31,23 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
             for part in slices(batch["text"]):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), schema=arrow_schema)
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
-def slices(texts: pa.Array, further_bytes: np.ndarray | int = 0) -> list[slice]:
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python no more than a slice at a time, unless the session has its own limit.
+
+    A batch is held several times over outside the heap, so Spark's usual size costs each task hundreds of
+    megabytes. The setting has to stay, since it is read only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _SLICE_BYTES)
+
+
+def slices(texts: pa.Array) -> list[slice]:
     """Ranges of whole texts that keep working memory small: two megabytes, plus the last text."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + further_bytes
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // _SLICE_BYTES))
     return [slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)])]
 
