@@ -5,11 +5,10 @@ It grows with the text, and a shingle is either in the sketch of every text that
 sketch of a short text lies inside that of a book that quotes it, and sketches merge by plain union.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtally.llm.tables import computed_once
 from claimtally.llm.words import WORD
 
 _HASH_RANGE = 1 << 63
@@ -39,7 +38,7 @@ def sketch(text: Column, shingle_words: int = 5, scale: int = 8) -> Column:
         )
 
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
-    hashes = _computed_once(F.transform(words, lambda word: F.xxhash64(word)), shingle_hashes)
+    hashes = computed_once(F.transform(words, lambda word: F.xxhash64(word)), shingle_hashes)
     return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= _HASH_RANGE // scale - 1)))
 
 
@@ -72,8 +71,3 @@ def resemblance(left: Column, right: Column) -> Column:
 def as_text(hashes: Column) -> Column:
     """A sketch as hexadecimal numbers, separated by spaces."""
     return F.array_join(F.transform(hashes, lambda value: F.hex(value)), " ")
-
-
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Spark evaluates an expression inside a lambda anew for each element, unless it is a bound variable."""
-    return F.transform(F.array(value), use)[0]

@@ -4,12 +4,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.llm.tables import (
     DOC_KEY,
     attach,
+    computed_once,
     doc_key,
     hot_groups,
     stored,
@@ -78,13 +79,14 @@ def apply_quality_rules(
     """The rows that `judge_quality` keeps, with all their columns and without their boilerplate lines."""
     changed = _verdicts(docs, rules, host).where("NOT kept OR removed_words > 0")
     changes = stored(changed.select("doc", "kept", "removed_lines").distinct())
-    rows = attach(wrapped(docs, doc_key(host)), changes)
-    lines, numbers = F.col("lines"), F.sequence(F.lit(0).cast("long"), F.size("lines") - 1)
-    left = F.transform(F.array_except(numbers, "removed_lines"), lambda number: lines[number])
-    return unwrapped(
-        rows.where("kept IS NOT FALSE").withColumn("lines", F.split("row.text", "\n")),
-        text=F.coalesce(F.array_join(left, "\n"), "row.text"),
-    )
+    rows = attach(wrapped(docs, doc_key(host)), changes, F.size("removed_lines"), "left")
+
+    def without_boilerplate(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines) - 1), "removed_lines")
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    cleaned = F.when(F.col("kept"), computed_once(F.split("row.text", "\n"), without_boilerplate))
+    return unwrapped(rows.where("kept IS NOT FALSE"), text=F.coalesce(cleaned, "row.text"))
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:

@@ -3,6 +3,10 @@
 A match says that the words `start` to `end` of `doc` also stand, earlier in the corpus, in `source` from
 `source_start` on, and in `n_places` places in all. Growing it takes only the few words on either side of the
 source's copy, so texts are never joined in pairs, and a source that many documents quote is read once.
+
+Where there are three places or more, two copies may go on alike although their source does not. So each way
+of extending such a match to full length that the source leaves open is hashed, which compares all its
+copies at once.
 """
 
 from functools import partial
@@ -11,13 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from claimtally.llm.tables import (
     DOC_KEY,
     Store,
     attach,
+    computed_once,
     doc_key,
     hot_groups,
     keyed,
@@ -27,51 +30,39 @@ from claimtally.llm.tables import (
     with_totals,
     wrapped,
 )
-from claimtally.llm.words import Words, binary_rows, bytes_of, changes, map_texts, slices, starts_character
+from claimtally.llm.words import Words, binary_rows, bytes_of, map_texts
 
 PIECES = f"digest long, doc {DOC_KEY}, start int, end int"
 
 _MARK = np.dtype("<u4")
-_CUT = "text string, words long, spans array<struct<start: long, length: long, source_id: long>>"
 
 
 def cut_repeats(docs: DataFrame, matches: DataFrame, min_words: int, reach: int, store: Store) -> DataFrame:
     """Extend matches by up to `reach` words each way, and cut out those that come to `min_words`.
 
     Every row is returned with its shortened `text`, `removed_words` and `removed_spans`, which replace
-    columns of those names. A span runs from its first to its last word: `start` and `length` count code
-    points of the original text, and `source_id` is a document in which its beginning occurs earlier.
+    columns of those names. A span runs from its first to its last word: `start` and `length` count UTF-8
+    bytes of the original text, and `source_id` is a document in which its beginning occurs earlier.
     """
-    matches = store(_joined_up(matches))
-    sides = F.explode(F.array(F.col("start") - reach, "end"))
-    # These are exact as they stand, so they get a flank that agrees with no word.
-    settled = _among_copies(docs, matches, min_words, reach, store).withColumn("at", sides)
-    settled = settled.withColumn("flank", F.lit(np.zeros(reach, _MARK).tobytes()))
-    edges = _with_flanks(docs, matches.withColumn("at", sides), reach, store)
-
-    # Sorting puts the two edges of a match next to each other, the left one first.
-    edge = F.struct("start", "end", "source", "shift", "at", "flank")
-    edges_by_doc = stored(
-        edges.unionByName(settled, allowMissingColumns=True)
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    )
+    edges = _edges_by_doc(docs, store(_joined_up(matches)), reach, store)
+    schema = f"{PIECES}, byte_start int, byte_end int, source_id long"
+    extended = store(map_texts(only_with(keyed(docs), edges), partial(_extend, min_words, reach), schema))
+    windows = later_copies(extended.dropna(subset="digest")).withColumn("source_id", F.col("source.doc_id"))
+    passages = extended.where(F.isnull("digest")).unionByName(windows, allowMissingColumns=True)
 
-    arrow_type = to_arrow_type(StructType.fromDDL(_CUT))
+    spans = F.col("spans")
 
-    @F.arrow_udf(_CUT)
-    def cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
-        flank_bytes = edges.value_lengths().fill_null(0).to_numpy().astype(np.int64) * reach * _MARK.itemsize
-        parts = (_cut(texts[part], edges[part], min_words, reach) for part in slices(texts, flank_bytes))
-        return pa.concat_arrays([pa.array(part, arrow_type) for part in parts])
+    def without_spans(text: Column) -> Column:
+        starts = F.array_prepend(F.transform(spans, lambda span: span.start + span.length), 0)
+        ends = F.array_append(spans.start, F.length(text))
+        kept = F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start).cast("string"))
+        return F.array_join(kept, "")
 
-    # Spark would run a deterministic function a second time for a caller's filter on its result.
-    shortened = cut.asNondeterministic()(F.when(F.col("edges").isNotNull(), F.col("row.text")), "edges")
     return unwrapped(
-        attach(wrapped(docs, doc_key()), edges_by_doc).withColumn("cut", shortened),
-        text=F.coalesce("cut.text", "row.text"),
-        removed_words=F.col("cut.words"),
-        removed_spans=F.col("cut.spans"),
+        attach(wrapped(docs, doc_key()), stored(_spans_by_doc(passages)), F.size(spans), "left"),
+        text=F.coalesce(computed_once(F.col("row.text").cast("binary"), without_spans), "row.text"),
+        removed_words=F.zeroifnull("words"),
+        removed_spans=F.coalesce(spans, F.array()),
     )
 
 
@@ -81,14 +72,16 @@ def later_copies(pieces: DataFrame) -> DataFrame:
     return (
         with_totals(pieces, hot_groups(pieces, "digest"), first=F.min(place), n_places=F.count("*"))
         .where(F.col("first") != place)
-        .selectExpr("doc", "start", "end", "first.doc AS source", "first.start AS source_start", "n_places")
+        .withColumns({"source": F.col("first.doc"), "source_start": F.col("first.start")})
+        .drop("digest", "first")
         .distinct()
     )
 
 
 def stretch_number(order: WindowSpec) -> Column:
     """Numbers the stretches of ranges (`start`, `end`) that touch or overlap, in order of their start."""
-    return F.count_if(F.col("start") > F.lag("end").over(order)).over(order)
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return F.count_if(F.col("start") > reached).over(order)
 
 
 def _joined_up(matches: DataFrame) -> DataFrame:
@@ -98,113 +91,91 @@ def _joined_up(matches: DataFrame) -> DataFrame:
         matches.withColumn("shift", F.col("source_start") - F.col("start"))
         .withColumn("stretch", stretch_number(Window.partitionBy(*alignment).orderBy("start")))
         .groupBy(*alignment, "stretch")
-        .agg(*_extent(), F.max("n_places").alias("n_places"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("n_places").alias("n_places"))
         .drop("stretch")
     )
 
 
-def _with_flanks(docs: DataFrame, edges: DataFrame, reach: int, store: Store) -> DataFrame:
-    """Add the `flank`: the words that the source has where the copy has those from `at` on."""
-    edges = edges.withColumn("at", F.col("at") + F.col("shift"))
+def _edges_by_doc(docs: DataFrame, matches: DataFrame, reach: int, store: Store) -> DataFrame:
+    """Each match twice in a row: with the source's `flank` to the left of it, then with that to the right."""
+    sides = F.array(F.col("start") + F.col("shift") - reach, F.col("end") + F.col("shift"))
+    edges, place = matches.withColumn("at", F.explode(sides)), ["source", "at"]
     wanted = edges.select(F.col("source").alias("doc"), "at").distinct()
-    sources = only_with(keyed(docs), store(wanted.groupBy("doc").agg(F.collect_list("at").alias("wanted"))))
+    wanted = store(wanted.groupBy("doc").agg(F.collect_list("at").alias("wanted")))
+    sources = attach(keyed(docs), wanted, F.size("wanted"), "inner")
     flanks = map_texts(sources, partial(_flanks, reach), f"source {DOC_KEY}, at int, flank binary")
-    place = ["source", "at"]
-    return hot_groups(edges, *place).join(edges, flanks.dropDuplicates(place), spread_by="doc")
 
+    edge = F.struct("start", "end", "source", "shift", "n_places", "at", "flank")
+    return store(
+        hot_groups(edges, *place)
+        .join(edges, flanks.dropDuplicates(place), spread_by="doc")
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    )
 
-def _among_copies(docs: DataFrame, matches: DataFrame, min_words: int, reach: int, store: Store) -> DataFrame:
-    """The passages in which two copies go on alike although their source does not.
 
-    That takes three places. Each way of extending such a match to `min_words` is hashed, which compares
-    all its copies at once.
-    """
-    ranges = F.collect_set(F.struct("start", "end")).alias("ranges")
-    copies = only_with(keyed(docs), store(matches.where("n_places > 2").groupBy("doc").agg(ranges)))
+def _spans_by_doc(passages: DataFrame) -> DataFrame:
     return (
-        later_copies(store(map_texts(copies, partial(_extensions, min_words, reach), PIECES)))
-        .withColumn("stretch", stretch_number(Window.partitionBy("doc").orderBy("start")))
+        passages.withColumn("stretch", stretch_number(Window.partitionBy("doc").orderBy("start")))
         .groupBy("doc", "stretch")
-        .agg(*_extent(), F.min_by("source", "start").alias("source"))
+        .agg(
+            (F.max("end") - F.min("start")).alias("words"),
+            F.struct(
+                F.min("byte_start").alias("start"),
+                (F.max("byte_end") - F.min("byte_start")).alias("length"),
+                F.min(F.struct("start", "source_id")).source_id.alias("source_id"),
+            ).alias("span"),
+        )
+        .groupBy("doc")
+        .agg(F.sum("words").alias("words"), F.sort_array(F.collect_list("span")).alias("spans"))
     )
 
 
-def _extent() -> tuple[Column, Column]:
-    return F.min("start").alias("start"), F.max("end").alias("end")
-
-
-def _extensions(width: int, reach: int, batch: pa.RecordBatch) -> dict:
-    """The windows that reach out of a matched range, and lie within none."""
-    words, ranges = Words.of(batch["text"]), batch["ranges"].flatten()
-    owner = batch["ranges"].value_parent_indices().to_numpy()
-
-    def lies_within(margin: int) -> np.ndarray:
-        start = np.maximum(ranges.field("start").to_numpy() - margin, 0)
-        end = np.minimum(ranges.field("end").to_numpy() + margin, words.counts[owner])
-        bounds = start, np.maximum(end - width + 1, start)
-        opened, closed = (np.bincount(words.offsets[owner] + at, minlength=len(words)) for at in bounds)
-        return np.cumsum(opened - closed) > 0
-
-    chosen = np.flatnonzero(lies_within(reach) & ~lies_within(0))
-    return {
-        "digest": words.gram_hashes(words.hashes(), width)[chosen].view(np.int64),
-        "doc": batch["doc"].take(words.owner[chosen]),
-        "start": words.position[chosen],
-        "end": words.position[chosen] + width,
-    }
-
-
-def _marks(words: Words) -> np.ndarray:
+def _marks(hashes: np.ndarray) -> np.ndarray:
     """A short hash of each word. It is never zero, which stands for the outside of a text."""
-    return words.hashes().astype(_MARK) | 1
+    return hashes.astype(_MARK) | 1
 
 
 def _flanks(reach: int, batch: pa.RecordBatch) -> dict:
     words = Words.of(batch["text"])
     owner, at = batch["wanted"].value_parent_indices().to_numpy(), batch["wanted"].flatten().to_numpy()
-    flanks = words.read(_marks(words), owner, at, reach)
+    flanks = words.read(_marks(words.hashes()), owner, at, reach)
     return {"source": batch["doc"].take(owner), "at": at, "flank": binary_rows(flanks)}
 
 
-def _extend(words: Words, edges: pa.Array, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last word of each match, once it has grown as far as the two texts agree."""
-    owner, edges = edges.value_parent_indices().to_numpy()[::2], edges.flatten()
-    start, end = (edges.field(name).to_numpy()[::2] for name in ("start", "end"))
-    flanks = bytes_of(edges.field("flank"))[0].view(_MARK).reshape(-1, 2, reach)
-    marks = _marks(words)
-    own = np.stack([words.read(marks, owner, at, reach) for at in (start - reach, end)], axis=1)
-    agree = (own == flanks) & (own != 0)
+def _extend(min_words: int, reach: int, batch: pa.RecordBatch) -> dict:
+    """The matches that grow long enough, with their `source_id`, and the open extensions with a `digest`."""
+    words, edges = Words.of(batch["text"]), batch["edges"].flatten()
+    hashes, owner = words.hashes(), batch["edges"].value_parent_indices().to_numpy()[::2]
+    start, end, n_places = (edges.field(name).to_numpy()[::2] for name in ("start", "end", "n_places"))
+
+    own = np.stack([words.read(_marks(hashes), owner, at, reach) for at in (start - reach, end)], axis=1)
+    agree = (own == bytes_of(edges.field("flank"))[0].view(_MARK).reshape(own.shape)) & (own != 0)
     left = np.logical_and.accumulate(agree[:, 0, ::-1], axis=1).sum(axis=1)
     right = np.logical_and.accumulate(agree[:, 1], axis=1).sum(axis=1)
-    return words.offsets[owner] + start - left, words.offsets[owner] + end + right - 1
-
-
-def _cut(texts: pa.Array, edges: pa.Array, min_words: int, reach: int) -> list[dict]:
-    """For each text: what is left of it, null if that is all, and what was taken."""
-    results = [{"text": None, "words": 0, "spans": []}] * len(texts)
-    if edges.null_count == len(edges):
-        return results
-    words = Words.of(texts)
-    first, last = _extend(words, edges, reach)
-    passages = np.flatnonzero(last - first + 1 >= min_words)
-    if not len(passages):
-        return results
-
-    passages = passages[np.argsort(first[passages], kind="stable")]
-    first, covered = first[passages], np.maximum.accumulate(last[passages])
-    opens = changes(words.owner[first]) | np.append(True, first[1:] > covered[:-1] + 1)
-    first, last = first[opens], covered[np.roll(opens, -1)]
-    source_ids = edges.flatten().field("source").field("doc_id").take(2 * passages[opens]).to_pylist()
-
-    bounds = np.stack([words.text_starts[words.owner[first]], words.starts[first], words.ends[last]])
-    origin, start, end = bounds - np.searchsorted(np.flatnonzero(~starts_character(words.data)), bounds)
-    for spans in np.split(np.arange(len(first)), np.flatnonzero(changes(words.owner[first]))[1:]):
-        owner = words.owner[first[spans[0]]]
-        text_start, text_end = words.text_starts[owner : owner + 2]
-        kept = zip([text_start, *bounds[2, spans]], [*bounds[1, spans], text_end])
-        results[owner] = {
-            "text": b"".join(words.data[begin:stop] for begin, stop in kept).decode(errors="replace"),
-            "words": (last[spans] - first[spans] + 1).sum(),
-            "spans": [(start[i] - origin[i], end[i] - start[i], source_ids[i]) for i in spans],
-        }
-    return results
+    grown = words.offsets[owner] + np.stack([start - left, end + right])
+    long_enough = np.flatnonzero(grown[1] - grown[0] >= min_words)
+
+    around = words.offsets[owner] + np.clip([start - reach, end + reach], 0, words.counts[owner])
+    is_possible = _windows_in(around[:, n_places > 2], min_words, len(words))
+    windows = np.flatnonzero(is_possible & ~_windows_in(grown, min_words, len(words)))
+    digests = pa.array(words.gram_hashes(hashes, min_words)[windows].view(np.int64))
+    source_ids = edges.field("source").field("doc_id").take(2 * long_enough)
+
+    first, stop = np.hstack([grown[:, long_enough], [windows, windows + min_words]])
+    return {
+        "digest": pa.concat_arrays([pa.nulls(len(long_enough), pa.int64()), digests]),
+        "doc": batch["doc"].take(words.owner[first]),
+        "start": words.position[first],
+        "end": words.position[stop - 1] + 1,
+        "byte_start": words.starts[first] - words.text_starts[words.owner[first]],
+        "byte_end": words.ends[stop - 1] - words.text_starts[words.owner[first]],
+        "source_id": pa.concat_arrays([source_ids, pa.nulls(len(windows), pa.int64())]),
+    }
+
+
+def _windows_in(ranges: np.ndarray, width: int, n_words: int) -> np.ndarray:
+    """Whether the `width` words from each word on lie within one of these ranges."""
+    start, end = ranges[:, ranges[1] - ranges[0] >= width]
+    opened, closed = (np.bincount(at, minlength=n_words) for at in (start, end - width + 1))
+    return np.cumsum(opened - closed) > 0

@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from claimtally.operators.skew import GroupSizes, broadcast_if_small, fits_broadcast, group_sizes_of_each
 from claimtally.sources import files
 from claimtally.sources.scratch import shared_folder
-from claimtally.tuning import SHUFFLE_PARTITIONS, Setting
+from claimtally.tuning import SHUFFLE_PARTITIONS, Setting, unless_configured
 
 DOC_KEY = "struct<doc_id: long, text_hash: long>"
 
-# The longest list of document keys that is broadcast.
+# The most document keys, and small items that go with them, that are broadcast.
 BROADCAST_DOCS = Setting("spark.claimtally.llm.broadcastDocs", 500_000)
 
 # A key is hot if it has more rows than this and would fill a quarter of a shuffle partition. The limit is
 # low because one row may hold a whole document.
 HOT_ROWS = Setting("spark.claimtally.llm.hotKeyRows", 200)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -48,6 +50,11 @@ def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Spark evaluates an expression inside a lambda anew for each element, unless it is a bound variable."""
+    return F.transform(F.array(value), use)[0]
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a table in the shared folder that lasts as long as the application."""
     spark = rows.sparkSession
@@ -63,7 +70,9 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path, compression="zstd")
+    # Once the table is written, nothing can need the shuffle files that led to it.
+    with unless_configured(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -94,23 +103,23 @@ def with_totals(rows: DataFrame, groups: GroupSizes, **aggregates: Column) -> Da
     return rows.where(~is_hot).withColumns(windowed).unionByName(hot)
 
 
+def attach(rows: DataFrame, facts: DataFrame, n_items: Column, how: str) -> DataFrame:
+    """Join a stored table with one row per `doc`, which holds a list of `n_items` small items.
+
+    While rows and items together are few, the table is broadcast and no text is shuffled.
+    """
+    size = facts.agg(F.sum(n_items + 1)).first()[0] or 0
+    is_small = size <= BROADCAST_DOCS.of(rows.sparkSession)
+    return rows.join(F.broadcast(facts) if is_small else facts.hint("merge"), "doc", how)
+
+
 def only_with(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Inner join to a stored table with one row per `doc`. If it is short, other texts are not shuffled."""
+    """Inner join a stored table with one large row per `doc`. If it is short, no other text is shuffled."""
     if fits_broadcast(facts.select("doc"), BROADCAST_DOCS):
         rows = rows.join(F.broadcast(facts.select("doc")), "doc", "left_semi")
-        if facts.columns == ["doc"]:
-            return rows
     return rows.join(facts.hint("merge"), "doc")
 
 
-def attach(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """The same as a left join."""
-    if not fits_broadcast(facts.select("doc"), BROADCAST_DOCS):
-        return rows.join(facts.hint("merge"), "doc", "left")
-    others = rows.join(F.broadcast(facts.select("doc")), "doc", "left_anti")
-    return only_with(rows, facts).unionByName(others, allowMissingColumns=True)
-
-
 def repeat_rows(docs: DataFrame, key: Column, changes: DataFrame) -> DataFrame:
     """Leave `copies` rows in all, possibly none, of each `doc` in `changes`. Other rows stay as they are."""
     rows, changes = wrapped(docs, key), stored(changes.select("doc", "copies"))

@@ -29,7 +29,7 @@ def words_left(texts, min_words=50):
 
 def without_spans(text, spans):
     for span in reversed(spans):
-        text = text[: span.start] + text[span.start + span.length :]
+        text = (text.encode()[: span.start] + text.encode()[span.start + span.length :]).decode()
     return text
 
 
