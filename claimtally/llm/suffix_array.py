@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtally.functions.labels import holds
 from claimtally.llm.repeats import cut_repeats
 from claimtally.llm.tables import DOC_KEY, hot_groups, keyed, workspace
 from claimtally.llm.words import Words, binary_rows, changes, map_texts
@@ -76,7 +77,8 @@ def _matches(suffixes: DataFrame, head_words: int) -> DataFrame:
     """Sort the suffixes and compare neighbours: those with equal heads match, and the later is the copy.
 
     Suffixes with one head form an interval of the array. Each is also matched with the earliest of its
-    interval, since that is the one that stays.
+    interval, since that is the one that stays. That is needless where a text repeats one word over and over,
+    so that a suffix is a full copy of the one before it.
     """
     place = F.struct("doc", "start")
     array = (
@@ -85,9 +87,11 @@ def _matches(suffixes: DataFrame, head_words: int) -> DataFrame:
         .with_totals(earliest=F.min(place), n_places=F.count("*"))
     )
     neighbour = F.col("neighbour").dropFields("tail")
+    is_echo = F.col("neighbour") == F.struct("tail", "doc", (F.col("start") - 1).alias("start"))
+    partners = F.array(neighbour, F.when(~holds(is_echo), F.col("earliest")))
     pairs = (
         array.rows.where("n_places > 1")
-        .withColumn("partner", F.explode(F.array(neighbour, "earliest")))
+        .withColumn("partner", F.explode(partners))
         .where(F.col("partner") != place)
         .withColumns({"copy": F.greatest(place, "partner"), "original": F.least(place, "partner")})
     )
