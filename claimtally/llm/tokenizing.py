@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` definition, without encoding the same word over and over."""
 
 import json
+import re
 from itertools import chain, pairwise
 
 import numpy as np
@@ -18,8 +19,8 @@ _PIECES_PER_CALL = 256
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never cut or padded.
 
-    No token of a plain byte-level tokenizer spans the end of a word and the white space after it. Texts
-    are cut there, and each distinct piece is encoded once. Other tokenizers get the texts whole.
+    No token of a plain byte-level tokenizer spans the end of a word and the white space, comma or full stop
+    after it. Texts are cut there, and each distinct piece is encoded once. Others get the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -75,7 +76,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and all(token["content"].split() == [token["content"]] for token in added)
+        and not any(re.search(r"[\s,.]", token["content"]) for token in added)
     )
     if not is_plain:
         return None
@@ -85,12 +86,14 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Whether white space begins at each offset, after a character that is surely not white space.
+    """Whether each offset lies between an ASCII letter and a comma or full stop, or before white space.
 
-    Those are the printable ASCII characters, and the two-byte ones from U+00C0 on.
+    The white space must follow a character that is surely none: printable ASCII, or U+00C0 to U+07FF.
     """
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_stop = (data == ord(",")) | (data == ord("."))
     is_solid = (data > 0x20) & (data < 0x7F)
     is_solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = is_solid[:-1] & is_blank(data[1:])
+    ends[1:-1] = (is_solid[:-1] & is_blank(data[1:])) | (is_letter[:-1] & is_stop[1:])
     return ends

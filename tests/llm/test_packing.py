@@ -17,7 +17,7 @@ from claimtally.llm.queries import packed_pieces
 from claimtally.llm.tokenizing import TOKEN_ID, Encoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 
-PARTS = [*"aB1é漢😀.' \n\t\r\x0b\x1c\x00\x85  　", "'s", "  ", "the", "<|endoftext|>", "<|"]
+PARTS = [*"aB1é漢😀.,' \n\t\r\x0b\x1c\x00\x85  　", "'s", "  ", "the", "<|endoftext|>", "<|"]
 
 
 @cache
