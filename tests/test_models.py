@@ -139,6 +139,8 @@ def test_queries_without_a_definition_cope_with_awkward_and_empty_tables(
     with side_by_side(work) as results:
         for name, future in results.items():
             rows = future.result()
-            assert bool(rows) == has_rows, name
+            # A close journals its steps whatever the data, and an input folder has no kept calculations.
+            regardless = {"close_books": True, "commission_changes": False}
+            assert bool(rows) == regardless.get(name, has_rows), name
             doubles = [value for row in rows for value in row if isinstance(value, float)]
             assert all(map(math.isfinite, doubles)), name
