@@ -121,12 +121,20 @@ def only_with(rows: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def repeat_rows(docs: DataFrame, key: Column, changes: DataFrame) -> DataFrame:
-    """Leave `copies` rows in all, possibly none, of each `doc` in `changes`. Other rows stay as they are."""
-    rows, changes = wrapped(docs, key), stored(changes.select("doc", "copies"))
-    unchanged = rows.join(broadcast_if_small(changes, limit=BROADCAST_DOCS), "doc", "left_anti")
-    repeated = (
-        rows.join(broadcast_if_small(changes.where("copies > 0"), limit=BROADCAST_DOCS), "doc")
-        .dropDuplicates(["doc"])
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-    )
-    return unwrapped(unchanged).union(unwrapped(repeated))
+    """Turn the `given` rows of each `doc` in `changes` into `copies` rows, possibly none. Others stay.
+
+    Each row is repeated where it lies, in one pass. Only repeated rows that cannot all have equally many
+    copies are brought together, so that one of them supplies the rest.
+    """
+    rows, changes = wrapped(docs, key), stored(changes.select("doc", "given", "copies"))
+
+    def repeated(counted: DataFrame, times: str) -> DataFrame:
+        turns = F.array_repeat(F.lit(0), F.expr(times).cast("int"))
+        return unwrapped(counted.select("row", F.explode(turns)))
+
+    counted = rows.join(broadcast_if_small(changes, limit=BROADCAST_DOCS), "doc", "left")
+    evenly, uneven = repeated(counted, "coalesce(copies div given, 1)"), changes.where("copies % given > 0")
+    if uneven.isEmpty():
+        return evenly
+    suppliers = rows.join(broadcast_if_small(uneven, limit=BROADCAST_DOCS), "doc").dropDuplicates(["doc"])
+    return evenly.union(repeated(suppliers, "copies % given"))
