@@ -139,11 +139,17 @@ class Matcher:
         ordered = OrderedGroups.of(claims, ["payment_id"], ["standing"], [self.timeline.promise_sizes])
         return ordered.with_running(claim_rank=running_count(F.lit(True)), best=running_min("standing")).rows
 
-    def counted_claims(self) -> DataFrame:
-        """Rows that each stand for `n_pairs` claims of one promise under one rule, within one amount band."""
-        claimants = self._if_eligible(self._claimants())
-        payments = self.rulebook.with_amount_band(self.timeline.payments)
-        return self.rulebook.with_rules(self.timeline.counted_pairs(claimants, ["amount_band"], payments))
+    def judged_promises(self) -> DataFrame:
+        """Each promise, able to claim or not, with `method_mapped`, `arrangement_ok` and its baseline."""
+        terms = self.timeline.terms("user_id", "payment_method", "is_settlement")
+        promises = self.rulebook.methods.with_mapped_flag(terms)
+        matters = self._matters(self.timeline.baselines()).withColumn("arrangement_ok", F.lit(True))
+        judged = self.timeline.promise_sizes.join(promises, matters, "left", spread_by="ptp_id")
+        return judged.withColumn("arrangement_ok", F.isnotnull("arrangement_ok"))
+
+    def with_priority_credit(self, pairs: DataFrame) -> DataFrame:
+        increase = is_increase(F.col("amount"), F.col("previous_amount"), self.timeline.policy)
+        return pairs.withColumn("has_priority_credit", is_immediate() | increase)
 
     def closest_claims(self) -> DataFrame:
         """Enough claims, with `promised`, to tell what stays claimed or claiming under a stricter policy."""
@@ -203,9 +209,7 @@ class Matcher:
         return self.rulebook.methods.with_category(complete).drop("category_name", "is_debit_order")
 
     def _scored(self, pairs: DataFrame) -> DataFrame:
-        increase = is_increase(F.col("amount"), F.col("previous_amount"), self.timeline.policy)
-        credited = pairs.where("amount_ok").withColumn("has_priority_credit", is_immediate() | increase)
-        return self.rulebook.with_rules(credited)
+        return self.rulebook.with_rules(self.with_priority_credit(pairs.where("amount_ok")))
 
 
 def _as_credits(claims: DataFrame, *columns: str) -> DataFrame:

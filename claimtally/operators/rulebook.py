@@ -75,10 +75,19 @@ class Rulebook:
         covers = _band_holds(F.col(amount), F.col("min_amount"), F.col("max_amount"))
         return join_using(rows, rules, ["category_id", "is_settlement"], how, covers)
 
-    def with_rule_count(self, rows: DataFrame) -> DataFrame:
-        """Add `n_rules`: how many rules cover the row's `method_key`, `is_settlement` and `amount`."""
+    def with_method_rules(self, rows: DataFrame) -> DataFrame:
+        """One row for each of the `n_rules` that cover the row's `method_key`, `is_settlement` and `amount`.
+
+        A row that none covers stays, with a null rule. Exactly one copy of each row `is_first_rule`.
+        """
         rules = self.methods.by_name.join(self._active_rules, "category_id")
-        return _with_bands(rows, rules, "method_key").drop("_bands")
+        scoring = ["rule_id", "rule_score", "priority", "immediate_credit"]
+        return (
+            _with_bands(rows, rules, "method_key", *scoring)
+            .select(*rows.columns, "n_rules", F.posexplode_outer("_covering").alias("_number", "_rule"))
+            .withColumn("is_first_rule", F.zeroifnull("_number") == 0)
+            .select(*rows.columns, "n_rules", "is_first_rule", "_rule.*")
+        )
 
     def in_band_gaps(self, rows: DataFrame) -> DataFrame:
         """The rows that no rule of their category covers, with the nearest bounds on either side."""
@@ -88,7 +97,7 @@ class Rulebook:
             "below_amount": F.array_min(F.filter("_bands.min_amount", lambda low: low > amount)),
         }
         uncovered = _with_bands(rows, self._active_rules, "category_id").where("n_rules = 0")
-        return uncovered.withColumns(bounds).drop("_bands", "n_rules")
+        return uncovered.withColumns(bounds).drop("_bands", "_covering", "n_rules")
 
     def with_amount_band(self, payments: DataFrame) -> DataFrame:
         """Add `amount_band`, a number that two amounts share only if no rule tells them apart."""
@@ -104,13 +113,19 @@ class Rulebook:
         )
 
 
-def _with_bands(rows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
-    """Add the `_bands` of the rules for the row's key and settlement flag; `n_rules` hold its amount."""
+def _with_bands(rows: DataFrame, rules: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Add the `_bands` of the rules for the row's key and settlement flag, with these further columns.
+
+    Those that hold its amount are `_covering`, and number `n_rules`.
+    """
     keys = [key, "is_settlement"]
-    bands = rules.groupBy(keys).agg(F.collect_list(F.struct("min_amount", "max_amount")).alias("_bands"))
+    bands = F.collect_list(F.struct("min_amount", "max_amount", *columns)).alias("_bands")
     covering = F.filter("_bands", lambda band: _band_holds(F.col("amount"), band.min_amount, band.max_amount))
-    banded = rows.join(_hinted(bands, fits_broadcast(rules)), keys, "left")
-    return banded.withColumn("n_rules", F.zeroifnull(F.array_size(covering)))
+    return (
+        rows.join(_hinted(rules.groupBy(keys).agg(bands), fits_broadcast(rules)), keys, "left")
+        .withColumn("_covering", covering)
+        .withColumn("n_rules", F.zeroifnull(F.array_size("_covering")))
+    )
 
 
 def _hinted(lookup: DataFrame, is_small: bool) -> DataFrame:

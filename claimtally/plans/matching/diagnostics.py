@@ -11,6 +11,7 @@ from claimtally.functions.text import fold_method
 from claimtally.operators.contests import contests
 from claimtally.operators.matching import Matcher, claim_criteria
 from claimtally.operators.skew import join_lookup
+from claimtally.operators.tallies import promise_tallies, rule_tallies
 from claimtally.plans.inputs import read_matcher
 from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources.schemas import METHOD_MAPPINGS, PROMISES
@@ -49,25 +50,8 @@ def match_failures(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAUL
 
 
 def _traced_promises(matcher: Matcher) -> DataFrame:
-    timeline, rulebook = matcher.timeline, matcher.rulebook
-    promises = timeline.terms("user_id", "payment_method", "is_settlement")
-    promises = rulebook.methods.with_mapped_flag(promises)
-
-    payments = rulebook.with_amount_band(timeline.payments)
-    pairs = timeline.counted_pairs(promises, ["amount_band"], payments, with_short=True)
-    n_pairs = F.col("n_pairs")
-    passed = (
-        rulebook.with_rule_count(pairs)
-        .groupBy("ptp_id")
-        .agg(
-            F.sum(n_pairs).alias("n_in_window"),
-            F.sum(F.when(F.col("amount_ok"), n_pairs)).alias("n_amount_ok"),
-            F.sum(F.when(F.col("amount_ok") & (F.col("n_rules") > 0), n_pairs)).alias("n_rule_matched"),
-        )
-    )
-    wins = matcher.winners().groupBy("ptp_id").agg(F.count("*").alias("n_won"))
-    eligible = matcher.eligible_matters().withColumn("arrangement_ok", F.lit(True))
-
+    promises = matcher.judged_promises()
+    tallies = promise_tallies(matcher, promises).withColumnRenamed("n_wins", "n_won")
     failures = {
         "no_arrangement": ~F.col("arrangement_ok"),
         "no_payment_in_window": F.col("n_in_window") == 0,
@@ -78,10 +62,7 @@ def _traced_promises(matcher: Matcher) -> DataFrame:
         "outranked": F.col("n_won") == 0,
     }
     return (
-        timeline.promise_sizes.join(promises, eligible, "left", spread_by="ptp_id")
-        .join(passed, "ptp_id", "left")
-        .join(wins, "ptp_id", "left")
-        .fillna(False, ["arrangement_ok"])
+        promises.join(tallies, "ptp_id", "left")
         .fillna(0, ["n_in_window", "n_amount_ok", "n_rule_matched", "n_won"])
         .withColumn("outcome", first_label(failures, otherwise="won"))
     )
@@ -150,23 +131,9 @@ def contested_payments(
 def rule_usage(spark: SparkSession, data_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """How often each scoring rule matches and wins, which exposes dead and overlapping rules."""
     matcher = read_matcher(open_tables(spark, data_dir), run_ts)
-    matches = (
-        matcher.rulebook.with_rule_count(matcher.counted_claims())
-        .groupBy("rule_id")
-        .agg(
-            F.sum("n_pairs").alias("n_claims"),
-            F.sum(F.when(F.col("n_rules") > 1, F.col("n_pairs"))).alias("n_overlapping"),
-        )
-    )
-    wins = (
-        matcher.winners()
-        .groupBy("rule_id")
-        .agg(F.count("*").alias("n_wins"), F.sum("payment_amount").alias("won_amount"))
-    )
     return (
         matcher.rulebook.rules.select("rule_id", "rule_name", "is_active")
-        .join(matches, "rule_id", "left")
-        .join(wins, "rule_id", "left")
+        .join(rule_tallies(matcher), "rule_id", "left")
         .fillna(0, ["n_claims", "n_overlapping", "n_wins"])
         .withColumn("won_amount", or_zero("won_amount"))
     )
