@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.money import BEYOND_ANY_AMOUNT, CENT
 from claimtally.operators.intervals import join_spans
-from claimtally.operators.ordering import IdSequence, with_consecutive_ids
+from claimtally.operators.ordering import IdSequence, OrderedGroups, running_sum, with_consecutive_ids
 from claimtally.operators.range_search import search_ranges
-from claimtally.operators.skew import join_lookup
+from claimtally.operators.skew import group_sizes, join_lookup
+from claimtally.sources.scratch import materialize
+from claimtally.tuning import CROWDED_ROWS
 
 _INSTANT = timedelta(microseconds=1)
 
@@ -24,8 +26,9 @@ def leading_pairs(
     """The pairs in which the promise can be the earliest of its kind that the payment keeps.
 
     A promise is overshadowed by an earlier one of its kind that asks for no more. It can lead only
-    once that has expired, or on its own day if that is of an earlier day. Unless amounts fall steadily,
-    about log n of a kind's n running promises are left to compare with a payment.
+    once that has expired, or on its own day if that is of an earlier day. As a rule, about log n of a
+    kind's n running promises are left to compare with a payment. Where amounts fall steadily, all are:
+    the promises of such a kind are searched by sorting, which costs more per row but forms no other pairs.
     """
     own_day = F.to_date("ptp_ts")
     end_of_day = F.date_add(own_day, 1).cast("timestamp_ntz") - _INSTANT
@@ -39,7 +42,19 @@ def leading_pairs(
     )
     shadowed = _with_shadow(promises, alike, ["ptp_ts", "ptp_id"], _needed(), ["ptp_ts", "expires_ts"])
     leading = shadowed.select(*promises.columns, spans.alias("since", "until"))
-    return join_spans(payments, leading, "matter_id", "payment_ts", window, spread_by="payment_id")
+    kind = F.struct("matter_id", *alike)
+    leading = materialize(leading.where("since <= until").withColumn("kind", kind))
+
+    def compared(spans: DataFrame) -> DataFrame:
+        spans = spans.drop("kind")
+        return join_spans(payments, spans, "matter_id", "payment_ts", window, spread_by="payment_id")
+
+    piled_up = materialize(_piled_up_kinds(leading))
+    if piled_up.isEmpty():
+        return compared(leading)
+    few = join_lookup(leading, piled_up, "kind", "left_anti", spread_by="ptp_id")
+    many = join_lookup(promises.withColumn("kind", kind), piled_up, "kind", "left_semi", spread_by="ptp_id")
+    return compared(few).unionByName(_earliest_pairs(many.drop("kind"), payments, alike, window))
 
 
 def closest_pairs(
@@ -99,35 +114,51 @@ def tallied_pairs(
 
     The window is cut where the payment's own day begins, and just before its `split`: a time and an id.
     """
+    opening, own_day, closing = _window_places(window)
+    split = _place(F.col("split.promise_time"), F.col("split.promise_id"))
+    cuts = F.sort_array(F.array(opening, own_day, split, closing))
+    parts = [(cuts[part], cuts[part + 1], _paid()) for part in range(3)]
+    return _search_promises(promises, payments, alike, parts)
 
-    def place(time: Column, ptp_id: Column | None = None, is_promise: bool = False) -> Column:
-        """A point in the order of promises; without an id, before all of its time."""
-        fields = {"time": time, "id": F.lit(ptp_id).cast("long"), "is_promise": F.lit(is_promise)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    keys, paid_ts = ["matter_id", *alike], F.col("payment_ts")
-    cuts = F.array(
-        place(paid_ts - window),
-        place(F.greatest(paid_ts - window, F.to_date(paid_ts).cast("timestamp_ntz"))),
-        place(F.col("split.promise_time"), F.col("split.promise_id")),
-        place(paid_ts + _INSTANT),
-    )
+
+def _piled_up_kinds(spans: DataFrame) -> DataFrame:
+    """Each `kind` that at some time has more spans running than a payment should be compared with."""
+    ends = F.stack(F.lit(2), F.col("since"), F.lit(1), F.col("until") + _INSTANT, F.lit(-1))
+    steps = spans.select("kind", ends.alias("time", "step"))
+    steps = steps.groupBy("kind", "time").agg(F.sum("step").alias("step"))
+    ordered = OrderedGroups.of(steps, ["kind"], ["time"], [group_sizes(spans, "kind")])
+    running = ordered.with_running(n_spans=running_sum("step")).rows
+    return running.where(F.col("n_spans") > CROWDED_ROWS.of(spans.sparkSession)).select("kind").distinct()
+
+
+def _earliest_pairs(
+    promises: DataFrame, payments: DataFrame, alike: Sequence[str], window: timedelta
+) -> DataFrame:
+    """Per payment and kind: the earliest promise, the earliest kept, and the earliest kept of its own day."""
+    opening, own_day, closing = _window_places(window)
+    wanted = [(opening, F.lit(BEYOND_ANY_AMOUNT)), (opening, _paid()), (own_day, _paid())]
+    found = _search_promises(promises, payments, alike, [(since, closing, bound) for since, bound in wanted])
+    return found.drop("n_pairs").distinct()
+
+
+def _search_promises(
+    promises: DataFrame, payments: DataFrame, alike: Sequence[str], parts: Sequence[tuple[Column, ...]]
+) -> DataFrame:
+    """Per payment, kind and part (two places, and the most that is needed), the earliest of `n_pairs`."""
+    keys = ["matter_id", *alike]
+    ranges = [
+        F.struct(F.lit(part).alias("part"), since.alias("since"), until.alias("until"), bound.alias("bound"))
+        for part, (since, until, bound) in enumerate(parts)
+    ]
     searches = (
         join_lookup(payments, promises.select(keys).distinct(), "matter_id", spread_by="payment_id")
-        .withColumn("cuts", F.sort_array(cuts))
-        .withColumn("part", F.explode(F.lit([0, 1, 2])))
-        .select(
-            *keys,
-            F.col("cuts")[F.col("part")].alias("since"),
-            F.col("cuts")[F.col("part") + 1].alias("until"),
-            _paid().alias("bound"),
-            F.struct(*payments.columns, "part").alias("search"),
-        )
+        .select("*", F.inline(F.array(*ranges)))
+        .select(*keys, "since", "until", "bound", F.struct(*payments.columns, "part").alias("search"))
     )
     others = [name for name in promises.columns if name not in ("ptp_ts", "ptp_id", "matter_id")]
     events = promises.select(
         *keys,
-        place(F.col("ptp_ts"), F.col("ptp_id"), is_promise=True).alias("time"),
+        _place(F.col("ptp_ts"), F.col("ptp_id"), is_promise=True).alias("time"),
         _needed().alias("level"),
         F.struct("ptp_ts", "ptp_id", *others).alias("event"),
     )
@@ -135,6 +166,19 @@ def tallied_pairs(
     return found.select("search.*", "event.*", F.col("n_events").alias("n_pairs")).drop("part")
 
 
+def _place(time: Column, ptp_id: Column | None = None, is_promise: bool = False) -> Column:
+    """A point in the order of promises; without an id, before all of its time."""
+    fields = {"time": time, "id": F.lit(ptp_id).cast("long"), "is_promise": F.lit(is_promise)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _window_places(window: timedelta) -> tuple[Column, Column, Column]:
+    """Where the promises that a payment can keep begin, where those of its own day do, and where all end."""
+    paid_ts = F.col("payment_ts")
+    own_day = F.greatest(paid_ts - window, F.to_date(paid_ts).cast("timestamp_ntz"))
+    return _place(paid_ts - window), _place(own_day), _place(paid_ts + _INSTANT)
+
+
 def _with_shadow(
     rows: DataFrame, alike: Sequence[str], order: Sequence[Column | str], level: Column, columns: list[str]
 ) -> DataFrame:

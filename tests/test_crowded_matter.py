@@ -8,17 +8,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from claimtally.operators.intervals import join_spans
 from claimtally.plans.inputs import read_timeline
 from claimtally.plans.matching.diagnostics import contested_payments
 from claimtally.plans.matching.scenarios import one_to_one_matching
 from claimtally.sources.state import open_tables
-from claimtally.tuning import HOT_KEY_ROWS
+from claimtally.tuning import CROWDED_ROWS, HOT_KEY_ROWS
 from tests.compare import values_of
 from tests.tables import arrangement, payment, promise, write_tables
 
 # For a payment of 150 or more, each of these methods has one rule, with this score.
 SCORES = {"Mandate": 80, "Transfer": 70, "Card": 65}
 
+CONTEST_COLUMNS = "payment_id n_claims n_agents winner_ptp_id rival_ptp_id rival_rank"
+
 
 def crowded_matter(size, falling):
     """All within one window. With falling amounts, no promise overshadows a later one."""
@@ -64,8 +67,7 @@ def brute_force(promises, payments, **_):
 
 def assert_like_brute_force(spark, data_dir, tables):
     contests, taken = brute_force(**tables)
-    columns = "payment_id n_claims n_agents winner_ptp_id rival_ptp_id rival_rank"
-    assert values_of(contested_payments(spark, data_dir), columns) == contests
+    assert values_of(contested_payments(spark, data_dir), CONTEST_COLUMNS) == contests
     assert values_of(one_to_one_matching(spark, data_dir), "payment_id ptp_id same_promise") == taken
 
 
@@ -75,11 +77,54 @@ def test_contests_and_exclusive_choices_equal_brute_force(spark, tmp_path, falli
     assert_like_brute_force(spark, write_tables(tmp_path, **tables), tables)
 
 
+def test_contests_equal_brute_force_where_every_kind_is_searched(spark, tmp_path):
+    session, tables = spark.newSession(), crowded_matter(300, falling=True)
+    session.conf.set(CROWDED_ROWS.name, 0)
+    contested = contested_payments(session, write_tables(tmp_path, **tables))
+    assert values_of(contested, CONTEST_COLUMNS) == brute_force(**tables)[0]
+
+
+def earliest_promises(promises, paid):
+    """The first in the payment's window, the first that it keeps, and the first kept of its own day."""
+    time, amount = paid["payment_ts"], paid["amount"]
+    running = [row for row in promises if time - timedelta(days=30) <= row["ptp_ts"] <= time]
+    kept = [row for row in running if amount is not None and 5 * amount >= 4 * row["first_payment"]]
+    same_day = [row for row in kept if row["ptp_ts"].date() == time.date()]
+    return {(paid["payment_id"], rows[0]["ptp_id"]) for rows in (running, kept, same_day) if rows}
+
+
+def test_falling_amounts_leave_only_the_pairs_that_can_lead(strained_spark, tmp_path):
+    rng, start, hour = random.Random(3), datetime(2024, 3, 1), timedelta(hours=1)
+    falling = [
+        promise(number, 1, ptp_ts=start + number // 2 * 8 * hour, first_payment=900 - number, user_id=None)
+        for number in range(300)
+    ]
+    mixed = [
+        promise(number, 1, ptp_ts=start + 3 * number * hour, first_payment=rng.randint(600, 900), user_id=7)
+        for number in range(300, 400)
+    ]
+    amounts = [None, *range(460, 740, 4)]
+    payments = [
+        payment(number, 1, payment_ts=start + 4 * number * hour, amount=rng.choice(amounts))
+        for number in range(500)
+    ]
+    data_dir = write_tables(tmp_path, promises=[*falling, *mixed, *falling[:9]], payments=payments)
+    timeline = read_timeline(open_tables(strained_spark, data_dir))
+    pairs = values_of(timeline.leading_pairs(timeline.terms("user_id"), ["user_id"]), "payment_id ptp_id")
+    of_falling, of_mixed = (
+        {pair for paid in payments for pair in earliest_promises(kind, paid)} for kind in (falling, mixed)
+    )
+    assert [pair for pair in pairs if pair[1] < 300] == sorted(of_falling)
+    assert of_mixed <= set(pairs)
+
+
 def test_pairs_that_cannot_be_pruned_are_spread_over_the_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set(HOT_KEY_ROWS.name, 5000)
     timeline = read_timeline(open_tables(session, write_tables(tmp_path, **crowded_matter(2000, True))))
-    pairs = timeline.leading_pairs(timeline.terms(), alike=[])
+    spans = timeline.terms().withColumns({"since": F.col("ptp_ts"), "until": F.col("expires_ts")})
+    window = timeline.policy.window
+    pairs = join_spans(timeline.payments, spans, "matter_id", "payment_ts", window, spread_by="payment_id")
     per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) > 3_000_000 and max(per_task) < 0.3 * sum(per_task)
