@@ -79,7 +79,7 @@ def apply_quality_rules(
     """The rows that `judge_quality` keeps, with all their columns and without their boilerplate lines."""
     changed = _verdicts(docs, rules, host).where("NOT kept OR removed_words > 0")
     changes = stored(changed.select("doc", "kept", "removed_lines").distinct())
-    rows = attach(wrapped(docs, doc_key(host)), changes, F.size("removed_lines"), "left")
+    rows = attach(wrapped(docs, doc_key(host)), changes, "left", F.size("removed_lines"))
 
     def without_boilerplate(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines) - 1), "removed_lines")

@@ -24,7 +24,7 @@ from claimtally.llm.tables import (
     doc_key,
     hot_groups,
     keyed,
-    only_with,
+    sifted_join,
     stored,
     unwrapped,
     with_totals,
@@ -46,7 +46,7 @@ def cut_repeats(docs: DataFrame, matches: DataFrame, min_words: int, reach: int,
     """
     edges = _edges_by_doc(docs, store(_joined_up(matches)), reach, store)
     schema = f"{PIECES}, byte_start int, byte_end int, source_id long"
-    extended = store(map_texts(only_with(keyed(docs), edges), partial(_extend, min_words, reach), schema))
+    extended = store(map_texts(sifted_join(keyed(docs), edges), partial(_extend, min_words, reach), schema))
     windows = later_copies(extended.dropna(subset="digest")).withColumn("source_id", F.col("source.doc_id"))
     passages = extended.where(F.isnull("digest")).unionByName(windows, allowMissingColumns=True)
 
@@ -59,7 +59,7 @@ def cut_repeats(docs: DataFrame, matches: DataFrame, min_words: int, reach: int,
         return F.array_join(kept, "")
 
     return unwrapped(
-        attach(wrapped(docs, doc_key()), stored(_spans_by_doc(passages)), F.size(spans), "left"),
+        attach(wrapped(docs, doc_key()), stored(_spans_by_doc(passages)), "left", F.size(spans)),
         text=F.coalesce(computed_once(F.col("row.text").cast("binary"), without_spans), "row.text"),
         removed_words=F.zeroifnull("words"),
         removed_spans=F.coalesce(spans, F.array()),
@@ -101,7 +101,7 @@ def _edges_by_doc(docs: DataFrame, matches: DataFrame, reach: int, store: Store)
     sides = F.array(F.col("start") + F.col("shift") - reach, F.col("end") + F.col("shift"))
     edges, place = matches.withColumn("at", F.explode(sides)), ["source", "at"]
     wanted = edges.select(F.col("source").alias("doc"), "at").distinct()
-    sources = only_with(keyed(docs), store(wanted.groupBy("doc").agg(F.collect_list("at").alias("wanted"))))
+    sources = sifted_join(keyed(docs), store(wanted.groupBy("doc").agg(F.collect_list("at").alias("wanted"))))
     flanks = map_texts(sources, partial(_flanks, reach), f"source {DOC_KEY}, at int, flank binary")
 
     edge = F.struct("start", "end", "source", "shift", "n_places", "at", "flank")

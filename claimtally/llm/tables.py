@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimtally.operators.skew import GroupSizes, broadcast_if_small, fits_broadcast, group_sizes_of_each
+from claimtally.operators.skew import GroupSizes, group_sizes_of_each
 from claimtally.sources import files
 from claimtally.sources.scratch import shared_folder
 from claimtally.tuning import SHUFFLE_PARTITIONS, Setting, unless_configured
@@ -22,6 +22,9 @@ BROADCAST_DOCS = Setting("spark.claimtally.llm.broadcastDocs", 500_000)
 # low because one row may hold a whole document.
 HOT_ROWS = Setting("spark.claimtally.llm.hotKeyRows", 200)
 
+# With this many documents to a block, a Bloom filter already lets two in five of the others through.
+_DOCS_PER_BLOCK = 32
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -103,21 +106,45 @@ def with_totals(rows: DataFrame, groups: GroupSizes, **aggregates: Column) -> Da
     return rows.where(~is_hot).withColumns(windowed).unionByName(hot)
 
 
-def attach(rows: DataFrame, facts: DataFrame, n_items: Column, how: str) -> DataFrame:
-    """Join a stored table with one row per `doc`, which holds a list of `n_items` small items.
+def attach(rows: DataFrame, facts: DataFrame, how: str = "inner", n_items: Column | int = 0) -> DataFrame:
+    """Inner or left join a stored table with one row per `doc`, which holds `n_items` small items.
 
     While rows and items together are few, the table is broadcast and no text is shuffled.
     """
-    size = facts.agg(F.sum(n_items + 1)).first()[0] or 0
-    is_small = size <= BROADCAST_DOCS.of(rows.sparkSession)
-    return rows.join(F.broadcast(facts) if is_small else facts.hint("merge"), "doc", how)
+    size = facts.agg(F.sum(F.lit(1) + n_items)).first()[0] or 0
+    if size <= BROADCAST_DOCS.of(rows.sparkSession):
+        return rows.join(F.broadcast(facts), "doc", how)
+    return sifted_join(rows, facts, how)
+
+
+def sifted_join(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Inner or left join a stored table with one row of any size per `doc`.
+
+    Texts that surely have no row there are not shuffled, unless the table is too long for a filter to tell.
+    """
+    if facts.count() >= _DOCS_PER_BLOCK * BROADCAST_DOCS.of(rows.sparkSession):
+        return rows.join(facts.hint("merge"), "doc", how)
+    likely, others = sift(rows, facts)
+    joined = likely.join(facts.hint("merge"), "doc", how)
+    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
+
+
+def sift(rows: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc` may be in `facts`, and those whose is not, by a blocked Bloom filter.
+
+    A document sets two bits in one of BROADCAST_DOCS blocks of 64, so the filter has a fixed greatest size.
+    """
+    draw = F.xxhash64("doc")
 
+    def bit(at: int) -> Column:
+        number = F.shiftright(draw, at).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), number)
 
-def only_with(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Inner join a stored table with one large row per `doc`. If it is short, no other text is shuffled."""
-    if fits_broadcast(facts.select("doc"), BROADCAST_DOCS):
-        rows = rows.join(F.broadcast(facts.select("doc")), "doc", "left_semi")
-    return rows.join(facts.hint("merge"), "doc")
+    marks = bit(0).bitwiseOR(bit(6))
+    block = F.pmod(F.shiftright(draw, 12), BROADCAST_DOCS.of(rows.sparkSession))
+    blocks = F.broadcast(facts.groupBy(block.alias("block")).agg(F.bit_or(marks).alias("marks")))
+    is_marked = (block == F.col("block")) & (F.col("marks").bitwiseAND(marks) == marks)
+    return rows.join(blocks, is_marked, "left_semi"), rows.join(blocks, is_marked, "left_anti")
 
 
 def repeat_rows(docs: DataFrame, key: Column, changes: DataFrame) -> DataFrame:
@@ -132,9 +159,8 @@ def repeat_rows(docs: DataFrame, key: Column, changes: DataFrame) -> DataFrame:
         turns = F.array_repeat(F.lit(0), F.expr(times).cast("int"))
         return unwrapped(counted.select("row", F.explode(turns)))
 
-    counted = rows.join(broadcast_if_small(changes, limit=BROADCAST_DOCS), "doc", "left")
-    evenly, uneven = repeated(counted, "coalesce(copies div given, 1)"), changes.where("copies % given > 0")
+    evenly = repeated(attach(rows, changes, "left"), "coalesce(copies div given, 1)")
+    uneven = changes.where("copies % given > 0")
     if uneven.isEmpty():
         return evenly
-    suppliers = rows.join(broadcast_if_small(uneven, limit=BROADCAST_DOCS), "doc").dropDuplicates(["doc"])
-    return evenly.union(repeated(suppliers, "copies % given"))
+    return evenly.union(repeated(attach(rows, uneven).dropDuplicates(["doc"]), "copies % given"))

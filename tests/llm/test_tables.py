@@ -1,13 +1,36 @@
-"""Repeating and dropping whole rows."""
+"""Joining facts to texts, and repeating or dropping whole rows."""
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from claimtally.llm.tables import doc_key, repeat_rows
+from claimtally.llm.tables import BROADCAST_DOCS, attach, doc_key, keyed, repeat_rows, sift
 from tests.llm.corpus import documents, written
 
 
+def rows_and_facts(spark, limit):
+    """10,000 texts, and a fact about every tenth, in a session that broadcasts `limit` rows."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_DOCS.name, limit)
+    docs = session.range(10_000).selectExpr("nullif(id, 0) AS doc_id", "string(nullif(id, 10)) AS text")
+    rows = keyed(docs)
+    return rows, rows.where("zeroifnull(doc.doc_id) % 10 = 0").select("doc", F.lit("known").alias("fact"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("limit", [0, 31, 32, 999, 1000])
+def test_every_way_of_attaching_equals_the_plain_join(spark, limit, how):
+    rows, facts = rows_and_facts(spark, limit)
+    assert Counter(attach(rows, facts, how).collect()) == Counter(rows.join(facts, "doc", how).collect())
+
+
+@pytest.mark.parametrize(("limit", "share"), [(200, 0.04), (32, 0.45)])
+def test_few_texts_without_a_fact_pass_the_filter(spark, limit, share):
+    likely, others = (part.count() for part in sift(*rows_and_facts(spark, limit)))
+    assert likely + others == 10_000 and 1000 <= likely < 1000 + share * 9000
+
+
 def with_copies(docs, copies):
     given = docs.groupBy(doc_key().alias("doc")).agg(F.count("*").alias("given"))
     changes = given.withColumn("copies", F.get(F.lit(copies), F.col("doc.doc_id").cast("int")))
