@@ -32,7 +32,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     Other addresses follow their aliases, however many links away: they are blocked if an alias is blocked
     and none is explicitly allowed, and `alias_rule` names the rule that decided. Links come from canonical
-    tags, refresh tags, each address's normal form, and a crawler's `redirects` (url, target).
+    tags, refresh tags and a crawler's `redirects` (url, target). All spellings of an address are one node,
+    its normal form, so the graph holds only the links that lead to another page.
 
     A null url, or one without "://", has an empty host and path, no aliases, and is allowed. Null html has
     no links. A rule without a host or a known verdict is ignored, and one without a path fits all paths.
@@ -42,14 +43,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         if redirects is not None:
             declared = declared.union(redirects.select("url", "target"))
         declared = store(declared.where(F.col("url").contains("://") & F.col("target").contains("://")))
-        known = pages.select("url").where(F.col("url").contains("://")).union(_ends(declared)).distinct()
-        links = store(declared.union(known.select("url", normal_form(F.col("url")))))
+        links = declared.select(*(normal_form(F.col(end)).alias(end) for end in ("url", "target")))
+        labels = components(store(links.where("url != target").distinct()))
 
-        addresses = _ends(links).distinct()
+        known = pages.select("url").where(F.col("url").contains("://")).union(_ends(declared))
+        spellings = known.withColumn("node", normal_form(F.col("url")))
+        addresses = store(spellings.withColumn("url", F.explode(F.array("url", "node"))).distinct())
         ruled = store(
-            addresses.join(_longest_rules(addresses, rules), "url", "left")
-            .join(components(links).withColumnRenamed("node", "url"), "url", "left")
-            .withColumn("component", F.coalesce("component", "url"))
+            hot_groups(addresses, "node")
+            .join(addresses, labels, "left", spread_by="url")
+            .select("url", F.coalesce("component", "node").alias("component"))
+            .join(_longest_rules(addresses, rules), "url", "left")
         )
         decisions = stored(_decide(ruled))
 
@@ -75,8 +79,12 @@ def path_of(url: Column) -> Column:
 
 
 def normal_form(url: Column) -> Column:
-    """The address without what never picks a page: scheme, user, "www.", usual port, tracking, fragment."""
-    host = F.regexp_replace(host_of(url), r"^(.*@)?(www\.)?|\.?(:80|:443)?$", "")
+    """The address without what never picks a page: scheme, user, "www.", usual port, tracking, fragment.
+
+    A normal form is its own normal form.
+    """
+    host = F.regexp_replace(host_of(url), r"(?s)^(.*@)?(www\.)*+", "")
+    host = F.regexp_replace(host, r"(?<!\.|:80|:443)(\.|:80|:443)++\z", "")
     path = F.when(path_of(url) == "", "/").otherwise(path_of(url))
     parameters = F.filter(F.split(_part(url, 3), "&"), lambda item: ~item.rlike(_TRACKING_PARAMETER))
     query = F.nullif(F.array_join(parameters, "&"), F.lit(""))

@@ -1,12 +1,13 @@
 """URL rules and their spread to aliases. All addresses and pages are made up for the tests."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimtally.llm.queries import URL_RULES, url_verdicts
-from claimtally.llm.url_filter import judge_urls
+from claimtally.llm.url_filter import judge_urls, normal_form
 from tests.compare import by_key
 from tests.llm.corpus import table_rows
 
@@ -91,6 +92,26 @@ def test_one_target_of_many_pages_and_repeated_rows(cramped_spark):
     assert [row.verdict for row in judge(cramped_spark, pages).collect()] == ["block"] * 60
 
 
+def test_links_join_any_spellings_of_their_ends(session):
+    spellings = [f"http://www.plain.test/1?utm_source={number}#top" for number in range(40)]
+    pages = [(url, url, canonical("https://plain.test/1")) for url in spellings]
+    redirects = [
+        ("https://PLAIN.test:443/1", "http://www.hop.test"),
+        ("https://hop.test/?gclid=1", "http://bad.test./"),
+    ]
+    judged = judge(session, [*pages, ("other", "http://plain.test/1?page=2", None)], redirects=redirects)
+    verdicts = {row.page_id: row.verdict for row in judged.collect()}
+    assert verdicts == dict.fromkeys(spellings, "block") | {"other": "allow"}
+
+
+def test_normal_form_is_its_own_normal_form(spark):
+    parts = ["www.", "a", ".", ":80", ":443", "@", "\n", "/", "?", "&", "utm_a", "#", "://"]
+    urls = [(f"http://{''.join(chosen)}",) for chosen in product(parts, repeat=4)]
+    urls += [(f"http://{part * 100_000}a",) for part in parts]
+    once = spark.createDataFrame(urls, "url string").select(normal_form(F.col("url")).alias("url"))
+    assert once.where(normal_form(F.col("url")) != F.col("url")).take(3) == []
+
+
 def test_no_pages_or_no_rules(spark):
     assert judge(spark, []).isEmpty()
     assert judge(spark, [("1", "http://bad.test/", "")], rules=[]).first().verdict == "allow"
