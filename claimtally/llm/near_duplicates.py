@@ -131,7 +131,7 @@ class _Linker:
         placed = members.withColumn("member", _member(priority))
         led = with_totals(placed, hot_groups(members, "bucket"), hub=F.min("member"), smallest=F.min("size"))
         hopeful = led.where(_is_similar(F.col("shared"), F.col("size"), F.col("smallest"), self._percent))
-        return self._beyond_hubs(hopeful.withColumn("hubs", F.array("hub")))
+        return self._with_centres(hopeful.withColumn("hubs", F.array("hub")))
 
     def _stars_of_minorities(self, members: DataFrame, n_centres: int) -> DataFrame:
         """Several stars in each bucket. A component with most of its members never has to provide one."""
@@ -144,24 +144,30 @@ class _Linker:
             .groupBy("bucket")
             .agg(F.collect_list("member").alias("hubs"))
         )
-        return self._beyond_hubs(hot_groups(members, "bucket").join(placed, hubs, spread_by="node"))
+        return self._with_centres(hot_groups(members, "bucket").join(placed, hubs, spread_by="node"))
 
-    def _beyond_hubs(self, members: DataFrame) -> DataFrame:
-        """The members that are not among their bucket's `hubs`, with the `centres` that they could match."""
+    def _with_centres(self, members: DataFrame) -> DataFrame:
+        """The members with the `centres` that they could match: those of their bucket's `hubs` before them.
+
+        A member that `is_hub` thus meets the earlier hubs, and the later ones meet it.
+        """
+        member = F.col("member")
 
         def could_match(hub: Column) -> Column:
             at_best = _is_similar(F.least("shared", hub.shared), F.col("size"), hub["size"], self._percent)
-            return at_best & (hub.component != F.col("component"))
+            return at_best & (hub.component != F.col("component")) & (hub < member)
 
-        others = members.where(F.col("member") > F.array_max("hubs"))
+        others = members.where(member > F.array_min("hubs"))
         centres = F.filter("hubs", could_match)["node"].alias("centres")
-        return self._store(others.select("bucket", "node", "size", "shared", centres))
+        is_hub = (member <= F.array_max("hubs")).alias("is_hub")
+        return self._store(others.select("bucket", "node", "size", "shared", centres, is_hub))
 
     def _settle(self, stars: DataFrame) -> DataFrame:
-        """Confirm the stars. Returns their members in the buckets that still span several components."""
+        """Confirm the stars. Returns all but the hubs, in the buckets that still span several components."""
         self._confirm(self._store(stars.select("node", F.explode("centres").alias("centre")).distinct()))
         members = (
-            stars.drop("centres")
+            stars.where("NOT is_hub")
+            .drop("centres", "is_hub")
             .join(broadcast_if_small(self._labels, limit=BROADCAST_DOCS), "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
         )

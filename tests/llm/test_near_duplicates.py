@@ -1,6 +1,7 @@
 """MinHash classes, against comparing every pair."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,15 @@ def test_members_that_match_each_other_but_no_early_centre_are_linked(spark, tmp
     assert_same_rows(result.toArrow(), defined(data_dir, "near_duplicate_components"))
 
 
+def test_centres_of_one_bucket_are_linked_to_each_other(spark):
+    """Each made-up text matches only its twin, and the two have no shingle to themselves."""
+    blocks = [prose(seed, 80) for seed in range(8)]
+    texts = [" ".join([prose("shared", 200), *chosen]) for chosen in combinations(blocks, 4)]
+    docs = documents(spark, [*texts, *(altered(text, [0]) for text in texts)])
+    classes = near_duplicate_classes(docs, MinHash(4, bands=4, band_rows=1))
+    assert [row.component_id for row in sorted(classes.collect())] == [*range(70), *range(70)]
+
+
 def test_threshold_is_inclusive(spark):
     texts = [prose(1, 104), prose(1, 84), prose(2, 104), prose(2, 83)]
     classes = by_key(near_duplicate_classes(documents(spark, texts)), "doc_id")
