@@ -120,7 +120,11 @@ def log_failed_batches(
 
 
 def land_promises(update: Update, promises: DataFrame) -> None:
-    _land(update, materialize(screen_promises(promises)), ACCEPTED_PROMISES, QUARANTINED_PROMISES)
+    screened = screen_promises(promises)
+    if update.stores(PROMISES):
+        # Looking up the ids that are known takes further passes over the rows.
+        screened = materialize(screened)
+    _land(update, screened, ACCEPTED_PROMISES, QUARANTINED_PROMISES)
 
 
 def _land_strictly(update: Update, promises: DataFrame, run_ts: datetime) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimtally.operators.constraints import with_defaults
 from claimtally.operators.ordering import IdSequence, with_consecutive_ids
+from claimtally.operators.skew import fits_broadcast
 from claimtally.plans.inputs import read_for
 from claimtally.sources.schemas import (
     FAILED_PROMISES,
@@ -22,6 +23,7 @@ from claimtally.sources.schemas import (
 )
 from claimtally.sources.state import Snapshot, StateFolder, Update
 from claimtally.steps import failed_step
+from claimtally.tuning import BROADCAST_KEYS
 
 logger = logging.getLogger(__name__)
 
@@ -67,8 +69,13 @@ def failures_logged(
 
 def unseen(tables: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
     """The rows whose key no job has stored in the table yet."""
+    if not tables.stores(table):
+        return rows
     (key,) = table.key
-    return rows.join(read_for(tables, table, rows, key), key, "left_anti") if tables.stores(table) else rows
+    known = read_for(tables, table, rows, key).select(key)
+    # A file of consecutive ids is tiny however many it holds, so only a count can allow a broadcast.
+    known = known if fits_broadcast(known, BROADCAST_KEYS) else known.hint("merge")
+    return rows.join(known, key, "left_anti")
 
 
 def append_unseen(update: Update, table: Table, rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from claimtally.operators.rates import with_rate
 from claimtally.operators.rulebook import Methods
 from claimtally.operators.skew import GroupSizes, group_sizes
 from claimtally.policy import CYCLE_RUN_DELAY, STANDARD_COMMISSION, CommissionPolicy
+from claimtally.sources.parquet import shuffled_if_large
 from claimtally.sources.schemas import COMMISSION_RESULTS
 
 # As an integer, the neutral factor would widen the products until Spark rounds them.
@@ -65,6 +66,18 @@ def with_first_payment_flag(
     return joined.withColumn("is_first_payment", ~has_earlier)
 
 
+def mark_first_payments(payments: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add `is_first_payment`, true for the `firsts` and for a payment without a matter.
+
+    Stamps and ownership are joined by id too, so the payments are shuffled once for all three.
+    """
+    place = F.struct("matter_id", "payment_ts")
+    marks = firsts.repartition("payment_id").groupBy("payment_id").agg(F.collect_set(place).alias("_firsts"))
+    is_first = F.isnull("matter_id") | holds(F.array_contains("_firsts", place))
+    marked = payments.join(shuffled_if_large(marks), "payment_id", "left")
+    return marked.withColumn("is_first_payment", is_first).drop("_firsts")
+
+
 def cycle_payments(
     payments: DataFrame, first_date: date | None = None, last_date: date | None = None
 ) -> DataFrame:
@@ -94,18 +107,21 @@ def seen_by_scheduled_runs(payments: DataFrame) -> DataFrame:
 
 
 def commission_inputs(
-    payments: DataFrame, ownership: DataFrame, methods: Methods, rates: DataFrame
+    payments: DataFrame, ownership: DataFrame, methods: Methods, rates: DataFrame, keep_all: bool = False
 ) -> DataFrame:
     """The stamped `cycle_payments` whose credited method is known, with their flag and rate.
 
     The agent is the one stamped on the payment, while the method is that of its ownership row. A
-    payment without a rate stays, so that it can be found and repaired.
+    payment without a rate stays, so that it can be found and repaired. With `keep_all` the other
+    payments stay as well, and `earns` tells them apart.
     """
     credited = latest_ownership(methods.with_debit_order_flag(ownership), "is_debit_order")
-    owned = payments.where(F.col("owner_user_id").isNotNull()).join(
-        credited.where(F.col("is_debit_order").isNotNull()), "payment_id"
+    earns = F.isnotnull("owner_user_id") & F.isnotnull("is_debit_order")
+    # Deriving the date anew is cheaper than shuffling it.
+    judged = payments.join(shuffled_if_large(credited), "payment_id", "left").withColumns(
+        {"earns": earns, "cycle_date": F.to_date("payment_ts")}
     )
-    return with_rate(owned, rates).withColumnsRenamed(
+    return with_rate(judged if keep_all else judged.where("earns"), rates).withColumnsRenamed(
         {"owner_user_id": "user_id", "amount": "payment_amount", "rate": "base_rate"}
     )
 

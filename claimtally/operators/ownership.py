@@ -11,6 +11,7 @@ from claimtally.operators.constraints import with_defaults
 from claimtally.operators.ordering import IdSequence, with_consecutive_ids
 from claimtally.operators.skew import copy, group_sizes, spread
 from claimtally.policy import OwnershipPolicy
+from claimtally.sources.parquet import shuffled_if_large
 from claimtally.sources.schemas import TRACED_HISTORY
 from claimtally.sources.scratch import materialize
 
@@ -119,7 +120,8 @@ def with_stamps(payments: DataFrame, stamps: DataFrame) -> DataFrame:
     packed = stamps.select("payment_id", F.struct(*stamp_columns).alias("stamp"))
     stamp = F.col("stamp")
     newest = {name: F.when(stamp.isNull(), F.col(name)).otherwise(stamp[name]) for name in stamp_columns}
-    return payments.join(packed, "payment_id", "left").withColumns(newest).select(payments.columns)
+    stamped = payments.join(shuffled_if_large(packed), "payment_id", "left")
+    return stamped.withColumns(newest).select(payments.columns)
 
 
 def _beside_stored_rows(winners: DataFrame, ownership: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading input tables with their declared schemas."""
+"""Reading input tables with their declared schemas, and writing compact files."""
 
 import json
 import re
@@ -12,9 +12,13 @@ from pyspark.sql.types import ArrayType
 from claimtally.sources import files
 from claimtally.sources.schemas import Table
 from claimtally.steps import step
+from claimtally.tuning import BROADCAST_ROWS, Setting
 
 _FOOTERS_AT_ONCE = 16
 
+# Options for writing. Version 2 stores ids, times and amounts as the differences between neighbours.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -82,6 +86,12 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(n).computeStats().sizeInBytes())) for n in range(leaves.size()))
 
 
+def shuffled_if_large(rows: DataFrame, limit: Setting = BROADCAST_ROWS) -> DataFrame:
+    """Keep a join from broadcasting rows that only look few: in compact files a value can take one byte."""
+    is_large = stored_bytes(rows) > limit.of(rows.sparkSession) * len(rows.columns)
+    return rows.hint("merge") if is_large else rows
+
+
 def stream_table(
     spark: SparkSession, table: Table, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.sources import files
+from claimtally.sources.parquet import COMPACT
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -43,5 +44,5 @@ def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     Unlike a checkpoint, a table has a known size and lets each reader skip columns and rows.
     """
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        rows.write.mode("append").parquet(folder)
+        rows.write.options(**COMPACT).mode("append").parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)

@@ -18,11 +18,18 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.times import within_dates
 from claimtally.sources import files
-from claimtally.sources.parquet import empty_table, read_table, stored_bytes, tables_in
+from claimtally.sources.parquet import (
+    COMPACT,
+    empty_table,
+    read_table,
+    shuffled_if_large,
+    stored_bytes,
+    tables_in,
+)
 from claimtally.sources.schemas import STRING, Table
 from claimtally.sources.scratch import fresh_folder
 from claimtally.steps import step
-from claimtally.tuning import unless_configured
+from claimtally.tuning import BROADCAST_KEYS, unless_configured
 
 # After this many upserts, or appends, the small ones are written as one, so that reading stays cheap.
 MAX_PATCHES = 30
@@ -57,6 +64,7 @@ class _Manifest:
     version: int = 0
     tables: dict[str, _Contents] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
+    pinned_inputs: dict[str, str] = field(default_factory=dict)
 
 
 class Snapshot:
@@ -184,18 +192,21 @@ class Update(Snapshot):
         contents = self._contents(table)
         contents.folders = [name for name in contents.folders if not _is_dated(name, first, last)] + written
 
-    def upsert(self, table: Table, rows: DataFrame, rewrite: bool = False) -> None:
-        """Insert or replace rows by key. Only they are written, unless `rewrite` asks for all."""
-        if not self.stores(table) and table.name not in self._manifest.inputs:
-            self.replace(table, rows)
-        elif rewrite:
-            self.replace(table, upserted(self.read(table), rows, table))
-        else:
-            written, contents = self._write(table, rows), self._contents(table)
-            self._note_ids(table, contents, written)
-            contents.patches.extend(written)
-            if len(contents.patches) > MAX_PATCHES:
-                self._fold_patches(table, contents)
+    def upsert(self, table: Table, rows: DataFrame, rewrite: bool = False) -> DataFrame:
+        """Insert or replace rows by key. Only they are written, unless `rewrite` asks for all.
+
+        Returns what was written, so that it need not be computed again.
+        """
+        is_new = not self.stores(table) and table.name not in self._manifest.inputs
+        if is_new or rewrite:
+            self.replace(table, rows if is_new else upserted(self.read(table), rows, table))
+            return self.read(table)
+        written, contents = self._write(table, rows), self._contents(table)
+        self._note_ids(table, contents, written)
+        contents.patches.extend(written)
+        if len(contents.patches) > MAX_PATCHES:
+            self._fold_patches(table, contents)
+        return self._scan(table, written).drop(_WRITE)
 
     def highest_id(self, table: Table) -> int:
         """The id after which a numbered table continues; 0 if it is empty.
@@ -216,6 +227,11 @@ class Update(Snapshot):
     def set_mark(self, name: str, value: str) -> None:
         self._manifest.marks[name] = value
 
+    def pin_input(self, table: Table, path: str) -> None:
+        """From now on read an input table from this path, whatever a job's input folder holds."""
+        location = files.qualified(self.spark, path)
+        self._manifest.inputs[table.name] = self._manifest.pinned_inputs[table.name] = location
+
     def _contents(self, table: Table) -> _Contents:
         return self._manifest.tables.setdefault(table.name, _Contents(table.is_ledger))
 
@@ -248,13 +264,13 @@ class Update(Snapshot):
         with step(f"write {table.name}"):
             rows = rows.select(*(F.col(column.name).cast(column.type) for column in table.fields))
             if table.partition_by is None:
-                (rows.sortWithinPartitions(order) if order else rows).write.parquet(path)
+                (rows.sortWithinPartitions(order) if order else rows).write.options(**COMPACT).parquet(path)
                 return [name]
             # Rebalancing gathers a date into few files, yet splits a date that is too large for a task.
             # Creating files is the cost of a small write, so even that is shared among the tasks.
             with unless_configured(self.spark, _MIN_TASK_SIZE, "1KB"):
                 dated = rows.hint("rebalance", table.partition_by).sortWithinPartitions(order)
-                dated.write.parquet(path, partitionBy=table.partition_by)
+                dated.write.options(**COMPACT).parquet(path, partitionBy=table.partition_by)
         return [f"{name}/{partition}" for partition in files.names_in(self.spark, path)]
 
 
@@ -306,13 +322,15 @@ class StateFolder:
         else:
             location = f"{folder}/{_manifest_name(version)}" if version else None
         if location is None:
-            return _Manifest(self._inputs)
+            return _Manifest(dict(self._inputs))
         saved = json.loads(files.read_text(self.spark, location))
+        pinned = saved.get("pinned_inputs", {})
         return _Manifest(
-            inputs=saved["inputs"] | self._inputs,
+            inputs=saved["inputs"] | self._inputs | pinned,
             version=saved["version"],
             tables={name: _Contents(**contents) for name, contents in saved["tables"].items()},
             marks=saved["marks"],
+            pinned_inputs=pinned,
         )
 
 
@@ -327,7 +345,8 @@ def upserted(rows: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
     """The table's rows, with the changed ones in place of those that have their keys."""
     changed = changed.select(table.columns)
     same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in table.key]
-    return rows.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
+    new = shuffled_if_large(changed.alias("new"), BROADCAST_KEYS)
+    return rows.alias("old").join(new, same_key, "left_anti").unionByName(changed)
 
 
 def _newest(patches: DataFrame, table: Table) -> DataFrame:

@@ -11,6 +11,7 @@ from claimtally.operators.commission import (
     commission_inputs,
     cycle_payments,
     earlier_first_payments,
+    mark_first_payments,
     with_first_payment_flag,
 )
 from claimtally.operators.ownership import with_stamps
@@ -156,8 +157,7 @@ def stream_commission_totals(
             outdated = _outdated(update, changed, earlier.dropna(subset="superseded_ts"))
             due = arrived.union(outdated.join(arrived, "payment_id", "left_anti").select(arrived.columns))
 
-        counted = _counted(update, due, policy)
-        update.upsert(COUNTED_PAYMENTS, counted)
+        counted = update.upsert(COUNTED_PAYMENTS, _counted(update, due, policy))
         add_to_totals(update, COMMISSION_TOTALS, _shares(counted, 1).union(_shares(outdated, -1)))
 
     watched = [OWNERSHIP, PAYMENT_STAMPS]
@@ -177,16 +177,16 @@ def _outdated(update: Update, changed: DataFrame, superseded: DataFrame) -> Data
 
 def _counted(update: Update, payments: DataFrame, policy: CommissionPolicy) -> DataFrame:
     """The payments as delivered, each with what it earns under the present stamps and ownership."""
-    stamped = cycle_payments(payments)
+    first_times = read_for(update, ACTIVATIONS, payments)
+    flagged = with_first_payment_flag(payments, first_times, group_sizes(payments, "matter_id"))
+    marked = mark_first_payments(cycle_payments(payments), flagged.where("is_first_payment"))
+    stamped = marked.withColumn("delivered", F.struct(*payments.columns))
     if update.stores(PAYMENT_STAMPS):
         stamped = with_stamps(stamped, read_for(update, PAYMENT_STAMPS, payments, "payment_id"))
-    first_times = read_for(update, ACTIVATIONS, payments)
-    flagged = with_first_payment_flag(stamped, first_times, group_sizes(payments, "matter_id"))
     ownership = read_for(update, OWNERSHIP, payments, "payment_id")
-    earning = commission_inputs(flagged, ownership, read_methods(update), update.read(RATES)).select(
-        "payment_id", "user_id", "is_first_payment", commission(policy).alias("commission")
-    )
-    return materialize(payments.join(earning, "payment_id", "left"))
+    inputs = commission_inputs(stamped, ownership, read_methods(update), update.read(RATES), keep_all=True)
+    earning = F.struct("user_id", "is_first_payment", commission(policy).alias("commission"))
+    return inputs.withColumn("earning", F.when(F.col("earns"), earning)).select("delivered.*", "earning.*")
 
 
 def _shares(counted: DataFrame, sign: int) -> DataFrame:
