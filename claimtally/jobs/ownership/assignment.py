@@ -234,7 +234,7 @@ def unmerged(update: Update, promises: DataFrame) -> DataFrame:
     """The promises that no run has merged. Whoever merges them adds them to MERGED_PROMISES."""
     if not update.stores(MERGED_PROMISES):
         return promises
-    return materialize(unseen(update, MERGED_PROMISES, promises.distinct()))
+    return materialize(unseen(update, MERGED_PROMISES, promises).distinct())
 
 
 @step("merge")

@@ -1,6 +1,6 @@
 """Which promises can claim a payment, and which claim wins it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimtally.functions.labels import holds
 from claimtally.functions.times import days, moment
-from claimtally.operators import crowded
+from claimtally.operators import crowded, small_matters
 from claimtally.operators.ordering import OrderedGroups, first_in_group, running_count, running_min
 from claimtally.operators.rulebook import Rulebook
 from claimtally.operators.timeline import Timeline, promised_amount
@@ -39,6 +39,8 @@ WINNING_CLAIMS = Table(
 # Promises that agree on these are scored alike for any one payment.
 _KIND = ("category_id", "is_settlement")
 
+_CLAIM_TERMS = ("user_id", "payment_method", "is_settlement")
+
 
 def claim_criteria() -> dict[str, Column]:
     """What ranks the claims on a payment, weightiest first. Lower values are better."""
@@ -175,6 +177,15 @@ class Matcher:
 
     def winners_per_batch(self) -> DataFrame:
         """The winning claim on each payment within each batch of promises, with its `batch_ts`."""
+        claims = self._claims_on_small_matters(batch_ts=F.col("loaded_ts"))
+        # The claims lie by matter, so ranking them within it needs no shuffle.
+        winners = _as_credits(best_claims(claims, "matter_id", "batch_ts"), "batch_ts")
+        if not self.timeline.has_large:
+            return winners
+        return winners.unionByName(self._of_large_matters()._spread_winners_per_batch())
+
+    def _spread_winners_per_batch(self) -> DataFrame:
+        """`winners_per_batch` by joins that share a matter of any size among the tasks."""
         claimants = self._claimants(F.col("loaded_ts").alias("batch_ts"), allow_copies=True)
         baselines = self.timeline.baselines_per_batch().select(
             "matter_id", F.col("batch_ts").alias("baseline_batch_ts"), "previous_amount"
@@ -200,11 +211,23 @@ class Matcher:
     def _matters(self, baselines: DataFrame) -> DataFrame:
         return self.eligible_matters().join(baselines, "matter_id", "left")
 
+    def _of_large_matters(self) -> "Matcher":
+        return replace(self, timeline=self.timeline.large_part())
+
+    def _claims_on_small_matters(self, **batch: Column) -> DataFrame:
+        """Their `claims`, with a baseline of its own for each value of the `batch` columns."""
+        small = self.timeline.small_part()
+        columns = [value.alias(name) for name, value in batch.items()]
+        terms = small.terms(*_CLAIM_TERMS, *columns, allow_copies=True)
+        matters = self.eligible_matters()
+        pairs = small_matters.kept_pairs(terms, small.payments, matters, list(batch), small.policy)
+        return self._scored(self._if_claiming(pairs))
+
     def _claimants(self, *columns: Column, allow_copies: bool = False) -> DataFrame:
+        return self._if_claiming(self.timeline.terms(*_CLAIM_TERMS, *columns, allow_copies=allow_copies))
+
+    def _if_claiming(self, terms: DataFrame) -> DataFrame:
         """The promises of an amount that an agent took by a known method."""
-        terms = self.timeline.terms(
-            "user_id", "payment_method", "is_settlement", *columns, allow_copies=allow_copies
-        )
         complete = terms.where(F.col("user_id").isNotNull() & F.col("amount_needed").isNotNull())
         return self.rulebook.methods.with_category(complete).drop("category_name", "is_debit_order")
 

@@ -1,6 +1,7 @@
 """Relating each matter's promises to its payments in time."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -47,9 +48,12 @@ class Timeline:
 
     @cached_property
     def _sizes(self) -> list[GroupSizes]:
+        return group_sizes_of_each([self.promises, self.payments], ["matter_id"], self._small_rows)
+
+    @property
+    def _small_rows(self) -> int:
         spark = self.promises.sparkSession
-        min_rows = min(HOT_KEY_ROWS.of(spark), CROWDED_ROWS.of(spark))
-        return group_sizes_of_each([self.promises, self.payments], ["matter_id"], min_rows)
+        return min(HOT_KEY_ROWS.of(spark), CROWDED_ROWS.of(spark))
 
     @property
     def promise_sizes(self) -> GroupSizes:
@@ -74,6 +78,21 @@ class Timeline:
     def crowded_part(self) -> "Timeline":
         return Timeline(*self._of_crowded(self.promises, self.payments), self.policy)
 
+    @property
+    def has_large(self) -> bool:
+        return bool(self.payment_sizes.largest.keys() - {None})
+
+    def small_part(self) -> "Timeline":
+        """The matters whose promises and payments together are too few to be hot or crowded."""
+        part = self._by_size(large=False)
+        part._sizes = [replace(sizes, largest={}, is_complete=True) for sizes in self._sizes]
+        return part
+
+    def large_part(self) -> "Timeline":
+        part = self._by_size(large=True)
+        part._sizes = self._sizes
+        return part
+
     def terms(self, *columns: Column | str, allow_copies: bool = False) -> DataFrame:
         """Each promise once, with these columns, its `expires_ts` and its `amount_needed`.
 
@@ -234,6 +253,23 @@ class Timeline:
             "previous_ts",
         )
 
+    def _by_size(self, large: bool) -> "Timeline":
+        promises, payments = (rows.dropna(subset="matter_id") for rows in (self.promises, self.payments))
+        if self.payment_sizes.is_complete:
+            wanted = self.payment_sizes.is_in(self.payment_sizes.largest) == large
+            return Timeline(promises.where(wanted), payments.where(wanted), self.policy)
+        how = "left_semi" if large else "left_anti"
+        promises = self.promise_sizes.join(promises, self._all_large, how, spread_by="ptp_id")
+        payments = self.payment_sizes.join(payments, self._all_large, how, spread_by="payment_id")
+        return Timeline(promises, payments, self.policy)
+
+    @cached_property
+    def _all_large(self) -> DataFrame:
+        """The large matters as a table, for when there are too many to list."""
+        rows = self.promises.select("matter_id").union(self.payments.select("matter_id"))
+        large = rows.groupBy("matter_id").count().where(F.col("count") > self._small_rows)
+        return broadcast_if_small(materialize(large.select("matter_id")), limit=BROADCAST_KEYS)
+
     def _with_many(self, sizes: GroupSizes) -> set[int]:
         limit = CROWDED_ROWS.of(self.promises.sparkSession)
         return {matter for matter, count in sizes.largest.items() if count > limit} - {None}

@@ -7,12 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from claimtally.operators import skew
+from claimtally.plans.inputs import read_matcher
+from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources.parquet import table_path
 from claimtally.sources.schemas import PAYMENT_STAMPS, PAYMENTS, RATES
-from claimtally.sources.state import StateFolder, Update
+from claimtally.sources.state import StateFolder, Update, open_tables
 from claimtally.streaming.payments import COUNTED_PAYMENTS, stream_commission_totals
 from tests.compare import values_of
-from tests.tables import credit, deliver, payment, rate, write_tables
+from tests.tables import arrangement, credit, deliver, payment, promise, rate, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +37,11 @@ def shuffles_of(capsys):
     return first_keys
 
 
+def matcher_for(spark, folder, **rows):
+    tables = {"promises": [promise(1, 1)], "payments": [payment(1, 1)], "arrangements": [arrangement(1)]}
+    return read_matcher(open_tables(spark, write_tables(folder, **tables | rows)), DEFAULT_RUN_TS)
+
+
 def test_pinned_input_is_read_instead_of_the_input_folder(spark, tmp_path, state_dir):
     state = StateFolder(spark, state_dir, write_tables(tmp_path / "input", rates=[rate(1)]))
     with state.update() as update:
@@ -66,3 +74,28 @@ def test_streamed_totals_shuffle_whole_payments_once(session, tmp_path, monkeypa
     totals = stream_commission_totals(session, data_dir)
     assert values_of(totals, "user_id n_payments commission_total") == [(7, 1, Decimal(15))]
     assert shuffles == ["payment_id"]
+
+
+def test_batches_are_matched_in_one_shuffle_each_against_its_own_baseline(session, tmp_path, shuffles_of):
+    later = {"loaded_ts": "2024-03-09 02:00"}
+    without_agent = promise(3, 1, ptp_ts="2024-03-08", user_id=None, **later)
+    promises = [promise(1, 1), promise(2, 1, **later), without_agent]
+    payments = [payment(1, 1, payment_ts="2024-02-01"), payment(2, 1, amount=500)]
+    winners = matcher_for(session, tmp_path, promises=promises, payments=payments).winners_per_batch()
+    assert values_of(winners, "payment_id ptp_id has_priority_credit") == [(2, 1, True), (2, 2, False)]
+    assert shuffles_of(winners, "amount") == ["matter_id"]
+
+
+def test_large_matters_are_set_apart_even_if_too_many_to_list(strained_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "_MIN_GROUPS_LISTED", 1)
+    matcher = matcher_for(
+        strained_spark,
+        tmp_path,
+        promises=[promise(number, number) for number in range(31)],
+        payments=[payment(number, number // 30) for number in range(903)],
+        arrangements=[arrangement(number) for number in range(31)],
+    )
+    assert not matcher.timeline.payment_sizes.is_complete
+    assert values_of(matcher.timeline.small_part().payments, "matter_id") == [(30,)] * 3
+    expected = [(number, number // 30) for number in range(903)]
+    assert values_of(matcher.winners_per_batch(), "payment_id ptp_id") == expected
