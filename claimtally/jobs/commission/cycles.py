@@ -22,7 +22,7 @@ from claimtally.sources.schemas import (
     Field,
     Table,
 )
-from claimtally.sources.state import StateFolder, Update
+from claimtally.sources.state import StateFolder, Update, by_date
 from claimtally.steps import step
 
 _CALCULATIONS_KEPT = "commission_calculations.count"
@@ -130,8 +130,9 @@ def store_commission(
     has_history = update.stores(COMMISSION_CALCULATIONS)
     if keep_history and not has_history and update.stores(COMMISSION_RESULTS):
         keep_calculation(update, update.read(COMMISSION_RESULTS))
-    results = commission_results(payments_to_price(update, first_date, last_date), moment(run_ts), policy)
-    update.replace_dates(COMMISSION_RESULTS, results, first_date, last_date)
+    inputs = by_date(payments_to_price(update, first_date, last_date), COMMISSION_RESULTS)
+    results = commission_results(inputs, moment(run_ts), policy)
+    update.replace_dates(COMMISSION_RESULTS, results, first_date, last_date, gathered=True)
     written = update.read_dates(COMMISSION_RESULTS, first_date, last_date)
     if keep_history or has_history:
         keep_calculation(update, written)
@@ -139,7 +140,7 @@ def store_commission(
 
 
 def keep_calculation(update: Update, results: DataFrame) -> None:
-    """Add results to the history of calculations, under the next `round_no`."""
+    """Add results that are stored or gathered `by_date` to the history, under the next `round_no`."""
     number = int(update.mark(_CALCULATIONS_KEPT) or 0) + 1
-    update.append(COMMISSION_CALCULATIONS, results.withColumn("round_no", F.lit(number)))
+    update.append(COMMISSION_CALCULATIONS, results.withColumn("round_no", F.lit(number)), gathered=True)
     update.set_mark(_CALCULATIONS_KEPT, str(number))

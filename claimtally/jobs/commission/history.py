@@ -13,7 +13,7 @@ from claimtally.operators.commission import commission_inputs, commission_result
 from claimtally.plans.inputs import read_methods, stamped_payments
 from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources.schemas import COMMISSION_CALCULATIONS, COMMISSION_RESULTS, OWNERSHIP, RATES
-from claimtally.sources.state import StateFolder, open_tables
+from claimtally.sources.state import StateFolder, by_date, open_tables
 
 
 def commission_history(
@@ -30,6 +30,7 @@ def commission_history(
         if not (update.stores(COMMISSION_RESULTS) or update.stores(COMMISSION_CALCULATIONS)):
             seen = seen_by_scheduled_runs(stamped_payments(update))
             inputs = commission_inputs(seen, update.read(OWNERSHIP), read_methods(update), update.read(RATES))
+            inputs = by_date(inputs, COMMISSION_CALCULATIONS)
             keep_calculation(update, commission_results(inputs, F.col("scheduled_ts")))
     with after_ownership_run(state, "commission_history", run_ts) as update:
         store_commission(update, run_ts + timedelta(days=1), keep_history=True)

@@ -87,23 +87,21 @@ def cycle_payments(
 
 
 def seen_by_scheduled_runs(payments: DataFrame) -> DataFrame:
-    """The `cycle_payments` loaded by their date's `scheduled_ts`, with `is_first_payment` as known then."""
-    moments = ["matter_id", "payment_ts"]
-    sizes = group_sizes(payments, "matter_id")
-    loads = payments.dropna(subset=moments).groupBy(moments).agg(F.min("loaded_ts").alias("loaded_ts"))
-    earlier = (
-        OrderedGroups.of(loads, ["matter_id"], ["payment_ts"], [sizes])
-        .with_running(earlier_loaded_ts=running_min("loaded_ts").before())
-        .rows.drop("loaded_ts")
-    )
-    scheduled_ts = F.col("scheduled_ts")
-    seen = (
-        cycle_payments(payments)
-        .withColumn("scheduled_ts", F.col("cycle_date").cast("timestamp_ntz") + CYCLE_RUN_DELAY)
-        .where(F.col("loaded_ts") <= scheduled_ts)
-    )
-    flagged = group_sizes(payments, *moments).join(seen, earlier, "left", spread_by="payment_id")
-    return flagged.withColumn("is_first_payment", ~holds(F.col("earlier_loaded_ts") <= scheduled_ts))
+    """The stamped `cycle_payments` loaded by their `scheduled_ts`, with `is_first_payment` as known then.
+
+    A payment counts against later ones from its own date's run on, or from its load if that is later.
+    In that order, a matter's earliest payment so far is the first that a run knows of.
+    """
+    scheduled_ts = F.to_date("payment_ts").cast("timestamp_ntz") + CYCLE_RUN_DELAY
+    is_seen = F.isnotnull("owner_user_id") & (F.col("loaded_ts") <= scheduled_ts)
+    times = ["matter_id", "payment_ts", "loaded_ts"]
+    details = [F.when(is_seen, F.col(name)).alias(name) for name in payments.columns if name not in times]
+    rows = payments.dropna(subset=["payment_ts", "loaded_ts"]).select(*times, *details)
+    order = [F.greatest("loaded_ts", scheduled_ts), "payment_ts", "payment_id"]
+    ordered = OrderedGroups.of(rows, ["matter_id"], order, [group_sizes(payments, "matter_id")])
+    seen = ordered.with_running(first_payment_ts=running_min("payment_ts")).rows.where(is_seen)
+    is_first = F.isnull("matter_id") | (F.col("first_payment_ts") == F.col("payment_ts"))
+    return cycle_payments(seen).withColumns({"scheduled_ts": scheduled_ts, "is_first_payment": is_first})
 
 
 def commission_inputs(

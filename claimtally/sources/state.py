@@ -162,13 +162,16 @@ class Snapshot:
 
 
 class Update(Snapshot):
-    """A run's writes. The run itself reads them at once; others do when it has ended well."""
+    """A run's writes. The run itself reads them at once; others do when it has ended well.
+
+    Rows for a table that is divided by date are shuffled by it, unless the caller has `gathered` them so.
+    """
 
     _n_writes = 0
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, gathered: bool = False) -> DataFrame:
         """Add rows, leaving the earlier ones as they are. Returns the added rows as written."""
-        written = self._write(table, rows)
+        written = self._write(table, rows, gathered)
         contents = self._contents(table)
         self._note_ids(table, contents, written)
         contents.folders.extend(written)
@@ -183,10 +186,10 @@ class Update(Snapshot):
         self._manifest.tables[table.name] = contents
 
     def replace_dates(
-        self, table: Table, rows: DataFrame, first: date | None, last: date | None
+        self, table: Table, rows: DataFrame, first: date | None, last: date | None, gathered: bool = False
     ) -> None:
         """Make these rows the table's partitions from `first` to `last`, clearing the rest of them."""
-        written = self._write(table, rows)
+        written = self._write(table, rows, gathered)
         if not all(_is_dated(name, first, last) for name in written):
             raise ValueError(f"rows for {table.name} lie outside the dates {first} to {last}")
         contents = self._contents(table)
@@ -255,7 +258,7 @@ class Update(Snapshot):
         else:
             contents.patches = self._write(table, _newest(patches, table))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, gathered: bool = False) -> list[str]:
         """Write to a new folder, whose name sorts after all that the table has had."""
         self._n_writes += 1
         name = f"{_write_prefix(self.version)}-{self._n_writes:03d}-{uuid.uuid4().hex[:12]}"
@@ -266,10 +269,9 @@ class Update(Snapshot):
             if table.partition_by is None:
                 (rows.sortWithinPartitions(order) if order else rows).write.options(**COMPACT).parquet(path)
                 return [name]
-            # Rebalancing gathers a date into few files, yet splits a date that is too large for a task.
             # Creating files is the cost of a small write, so even that is shared among the tasks.
             with unless_configured(self.spark, _MIN_TASK_SIZE, "1KB"):
-                dated = rows.hint("rebalance", table.partition_by).sortWithinPartitions(order)
+                dated = (rows if gathered else by_date(rows, table)).sortWithinPartitions(order)
                 dated.write.options(**COMPACT).parquet(path, partitionBy=table.partition_by)
         return [f"{name}/{partition}" for partition in files.names_in(self.spark, path)]
 
@@ -341,6 +343,11 @@ def open_tables(spark: SparkSession, folder: str) -> Snapshot:
     return Snapshot(spark, None, _Manifest(tables_in(spark, folder)))
 
 
+def by_date(rows: DataFrame, table: Table) -> DataFrame:
+    """Gather each of the table's dates for few files, yet split a date that is too large for a task."""
+    return rows.hint("rebalance", table.partition_by)
+
+
 def upserted(rows: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
     """The table's rows, with the changed ones in place of those that have their keys."""
     changed = changed.select(table.columns)

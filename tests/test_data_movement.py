@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from claimtally.operators import skew
+from claimtally.operators.commission import seen_by_scheduled_runs
 from claimtally.plans.inputs import read_matcher
 from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources.parquet import table_path
@@ -99,3 +100,16 @@ def test_large_matters_are_set_apart_even_if_too_many_to_list(strained_spark, tm
     assert values_of(matcher.timeline.small_part().payments, "matter_id") == [(30,)] * 3
     expected = [(number, number // 30) for number in range(903)]
     assert values_of(matcher.winners_per_batch(), "payment_id ptp_id") == expected
+
+
+def test_scheduled_runs_are_replayed_in_one_shuffle(session, tmp_path, shuffles_of):
+    stamped = [payment(number, matter, owner_user_id=7) for number, matter in enumerate([1, 1, 2, None])]
+    earlier = [
+        payment(4, 1, payment_ts="2024-03-01", loaded_ts="2024-03-06 07:30:01", owner_user_id=7),
+        payment(5, 2, payment_ts="2024-03-01", loaded_ts="2024-03-06 07:30:00"),
+        payment(6, None, payment_ts="2024-03-01"),
+    ]
+    payments = open_tables(session, write_tables(tmp_path, payments=stamped + earlier)).read(PAYMENTS)
+    seen = seen_by_scheduled_runs(payments)
+    assert values_of(seen, "payment_id is_first_payment") == [(0, True), (1, True), (2, False), (3, True)]
+    assert shuffles_of(seen, "payment_ts") == ["matter_id"]
