@@ -277,6 +277,6 @@ def store_winners(
     merged = update.read(OWNERSHIP) if rewrite else upserted(ownership, changed_rows, OWNERSHIP)
     matters = update.read(MATTERS) if rewrite else read_for(update, MATTERS, timeline.promises)
     touched = matters.join(timeline.promises.select("matter_id").distinct(), "matter_id")
-    to_stamp = timeline.payment_sizes.join(payments, touched, spread_by="payment_id")
-    update.upsert(PAYMENT_STAMPS, payment_stamps(to_stamp, merged, timeline.policy), rewrite)
+    stamps = payment_stamps(payments, merged, touched, timeline.payment_sizes, timeline.policy)
+    update.upsert(PAYMENT_STAMPS, stamps, rewrite)
     return changes

@@ -173,7 +173,12 @@ class Matcher:
 
     def winners(self, payments: DataFrame | None = None, baselines: DataFrame | None = None) -> DataFrame:
         """The winning claim on each payment when all promises compete at once."""
-        return _as_credits(best_claims(self.leading_claims(payments=payments, baselines=baselines)))
+        if payments is not None or baselines is not None:
+            return _as_credits(best_claims(self.leading_claims(payments=payments, baselines=baselines)))
+        claims = self._claims_on_small_matters()
+        if self.timeline.has_large:
+            claims = claims.unionByName(self._of_large_matters().leading_claims())
+        return _as_credits(best_claims(claims))
 
     def winners_per_batch(self) -> DataFrame:
         """The winning claim on each payment within each batch of promises, with its `batch_ts`."""

@@ -9,7 +9,7 @@ from claimtally.functions.labels import first_label
 from claimtally.functions.times import calendar_days
 from claimtally.operators.constraints import with_defaults
 from claimtally.operators.ordering import IdSequence, with_consecutive_ids
-from claimtally.operators.skew import copy, group_sizes, spread
+from claimtally.operators.skew import GroupSizes, copy, group_sizes, spread
 from claimtally.policy import OwnershipPolicy
 from claimtally.sources.parquet import shuffled_if_large
 from claimtally.sources.schemas import TRACED_HISTORY
@@ -102,14 +102,28 @@ def audit_rows(changes: DataFrame, run_ts: datetime) -> DataFrame:
 
 def is_balance_capped(policy: OwnershipPolicy) -> Column:
     """Whether a payment overpays its matter on a credit so old that only the balance earns."""
-    is_old = calendar_days("ownership_ts", "payment_ts") > policy.balance_cap_days
-    return is_old & (F.col("amount") > F.col("current_balance"))
+    return _is_old_credit(policy) & _overpays()
 
 
-def payment_stamps(payments: DataFrame, ownership: DataFrame, policy: OwnershipPolicy) -> DataFrame:
-    """The owner and commissionable amount of each owned payment, given its `current_balance`."""
-    earning = F.when(is_balance_capped(policy), F.col("current_balance")).otherwise(F.col("amount"))
-    return payments.join(latest_ownership(ownership, "user_id", "ownership_ts"), "payment_id").select(
+def payment_stamps(
+    payments: DataFrame,
+    ownership: DataFrame,
+    matters: DataFrame,
+    matter_sizes: GroupSizes,
+    policy: OwnershipPolicy,
+) -> DataFrame:
+    """The owner and commissionable amount of each owned payment on these matters.
+
+    Only the owned payments go on to meet their matter's balance, and only the days of their times count.
+    """
+    credits = ownership.withColumn("ownership_ts", F.to_date("ownership_ts"))
+    owned = (
+        payments.withColumn("payment_ts", F.to_date("payment_ts"))
+        .join(shuffled_if_large(latest_ownership(credits, "user_id", "ownership_ts")), "payment_id")
+        .withColumn("is_old", _is_old_credit(policy))
+    )
+    earning = F.when(F.col("is_old") & _overpays(), F.col("current_balance")).otherwise(F.col("amount"))
+    return matter_sizes.join(owned, matters, spread_by="payment_id").select(
         "payment_id", F.col("user_id").alias("owner_user_id"), earning.alias("commissionable_amount")
     )
 
@@ -124,6 +138,14 @@ def with_stamps(payments: DataFrame, stamps: DataFrame) -> DataFrame:
     return stamped.withColumns(newest).select(payments.columns)
 
 
+def _is_old_credit(policy: OwnershipPolicy) -> Column:
+    return calendar_days("ownership_ts", "payment_ts") > policy.balance_cap_days
+
+
+def _overpays() -> Column:
+    return F.col("amount") > F.col("current_balance")
+
+
 def _beside_stored_rows(winners: DataFrame, ownership: DataFrame) -> DataFrame:
     """Left join winners to their payments' rows, whose columns get the prefix `stored_`."""
     stored = ownership.withColumnsRenamed(

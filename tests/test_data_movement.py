@@ -113,3 +113,10 @@ def test_scheduled_runs_are_replayed_in_one_shuffle(session, tmp_path, shuffles_
     seen = seen_by_scheduled_runs(payments)
     assert values_of(seen, "payment_id is_first_payment") == [(0, True), (1, True), (2, False), (3, True)]
     assert shuffles_of(seen, "payment_ts") == ["matter_id"]
+
+
+def test_baselines_and_pairs_share_one_shuffle_of_the_payments(session, tmp_path, shuffles_of):
+    payments = [payment(1, 1, payment_ts="2024-02-01"), payment(2, 1, amount=300), payment(3, 1, amount=299)]
+    winners = matcher_for(session, tmp_path, payments=payments).winners()
+    assert values_of(winners, "payment_id has_priority_credit") == [(2, True), (3, False)]
+    assert shuffles_of(winners, "amount") == ["matter_id", "payment_id"]
