@@ -6,7 +6,7 @@ Every product is exact, and each result is rounded once, at the end.
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtally.functions.labels import holds
@@ -48,6 +48,21 @@ def first_payment_times(payments: DataFrame) -> DataFrame:
     return dated.groupBy("matter_id").agg(F.min("payment_ts").alias("first_payment_ts"))
 
 
+def first_payments(payments: DataFrame, matter_sizes: GroupSizes) -> DataFrame:
+    """The payments at the `first_payment_times`. A task shuffles only those that are first among its own."""
+    place = ["matter_id", "payment_ts"]
+    dated = payments.select("payment_id", *place).dropna(subset=place)
+    is_hot = matter_sizes.is_in(matter_sizes.shards)
+    rank = F.rank().over(Window.partitionBy("matter_id").orderBy("payment_ts"))
+    firsts = dated.where(~is_hot).withColumn("rank", rank).where("rank = 1").drop("rank")
+    if not matter_sizes.shards:
+        return firsts
+    # Any number of payments can tie, so those of the few hot matters stay where they are.
+    hot = dated.where(is_hot)
+    timed = hot.join(F.broadcast(first_payment_times(hot)), "matter_id")
+    return firsts.unionByName(timed.where("payment_ts = first_payment_ts").drop("first_payment_ts"))
+
+
 def earlier_first_payments(payments: DataFrame, known: DataFrame) -> DataFrame:
     """The `first_payment_times` that are new, or that precede the known one, their `superseded_ts`."""
     return (

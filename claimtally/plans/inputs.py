@@ -12,6 +12,8 @@ from claimtally.operators.commission import (
     commission_inputs,
     cycle_payments,
     first_payment_times,
+    first_payments,
+    mark_first_payments,
     with_first_payment_flag,
 )
 from claimtally.operators.matching import Matcher
@@ -103,17 +105,15 @@ def payments_to_price(
 ) -> DataFrame:
     """The payments that earn commission in a range of cycle dates, with all that pricing needs."""
     due = _payments_of_dates(tables, first_date, last_date)
-    matters = ids = None
+    sizes = group_sizes(due, "matter_id")
     if first_date or last_date:
-        matters, ids = BatchKeys(due, "matter_id"), BatchKeys(due, "payment_id")
-    if tables.stores(FIRST_PAYMENTS):
-        first_times = _read_keys(tables, FIRST_PAYMENTS, matters)
+        ids = BatchKeys(due, "payment_id")
+        flagged = with_first_payment_flag(due, _first_times_for(tables, due), sizes)
     else:
-        first_times = first_payment_times(_read_keys(tables, PAYMENTS, matters))
-    stamped = due
+        ids = None
+        flagged = mark_first_payments(due, first_payments(due, sizes))
     if tables.stores(PAYMENT_STAMPS):
-        stamped = with_stamps(due, _read_keys(tables, PAYMENT_STAMPS, ids))
-    flagged = with_first_payment_flag(stamped, first_times, group_sizes(due, "matter_id"))
+        flagged = with_stamps(flagged, _read_keys(tables, PAYMENT_STAMPS, ids))
     ownership = _read_keys(tables, OWNERSHIP, ids)
     return commission_inputs(flagged, ownership, read_methods(tables), tables.read(RATES))
 
@@ -134,6 +134,12 @@ def _read_keys(tables: Snapshot, table: Table, keys: BatchKeys | None) -> DataFr
     return tables.read(table, partial(keys.narrowed, spread_by=table.key[0])) if keys else tables.read(table)
 
 
+def _first_times_for(tables: Snapshot, payments: DataFrame) -> DataFrame:
+    if tables.stores(FIRST_PAYMENTS):
+        return read_for(tables, FIRST_PAYMENTS, payments)
+    return first_payment_times(read_for(tables, PAYMENTS, payments))
+
+
 def _on_matters_of(rows: DataFrame, batch: DataFrame, spread_by: str) -> DataFrame:
     """A narrowed table is set aside, because matching reads it several times."""
     matters = BatchKeys(batch, "matter_id")

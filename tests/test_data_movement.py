@@ -9,7 +9,7 @@ import pytest
 
 from claimtally.operators import skew
 from claimtally.operators.commission import seen_by_scheduled_runs
-from claimtally.plans.inputs import read_matcher
+from claimtally.plans.inputs import payments_to_price, read_matcher
 from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources.parquet import table_path
 from claimtally.sources.schemas import PAYMENT_STAMPS, PAYMENTS, RATES
@@ -120,3 +120,12 @@ def test_baselines_and_pairs_share_one_shuffle_of_the_payments(session, tmp_path
     winners = matcher_for(session, tmp_path, payments=payments).winners()
     assert values_of(winners, "payment_id has_priority_credit") == [(2, True), (3, False)]
     assert shuffles_of(winners, "amount") == ["matter_id", "payment_id"]
+
+
+def test_pricing_all_dates_shuffles_whole_payments_once(session, tmp_path, shuffles_of):
+    places = [(1, "2024-03-01"), (1, "2024-03-01"), (1, "2024-03-02"), (None, "2024-03-02")]
+    payments = [payment(n, matter, payment_ts=ts, owner_user_id=7) for n, (matter, ts) in enumerate(places)]
+    data_dir = write_tables(tmp_path, payments=payments, ownership=[credit(n, n) for n in range(4)])
+    priced = payments_to_price(open_tables(session, data_dir))
+    assert values_of(priced, "payment_id is_first_payment") == [(0, True), (1, True), (2, False), (3, True)]
+    assert shuffles_of(priced, "commissionable_amount") == ["payment_id"]
