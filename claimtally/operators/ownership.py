@@ -83,7 +83,7 @@ def ownership_changes(
         IdSequence("history_id", last_history_id),
     )
     if several_batches:
-        numbered = materialize(numbered.withColumn("new_id", F.first("new_id").over(_batches_of_row())))
+        numbered = _with_inserted_ids(numbered)
     described = {
         "ownership_id": F.coalesce("stored_ownership_id", "new_id"),
         "action_type": F.when(_is_insert(), INSERT).otherwise(UPDATE),
@@ -191,6 +191,14 @@ def _changes_of_successive_batches(compared: DataFrame) -> DataFrame:
     )
 
 
+def _with_inserted_ids(changes: DataFrame) -> DataFrame:
+    """Give the updates of a row that an earlier batch inserted its `new_id`. No other change is shuffled."""
+    lacks_id = F.isnull("stored_ownership_id") & ~_is_insert()
+    ids = changes.where(_is_insert() & ~F.col("is_latest")).select("payment_id", "new_id")
+    updates = materialize(changes.where(lacks_id).drop("new_id").join(ids, "payment_id"))
+    return changes.where(~lacks_id).unionByName(updates)
+
+
 def _batches_of_row() -> WindowSpec:
     return Window.partitionBy("payment_id", "stored_ownership_id").orderBy("batch_ts")
 

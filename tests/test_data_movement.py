@@ -7,12 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from claimtally.operators import skew
+from claimtally.operators import ownership, skew
 from claimtally.operators.commission import seen_by_scheduled_runs
 from claimtally.plans.inputs import payments_to_price, read_matcher
 from claimtally.policy import DEFAULT_RUN_TS
-from claimtally.sources.parquet import table_path
-from claimtally.sources.schemas import PAYMENT_STAMPS, PAYMENTS, RATES
+from claimtally.sources.parquet import empty_table, table_path
+from claimtally.sources.schemas import OWNERSHIP, PAYMENT_STAMPS, PAYMENTS, RATES
+from claimtally.sources.scratch import materialize
 from claimtally.sources.state import StateFolder, Update, open_tables
 from claimtally.streaming.payments import COUNTED_PAYMENTS, stream_commission_totals
 from tests.compare import values_of
@@ -129,3 +130,21 @@ def test_pricing_all_dates_shuffles_whole_payments_once(session, tmp_path, shuff
     priced = payments_to_price(open_tables(session, data_dir))
     assert values_of(priced, "payment_id is_first_payment") == [(0, True), (1, True), (2, False), (3, True)]
     assert shuffles_of(priced, "commissionable_amount") == ["payment_id"]
+
+
+def test_only_updates_of_new_rows_are_set_aside_again(session, tmp_path, monkeypatch):
+    counts = []
+
+    def counted(rows):
+        counts.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(ownership, "materialize", counted)
+    promises = [promise(1, 1), promise(2, 1, first_payment=500, user_id=2, loaded_ts="2024-03-03 02:00")]
+    payments = [payment(1, 1), payment(2, 1, amount=500), payment(3, 1)]
+    winners = matcher_for(session, tmp_path, promises=promises, payments=payments).winners_per_batch()
+    stored = empty_table(session, OWNERSHIP)
+    changes = ownership.ownership_changes(stored, winners, 10, 20, several_batches=True)
+    expected = [(21, 11, 1), (22, 12, 1), (23, 13, 1), (24, 12, 2)]
+    assert values_of(changes, "history_id ownership_id user_id") == expected
+    assert counts == [1]
