@@ -10,7 +10,7 @@ from claimtally.functions.money import MONEY, RATE
 from claimtally.functions.times import moment
 from claimtally.jobs.runs import job_run
 from claimtally.operators.commission import commission, commission_results, exact_rate
-from claimtally.plans.inputs import payments_to_price, stored_policies
+from claimtally.plans.inputs import note_all_dates_priced, payments_to_price, pricing_basis, stored_policies
 from claimtally.policy import DEFAULT_RUN_TS, STANDARD_COMMISSION, CommissionPolicy
 from claimtally.sources.parquet import empty_table
 from claimtally.sources.schemas import (
@@ -130,9 +130,12 @@ def store_commission(
     has_history = update.stores(COMMISSION_CALCULATIONS)
     if keep_history and not has_history and update.stores(COMMISSION_RESULTS):
         keep_calculation(update, update.read(COMMISSION_RESULTS))
+    basis = None if first_date or last_date else pricing_basis(update, policy)
     inputs = by_date(payments_to_price(update, first_date, last_date), COMMISSION_RESULTS)
     results = commission_results(inputs, moment(run_ts), policy)
     update.replace_dates(COMMISSION_RESULTS, results, first_date, last_date, gathered=True)
+    if basis:
+        note_all_dates_priced(update, basis)
     written = update.read_dates(COMMISSION_RESULTS, first_date, last_date)
     if keep_history or has_history:
         keep_calculation(update, written)

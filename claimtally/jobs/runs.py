@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.operators.constraints import with_defaults
+from claimtally.operators.narrowing import BatchKeys
 from claimtally.operators.ordering import IdSequence, with_consecutive_ids
 from claimtally.operators.skew import fits_broadcast
-from claimtally.plans.inputs import read_for
+from claimtally.plans.inputs import read_for_reuse
 from claimtally.sources.schemas import (
     FAILED_PROMISES,
     MAX_MESSAGE_LENGTH,
@@ -72,7 +73,7 @@ def unseen(tables: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
     if not tables.stores(table):
         return rows
     (key,) = table.key
-    known = read_for(tables, table, rows, key).select(key)
+    known = read_for_reuse(tables, table, BatchKeys(rows, key), [key])
     # A file of consecutive ids is tiny however many it holds, so only a count can allow a broadcast.
     known = known if fits_broadcast(known, BROADCAST_KEYS) else known.hint("merge")
     return rows.join(known, key, "left_anti")

@@ -56,7 +56,7 @@ def agent_monthly_statement(
     with job_run(state, "agent_monthly_statement", run_ts) as update:
         this_year = Window.partitionBy("user_id", F.year("month_start")).orderBy("month_start")
         statements = (
-            priced_payments(update)
+            priced_payments(update, accept_stored=True)
             .groupBy("user_id", month_of("cycle_date").alias("month_start"))
             .agg(
                 F.count("*").alias("n_payments"),

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +18,23 @@ _BYTES_PER_BATCH_ROW = 320
 # The keys of a batch with no more rows than this go into the scan, which can then skip files and pages.
 _LISTED_ROWS = 5_000
 
+# A batch is looked up in several tables, but counted only for the first.
+_batch_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 class BatchKeys:
     """The values, ids or dates, that a batch has in one column. Null matches nothing."""
 
     def __init__(self, batch: DataFrame, key: str):
         self.key = key
+        self._batch = batch
         self._values = batch.select(key)
         self._broadcast_limit = BROADCAST_KEYS.of(batch.sparkSession)
 
     def is_dwarfed_by(self, *parts: DataFrame) -> bool:
         """Whether narrowing a table would pay, going by the size of its files."""
-        return sum(map(stored_bytes, parts)) > self._n_rows * _BYTES_PER_BATCH_ROW
+        n_bytes = sum(map(stored_bytes, parts))
+        return n_bytes > 0 and n_bytes > self._n_rows * _BYTES_PER_BATCH_ROW
 
     def narrowed(self, parts: Sequence[DataFrame], spread_by: str) -> Sequence[DataFrame]:
         """At least the rows with these keys: exactly those in every part of a table, or else all rows."""
@@ -50,9 +56,11 @@ class BatchKeys:
         values = [value for (value,) in self._values.take(limit + 1)]
         return values if len(values) <= limit else None
 
-    @cached_property
+    @property
     def _n_rows(self) -> int:
-        return self._values.count() if self._listed is None else len(self._listed)
+        if self._batch not in _batch_sizes:
+            _batch_sizes[self._batch] = self._values.count() if self._listed is None else len(self._listed)
+        return _batch_sizes[self._batch]
 
 
 def _literal(value: int | date) -> str:

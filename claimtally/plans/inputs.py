@@ -22,10 +22,11 @@ from claimtally.operators.ownership import with_stamps
 from claimtally.operators.rulebook import Methods, Rulebook
 from claimtally.operators.skew import group_sizes
 from claimtally.operators.timeline import PAYMENT_COLUMNS, Timeline
-from claimtally.policy import STANDARD_OWNERSHIP, CommissionPolicy, OwnershipPolicy
+from claimtally.policy import STANDARD_COMMISSION, STANDARD_OWNERSHIP, CommissionPolicy, OwnershipPolicy
 from claimtally.sources.schemas import (
     ACCEPTED_PAYMENTS,
     ARRANGEMENTS,
+    COMMISSION_RESULTS,
     COMMISSION_RULES,
     FIRST_PAYMENTS,
     METHOD_CATEGORIES,
@@ -40,7 +41,18 @@ from claimtally.sources.schemas import (
     Table,
 )
 from claimtally.sources.scratch import materialize
-from claimtally.sources.state import Snapshot
+from claimtally.sources.state import Snapshot, Update
+
+_PRICING_TABLES = (
+    PAYMENTS,
+    QUARANTINED_PAYMENTS,
+    PAYMENT_STAMPS,
+    OWNERSHIP,
+    METHOD_MAPPINGS,
+    METHOD_CATEGORIES,
+    RATES,
+)
+_ALL_DATES_PRICED = "commission_results.all_dates"
 
 
 def read_methods(tables: Snapshot) -> Methods:
@@ -75,11 +87,15 @@ def read_for(tables: Snapshot, table: Table, batch: DataFrame, key: str = "matte
     return _read_keys(tables, table, BatchKeys(batch, key))
 
 
+def read_for_reuse(tables: Snapshot, table: Table, keys: BatchKeys, columns: list[str]) -> DataFrame:
+    """These columns of at least the rows with these keys, set aside for repeated use if they are few."""
+    rows = _read_keys(tables, table, keys).select(columns)
+    return materialize(rows) if keys.is_dwarfed_by(rows) else rows
+
+
 def ownership_for(tables: Snapshot, payments: DataFrame) -> DataFrame:
     """At least the ownership rows of these payments, set aside for repeated use if they are few."""
-    ids = BatchKeys(payments, "payment_id")
-    ownership = _read_keys(tables, OWNERSHIP, ids)
-    return materialize(ownership) if ids.is_dwarfed_by(ownership) else ownership
+    return read_for_reuse(tables, OWNERSHIP, BatchKeys(payments, "payment_id"), OWNERSHIP.columns)
 
 
 def payments_for(tables: Snapshot, batch: DataFrame) -> DataFrame:
@@ -105,6 +121,8 @@ def payments_to_price(
 ) -> DataFrame:
     """The payments that earn commission in a range of cycle dates, with all that pricing needs."""
     due = _payments_of_dates(tables, first_date, last_date)
+    # A missing lookup should fail the run before any payment is scanned.
+    methods, rates = read_methods(tables), tables.read(RATES)
     sizes = group_sizes(due, "matter_id")
     if first_date or last_date:
         ids = BatchKeys(due, "payment_id")
@@ -115,14 +133,31 @@ def payments_to_price(
     if tables.stores(PAYMENT_STAMPS):
         flagged = with_stamps(flagged, _read_keys(tables, PAYMENT_STAMPS, ids))
     ownership = _read_keys(tables, OWNERSHIP, ids)
-    return commission_inputs(flagged, ownership, read_methods(tables), tables.read(RATES))
+    return commission_inputs(flagged, ownership, methods, rates)
+
 
+def priced_payments(tables: Snapshot, accept_stored: bool = False) -> DataFrame:
+    """`payments_to_price` for all dates, each with its `commission` under the standard policy.
 
-def priced_payments(tables: Snapshot) -> DataFrame:
-    """`payments_to_price` for all dates, each with its `commission` under the standard policy."""
+    A caller that needs only the columns of COMMISSION_RESULTS can `accept_stored` rows. It gets them if one
+    run priced all dates under that policy, and neither its tables nor its results have changed since.
+    """
+    if accept_stored and (noted := tables.mark(_ALL_DATES_PRICED)):
+        if noted == _with_results(tables, pricing_basis(tables, STANDARD_COMMISSION)):
+            return tables.read(COMMISSION_RESULTS)
     return payments_to_price(tables).withColumn("commission", commission())
 
 
+def pricing_basis(tables: Snapshot, policy: CommissionPolicy) -> str:
+    """A text that changes with anything on which commission depends."""
+    return f"{tables.fingerprint(*_PRICING_TABLES)} {policy}"
+
+
+def note_all_dates_priced(update: Update, basis: str) -> None:
+    """Record that the stored commission is complete for the `pricing_basis` from which the run began."""
+    update.set_mark(_ALL_DATES_PRICED, _with_results(update, basis))
+
+
 def stored_policies(tables: Snapshot) -> Iterator[tuple[int, CommissionPolicy]]:
     """The id and settings of each stored set of commission rules, newest first."""
     for row in tables.read(COMMISSION_RULES).orderBy(F.desc("rule_set_id")).toLocalIterator():
@@ -130,6 +165,10 @@ def stored_policies(tables: Snapshot) -> Iterator[tuple[int, CommissionPolicy]]:
         yield settings.pop("rule_set_id"), CommissionPolicy(**settings)
 
 
+def _with_results(tables: Snapshot, basis: str) -> str:
+    return f"{basis} {tables.fingerprint(COMMISSION_RESULTS)}"
+
+
 def _read_keys(tables: Snapshot, table: Table, keys: BatchKeys | None) -> DataFrame:
     return tables.read(table, partial(keys.narrowed, spread_by=table.key[0])) if keys else tables.read(table)
 

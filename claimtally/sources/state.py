@@ -140,7 +140,8 @@ class Snapshot:
         if table.name not in self._input_digests:
             location = self._manifest.inputs.get(table.name)
             with step(f"read {table.name}"):
-                self._input_digests[table.name] = _digest(location and files.data_files(self.spark, location))
+                found = location and files.exists(self.spark, location)
+                self._input_digests[table.name] = _digest(found and files.data_files(self.spark, location))
         return self._input_digests[table.name]
 
     def _base(self, table: Table, contents: _Contents) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -64,3 +65,27 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def state_dir(tmp_path):
     return str(tmp_path / "state")
+
+
+@pytest.fixture
+def scans_of(capsys):
+    def n_scans(result, column):
+        """How many file scans in the plan read the column."""
+        result.explain("formatted")
+        return len(re.findall(rf"ReadSchema: .*\b{column}:", capsys.readouterr().out))
+
+    return n_scans
+
+
+@pytest.fixture
+def counted(spark, monkeypatch):
+    """The columns of each DataFrame whose rows get counted."""
+    frame_type, found = type(spark.range(0)), []
+    count = frame_type.count
+
+    def noted(rows):
+        found.append(rows.columns)
+        return count(rows)
+
+    monkeypatch.setattr(frame_type, "count", noted)
+    return found
