@@ -10,6 +10,7 @@ from claimtally.functions.money import MONEY, RATE
 from claimtally.functions.times import moment
 from claimtally.jobs.runs import job_run
 from claimtally.operators.commission import commission, commission_results, exact_rate
+from claimtally.operators.skew import GroupSizes
 from claimtally.plans.inputs import note_all_dates_priced, payments_to_price, pricing_basis, stored_policies
 from claimtally.policy import DEFAULT_RUN_TS, STANDARD_COMMISSION, CommissionPolicy
 from claimtally.sources.parquet import empty_table
@@ -122,6 +123,7 @@ def store_commission(
     last_date: date | None = None,
     policy: CommissionPolicy = STANDARD_COMMISSION,
     keep_history: bool = False,
+    matter_sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Replace the results of a range of cycle dates, clearing any date that now has none. Returns them.
 
@@ -131,7 +133,7 @@ def store_commission(
     if keep_history and not has_history and update.stores(COMMISSION_RESULTS):
         keep_calculation(update, update.read(COMMISSION_RESULTS))
     basis = None if first_date or last_date else pricing_basis(update, policy)
-    inputs = by_date(payments_to_price(update, first_date, last_date), COMMISSION_RESULTS)
+    inputs = by_date(payments_to_price(update, first_date, last_date, matter_sizes), COMMISSION_RESULTS)
     results = commission_results(inputs, moment(run_ts), policy)
     update.replace_dates(COMMISSION_RESULTS, results, first_date, last_date, gathered=True)
     if basis:

@@ -10,6 +10,7 @@ from claimtally.jobs.commission.cycles import keep_calculation, store_commission
 from claimtally.jobs.commission.end_to_end import after_ownership_run
 from claimtally.jobs.runs import job_run
 from claimtally.operators.commission import commission_inputs, commission_results, seen_by_scheduled_runs
+from claimtally.operators.skew import group_sizes
 from claimtally.plans.inputs import read_methods, stamped_payments
 from claimtally.policy import DEFAULT_RUN_TS
 from claimtally.sources.schemas import COMMISSION_CALCULATIONS, COMMISSION_RESULTS, OWNERSHIP, RATES
@@ -26,14 +27,17 @@ def commission_history(
     the next scheduled run. Returns `commission_changes`.
     """
     state = StateFolder(spark, state_dir, data_dir)
+    matter_sizes = None
     with job_run(state, "commission_history", run_ts) as update:
         if not (update.stores(COMMISSION_RESULTS) or update.stores(COMMISSION_CALCULATIONS)):
-            seen = seen_by_scheduled_runs(stamped_payments(update))
+            payments = stamped_payments(update)
+            matter_sizes = group_sizes(payments, "matter_id")
+            seen = seen_by_scheduled_runs(payments, matter_sizes)
             inputs = commission_inputs(seen, update.read(OWNERSHIP), read_methods(update), update.read(RATES))
             inputs = by_date(inputs, COMMISSION_CALCULATIONS)
             keep_calculation(update, commission_results(inputs, F.col("scheduled_ts")))
     with after_ownership_run(state, "commission_history", run_ts) as update:
-        store_commission(update, run_ts + timedelta(days=1), keep_history=True)
+        store_commission(update, run_ts + timedelta(days=1), keep_history=True, matter_sizes=matter_sizes)
     return commission_changes(spark, state.path)
 
 

@@ -16,10 +16,11 @@ from claimtally.operators.ordering import OrderedGroups, running_min
 from claimtally.operators.ownership import latest_ownership
 from claimtally.operators.rates import with_rate
 from claimtally.operators.rulebook import Methods
-from claimtally.operators.skew import GroupSizes, group_sizes
+from claimtally.operators.skew import GroupSizes, group_sizes, spread
 from claimtally.policy import CYCLE_RUN_DELAY, STANDARD_COMMISSION, CommissionPolicy
 from claimtally.sources.parquet import shuffled_if_large
 from claimtally.sources.schemas import COMMISSION_RESULTS
+from claimtally.sources.scratch import materialize
 
 # As an integer, the neutral factor would widen the products until Spark rounds them.
 _ONE = Decimal(1)
@@ -52,15 +53,14 @@ def first_payments(payments: DataFrame, matter_sizes: GroupSizes) -> DataFrame:
     """The payments at the `first_payment_times`. A task shuffles only those that are first among its own."""
     place = ["matter_id", "payment_ts"]
     dated = payments.select("payment_id", *place).dropna(subset=place)
-    is_hot = matter_sizes.is_in(matter_sizes.shards)
-    rank = F.rank().over(Window.partitionBy("matter_id").orderBy("payment_ts"))
-    firsts = dated.where(~is_hot).withColumn("rank", rank).where("rank = 1").drop("rank")
     if not matter_sizes.shards:
-        return firsts
-    # Any number of payments can tie, so those of the few hot matters stay where they are.
-    hot = dated.where(is_hot)
-    timed = hot.join(F.broadcast(first_payment_times(hot)), "matter_id")
-    return firsts.unionByName(timed.where("payment_ts = first_payment_ts").drop("first_payment_ts"))
+        return _earliest(dated, "matter_id")
+    # Any number of payments can tie, so a hot matter is ranked in shards, whose firsts are then compared.
+    sharded = spread(dated, "_shard", matter_sizes.shard_count(matter_sizes.shards), "payment_id")
+    firsts = materialize(_earliest(sharded, "matter_id", "_shard").drop("_shard"))
+    hot_times = first_payment_times(firsts.where(matter_sizes.is_in(matter_sizes.shards)))
+    timed = firsts.join(F.broadcast(hot_times), "matter_id", "left")
+    return timed.where(~_has_earlier_payment()).select(dated.columns)
 
 
 def earlier_first_payments(payments: DataFrame, known: DataFrame) -> DataFrame:
@@ -77,8 +77,7 @@ def with_first_payment_flag(
 ) -> DataFrame:
     """Add `is_first_payment`, true unless the matter is known to have a strictly earlier payment."""
     joined = matter_sizes.join(payments, first_times, "left", spread_by="payment_id")
-    has_earlier = holds(F.col("first_payment_ts") < F.col("payment_ts"))
-    return joined.withColumn("is_first_payment", ~has_earlier)
+    return joined.withColumn("is_first_payment", ~_has_earlier_payment())
 
 
 def mark_first_payments(payments: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -101,7 +100,7 @@ def cycle_payments(
     return payments.where(within_dates(day, first_date, last_date)).withColumn("cycle_date", day)
 
 
-def seen_by_scheduled_runs(payments: DataFrame) -> DataFrame:
+def seen_by_scheduled_runs(payments: DataFrame, matter_sizes: GroupSizes | None = None) -> DataFrame:
     """The stamped `cycle_payments` loaded by their `scheduled_ts`, with `is_first_payment` as known then.
 
     A payment counts against later ones from its own date's run on, or from its load if that is later.
@@ -113,7 +112,8 @@ def seen_by_scheduled_runs(payments: DataFrame) -> DataFrame:
     details = [F.when(is_seen, F.col(name)).alias(name) for name in payments.columns if name not in times]
     rows = payments.dropna(subset=["payment_ts", "loaded_ts"]).select(*times, *details)
     order = [F.greatest("loaded_ts", scheduled_ts), "payment_ts", "payment_id"]
-    ordered = OrderedGroups.of(rows, ["matter_id"], order, [group_sizes(payments, "matter_id")])
+    sizes = matter_sizes or group_sizes(payments, "matter_id")
+    ordered = OrderedGroups.of(rows, ["matter_id"], order, [sizes], set_hot_aside=True)
     seen = ordered.with_running(first_payment_ts=running_min("payment_ts")).rows.where(is_seen)
     is_first = F.isnull("matter_id") | (F.col("first_payment_ts") == F.col("payment_ts"))
     return cycle_payments(seen).withColumns({"scheduled_ts": scheduled_ts, "is_first_payment": is_first})
@@ -154,3 +154,12 @@ def commission_results(
         }
     )
     return priced.select(COMMISSION_RESULTS.columns)
+
+
+def _earliest(payments: DataFrame, *keys: str) -> DataFrame:
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy("payment_ts"))
+    return payments.withColumn("rank", rank).where("rank = 1").drop("rank")
+
+
+def _has_earlier_payment() -> Column:
+    return holds(F.col("first_payment_ts") < F.col("payment_ts"))

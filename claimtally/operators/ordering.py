@@ -109,17 +109,20 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[Column | str],
         sizes: Sequence[GroupSizes] = (),
+        set_hot_aside: bool = False,
     ) -> "OrderedGroups":
         """Group rows in an order without ties.
 
         Known `sizes` of the rows' sources, by these keys or by coarser ones, save counting them.
+        Slicing reads the hot groups twice; `set_hot_aside` pays if each read would scan a whole table.
         """
         known = sizes or [group_sizes(rows, *keys)]
         hot = [source.is_in(source.shards) for source in known if source.shards]
         if not hot:
             return cls(keys, order, rows, None)
         is_hot = reduce(or_, hot)
-        sliced = rows.where(is_hot).repartitionByRange(*keys, *order)
+        hot_rows = materialize(rows.where(is_hot)) if set_hot_aside else rows.where(is_hot)
+        sliced = hot_rows.repartitionByRange(*keys, *order)
         sliced = materialize(sliced.withColumn(_SLICE, F.spark_partition_id()))
         return cls(keys, order, rows.where(~is_hot), sliced)
 

@@ -20,7 +20,7 @@ from claimtally.operators.matching import Matcher
 from claimtally.operators.narrowing import BatchKeys
 from claimtally.operators.ownership import with_stamps
 from claimtally.operators.rulebook import Methods, Rulebook
-from claimtally.operators.skew import group_sizes
+from claimtally.operators.skew import GroupSizes, group_sizes
 from claimtally.operators.timeline import PAYMENT_COLUMNS, Timeline
 from claimtally.policy import STANDARD_COMMISSION, STANDARD_OWNERSHIP, CommissionPolicy, OwnershipPolicy
 from claimtally.sources.schemas import (
@@ -117,13 +117,19 @@ def stamped_payments(tables: Snapshot) -> DataFrame:
 
 
 def payments_to_price(
-    tables: Snapshot, first_date: date | None = None, last_date: date | None = None
+    tables: Snapshot,
+    first_date: date | None = None,
+    last_date: date | None = None,
+    matter_sizes: GroupSizes | None = None,
 ) -> DataFrame:
-    """The payments that earn commission in a range of cycle dates, with all that pricing needs."""
+    """The payments that earn commission in a range of cycle dates, with all that pricing needs.
+
+    Known `matter_sizes` of the payments save the scan that estimates them.
+    """
     due = _payments_of_dates(tables, first_date, last_date)
     # A missing lookup should fail the run before any payment is scanned.
     methods, rates = read_methods(tables), tables.read(RATES)
-    sizes = group_sizes(due, "matter_id")
+    sizes = matter_sizes or group_sizes(due, "matter_id")
     if first_date or last_date:
         ids = BatchKeys(due, "payment_id")
         flagged = with_first_payment_flag(due, _first_times_for(tables, due), sizes)
