Halve the payment scans of stream_ownership_restart

Symptom: Each micro-batch of stream_ownership_restart passed over all payments eight times; the query read 81.7 million rows for 3 million payments.
Evidence: In the event log four of the eight passes only fetched the few large matters again, for baselines, slices and pairs, and one counted the payments just to learn that ownership was not worth narrowing.
Fix: The promises and payments of large matters are set aside once, and the payments are counted only if the batch of promises is small beside the ownership table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2583 -> 2680 s, shuffle 8.04 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 5.33 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9766 -> 9030 s, shuffle 48.94 -> 48.93 GB, spill 0.00 -> 0.00 GB, read 47.10 -> 32.24 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3844 -> 3551 s, shuffle 11.39 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.54 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 807 -> 807 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimtally.functions.times import moment
 from claimtally.jobs.intake.feeds import land_promises
 from claimtally.jobs.runs import append_unseen, job_run, unseen
+from claimtally.operators.narrowing import BatchKeys
 from claimtally.operators.ownership import audit_rows, ownership_changes, payment_stamps
 from claimtally.operators.screening import screen_promises
 from claimtally.operators.skew import broadcast_if_small
@@ -259,8 +260,9 @@ def store_winners(
     without_agent = timeline.promises.where(F.isnull("user_id"))
     append_unseen(update, QUARANTINED_PROMISES, screen_promises(without_agent))
 
+    found_by = BatchKeys(timeline.promises, "matter_id") if payments is None else None
     payments = timeline.payments if payments is None else payments
-    ownership = update.read(OWNERSHIP) if rewrite else ownership_for(update, payments)
+    ownership = update.read(OWNERSHIP) if rewrite else ownership_for(update, payments, found_by)
     several_batches = "batch_ts" in winners.columns
     changes = ownership_changes(
         ownership,

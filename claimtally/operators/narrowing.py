@@ -23,16 +23,23 @@ _batch_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 class BatchKeys:
-    """The values, ids or dates, that a batch has in one column. Null matches nothing."""
+    """The values, ids or dates, that a batch has in one column. Null matches nothing.
 
-    def __init__(self, batch: DataFrame, key: str):
+    The batch may itself have been `found_by` other keys. A table that does not dwarf those is left whole,
+    without counting the batch.
+    """
+
+    def __init__(self, batch: DataFrame, key: str, found_by: "BatchKeys | None" = None):
         self.key = key
+        self._found_by = found_by
         self._batch = batch
         self._values = batch.select(key)
         self._broadcast_limit = BROADCAST_KEYS.of(batch.sparkSession)
 
     def is_dwarfed_by(self, *parts: DataFrame) -> bool:
         """Whether narrowing a table would pay, going by the size of its files."""
+        if self._found_by and not self._found_by.is_dwarfed_by(*parts):
+            return False
         n_bytes = sum(map(stored_bytes, parts))
         return n_bytes > 0 and n_bytes > self._n_rows * _BYTES_PER_BATCH_ROW
 

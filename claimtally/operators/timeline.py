@@ -89,7 +89,9 @@ class Timeline:
         return part
 
     def large_part(self) -> "Timeline":
-        part = self._by_size(large=True)
+        """The other matters. Their rows are set aside, because matching reads them several times."""
+        large = self._by_size(large=True)
+        part = Timeline(materialize(large.promises), materialize(large.payments), self.policy)
         part._sizes = self._sizes
         return part
 

@@ -93,9 +93,9 @@ def read_for_reuse(tables: Snapshot, table: Table, keys: BatchKeys, columns: lis
     return materialize(rows) if keys.is_dwarfed_by(rows) else rows
 
 
-def ownership_for(tables: Snapshot, payments: DataFrame) -> DataFrame:
+def ownership_for(tables: Snapshot, payments: DataFrame, found_by: BatchKeys | None = None) -> DataFrame:
     """At least the ownership rows of these payments, set aside for repeated use if they are few."""
-    return read_for_reuse(tables, OWNERSHIP, BatchKeys(payments, "payment_id"), OWNERSHIP.columns)
+    return read_for_reuse(tables, OWNERSHIP, BatchKeys(payments, "payment_id", found_by), OWNERSHIP.columns)
 
 
 def payments_for(tables: Snapshot, batch: DataFrame) -> DataFrame:
